@@ -76,6 +76,8 @@ class EffectGrid:
     ) -> None:
         if not variants or not all(lam >= 0 for variant in variants for lam in variant.values()):
             raise ValueError("at least one shrinkage is needed, and none may be negative")
+        if unknown := variants[0].keys() - _GRAINS.keys():
+            raise ValueError(f"unknown effects: {sorted(unknown)}")
         if "genres" in variants[0] and catalog is None:
             raise ValueError("the genres effect needs the catalog")
         self.variants, self.catalog, self.scope = variants, catalog, scope
@@ -109,7 +111,7 @@ class EffectGrid:
         return self._by_scope(self._counts).cast("long")
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``b_<effect>`` for every effect; null for a group training never saw."""
+        """Add each group's size ``n_<effect>`` and array ``b_<effect>``; null for an unseen one."""
         return lookup_all(rows, [self._entries(effect) for effect in self.tables])
 
     def lenient_prediction(self, variant: int) -> Column:
@@ -170,7 +172,8 @@ class EffectGrid:
 
     def _entries(self, effect: str) -> tuple[SizedTable, list[str]]:
         keys = self._scoped(EFFECT_KEYS[effect])
-        return self.tables[effect].select(*keys, F.expr(f"effects AS {effect_column(effect)}")), keys
+        columns = (f"n_ratings AS n_{effect}", f"effects AS {effect_column(effect)}")
+        return self.tables[effect].select(*keys, *map(F.expr, columns)), keys
 
     def _added(self, arrays: Iterable[str]) -> list[str]:
         """For each variant, the SQL that adds up its element of every array."""
@@ -183,7 +186,7 @@ class EffectGrid:
     def _sum_per_cell(
         self, rows: DataFrame, grain: str, explained: Mapping[str, SizedTable]
     ) -> DataFrame:
-        """The pass over the ratings: ``n_ratings`` and ``totals`` less what other grains explain."""
+        """The pass over the ratings: their number, and ``totals`` less other grains' effects."""
         joined = lookup_all(rows, [(table, self._scoped(by)) for by, table in explained.items()])
         parts = self._added(f"by_{other}" for other in explained)
         return joined.groupBy(*self._scoped(grain)).agg(
@@ -202,7 +205,8 @@ class EffectGrid:
 
     def _store_and_learn_means(self, cells: DataFrame) -> SizedTable:
         """Store the first cells. They add up to the training mean, which saves it a pass."""
-        parts = [f"{self.scope.column} = {v}" for v in self.scope.values] if self.scope else ["true"]
+        scope = self.scope
+        parts = [f"{scope.column} = {value}" for value in scope.values] if scope else ["true"]
         counts = [f"coalesce(sum(if({part}, n_ratings, null)), 0)" for part in parts]
         totals = [f"sum(if({part}, totals[0], null))" for part in parts]
         overall = Observation()
@@ -221,7 +225,7 @@ class EffectGrid:
         return joined, self._added(map(effect_column, effects))
 
     def _fit_on_cells(self, cells: SizedTable, grain: str, effect: str) -> SizedTable:
-        """Sum the cells per group of the effect, unless they are its groups, and shrink the sums."""
+        """Sum the cells per group, unless they are the groups already, and shrink the sums."""
         keys, groups = self._scoped(EFFECT_KEYS[effect]), cells
         if EFFECT_KEYS[effect] != grain or self._fitted_on(grain):
             joined, parts = self._with_own_effects(cells, grain)

@@ -39,7 +39,7 @@ def select_effects(
     return steps
 
 
-def _fit_rivals(model: EffectModel, rows: DataFrame, rivals: Sequence[str]) -> dict[str, SizedTable]:
+def _fit_rivals(model: EffectModel, rows: DataFrame, rivals: list[str]) -> dict[str, SizedTable]:
     """Fit each of ``rivals`` as if it were the model's next effect, all in one pass."""
     keys = {name: EFFECT_KEYS[name] for name in rivals}
     effect = F.sum(F.col("rating") - model.prediction()) / (F.count("*") + model.lam)

@@ -16,13 +16,14 @@ from starcast.models.least_squares import FactorSettings
 from starcast.operators.joins import lookup_all
 from starcast.operators.summaries import local_table, union_all
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import checkpoint, spill
 from starcast.sources.sized import SizedTable, materialize, measure
 
 STANDARD_SETTINGS = FactorSettings(dim=10, user_penalty=0.1, movie_penalty=0.1)
 STANDARD_GRID = tuple(
-    FactorSettings(*values)
-    for values in product(defaults.FACTOR_DIMS, defaults.FACTOR_PENALTIES, defaults.FACTOR_PENALTIES)
+    FactorSettings(dim, *penalties)
+    for dim in defaults.FACTOR_DIMS
+    for penalties in product(defaults.FACTOR_PENALTIES, repeat=2)
 )
 
 
@@ -133,17 +134,18 @@ def cross_validate(
     the mean of the other folds. The first of the lowest errors is the best.
     """
     size = MatrixSize.of(rows)
+    assigned = rows.withColumn("own_fold", random_fold(n_folds, seed))
     pairs = (
-        weighted_pairs(rows.withColumn("own_fold", random_fold(n_folds, seed)), "own_fold")
-        .withColumn("fold", F.explode(F.lit(list(range(1, n_folds + 1)))))
-        .withColumn("held_out", F.col("fold") == F.col("own_fold"))
+        spill(weighted_pairs(assigned, "own_fold"))
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
+        .withColumn("held_out", F.expr("fold = own_fold"))
         .drop("own_fold")
     )
+    training_sets = pairs.where("NOT held_out").groupBy("fold")
+    means = training_sets.agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
     with alternate(pairs, size, grid, seed, n_folds) as run:
-        by_fold = run.pairs.where("NOT held_out").groupBy("fold")
-        means = by_fold.agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
         errors = dict(
-            run.predictions(run.advance(None, n_iterations), held_out_only=True)
+            run.predictions(run.advance(None, n_iterations), only_held_out=True)
             .join(F.broadcast(means), "fold")
             .groupBy("model", "fold")
             .agg(_pair_rmse(F.coalesce("pred", "mu"), F.col("held_out")).alias("rmse"))
@@ -174,18 +176,19 @@ def training_curve(
     rows = union_all(
         [train.withColumn("held_out", F.lit(False)), test.withColumn("held_out", F.lit(True))]
     )
-    pairs = weighted_pairs(rows, "held_out").withColumn("fold", F.lit(1))
+    pairs = spill(weighted_pairs(rows, "held_out")).withColumn("fold", F.lit(1))
     held_out, pred = F.col("held_out"), F.col("pred")
     with alternate(pairs, MatrixSize.of(rows), [settings], seed) as run:
         history, movies = [], None
         for iteration in range(n_iterations):
             movies = run.advance(movies, 1)
             history.append(movies.withColumn("iteration", F.lit(iteration)))
-        in_order = "flatten(sort_array(collect_list(struct(iteration, factors))).factors) AS factors"
-        side_by_side = union_all(history).groupBy("movie_id", "blocks").agg(F.expr(in_order))
+        in_order = F.sort_array(F.collect_list(F.struct("iteration", "factors")))
+        by_movie = union_all(history).groupBy("fold", "movie_id")
+        side_by_side = by_movie.agg(F.flatten(in_order["factors"]).alias("factors"))
         replay = replace(run, settings=[settings] * n_iterations)
         return checkpoint(
-            replay.predictions(side_by_side, held_out_only=False)
+            replay.predictions(side_by_side, only_held_out=False)
             .where(pred.isNotNull())
             .groupBy((F.col("model") + 1).alias("iteration"))
             .agg(

@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Vectors with similar numbers of ratings are padded to equal length and handled as one array.
+# Lists of similar length are padded to the same length and handled as one array, a slab.
 _PADDING_RATIO = 1.2
-_SLAB_RATINGS = 8192
+_PAIRS_PER_SLAB = 8192
 
 
 class FactorSettings(NamedTuple):
@@ -24,191 +24,225 @@ class FactorSettings(NamedTuple):
     movie_penalty: float
 
 
-class _Side:
-    """The users or the movies of a block's training pairs."""
-
-    def __init__(self, pairs: pa.Table, key: str) -> None:
-        self.ids, self.of_pair = np.unique(pairs[key].to_numpy(), return_inverse=True)
-        self.n_ratings = np.bincount(self.of_pair, pairs["n_ratings"].to_numpy()).astype(np.int64)
-
-
-class _Block:
-    """The training pairs of some users: all of theirs, and so a part of many movies'."""
-
-    def __init__(self, pairs: pa.Table) -> None:
-        training = pairs.filter(pc.invert(pairs["held_out"]))
-        self.users, self.movies = _Side(training, "user_id"), _Side(training, "movie_id")
-        self.weights = training["n_ratings"].to_numpy().astype(np.float32)
-        self.ratings = training["rating"].to_numpy().astype(np.float32)
-
-    def equations(
-        self, side: _Side, partners: _Side, partner_vectors: Sequence[np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield a model's number, some members of ``side``, and both sides of their equations."""
-        order = np.argsort(side.of_pair)
-        sizes = np.bincount(side.of_pair)
-        starts = np.cumsum(sizes) - sizes
-        for members in _slabs(sizes):
-            offsets = np.arange(sizes[members].max())
-            is_real = offsets < sizes[members, None]
-            pairs = order[(starts[members, None] + offsets) * is_real]
-            weights = (self.weights[pairs] * is_real)[..., None]
-            ratings, partner_of = self.ratings[pairs][..., None], partners.of_pair[pairs]
-            for model, vectors in enumerate(partner_vectors):
-                rated = vectors.take(partner_of, axis=0)
-                weighted = (rated * weights).transpose(0, 2, 1)
-                yield model, members, weighted @ rated, (weighted @ ratings)[..., 0]
-
-    def movie_vectors(self, movies: pa.Table, settings: Sequence[FactorSettings]) -> list[np.ndarray]:
-        """Each model's matrix of this block's movie vectors."""
-        ends = np.cumsum([setting.dim for setting in settings])
-        factors = pc.list_flatten(movies["factors"]).to_numpy().reshape(-1, ends[-1])
-        in_order = factors[np.argsort(movies["movie_id"].to_numpy())]
-        return [np.ascontiguousarray(part) for part in np.hsplit(in_order, ends[:-1])]
-
-    def user_vectors(
-        self, movie_vectors: Sequence[np.ndarray], settings: Sequence[FactorSettings]
-    ) -> list[np.ndarray]:
-        """Each model's best user vectors for the given movie vectors."""
-        solved = [np.empty((len(self.users.ids), s.dim), np.float32) for s in settings]
-        for model, users, grams, moments in self.equations(self.users, self.movies, movie_vectors):
-            penalties = settings[model].user_penalty * self.users.n_ratings[users]
-            solved[model][users] = _solve(grams, moments, penalties)
-        return solved
-
-
-def _slabs(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    size_class = np.floor(np.log(sizes) / np.log(_PADDING_RATIO))
-    for current in np.unique(size_class):
-        members = np.flatnonzero(size_class == current)
-        step = max(1, _SLAB_RATINGS // sizes[members[0]])
-        yield from np.split(members, range(step, len(members), step))
-
-
-def _solve(grams: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(grams.shape[1])
-    grams[:, diagonal, diagonal] += penalties[:, None]
-    return np.linalg.solve(grams, moments[..., None])[..., 0]
-
+Models = Sequence[FactorSettings]
 
-def _start_vectors(ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
-    """Positive random vectors that depend only on id and seed (the SplitMix64 generator)."""
-    state = ids.astype(np.uint64)[:, None] * np.uint64(dim) + np.arange(dim, dtype=np.uint64)
-    state = state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed % 2**64)
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state / 2.0**64 * 3 / np.sqrt(dim)).astype(np.float32)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _as_bytes(matrix: np.ndarray) -> pa.Array:
-    """One binary value per row, which Spark moves far faster than a long array."""
-    return pa.array([row.tobytes() for row in matrix.astype(np.float32, copy=False)], pa.binary())
 
+def rating_lists(pairs: pa.Table) -> pa.Table:
+    """List a block's training pairs once by user and once by movie.
 
-def _from_bytes(values: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), np.float32).reshape(len(values), -1)
+    ``partners`` are positions among the block's ids of the other side, in ascending order.
+    """
+    training = pairs.filter(pc.invert(pairs["held_out"]))
+    user_ids, user_of = np.unique(training["user_id"].to_numpy(), return_inverse=True)
+    movie_ids, movie_of = np.unique(training["movie_id"].to_numpy(), return_inverse=True)
+    weights, ratings = training["n_ratings"].to_numpy(), training["rating"].to_numpy()
 
+    def lists(is_user: bool, ids: np.ndarray, owners: np.ndarray, partners: np.ndarray) -> pa.Table:
+        order = np.lexsort((weights, ratings, partners, owners))
+        offsets = np.r_[0, np.cumsum(np.bincount(owners))].astype(np.int32)
+        columns = {
+            "fold": pa.repeat(pairs["fold"][0], len(ids)),
+            "block": pa.repeat(pairs["block"][0], len(ids)),
+            "is_user": pa.repeat(is_user, len(ids)),
+            "id": ids,
+            "n_ratings": np.bincount(owners, weights).astype(np.int64),
+            "partners": pa.ListArray.from_arrays(offsets, partners[order].astype(np.int32)),
+            "weights": pa.ListArray.from_arrays(offsets, weights[order].astype(np.float32)),
+            "ratings": pa.ListArray.from_arrays(offsets, ratings[order].astype(np.float32)),
+        }
+        return pa.table(columns)
 
-def equation_widths(settings: Sequence[FactorSettings]) -> list[int]:
-    """How many numbers each model's equations take: the right-hand side and the upper triangle."""
-    return [setting.dim * (setting.dim + 3) // 2 for setting in settings]
+    return pa.concat_tables(
+        [lists(True, user_ids, user_of, movie_of), lists(False, movie_ids, movie_of, user_of)]
+    )
 
 
-def movie_shares(
-    pairs: pa.Table, movies: pa.Table | None, settings: Sequence[FactorSettings], seed: int
-) -> pa.Table:
-    """Solve a block's users, or draw them at first, and give its share of each movie's equations."""
-    block = _Block(pairs)
+def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed: int) -> pa.Table:
+    """Solve a block's users, or at first draw them, and sum its share of the movies' equations."""
+    by_user, by_movie = _sides(lists)
     if movies is None:
-        users = [_start_vectors(block.users.ids, setting.dim, seed) for setting in settings]
+        users = [start_vectors(by_user["id"].to_numpy(), model.dim, seed) for model in models]
     else:
-        users = block.user_vectors(block.movie_vectors(movies, settings), settings)
-    n_movies = len(block.movies.ids)
-    parts = [np.empty((n_movies, width), np.float32) for width in equation_widths(settings)]
-    triangles = [np.triu_indices(setting.dim) for setting in settings]
-    for model, members, grams, moments in block.equations(block.movies, block.users, users):
-        rows, columns = triangles[model]
-        parts[model][members] = np.hstack([moments, grams[:, rows, columns]])
+        users = _user_vectors(by_user, _movie_vectors(movies, models), models)
+    packed = np.empty((len(by_movie), sum(equation_widths(models))), np.float32)
+    parts = _split(packed, equation_widths(models))
+    triangles = [np.triu_indices(model.dim) for model in models]
+    for number, members, grams, moments in _equations(by_movie, users):
+        rows, columns = triangles[number]
+        parts[number][members] = np.hstack([moments, grams[:, rows, columns]])
     return pa.table(
         {
-            "fold": pa.repeat(pairs["fold"][0], n_movies),
-            "movie_id": block.movies.ids,
-            "n_ratings": block.movies.n_ratings,
-            "blocks": _as_lists(np.full((n_movies, 1), pairs["block"][0].as_py(), np.int32)),
-            "equations": _as_bytes(np.hstack(parts)),
+            "fold": by_movie["fold"],
+            "movie_id": by_movie["id"],
+            "n_ratings": by_movie["n_ratings"],
+            "blocks": _as_lists(by_movie["block"].to_numpy()[:, None]),
+            "equations": _as_bytes(packed),
         }
     )
 
 
-def solve_movies(
-    shares: Iterable[pa.RecordBatch], settings: Sequence[FactorSettings]
-) -> Iterator[pa.RecordBatch]:
+def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
     """Add up the blocks' shares, which arrive sorted by fold and movie, and solve each movie."""
     unfinished = []
     for batch in shares:
         movies = _add_up(pa.concat_batches([*unfinished, batch]))
         unfinished = [movies[-1:]]
         if len(movies) > 1:
-            yield _solve_equations(movies[:-1], settings)
+            yield _solve_packed(movies[:-1], models)
     for movie in unfinished:
-        yield _solve_equations(movie, settings)
+        yield _solve_packed(movie, models)
+
+
+def solve_users(lists: pa.Table, movies: pa.Table, models: Models) -> pa.Table:
+    """The vectors of a block's users."""
+    by_user, _ = _sides(lists)
+    factors = _as_lists(np.hstack(_user_vectors(by_user, _movie_vectors(movies, models), models)))
+    return by_user.select(["id", "n_ratings"]).append_column("factors", factors)
+
+
+def predict_pairs(
+    pairs: pa.Table, movies: pa.Table, models: Models, only_held_out: bool
+) -> pa.Table:
+    """A block's pairs with each model's prediction, which is NaN for an untrained user or movie."""
+    by_user, by_movie = _sides(rating_lists(pairs))
+    trained_here = movies.filter(pc.is_in(movies["movie_id"], by_movie["id"]))
+    user_vectors = _user_vectors(by_user, _movie_vectors(trained_here, models), models)
+    scored = pairs.filter(pairs["held_out"]) if only_held_out else pairs
+    user_of = pc.index_in(scored["user_id"], by_user["id"]).fill_null(-1).to_numpy()
+    movie_of = pc.index_in(scored["movie_id"], movies["movie_id"].sort()).fill_null(-1).to_numpy()
+    warm = np.flatnonzero((user_of >= 0) & (movie_of >= 0))
+    predictions = np.full((len(scored), len(models)), np.nan, np.float32)
+    for number, (users, rated) in enumerate(zip(user_vectors, _movie_vectors(movies, models))):
+        left, right = users.take(user_of[warm], axis=0), rated.take(movie_of[warm], axis=0)
+        predictions[warm, number] = np.einsum("ij,ij->i", left, right)
+    return scored.append_column("predictions", _as_lists(predictions))
+
+
+def equation_widths(models: Models) -> list[int]:
+    """How many numbers each model's equations take: the right-hand side and the upper triangle."""
+    return [model.dim * (model.dim + 3) // 2 for model in models]
+
+
+def _sides(lists: pa.Table) -> tuple[pa.Table, pa.Table]:
+    in_order = lists.sort_by([("is_user", "descending"), ("id", "ascending")])
+    n_users = pc.sum(lists["is_user"], min_count=0).as_py()
+    return in_order[:n_users], in_order[n_users:]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _split(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum(widths)[:-1])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    """One binary value per row, which Spark moves far faster than a long array."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _from_bytes(rows: pa.Array) -> np.ndarray:
+    width = len(rows[0].as_py()) // 4
+    packed = rows.cast(pa.binary(4 * width))
+    values = np.frombuffer(packed.buffers()[1], np.float32, (packed.offset + len(rows)) * width)
+    return values.reshape(-1, width)[packed.offset :]
+
+
+def start_vectors(ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
+    """Positive random vectors that depend only on id and seed (the SplitMix64 generator)."""
+    state = ids.astype(np.uint64)[:, None] * np.uint64(dim) + np.arange(dim, dtype=np.uint64)
+    state = state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed % 2**64)
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (state / 2.0**64 * 3 / np.sqrt(dim)).astype(np.float32)
+
+
+def _movie_vectors(movies: pa.Table, models: Models) -> list[np.ndarray]:
+    dims = [model.dim for model in models]
+    factors = _flat(movies.sort_by("movie_id")["factors"]).reshape(-1, sum(dims))
+    return [np.ascontiguousarray(part) for part in _split(factors, dims)]
+
+
+def _user_vectors(by_user: pa.Table, movies: list[np.ndarray], models: Models) -> list[np.ndarray]:
+    n_ratings = by_user["n_ratings"].to_numpy()
+    solved = [np.empty((len(by_user), model.dim), np.float32) for model in models]
+    for number, members, grams, moments in _equations(by_user, movies):
+        penalties = models[number].user_penalty * n_ratings[members]
+        solved[number][members] = _solve(grams, moments, penalties)
+    return solved
+
+
+def _slabs(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    length_class = np.floor(np.log(lengths) / np.log(_PADDING_RATIO))
+    for current in np.unique(length_class):
+        members = np.flatnonzero(length_class == current)
+        step = max(1, _PAIRS_PER_SLAB // lengths[members[0]])
+        yield from np.split(members, range(step, len(members), step))
+
+
+def _equations(
+    lists: pa.Table, partner_vectors: Sequence[np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slab by slab: a model's number, rows of ``lists``, and both sides of their equations."""
+    partners, weights, ratings = (_flat(lists[name]) for name in ("partners", "weights", "ratings"))
+    lengths = pc.list_value_length(lists["partners"]).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    for members in _slabs(lengths):
+        offsets = np.arange(lengths[members].max())
+        is_real = offsets < lengths[members, None]
+        pairs = (starts[members, None] + offsets) * is_real
+        slab_weights = (weights[pairs] * is_real)[..., None]
+        slab_ratings, slab_partners = ratings[pairs][..., None], partners[pairs].astype(np.intp)
+        for number, vectors in enumerate(partner_vectors):
+            rated = vectors.take(slab_partners, axis=0)
+            weighted = (rated * slab_weights).transpose(0, 2, 1)
+            yield number, members, weighted @ rated, (weighted @ slab_ratings)[..., 0]
+
+
+def _solve(grams: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    diagonal = np.arange(grams.shape[1])
+    grams[:, diagonal, diagonal] += penalties[:, None]
+    return np.linalg.solve(grams, moments[..., None])[..., 0]
 
 
 def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge each run of shares of the same fold and movie into one share."""
     folds, movie_ids = shares["fold"].to_numpy(), shares["movie_id"].to_numpy()
     is_new = (folds[1:] != folds[:-1]) | (movie_ids[1:] != movie_ids[:-1])
-    starts = np.flatnonzero(np.r_[True, is_new])
-    block_offsets = shares["blocks"].offsets.take(np.r_[starts, len(shares)])
-    equations = np.split(_from_bytes(shares["equations"]), starts[1:])
-    sums = {
+    bounds = np.flatnonzero(np.r_[True, is_new, True])
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    equations = _from_bytes(shares["equations"])
+    sums = np.empty((len(starts), equations.shape[1]), np.float32)
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        sums[runs] = equations[starts[runs, None] + np.arange(length)].sum(axis=1)
+    merged = {
         "fold": folds[starts],
         "movie_id": movie_ids[starts],
         "n_ratings": np.add.reduceat(shares["n_ratings"].to_numpy(), starts),
-        "blocks": pa.ListArray.from_arrays(block_offsets, shares["blocks"].values),
-        "equations": _as_bytes(np.stack([run.sum(axis=0, dtype=float) for run in equations])),
+        "blocks": pa.ListArray.from_arrays(
+            shares["blocks"].offsets.take(bounds), shares["blocks"].values
+        ),
+        "equations": _as_bytes(sums),
     }
-    return pa.record_batch(sums, shares.schema)
+    return pa.record_batch(merged, shares.schema)
 
 
-def _solve_equations(movies: pa.RecordBatch, settings: Sequence[FactorSettings]) -> pa.RecordBatch:
-    parts = np.hsplit(_from_bytes(movies["equations"]), np.cumsum(equation_widths(settings))[:-1])
+def _solve_packed(movies: pa.RecordBatch, models: Models) -> pa.RecordBatch:
+    parts = _split(_from_bytes(movies["equations"]), equation_widths(models))
     vectors = []
-    for (dim, _, penalty), part in zip(settings, parts):
+    for (dim, _, penalty), part in zip(models, parts):
         rows, columns = np.triu_indices(dim)
         position = np.empty((dim, dim), int)
         position[rows, columns] = position[columns, rows] = dim + np.arange(len(rows))
         penalties = penalty * movies["n_ratings"].to_numpy()
         vectors.append(_solve(part.take(position, axis=1), part[:, :dim], penalties))
     return movies.drop_columns("equations").append_column("factors", _as_lists(np.hstack(vectors)))
-
-
-def solve_users(pairs: pa.Table, movies: pa.Table, settings: Sequence[FactorSettings]) -> pa.Table:
-    """The vectors of a block's users."""
-    block = _Block(pairs)
-    users = block.user_vectors(block.movie_vectors(movies, settings), settings)
-    factors = _as_lists(np.hstack(users))
-    return pa.table(
-        {"user_id": block.users.ids, "n_ratings": block.users.n_ratings, "factors": factors}
-    )
-
-
-def predict_pairs(
-    pairs: pa.Table, movies: pa.Table, settings: Sequence[FactorSettings], held_out_only: bool
-) -> pa.Table:
-    """A block's pairs with each model's prediction, which is NaN for an untrained user or movie."""
-    block = _Block(pairs)
-    movie_vectors = block.movie_vectors(movies, settings)
-    scored = pairs.filter(pairs["held_out"]) if held_out_only else pairs
-    user_of = pc.index_in(scored["user_id"], pa.array(block.users.ids)).fill_null(-1).to_numpy()
-    movie_of = pc.index_in(scored["movie_id"], pa.array(block.movies.ids)).fill_null(-1).to_numpy()
-    warm = np.flatnonzero((user_of >= 0) & (movie_of >= 0))
-    predictions = np.full((len(scored), len(settings)), np.nan, np.float32)
-    for model, users in enumerate(block.user_vectors(movie_vectors, settings)):
-        rated = movie_vectors[model].take(movie_of[warm], axis=0)
-        predictions[warm, model] = np.einsum("ij,ij->i", users.take(user_of[warm], axis=0), rated)
-    return scored.append_column("predictions", _as_lists(predictions))

@@ -58,7 +58,7 @@ def attach_with_rating_count(model: EffectModel, test: DataFrame) -> DataFrame:
 
 
 def effect_scoreboard(model: EffectModel, scored: DataFrame) -> DataFrame:
-    """Score the constant, the mean and all seven stages in one pass over ``attach_with_rating_count``.
+    """Score the constant, the mean and seven stages in a pass over ``attach_with_rating_count``.
 
     From the week effect on, only rows with a known week and weekday count. The rating count
     effect misses so often that its gaps are filled with the mean prediction.

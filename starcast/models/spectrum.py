@@ -14,7 +14,9 @@ from starcast.sources.scratch import cached
 MAX_WIDTH = 2_000_000
 
 
-def largest_singular_values(cells: DataFrame, count: int, max_width: int = MAX_WIDTH) -> list[float]:
+def largest_singular_values(
+    cells: DataFrame, count: int, max_width: int = MAX_WIDTH
+) -> list[float]:
     """The ``count`` largest singular values of the cells ``user_id``, ``movie_id``, ``value``.
 
     They are exact for up to ``max_width`` movies. More movies share columns under random signs,

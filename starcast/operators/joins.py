@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import map_concurrently
+from starcast.sources.scratch import spill
 from starcast.sources.sized import SizedTable, broadcast_limit, materialize
 
 # A key counts as hot from about ten thousand rows on. The probe only chooses the route that a
@@ -16,6 +17,8 @@ _PROBE_SHARE = 0.01
 _HOT_PROBE_ROWS = 100
 _MAX_HOT_KEYS = 50_000
 
+_AS_INTEGER = {"bigint": "bigint", "int": "int", "date": "unix_date"}
+
 
 def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with a table that has at most one row per key.
@@ -55,11 +58,12 @@ def _join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def _null_safe_match(left: str, right: str, data_type: str) -> str:
-    """``<=>``, spelled out for ids: with one 64-bit join key, probing is about three times faster."""
-    if data_type != "bigint":
+    """``<=>``, spelled out where that leaves a single integer to join on, which is much faster."""
+    if data_type not in _AS_INTEGER:
         return f"{left} <=> {right}"
-    same_presence = f"if({left} IS NULL, {right} IS NULL, {right} IS NOT NULL)"
-    return f"nvl({left}, 0) = nvl({right}, 0) AND {same_presence}"
+    number = _AS_INTEGER[data_type]
+    same_number = f"coalesce({number}({left}), 0) = coalesce({number}({right}), 0)"
+    return f"{same_number} AND if({left} IS NULL, {right} IS NULL, {right} IS NOT NULL)"
 
 
 def _hot_keys(rows: DataFrame, table: SizedTable, keys: Sequence[str]) -> SizedTable:
@@ -72,7 +76,10 @@ def _hot_keys(rows: DataFrame, table: SizedTable, keys: Sequence[str]) -> SizedT
 
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[SizedTable, Sequence[str]]]) -> DataFrame:
     """Left-join several ``(table, keys)``. Shuffles come first, while the rows are still narrow."""
-    for table, keys in sorted(tables, key=lambda pair: pair[0].broadcastable):
+    for position, (table, keys) in enumerate(sorted(tables, key=lambda t: t[0].broadcastable)):
+        if position and not table.broadcastable:
+            # A split join reads its input more than once, which must not repeat an earlier one.
+            rows = spill(rows)
         rows = lookup(rows, table, keys)
     return rows
 

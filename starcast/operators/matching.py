@@ -21,7 +21,7 @@ _RANKS_PER_PAGE = 64
 
 
 def first_unseen_ranks(seen: DataFrame, users: DataFrame, n_ranks: int, length: int) -> DataFrame:
-    """Each user's first ``length`` ranks of a shared ranking that they haven't seen, with ``place``.
+    """Each user's first ``length`` unseen ranks of a shared ranking, with their ``place``.
 
     ``seen`` has ``user_id`` and ``rank``; ``users`` has ``user_id`` and ``n_ratings``. A user with
     n ratings finds their list within the first n + ``length`` ranks, so only those are looked at.
@@ -65,7 +65,8 @@ def best_matches(
     vectors, which rounding must not exceed.
 
     Queries are cut into blocks and candidates into tiles, both of bounded size. A task multiplies
-    one block by one tile and emits only each query's best of that tile.
+    one block by one tile and emits only each query's best of that tile. A query's exclusions are
+    gathered per tile, so they never outnumber a tile's candidates.
     """
     n_cores = queries.frame.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(n_cores, math.ceil(queries.n_rows / QUERIES_PER_BLOCK))
@@ -73,9 +74,17 @@ def best_matches(
     block, tile = _bucket("query_id", n_blocks), _bucket("candidate_id", n_tiles)
 
     barred = lookup(excluded, candidates.select("candidate_id"), ["candidate_id"], "left_semi")
-    asking = union_all(
-        [queries.frame.withColumn("tile", _each(n_tiles)), barred.distinct().withColumn("tile", tile)]
-    ).withColumn("block", block)
+    per_tile = [queries.frame.withColumn("tile", _each(n_tiles)), barred.withColumn("tile", tile)]
+    asking = (
+        union_all(per_tile)
+        .groupBy("query_id", "tile")
+        .agg(
+            F.first("vector", ignorenulls=True).alias("vector"),
+            F.collect_set("candidate_id").alias("barred"),
+        )
+        .where("vector IS NOT NULL")
+        .withColumn("block", block)
+    )
     offered = candidates.frame.withColumn("tile", tile).withColumn("block", _each(n_blocks))
 
     task = F.col("block") * n_tiles + F.col("tile")

@@ -41,7 +41,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
     chunks = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("n_copies"))
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), n_copies, F.lit(_COPIES_PER_CHUNK))))
+        .withColumn("first_copy", F.expr(f"explode(sequence(1, n_copies, {_COPIES_PER_CHUNK}))"))
     )
     crowded = n_copies > _COPIES_PER_CHUNK
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism

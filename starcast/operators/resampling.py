@@ -1,34 +1,41 @@
-"""Bootstrap intervals from a single pass."""
+"""Bootstrapping an error from a single pass."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Errors closer than a thousandth of a star are interchangeable in a resample.
+_BINS_PER_STAR = 1000
 
-def resampled_means(rows: DataFrame, value: Column, n_resamples: int, seed: int) -> DataFrame:
-    """The ``mean`` and ``n_rows`` of a value in each ``resample``; number 0 is the data itself.
 
-    This is the Poisson bootstrap: a row enters each resample a Poisson(1) number of times, which
-    tasks can draw on their own. Every task sends on just one sum per resample.
+def resampled_rmse(rows: DataFrame, error: Column, n_resamples: int, seed: int) -> DataFrame:
+    """The ``n_rows`` and ``rmse`` of each ``resample`` with replacement; 0 is the data itself.
+
+    This is the Poisson bootstrap, in which a row enters a resample a Poisson(1) number of times.
+    The n rows of a narrow bin of errors then enter Poisson(n) times, so the rows are summed per bin
+    first, and the cost of resampling doesn't grow with them. A bin's draws depend only on the seed.
     """
 
-    def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        totals, counts = np.zeros(n_resamples + 1), np.zeros(n_resamples + 1, np.int64)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            times = random.poisson(size=(n_resamples + 1, len(batch)))
-            times[0] = 1
-            totals += times @ batch["value"].to_numpy(zero_copy_only=False)
-            counts += times.sum(axis=1)
-        yield pa.record_batch({"resample": np.arange(len(totals)), "total": totals, "n": counts})
-
-    sums = rows.select(value.alias("value")).mapInArrow(
-        weighted_sums, "resample bigint, total double, n bigint"
-    )
-    return sums.groupBy("resample").agg(
-        F.sum("n").alias("n_rows"), F.expr("nanvl(try_divide(sum(total), sum(n)), null) AS mean")
+            times = [
+                np.r_[n, np.random.default_rng([seed, number]).poisson(n, n_resamples)]
+                for number, n in zip(batch["bin"].to_pylist(), batch["n"].to_pylist())
+            ]
+            yield pa.record_batch({"square": batch["square"], "times": times})
+
+    bin_of_error = F.zeroifnull(F.floor(F.abs(error) * _BINS_PER_STAR)).alias("bin")
+    return (
+        rows.groupBy(bin_of_error)
+        .agg(F.count("*").alias("n"), F.avg(F.pow(error, 2)).alias("square"))
+        .mapInArrow(draw, "square double, times array<bigint>")
+        .selectExpr("square", "posexplode(times) AS (resample, n)")
+        .groupBy("resample")
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sqrt(try_divide(sum(n * square), sum(n))) AS rmse"),
+        )
     )

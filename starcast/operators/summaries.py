@@ -18,7 +18,7 @@ _MIN_RANGE = 1e-7
 
 
 def aggregate_rows(rows: DataFrame, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """Aggregate in a single pass to one row per record, each a mapping to aggregates or constants."""
+    """Aggregate in one pass to a row per record, which maps names to aggregates or constants."""
     structs = [
         F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
         for record in records
@@ -70,9 +70,7 @@ def histograms(values: Mapping[str, DataFrame], n_bins: int) -> DataFrame:
 
     The result has ``name``, ``bin``, ``low_edge``, ``high_edge`` and ``n_values``.
     """
-    named = union_all(
-        frame.toDF("value").withColumn("name", F.lit(name)) for name, frame in values.items()
-    )
+    named = stack("name", {name: frame.toDF("value") for name, frame in values.items()})
     low, span, number = F.col("low"), F.col("span"), F.col("bin")
     ranges = checkpoint(
         named.groupBy("name").agg(
@@ -111,6 +109,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked
 
 
+def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack frames, with each one's name in a new first column called ``label``."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when the rows do, but not when they are reordered."""
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))

@@ -4,45 +4,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SCORES_PER_STEP = 1_000_000
+_SCORES_PER_STEP = 500_000
 _ROUNDING_MARGIN = 1e-9
 _SCHEMA = pa.schema({"query_id": pa.int64(), "candidate_id": pa.int64(), "score": pa.float64()})
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def best_of_tile(asked: pa.Table, offers: pa.Table, length: int, max_score: float) -> pa.Table:
-    """Each query's best offers. Rows of ``asked`` without a vector name pairs to leave out.
+def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float) -> pa.Table:
+    """Each query's best candidates of the tile, other than those that it lists as ``barred``.
 
-    A matrix product may round equal scores differently from one position to the next. It therefore
-    only draws up a shortlist, which is scored again pair by pair, so that ties are true ties.
+    A matrix product may give equal scores different last digits from one position to the next. It
+    therefore only draws up a shortlist, which is scored again pair by pair, so that ties are true.
     """
-    queries = asked.filter(pc.is_valid(asked["vector"]))
-    if not len(queries) or not len(offers):
+    if not len(block) or not len(tile):
         return _SCHEMA.empty_table()
-    query_ids, candidate_ids = queries["query_id"].to_numpy(), offers["candidate_id"].to_numpy()
-    query_vectors, candidate_vectors = _matrix(queries), _matrix(offers)
-    positions = {
-        "query": pc.index_in(asked["query_id"], pa.array(query_ids)),
-        "candidate": pc.index_in(asked["candidate_id"], pa.array(candidate_ids)),
-    }
-    barred = pa.table(positions).drop_null().sort_by("query")
-    barred_queries, barred_candidates = barred["query"].to_numpy(), barred["candidate"].to_numpy()
-
-    found, step = [], max(1, _SCORES_PER_STEP // len(offers))
-    for start in range(0, len(queries), step):
-        scores = query_vectors[start : start + step] @ candidate_vectors.T
-        here = slice(*np.searchsorted(barred_queries, [start, start + step]))
-        scores[barred_queries[here] - start, barred_candidates[here]] = -np.inf
-        last = max(0, len(offers) - length)
-        bar = np.partition(scores, last, axis=1)[:, last, None]
+    tile = tile.sort_by("candidate_id")
+    candidate_ids, candidates = tile["candidate_id"].to_numpy(), _matrix(tile)
+    last_place = max(0, len(tile) - length)
+    found = []
+    for queries in block.combine_chunks().to_batches(max(1, _SCORES_PER_STEP // len(tile))):
+        vectors, barred = _matrix(queries), queries["barred"]
+        scores = vectors @ candidates.T
+        barred_columns = np.searchsorted(candidate_ids, barred.flatten().to_numpy())
+        scores[pc.list_parent_indices(barred).to_numpy(), barred_columns] = -np.inf
+
+        bar = np.partition(scores, last_place, axis=1)[:, last_place, None]
         rows, columns = np.nonzero(scores > bar - _ROUNDING_MARGIN * (1 + np.abs(bar)))
-        exact = (query_vectors[start + rows] * candidate_vectors[columns]).sum(axis=1)
-        exact = exact.clip(-max_score, max_score)
-        ranked = np.lexsort((candidate_ids[columns], -exact, rows))
-        kept = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < length]
-        best = [query_ids[start + rows[kept]], candidate_ids[columns[kept]], exact[kept]]
-        found.append(pa.record_batch(best, _SCHEMA))
+        exact = (vectors[rows] * candidates[columns]).sum(axis=1).clip(-max_score, max_score)
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((columns, -exact, rows))[places < length]
+        ids = [queries["query_id"].take(rows[best]), candidate_ids[columns[best]]]
+        found.append(pa.record_batch([*ids, exact[best]], _SCHEMA))
     return pa.Table.from_batches(found)

@@ -8,14 +8,13 @@ from starcast.functions.ratings import RATING_COLUMNS
 from starcast.models import reports
 from starcast.models.effects import (
     CALENDAR_EFFECTS,
-    EFFECT_KEYS,
     ID_EFFECTS,
     MAIN_EFFECTS,
     STUDIED_EFFECTS,
     effect_column,
 )
 from starcast.models.joint_effects import fit_joint_effects
-from starcast.operators.summaries import local_table, union_all
+from starcast.operators.summaries import local_table, stack
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import new_draft
 
@@ -88,9 +87,6 @@ def converged_movie_user_effects(
     """Fit regularized movie and user effects jointly until they settle, or fail if they don't."""
     fit = fit_joint_effects(RatingData(spark, data_dir).train, lam, tolerance, max_sweeps)
     fit.model.write_to(new_draft(spark, out_dir)).report(n_sweeps=fit.n_sweeps).commit()
-    return union_all(
-        table.frame.withColumnRenamed(EFFECT_KEYS[side], "entity_id").select(
-            F.lit(side).alias("side"), "*"
-        )
-        for side, table in fit.model.tables.items()
-    )
+    columns = ("entity_id", "n_ratings", "effect")
+    tables = fit.model.tables.items()
+    return stack("side", {side: table.frame.toDF(*columns) for side, table in tables})

@@ -57,7 +57,8 @@ bins AS (
     FROM ranges)
 SELECT effect_name, bin, low_edge, high_edge,
        count(*) FILTER (CASE WHEN span < 1e-7 THEN bin = 0
-           ELSE effect >= low_edge - 1e-9 AND (effect < high_edge - 1e-9 OR bin = 29) END) AS n_groups
+           ELSE effect >= low_edge - 1e-9 AND (effect < high_edge - 1e-9 OR bin = 29)
+           END) AS n_groups
 FROM bins JOIN effects USING (effect_name)
 GROUP BY 1, 2, 3, 4
 """

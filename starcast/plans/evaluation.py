@@ -9,7 +9,6 @@ from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, on_scale
 from starcast.models import reports
 from starcast.models.effect_fitting import EffectGrid, Scope, fit_effects, shared_shrinkage
 from starcast.models.effects import (
-    EFFECT_KEYS,
     ID_EFFECTS,
     MAIN_EFFECTS,
     STUDIED_EFFECTS,
@@ -17,8 +16,8 @@ from starcast.models.effects import (
     has_effects,
 )
 from starcast.operators import features
-from starcast.operators.joins import keep_known, lookup_all
-from starcast.operators.resampling import resampled_means
+from starcast.operators.joins import keep_known
+from starcast.operators.resampling import resampled_rmse
 from starcast.operators.summaries import aggregate_rows, fill_with_mean, union_all
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.session import map_concurrently
@@ -31,13 +30,11 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     mu = data.train.agg(F.avg("rating")).first()[0]
     guesses = {"constant": F.lit(defaults.CONSTANT_PREDICTION), "mean": F.lit(mu).cast("double")}
-    return aggregate_rows(
-        keep_known(data.test, data.train, ID_COLUMNS),
-        (
-            {"model": name, "pred": pred, "n_rows": metrics.count_rows(), "rmse": metrics.rmse(pred)}
-            for name, pred in guesses.items()
-        ),
+    records = (
+        {"model": name, "pred": pred, "n_rows": metrics.count_rows(), "rmse": metrics.rmse(pred)}
+        for name, pred in guesses.items()
     )
+    return aggregate_rows(keep_known(data.test, data.train, ID_COLUMNS), records)
 
 
 def write_effect_study(
@@ -108,19 +105,15 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = defaults.L
     """
     data = RatingData(spark, data_dir)
     grid = EffectGrid(shared_shrinkage(ID_EFFECTS, [0, lam])).fit(data.train)
-    tables = []
-    for side, table in grid.tables.items():
-        support = F.expr("bigint(rpad('1', length(string(n_ratings)), '0'))")
-        columns = (support.alias(f"{side}_support"), F.col("effects").alias(f"b_{side}"))
-        tables.append((table.select(EFFECT_KEYS[side], *columns), [EFFECT_KEYS[side]]))
-    scored = lookup_all(data.test, tables).select(
+    scored = grid.attach(data.test).select(
         "rating",
         grid.lenient_prediction(0).alias("plain"),
         grid.lenient_prediction(1).alias("regularized"),
-        *(F.zeroifnull(f"{side}_support").alias(side) for side in ID_EFFECTS),
+        *(F.col(f"n_{side}").alias(side) for side in ID_EFFECTS),
     )
-    by_side = scored.unpivot(["rating", "plain", "regularized"], ID_EFFECTS, "side", "support")
-    return by_side.groupBy("side", "support").agg(
+    by_side = scored.unpivot(["rating", "plain", "regularized"], ID_EFFECTS, "side", "n")
+    support = F.expr("coalesce(bigint(rpad('1', length(string(n)), '0')), 0) AS support")
+    return by_side.groupBy("side", support).agg(
         metrics.count_rows().alias("n_rows"),
         metrics.rmse(F.col("plain")).alias("rmse_plain"),
         metrics.rmse(F.col("regularized")).alias("rmse_regularized"),
@@ -203,9 +196,9 @@ def rmse_bootstrap_interval(
     """Put a 95% resampling interval around the regularized model's holdout error."""
     data = RatingData(spark, data_dir)
     filled = fill_with_mean(data.fit(lam=lam).predict(data.keyed(data.holdout)))
-    means = resampled_means(filled, metrics.squared_error(F.col("pred")), n_resamples, seed)
-    is_data, rmse = F.col("resample") == 0, F.sqrt("mean")
-    return means.agg(
+    resamples = resampled_rmse(filled, F.col("rating") - F.col("pred"), n_resamples, seed)
+    is_data, rmse = F.col("resample") == 0, F.col("rmse")
+    return resamples.agg(
         F.zeroifnull(F.max(F.when(is_data, F.col("n_rows")))).alias("n_rows"),
         F.max(F.when(is_data, rmse)).alias("rmse"),
         F.percentile(F.when(~is_data, rmse), 0.025).alias("rmse_low"),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast import defaults
-from starcast.functions.ratings import RATING_COLUMNS, all_present, on_scale
+from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, all_present, on_scale
 from starcast.models.effects import EFFECT_KEYS, MAIN_EFFECTS
 from starcast.operators.features import with_calendar, with_movies
 from starcast.operators.joins import flag_known
-from starcast.operators.summaries import aggregate_rows, union_all
+from starcast.operators.summaries import aggregate_rows, stack
 from starcast.plans.inputs import RatingData
 from starcast.sources.sized import measure
 from starcast.sources.tables import read_table
@@ -29,10 +29,8 @@ def preview_ratings(
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, users, movies, gaps and repeats in the training, test and holdout tables."""
-    return union_all(
-        _profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("dataset"), "*")
-        for name in ("ratings", "test_ratings", "holdout_ratings")
-    )
+    names = ("ratings", "test_ratings", "holdout_ratings")
+    return stack("dataset", {name: _profile(read_table(spark, data_dir, name)) for name in names})
 
 
 def _profile(rows: DataFrame) -> DataFrame:
@@ -50,9 +48,9 @@ def _profile(rows: DataFrame) -> DataFrame:
 
 
 def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each year's active users and movies from sketches, to size effect and factor tables."""
+    """Estimate each year's active users and movies, to size effect and factor tables."""
     users, movies = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)) for key in ("user_id", "movie_id")
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)) for key in ID_COLUMNS
     )
     by_year = with_calendar(read_table(spark, data_dir, "ratings")).groupBy("rating_year")
     return by_year.agg(
@@ -65,7 +63,7 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     datasets = {"test_ratings": data.test, "holdout_ratings": data.holdout}
     keys = {effect: EFFECT_KEYS[effect] for effect in MAIN_EFFECTS}
-    both = union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+    both = stack("dataset", datasets)
     flagged = flag_known(data.keyed(both), data.keyed(data.train), list(keys.values()))
 
     findings = [f"if(known_{key}, null, ('{name}', string({key})))" for name, key in keys.items()]

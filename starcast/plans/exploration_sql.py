@@ -37,5 +37,7 @@ def _coverage(table: str, name: str) -> str:
 
 
 COLD_START_COVERAGE = " UNION ALL ".join(
-    _coverage(table, name) for table in ("test_ratings", "holdout_ratings") for name in (*SIX, "any")
+    _coverage(table, name)
+    for table in ("test_ratings", "holdout_ratings")
+    for name in (*SIX, "any")
 )

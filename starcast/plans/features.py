@@ -7,7 +7,7 @@ from starcast.models.factors import matrix_rows
 from starcast.operators import features
 from starcast.operators.joins import lookup_all
 from starcast.operators.numbering import number_rows
-from starcast.operators.summaries import union_all
+from starcast.operators.summaries import stack
 from starcast.session import map_concurrently
 from starcast.sources.outputs import publish
 from starcast.sources.sized import SizedTable, measure
@@ -30,12 +30,11 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_count_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every rating how often its movie was rated on the same side, train or test."""
-    return union_all(
-        features.with_rating_count(read_table(spark, data_dir, table)).select(
-            F.lit(side).alias("side"), "*"
-        )
-        for side, table in (("train", "ratings"), ("test", "test_ratings"))
+    train, test = (
+        features.with_rating_count(read_table(spark, data_dir, name))
+        for name in ("ratings", "test_ratings")
     )
+    return stack("side", {"train": train, "test": test})
 
 
 def user_tenure_feature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 
 def number(field: str, data_type: str) -> str:
     """A text field as a number of the type; an integer type drops the fraction."""
-    text = f"regexp_extract({field}, '^ *((-?[0-9]+)([.][0-9]+)?) *$', {1 if data_type == 'DOUBLE' else 2})"
+    group = 1 if data_type == "DOUBLE" else 2
+    text = f"regexp_extract({field}, '^ *((-?[0-9]+)([.][0-9]+)?) *$', {group})"
     value = f"TRY_CAST({text} AS {data_type})"
     return f"if(isfinite({value}), {value}, NULL)" if data_type == "DOUBLE" else value
 

@@ -40,7 +40,7 @@ def predict_effect_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_rating_count_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict with a seventh effect for the movie's number of ratings, filling gaps with the mean."""
+    """Predict with a seventh effect for the movie's number of ratings; gaps take the mean."""
     data = RatingData(spark, data_dir)
     model = data.fit(STUDIED_EFFECTS)
     scored = reports.attach_with_rating_count(model, data.keyed(data.test))
@@ -77,7 +77,7 @@ def predict_regularized(
 def holdout_regularized_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:
-    """Predict the holdout with the regularized model; gaps take the mean of the other predictions."""
+    """Predict the holdout with the regularized model; gaps take the mean prediction."""
     data = RatingData(spark, data_dir)
     predicted = data.fit(lam=lam).predict(data.keyed(data.holdout)).select(*RATING_COLUMNS, "pred")
     draft = new_draft(spark, out_dir).write(predictions=fill_with_mean(predicted))
@@ -95,14 +95,16 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the movie and user model's test predictions in one pass, with sketched quartiles."""
+    """Summarize the movie and user model's predictions in one pass, with sketched quartiles."""
     data = RatingData(spark, data_dir)
     quartiles = F.percentile_approx("pred", QUARTILES, _QUARTILE_ACCURACY)
     predicted = data.fit(ID_EFFECTS).predict(data.test)
     return aggregate_rows(predicted, [prediction_record(F.col("pred"), quartiles)])
 
 
-def imputation_report(spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA) -> DataFrame:
+def imputation_report(
+    spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA
+) -> DataFrame:
     """Show how filling the missing holdout predictions changes their distribution and error."""
     data = RatingData(spark, data_dir)
     filled = fill_with_mean(data.fit(lam=lam).predict(data.keyed(data.holdout)))

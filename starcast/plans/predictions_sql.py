@@ -25,7 +25,8 @@ def _summary(pred: str) -> str:
     return f"""
         count(*) AS n_rows, count(*) - count({pred}) AS n_missing, min({pred}) AS pred_min,
         quantile_cont({pred}, 0.25) AS pred_q1, quantile_cont({pred}, 0.5) AS pred_median,
-        favg({pred}) AS pred_mean, quantile_cont({pred}, 0.75) AS pred_q3, max({pred}) AS pred_max"""
+        favg({pred}) AS pred_mean, quantile_cont({pred}, 0.75) AS pred_q3,
+        max({pred}) AS pred_max"""
 
 
 PREDICT_MOVIE_USER = f"""

@@ -26,7 +26,8 @@ def top_movies_by_genres(
     """List each genres string's best movies. Shrinkage holds back those with few ratings."""
     data = RatingData(spark, data_dir)
     model = data.fit(["movie"], lam)
-    listed = lookup_distinct(model.tables["movie"].frame, measure(data.movies), ["movie_id"], "inner")
+    rated = model.tables["movie"].frame
+    listed = lookup_distinct(rated, measure(data.movies), ["movie_id"], "inner")
     effect, n_ratings = F.col("effect"), F.col("n_ratings")
     scored = listed.withColumns(
         {
@@ -67,7 +68,7 @@ def recommend_by_effects(
 def recommend_unrated(
     model: FactorModel, rated: DataFrame, catalog: SizedTable, length: int = defaults.LIST_LENGTH
 ) -> DataFrame:
-    """Each trained user's listed movies with the highest prediction, leaving out those ``rated``."""
+    """Each trained user's listed movies with the highest prediction, but for those ``rated``."""
     listed = lookup_distinct(model.movies.frame, catalog, ["movie_id"], "left_semi")
     return best_matches(
         model.users.select(F.expr("user_id AS query_id"), F.expr("factors AS vector")),
@@ -92,7 +93,7 @@ def recommend_by_factors(
 
 
 def nearest_movies(movies: SizedTable, length: int = defaults.LIST_LENGTH) -> DataFrame:
-    """Each movie's nearest others by the cosine of their ``factors``; a zero vector has cosine 0."""
+    """Each movie's nearest others by the cosine of their ``factors``; 0 for a zero vector."""
     norm = "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x))"
     direction = F.expr(f"transform(factors, x -> nvl(try_divide(x, {norm}), 0)) AS vector")
     return best_matches(

@@ -8,7 +8,8 @@ rated AS (
     SELECT movie_id, count(*) AS n_ratings, favg(rating) AS mean_rating, max(mu + b_movie) AS score
     FROM after_movie GROUP BY 1)
 SELECT genres,
-       row_number() OVER (PARTITION BY genres ORDER BY round(score, 9) DESC, movie_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY genres ORDER BY round(score, 9) DESC, movie_id)::INT AS place,
        movie_id, title, n_ratings, mean_rating, score
 FROM rated JOIN movies USING (movie_id)
 QUALIFY place <= 10

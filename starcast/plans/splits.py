@@ -33,8 +33,8 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return strata.sizes.select(
         stratum,
-        edges[stratum - 1].alias("low_edge"),
-        edges[stratum].alias("high_edge"),
+        F.get(edges, stratum - 1).alias("low_edge"),
+        F.get(edges, stratum).alias("high_edge"),
         "n_rows",
         quota(defaults.HOLDOUT_SHARE).alias("quota_10"),
         quota(defaults.TEST_SHARE).alias("quota_20"),

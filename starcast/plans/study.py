@@ -159,7 +159,8 @@ def full_study(
 
     def judge(draft: Draft) -> None:
         draft.write(comparison=_judge_finalists(datasets, regularized, factorization))
-        draft.write(scoreboard=_full_scoreboard(plain.table("scoreboard"), draft.table("comparison")))
+        board = _full_scoreboard(plain.table("scoreboard"), draft.table("comparison"))
+        draft.write(scoreboard=board)
 
     finalists = [regularized.summary["inputs"], factorization.summary["inputs"]]
     return stage(folder, judge, finalists=finalists).table("scoreboard").orderBy("step")

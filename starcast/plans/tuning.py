@@ -1,19 +1,24 @@
 """Choosing the shrinkage and the effects of the effect model. The holdout is never read here."""
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast import defaults
 from starcast.functions.ratings import RATING_COLUMNS, on_scale
 from starcast.models.effect_fitting import LEFT_OUT, EffectGrid, Scope, shared_shrinkage
 from starcast.models.effect_selection import select_effects
-from starcast.models.effects import EFFECT_KEYS, MAIN_EFFECTS, TEST_FILTER_EFFECTS
+from starcast.models.effects import (
+    EFFECT_KEYS,
+    ID_EFFECTS,
+    MAIN_EFFECTS,
+    TEST_FILTER_EFFECTS,
+    has_effects,
+)
 from starcast.operators.features import with_effect_keys
 from starcast.operators.joins import keep_known
-from starcast.operators.summaries import local_table
+from starcast.operators.summaries import local_table, union_all
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.sources.outputs import Draft, new_draft
 from starcast.sources.scratch import checkpoint, spill
@@ -109,18 +114,43 @@ def cross_validated_lambda(
 def separate_lambda_grid(
     spark: SparkSession, data_dir: str, lams: Sequence[float] = tuple(range(11))
 ) -> DataFrame:
-    """Tune one shrinkage for movies and another for users, over every pair of the values."""
-    data = RatingData(spark, data_dir)
-    pairs = list(product(_ascending(lams), repeat=2))
-    grid = EffectGrid([{"movie": movie, "user": user} for movie, user in pairs]).fit(data.train)
-    lam_movie, lam_user = map(_of_variant, zip(*pairs))
-    return grid.score(data.test).select(
-        lam_movie.alias("lam_movie"), lam_user.alias("lam_user"), "n_rows", "rmse", "is_best"
+    """Tune one shrinkage for movies and another for users, over every pair of the values.
+
+    Only the movie values need fitting. The user's shrinkage merely scales their plain effect by
+    ``n / (n + lam_user)``, so its errors follow from three sums per number of ratings ``n``.
+    """
+    data, lams = RatingData(spark, data_dir), _ascending(lams)
+    grid = EffectGrid([{"movie": lam, "user": 0.0} for lam in lams]).fit(data.train)
+    sums = (
+        grid.attach(data.test)
+        .where(has_effects(ID_EFFECTS))
+        .withColumn("centered", F.col("rating") - grid.mean)
+        .selectExpr("n_user", "centered", "b_user", "posexplode(b_movie) AS (variant, b)")
+        .selectExpr("variant", "n_user", "centered - b AS rest", "b_user[variant] AS plain")
+        .groupBy("variant", "n_user")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(rest * rest) AS rests"),
+            F.expr("sum(rest * plain) AS products"),
+            F.expr("sum(plain * plain) AS plains"),
+        )
+    )
+    # Empty sums keep every pair of values in the result even if no test row can be scored.
+    placeholders = spark.range(len(lams)).selectExpr("int(id) AS variant", "0L AS n")
+    squares = "abs(sum(rests - 2 * scale * products + scale * scale * plains))"
+    errors = (
+        union_all([sums, placeholders])
+        .withColumn("lam_user", F.explode(F.lit(lams)))
+        .withColumn("scale", F.expr("n_user / (n_user + lam_user)"))
+        .groupBy(_of_variant(lams).alias("lam_movie"), "lam_user")
+        .agg(F.expr("sum(n) AS n_rows"), F.expr(f"sqrt(try_divide({squares}, sum(n))) AS rmse"))
     )
+    ranking = Window.orderBy(F.asc_nulls_last("rmse"), "lam_movie", "lam_user")
+    return errors.withColumn("is_best", (F.row_number().over(ranking) == 1) & F.isnotnull("rmse"))
 
 
 def effect_ablation(spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA) -> DataFrame:
-    """Show what each of the six effects is worth, by retraining the regularized model without it."""
+    """Show what each of the six effects is worth by retraining the regularized model without it."""
     data = RatingData(spark, data_dir)
     full = dict.fromkeys(MAIN_EFFECTS, lam)
     variants = {"none": full, **{effect: {**full, effect: LEFT_OUT} for effect in MAIN_EFFECTS}}

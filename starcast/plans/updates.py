@@ -21,6 +21,7 @@ from starcast.operators.summaries import aggregate_rows, union_all
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import open_output, output_folder, publish, read_output
 from starcast.sources.scratch import spill
+from starcast.sources.sized import materialize
 from starcast.sources.tables import read_table
 
 
@@ -45,11 +46,20 @@ def _current_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def merge_events(events: DataFrame, table_dir: str) -> DataFrame:
-    """Merge feed events into a published table of current ratings, in any order and any batches."""
+    """Merge feed events into a published table of current ratings, in any order and any batches.
+
+    If the events are few enough to broadcast, only the stored rows that they touch are shuffled.
+    """
     stored = read_output(events.sparkSession, table_dir)
     current = stored.table("current_ratings")
     incoming = placeable(events).withColumn("outcome", F.lit("inserted")).select(*current.columns)
-    merged = _current_per_pair(current.unionByName(incoming))
+    pairs = materialize(incoming.select(*ID_COLUMNS).distinct())
+    if pairs.broadcastable:
+        touched = lookup_distinct(current, pairs, ID_COLUMNS, "left_semi")
+        untouched = lookup_distinct(current, pairs, ID_COLUMNS, "left_anti")
+        merged = untouched.unionByName(_current_per_pair(touched.unionByName(incoming)))
+    else:
+        merged = _current_per_pair(current.unionByName(incoming))
     return stored.revise().write(current_ratings=merged).commit().table("current_ratings")
 
 

@@ -28,7 +28,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _each_event_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """There is no watermark, since no delay is promised: every event id stays in the state store."""
+    """A redelivery may be any amount late, so there is no watermark and the state keeps all ids."""
     return _feed(spark, data_dir).dropDuplicates(["event_id"])
 
 
@@ -39,7 +39,7 @@ def stream_score_ratings(
     interval: str | None = None,
     lam: float = defaults.LAMBDA,
 ) -> DataFrame:
-    """Predict each incoming rating with the saved regularized model; a missing effect adds nothing."""
+    """Predict each incoming rating with the saved regularized model; a missing effect adds 0."""
     data, folder = RatingData(spark, data_dir), output_folder(spark, out_dir)
     model = data.load_or_fit(f"{folder}/model", MAIN_EFFECTS, lam)
     gaps = sum(F.isnull(effect_column(effect)).cast("int") for effect in model.tables)
@@ -88,7 +88,7 @@ def stream_movie_effects(
     interval: str | None = None,
     lam: float = defaults.LAMBDA,
 ) -> DataFrame:
-    """Keep plain and shrunken movie effects current. Each batch moves the mean, and so all of them."""
+    """Keep plain and shrunken movie effects current. A batch moves the mean, and so all of them."""
 
     def add_ratings(draft: Draft, batch: DataFrame) -> None:
         stacked = sink.with_stored(draft, "movie_effects", movie_totals(batch))

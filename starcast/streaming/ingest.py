@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.plans.ingest import sort_out_lines
 from starcast.sources.outputs import output_folder
 from starcast.sources.text import stream_lines
-from starcast.streaming.sink import FILES_PER_BATCH, run_stream
+from starcast.streaming import sink
 
 
 def stream_load_ratings(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append the good lines of arriving text files to ``ratings`` and the bad to ``quarantine``."""
-    lines = stream_lines(spark, inbox_dir, FILES_PER_BATCH)
-    output = run_stream(lines, output_folder(spark, out_dir), sort_out_lines, interval)
+    lines = stream_lines(spark, inbox_dir, sink.FILES_PER_BATCH)
+    output = sink.run_stream(lines, output_folder(spark, out_dir), sort_out_lines, interval)
     return output.table("ratings")

@@ -1,7 +1,8 @@
 """Helpers shared by the tests: writing small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _RATING = {
     "user_id": pa.int64(),
@@ -36,6 +37,12 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist(records, pa.schema(TABLES[table])), path)
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a UTF-8 text file."""
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Make a data folder. Tables that aren't given are empty."""
     for name in TABLES:
@@ -51,12 +58,35 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> list[tuple]:
-    def sort_key(row: tuple) -> list:
-        values = (round(v + 1.23e-8, 6) if isinstance(v, float) else v for v in row)
-        return [(0, value) if value is not None and value == value else (1, str(value)) for value in values]
+def read_usable(data_dir: str, table: str) -> pd.DataFrame:
+    """A table's rows that are on the scale, with exact nullable ids."""
+    rows = pd.read_parquet(f"{data_dir}/{table}.parquet", dtype_backend="numpy_nullable")
+    rows["rating"] = rows["rating"].astype(float)
+    return rows[rows["rating"].between(0, 5)].reset_index(drop=True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=sort_key)
+
+def _sort_key(value: object) -> tuple:
+    if value is None or value != value:
+        return 1, str(value)
+    # The offset keeps short decimals away from the points where their last digits tip the scale.
+    return 0, round(value + 1.23e-8, 6) if isinstance(value, float) else value
+
+
+def _in_order(table: pa.Table) -> list[tuple]:
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: list(map(_sort_key, row)))
 
 
 def _same(left: object, right: object, tolerance: float) -> bool:
