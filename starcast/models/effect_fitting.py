@@ -1,39 +1,28 @@
-"""Fitting chains of effects, many variants at a time.
+"""Fitting chains of effects.
 
 Effects are fitted one after the other and never refitted. A group's effect is the sum of what the
 mean and the earlier effects leave of its ratings, divided by its number of ratings plus ``lam``.
 
-Two things keep this cheap:
-
-* Every key follows from a rating's movie, its user or its half day: the key's *grain*. Successive
-  effects of one grain share a pass that sums the ratings per *cell* of that grain, and are then
-  fitted on the cells. Ratings are only ever joined and grouped on these numbers, and summed before
-  they are shuffled. The six main effects take four passes.
-* An effect is an array with one value per variant of the shrinkage, so a search over 41 values
-  makes the same passes as a single fit.
+Every key follows from a rating's movie, its user or its half day: the key's *grain*. Successive
+effects of one grain share a pass, which sums the ratings per *cell* of that grain, less the effects
+of other grains. The effects are then fitted on the cells. So ratings are only ever joined and
+grouped on whole numbers, and summed before they are shuffled. The six main effects take four
+passes. Every table is checkpointed, which keeps the plans flat.
 """
 
-from __future__ import annotations
-
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import SECONDS_PER_DAY
-from starcast.models.effects import EFFECT_KEYS, EffectModel, effect_column, has_effects
+from starcast.models.effect_grid import EffectGrid, Scope, Variant, per_variant, shared_shrinkage
+from starcast.models.effects import EFFECT_KEYS, EffectModel, effect_column
 from starcast.operators.features import calendar_keys
-from starcast.operators.joins import lookup_all, lookup_distinct
-from starcast.sources.sized import SizedTable, materialize
-
-# The shrinkage of each effect of a chain, in fitting order.
-Variant = Mapping[str, float]
-
-# The shrinkage that takes an effect out of a variant.
-LEFT_OUT = math.inf
+from starcast.operators.joins import lookup, lookup_distinct
+from starcast.sources.sized import SizedTable, aggregate_by_each, materialize
 
 # Weeks change at noon and years and weekdays at midnight, so a half day settles all three.
 _HALF_DAY_SECONDS = SECONDS_PER_DAY // 2
@@ -49,153 +38,115 @@ _GRAINS = {
 }
 
 
-@dataclass(frozen=True)
-class Scope:
-    """A column whose few ``values`` divide the rows into training sets that are fitted apart."""
-
-    column: str
-    values: list[int]
-
-    def copy_to_all(self, rows: DataFrame) -> DataFrame:
-        """Offer every row to every training set; the caller then filters."""
-        return rows.withColumn(self.column, F.explode(F.lit(self.values).cast("array<int>")))
-
-
-class EffectGrid:
-    """Variants of one chain of effects, fitted on the same rows.
-
-    After ``fit``, ``tables`` holds for each effect the scope's column, if any, the effect's key,
-    ``n_ratings`` and the array ``effects``. The ``catalog`` is needed for a genres effect.
-    """
-
-    def __init__(
-        self,
-        variants: Sequence[Variant],
-        catalog: SizedTable | None = None,
-        scope: Scope | None = None,
-    ) -> None:
-        if not variants or not all(lam >= 0 for variant in variants for lam in variant.values()):
-            raise ValueError("at least one shrinkage is needed, and none may be negative")
-        if unknown := variants[0].keys() - _GRAINS.keys():
-            raise ValueError(f"unknown effects: {sorted(unknown)}")
-        if "genres" in variants[0] and catalog is None:
-            raise ValueError("the genres effect needs the catalog")
-        self.variants, self.catalog, self.scope = variants, catalog, scope
-        self.tables: dict[str, SizedTable] = {}
-        self._means: list[float | None] = []
-        self._counts: list[int] = []
-
-    def fit(self, rows: DataFrame) -> EffectGrid:
-        """Fit all variants on usable ratings."""
-        rows = rows.withColumn("half_day", F.expr(f"floor(rated_at / {_HALF_DAY_SECONDS})"))
-        explained: dict[str, SizedTable] = {}
-        for grain, run in groupby(self.variants[0], key=_GRAINS.__getitem__):
-            effects = list(run)
-            explained.pop(grain, None)
-            sums = self._sum_per_cell(rows, grain, explained)
-            sums = self._with_keys(sums, grain, [*self._fitted_on(grain), *effects])
-            cells = materialize(sums) if self.tables else self._store_and_learn_means(sums)
-            for effect in effects:
-                self.tables[effect] = self._fit_on_cells(cells, grain, effect)
-            explained[grain] = self._explained_per_cell(cells, grain)
-        return self
-
-    @property
-    def mean(self) -> Column:
-        """The training mean that applies to a row."""
-        return self._by_scope(self._means).cast("double")
-
-    @property
-    def n_ratings(self) -> Column:
-        """The number of training ratings behind the model that applies to a row."""
-        return self._by_scope(self._counts).cast("long")
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add each group's size ``n_<effect>`` and array ``b_<effect>``; null for an unseen one."""
-        return lookup_all(rows, [self._entries(effect) for effect in self.tables])
-
-    def lenient_prediction(self, variant: int) -> Column:
-        """A variant's mean plus attached effects, where a missing effect adds nothing."""
-        effects = (F.get(effect_column(effect), variant) for effect in self.tables)
-        return sum(map(F.zeroifnull, effects), self.mean)
-
-    def score(self, rows: DataFrame, required: Iterable[str] | None = None) -> DataFrame:
-        """Score every variant in one pass over the rows that have the ``required`` effects, or all.
-
-        The result has one row per ``variant``, numbered from 0, with ``n_rows``, ``n_missing``,
-        ``rmse`` (null if a scored row lacks an effect), ``rmse_first`` (that of variant 0) and
-        ``is_best`` (true for the first of the lowest errors).
-        """
-        scored = self.attach(rows).where(has_effects(required or self.tables))
-        predictions = self._added(map(effect_column, self.tables))
-        totals = scored.withColumn("centered", F.col("rating") - self.mean).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~has_effects(self.tables)).alias("n_missing"),
-            _array(f"sum(pow(centered - {pred}, 2))" for pred in predictions).alias("squares"),
-        )
-        rmses = "transform(squares, total -> if(n_missing = 0, sqrt(total / n_rows), null))"
-        return (
-            totals.withColumn("rmses", F.expr(rmses))
-            .selectExpr("*", "posexplode(rmses) AS (variant, rmse)")
-            .selectExpr(
-                "variant",
-                "n_rows",
-                "n_missing",
-                "rmse",
-                "rmses[0] AS rmse_first",
-                "variant + 1 <=> array_position(rmses, array_min(rmses)) AS is_best",
-            )
+def fit_effects(
+    rows: DataFrame, effects: Sequence[str], lam: float = 0.0, catalog: SizedTable | None = None
+) -> EffectModel:
+    """Fit the effects in the given order. With ``lam`` 0 each is its group's mean residual."""
+    return fit_grid(rows, shared_shrinkage(effects, [lam]), catalog).model(0)
+
+
+def fit_grid(
+    rows: DataFrame,
+    variants: Sequence[Variant],
+    catalog: SizedTable | None = None,
+    scope: Scope | None = None,
+) -> EffectGrid:
+    """Fit all variants on ratings that are on the scale. A genres effect needs the ``catalog``."""
+    if not variants or not all(lam >= 0 for variant in variants for lam in variant.values()):
+        raise ValueError("at least one shrinkage is needed, and none may be negative")
+    if unknown := variants[0].keys() - _GRAINS.keys():
+        raise ValueError(f"unknown effects: {sorted(unknown)}")
+    if "genres" in variants[0] and catalog is None:
+        raise ValueError("the genres effect needs the catalog")
+
+    chain = _Chain(rows, EffectGrid(variants, scope, [], [], {}), catalog)
+    runs = [(grain, list(effects)) for grain, effects in groupby(variants[0], _GRAINS.get)]
+    for position, (grain, effects) in enumerate(runs):
+        cells = chain.sum_per_cell(grain, effects)
+        for effect in effects:
+            chain.fit_on_cells(cells, grain, effect)
+        if later_grains := {later for later, _ in runs[position + 1 :]} - {grain}:
+            chain.hand_on(cells, grain, sorted(later_grains))
+    return chain.grid
+
+
+class _Chain:
+    """A fit in progress: the ``grid`` so far, and what later passes must take off the ratings."""
+
+    def __init__(self, rows: DataFrame, grid: EffectGrid, catalog: SizedTable | None) -> None:
+        self.rows = rows.withColumn("half_day", F.expr(f"floor(rated_at / {_HALF_DAY_SECONDS})"))
+        self.grid, self.catalog = grid, catalog
+        self._per_rating: dict[str, SizedTable] = {}
+        self._per_cell: dict[str, dict[str, SizedTable]] = {}
+
+    def sum_per_cell(self, grain: str, effects: Sequence[str]) -> SizedTable:
+        """The pass: each cell's keys, ``n_ratings``, and ``totals`` less other grains' effects."""
+        self._per_rating.pop(grain, None)
+        self._per_cell.pop(grain, None)
+        rows, keys = self.rows, self.grid.keys(grain)
+        for other, table in self._per_rating.items():
+            rows = lookup(rows, table, self.grid.keys(other))
+        totals = self._each("sum(rating - {added})", [f"by_{other}" for other in self._per_rating])
+        cells = rows.groupBy(*keys).agg(F.expr("count(*) AS n_ratings"), totals.alias("totals"))
+        for sums in self._per_cell.values():
+            rest = self._each("get(totals, {i}) - {added}", ["taken"])
+            joined = lookup_distinct(cells, sums[grain], keys)
+            cells = joined.withColumn("totals", rest).drop("taken")
+        cells = self._with_keys(cells, [*self._fitted_on(grain), *effects])
+        return materialize(cells) if self.grid.tables else self._store_and_learn_means(cells)
+
+    def fit_on_cells(self, cells: SizedTable, grain: str, effect: str) -> None:
+        """Sum the cells per group, unless they are the groups already, and shrink the sums."""
+        grid, groups = self.grid, cells
+        keys = grid.keys(EFFECT_KEYS[effect])
+        if EFFECT_KEYS[effect] != grain or self._fitted_on(grain):
+            joined, attached = self._with_own_effects(cells, grain)
+            totals = self._each("sum(get(totals, {i}) - n_ratings * {added})", attached)
+            sums = (F.expr("sum(n_ratings) AS n_ratings"), totals.alias("totals"))
+            groups = materialize(joined.groupBy(*keys).agg(*sums))
+        lams = ", ".join(f"double('{variant[effect]}')" for variant in grid.variants)
+        n = F.col("n_ratings")
+        effects = F.zip_with(
+            "totals", F.expr(f"array({lams})"), lambda sum_, lam: (sum_ - n * grid.mean) / (n + lam)
         )
+        table = groups.select(*keys, "n_ratings", effects.alias("effects"))
+        self.grid = replace(grid, tables={**grid.tables, effect: table})
 
-    def model(self, variant: int) -> EffectModel:
-        """One variant of an unscoped grid, with the same shrinkage for all effects, as a model."""
-        (mu,), (n_ratings,) = self._means, self._counts
-        (lam,) = set(self.variants[variant].values())
-        value = F.col("effects")[variant].alias("effect")
-        tables = {
-            effect: table.select(EFFECT_KEYS[effect], "n_ratings", value)
-            for effect, table in self.tables.items()
-        }
-        return EffectModel(mu, n_ratings, lam, tables)
-
-    def _scoped(self, key: str) -> list[str]:
-        return [self.scope.column, key] if self.scope else [key]
+    def hand_on(self, cells: SizedTable, grain: str, later_grains: Sequence[str]) -> None:
+        """Have later passes take off the sum of the grain's effects so far.
 
-    def _by_scope(self, values: list) -> Column:
-        if self.scope is None:
-            return F.lit(values[0])
-        by_value = F.map_from_arrays(F.lit(self.scope.values).cast("array<int>"), F.lit(values))
-        return by_value[F.col(self.scope.column)]
+        They look it up per rating if it can be broadcast. If not, the ratings are shuffled to it
+        just once, here, and it is summed per cell of every later grain in advance.
+        """
+        keys, effects, name = self.grid.keys(grain), self._fitted_on(grain), f"by_{grain}"
+        if [EFFECT_KEYS[effect] for effect in effects] == [grain]:
+            table = self.grid.tables[effects[0]].select(*keys, F.col("effects").alias(name))
+        else:
+            joined, attached = self._with_own_effects(cells, grain)
+            added = self._each("{added}", attached).alias(name)
+            table = replace(cells, frame=joined.select(*keys, added))
+        if table.broadcastable:
+            self._per_rating[grain] = table
+        else:
+            taken = self._each("sum({added})", [name]).alias("taken")
+            rows = lookup(self.rows, table, keys)
+            self._per_cell[grain] = aggregate_by_each(rows, later_grains, [taken], within=keys[:-1])
+
+    def _each(self, template: str, arrays: Sequence[str]) -> Column:
+        return per_variant(template, arrays, len(self.grid.variants))
 
     def _fitted_on(self, grain: str) -> list[str]:
-        return [effect for effect in self.tables if _GRAINS[effect] == grain]
-
-    def _entries(self, effect: str) -> tuple[SizedTable, list[str]]:
-        keys = self._scoped(EFFECT_KEYS[effect])
-        columns = (f"n_ratings AS n_{effect}", f"effects AS {effect_column(effect)}")
-        return self.tables[effect].select(*keys, *map(F.expr, columns)), keys
-
-    def _added(self, arrays: Iterable[str]) -> list[str]:
-        """For each variant, the SQL that adds up its element of every array."""
-        arrays = list(arrays)
-        return [
-            f"({' + '.join(f'get({array}, {i})' for array in arrays) or 0})"
-            for i in range(len(self.variants))
-        ]
+        return [effect for effect in self.grid.tables if _GRAINS[effect] == grain]
 
-    def _sum_per_cell(
-        self, rows: DataFrame, grain: str, explained: Mapping[str, SizedTable]
-    ) -> DataFrame:
-        """The pass over the ratings: their number, and ``totals`` less other grains' effects."""
-        joined = lookup_all(rows, [(table, self._scoped(by)) for by, table in explained.items()])
-        parts = self._added(f"by_{other}" for other in explained)
-        return joined.groupBy(*self._scoped(grain)).agg(
-            F.expr("count(*) AS n_ratings"),
-            _array(f"sum(rating - {part})" for part in parts).alias("totals"),
-        )
+    def _with_own_effects(self, cells: SizedTable, grain: str) -> tuple[DataFrame, list[str]]:
+        """The cells with their grain's effects so far, and the names of those columns."""
+        joined, effects = cells.frame, self._fitted_on(grain)
+        for effect in effects:
+            joined = lookup_distinct(joined, *self.grid.entries(effect))
+        return joined, [effect_column(effect) for effect in effects]
 
-    def _with_keys(self, cells: DataFrame, grain: str, effects: Sequence[str]) -> DataFrame:
-        if grain == "half_day":
+    def _with_keys(self, cells: DataFrame, effects: Sequence[str]) -> DataFrame:
+        if "half_day" in cells.columns:
             cells = cells.withColumns(calendar_keys(F.col("half_day") * _HALF_DAY_SECONDS))
         if "genres" in effects:
             cells = lookup_distinct(cells, self.catalog.select("movie_id", "genres"), ["movie_id"])
@@ -205,94 +156,13 @@ class EffectGrid:
 
     def _store_and_learn_means(self, cells: DataFrame) -> SizedTable:
         """Store the first cells. They add up to the training mean, which saves it a pass."""
-        scope = self.scope
+        scope, overall = self.grid.scope, Observation()
         parts = [f"{scope.column} = {value}" for value in scope.values] if scope else ["true"]
-        counts = [f"coalesce(sum(if({part}, n_ratings, null)), 0)" for part in parts]
-        totals = [f"sum(if({part}, totals[0], null))" for part in parts]
-        overall = Observation()
-        stored = materialize(
-            cells.observe(overall, _array(counts).alias("counts"), _array(totals).alias("totals"))
-        )
-        self._counts, sums = overall.get["counts"], overall.get["totals"]
-        self._means = [total / n if n else None for total, n in zip(sums, self._counts)]
+        counts = ", ".join(f"coalesce(sum(if({part}, n_ratings, null)), 0)" for part in parts)
+        totals = ", ".join(f"sum(if({part}, totals[0], null))" for part in parts)
+        metrics = F.expr(f"array({counts}) AS counts"), F.expr(f"array({totals}) AS totals")
+        stored = materialize(cells.observe(overall, *metrics))
+        observed = overall.get
+        means = [t / n if n else None for t, n in zip(observed["totals"], observed["counts"])]
+        self.grid = replace(self.grid, means=means, counts=observed["counts"])
         return stored
-
-    def _with_own_effects(self, cells: SizedTable, grain: str) -> tuple[DataFrame, list[str]]:
-        """The cells with their grain's effects so far, and each variant's SQL for their sum."""
-        effects, joined = self._fitted_on(grain), cells.frame
-        for effect in effects:
-            joined = lookup_distinct(joined, *self._entries(effect))
-        return joined, self._added(map(effect_column, effects))
-
-    def _fit_on_cells(self, cells: SizedTable, grain: str, effect: str) -> SizedTable:
-        """Sum the cells per group, unless they are the groups already, and shrink the sums."""
-        keys, groups = self._scoped(EFFECT_KEYS[effect]), cells
-        if EFFECT_KEYS[effect] != grain or self._fitted_on(grain):
-            joined, parts = self._with_own_effects(cells, grain)
-            totals = (f"sum(get(totals, {i}) - n_ratings * {part})" for i, part in enumerate(parts))
-            groups = materialize(
-                joined.groupBy(*keys).agg(
-                    F.expr("sum(n_ratings) AS n_ratings"), _array(totals).alias("totals")
-                )
-            )
-        lams = _array(f"double('{variant[effect]}')" for variant in self.variants)
-        n = F.col("n_ratings")
-        effects = F.zip_with("totals", lams, lambda total, lam: (total - n * self.mean) / (n + lam))
-        return groups.select(*keys, "n_ratings", effects.alias("effects"))
-
-    def _explained_per_cell(self, cells: SizedTable, grain: str) -> SizedTable:
-        """``by_<grain>``: the sum of the grain's effects so far, which later passes take off."""
-        keys = self._scoped(grain)
-        effects = self._fitted_on(grain)
-        if [EFFECT_KEYS[effect] for effect in effects] == [grain]:
-            return self.tables[effects[0]].select(*keys, F.expr(f"effects AS by_{grain}"))
-        joined, parts = self._with_own_effects(cells, grain)
-        return replace(cells, frame=joined.select(*keys, _array(parts).alias(f"by_{grain}")))
-
-
-def _array(elements: Iterable[str]) -> Column:
-    """An array of SQL expressions. Unlike an array lambda, it stays inside generated code."""
-    return F.expr(f"array({', '.join(elements)})")
-
-
-def shared_shrinkage(effects: Sequence[str], lams: Iterable[float]) -> list[Variant]:
-    """One variant per value, each shrinking all effects alike."""
-    return [dict.fromkeys(effects, float(lam)) for lam in lams]
-
-
-def fit_effects(
-    rows: DataFrame, effects: Sequence[str], lam: float = 0.0, catalog: SizedTable | None = None
-) -> EffectModel:
-    """Fit the effects in the given order. With ``lam`` 0 each is its group's mean residual."""
-    return EffectGrid(shared_shrinkage(effects, [lam]), catalog).fit(rows).model(0)
-
-
-def movie_totals(rows: DataFrame) -> DataFrame:
-    """Each movie's ``n_ratings`` and their ``total``: all that its effect depends on."""
-    return rows.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
-    )
-
-
-def merge_movie_totals(totals: DataFrame) -> DataFrame:
-    """Add up the stacked ``movie_totals`` of several sets of ratings."""
-    return totals.groupBy("movie_id").agg(
-        F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total")
-    )
-
-
-def fit_movie_effects(totals: DataFrame, lam: float) -> EffectModel:
-    """Fit the movie effect from the stacked ``movie_totals`` of several sets of ratings."""
-    merged = materialize(merge_movie_totals(totals))
-    n, total = F.col("n_ratings"), F.col("total")
-    mu, n_ratings = merged.frame.agg(F.sum(total) / F.sum(n), F.sum(n)).first()
-    effect = (total - n * F.lit(mu).cast("double")) / (n + lam)
-    table = merged.select("movie_id", n, effect.alias("effect"))
-    return EffectModel(mu, n_ratings or 0, lam, {"movie": table})
-
-
-def recover_movie_totals(model: EffectModel) -> DataFrame:
-    """The ``movie_totals`` that a model starting with the movie effect was fitted on."""
-    n = F.col("n_ratings")
-    total = F.col("effect") * (n + model.lam) + n * model.mean
-    return model.tables["movie"].frame.select("movie_id", n, total.alias("total"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import rmse
-from starcast.models.effects import EFFECT_KEYS, EffectModel
-from starcast.operators.summaries import aggregate_rows
-from starcast.sources.sized import SizedTable, materialize_parts
+from starcast.models.effects import EFFECT_KEYS, EffectModel, effect_column
+from starcast.sources.scratch import spill
+from starcast.sources.sized import aggregate_by_each
 
 
 def select_effects(
@@ -19,35 +19,35 @@ def select_effects(
 
     Both frames carry the candidates' keys, and training must know every key of ``test``. Returns
     the name and the test error of each step, beginning with ``mean``. Ties go to the first listed.
+    A step takes one pass over each frame, however many candidates are left.
     """
     n_ratings, mu = train.agg(F.count("*"), F.avg("rating")).first()
-    model = EffectModel(mu, n_ratings, lam, {})
-    error = test.agg(rmse(model.mean)).first()[0]
+    base = EffectModel(mu, n_ratings, lam, {})
+    error = test.agg(rmse(base.mean)).first()[0]
     steps, unused = [("mean", error)], list(candidates)
     while unused and error is not None:
-        rivals = _fit_rivals(model, train, unused)
-        scored = replace(model, tables={**model.tables, **rivals}).attach(test)
-        trials = ({"rmse": rmse(model.prediction([*model.tables, name]))} for name in unused)
-        errors = dict(zip(unused, (row.rmse for row in aggregate_rows(scored, trials).collect())))
-        winner = min(unused, key=errors.get)
-        if error - errors[winner] <= min_gain:
+        rivals = _fit_rivals(base, train, unused)
+        trials = rivals.attach(test).agg(*(rmse(rivals.prediction([name])) for name in unused))
+        lowest, winner = min(zip(trials.first(), unused), key=lambda trial: trial[0])
+        if error - lowest <= min_gain:
             break
-        model = replace(model, tables={**model.tables, winner: rivals[winner]})
-        error = errors[winner]
+        train, test = (_take_off(rows, rivals, winner) for rows in (train, test))
+        error = lowest
         steps.append((winner, error))
         unused.remove(winner)
     return steps
 
 
-def _fit_rivals(model: EffectModel, rows: DataFrame, rivals: list[str]) -> dict[str, SizedTable]:
-    """Fit each of ``rivals`` as if it were the model's next effect, all in one pass."""
-    keys = {name: EFFECT_KEYS[name] for name in rivals}
-    effect = F.sum(F.col("rating") - model.prediction()) / (F.count("*") + model.lam)
-    rival = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in keys.items()))
-    fitted = (
-        model.attach(rows)
-        .groupingSets([[key] for key in keys.values()], *keys.values())
-        .agg(rival.alias("rival"), F.count("*").alias("n_ratings"), effect.alias("effect"))
-    )
-    parts = materialize_parts(fitted, "rival", rivals)
-    return {name: part.select(keys[name], "n_ratings", "effect") for name, part in parts.items()}
+def _fit_rivals(base: EffectModel, rows: DataFrame, names: Sequence[str]) -> EffectModel:
+    """Fit each effect as if it were the next one."""
+    effect = F.sum(F.col("rating") - base.mean) / (F.count("*") + base.lam)
+    aggregates = [F.count("*").alias("n_ratings"), effect.alias("effect")]
+    tables = aggregate_by_each(rows, [EFFECT_KEYS[name] for name in names], aggregates)
+    return replace(base, tables=dict(zip(names, tables.values())))
+
+
+def _take_off(rows: DataFrame, rivals: EffectModel, winner: str) -> DataFrame:
+    """Subtract an effect from ``rating``. If that takes a shuffle, it is done once and for all."""
+    column = effect_column(winner)
+    rest = rivals.only([winner]).attach(rows).withColumn("rating", F.expr(f"rating - {column}"))
+    return rest if rivals.tables[winner].broadcastable else spill(rest.select(*rows.columns))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import all_present
+from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup_all
-from starcast.operators.summaries import union_all
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
 from starcast.sources.sized import SizedTable
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from starcast import defaults
 from starcast.functions.ratings import ID_COLUMNS, all_present, on_scale, random_fold
-from starcast.models.alternation import MatrixSize, alternate, weighted_pairs
+from starcast.models.alternation import MatrixSize, alternate
 from starcast.models.least_squares import FactorSettings
+from starcast.operators.frames import local_table, union_all
 from starcast.operators.joins import lookup_all
-from starcast.operators.summaries import local_table, union_all
+from starcast.operators.pairs import weighted_pairs
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
 from starcast.sources.scratch import checkpoint, spill
 from starcast.sources.sized import SizedTable, materialize, measure

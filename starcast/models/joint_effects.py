@@ -3,11 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starcast.models.effects import EffectModel
 from starcast.operators.joins import lookup, lookup_distinct
+from starcast.operators.pairs import weighted_pairs
+from starcast.sources.scratch import cached
 from starcast.sources.sized import SizedTable, materialize
 
 log = logging.getLogger(__name__)
@@ -30,41 +32,52 @@ def fit_joint_effects(rows: DataFrame, lam: float, tolerance: float, max_sweeps:
 
     Given the movie effects, the best user effects are shrunken means. What remains is a linear
     system in the movie effects, solved by preconditioned conjugate gradients. Refitting the two
-    sides in turn would crawl when one account gave most of one movie's ratings.
+    sides in turn would crawl when one account gave most of one movie's ratings. The fit has settled
+    when refitting the movies would move none by more than ``tolerance``.
 
-    The fit has settled when refitting the movies would move none by more than ``tolerance``.
+    Ratings are reduced to pairs, of which a user has at most one per movie, and partitioned by user
+    once. A sweep then shuffles only sums per movie.
     """
-    n_ratings, mu = rows.agg(F.count("*"), F.avg("rating")).first()
-    centered = F.col("rating") - F.lit(mu).cast("double")
-    effect, slope, direction = F.col("effect"), F.col("slope"), F.col("direction")
-    move = slope / (F.col("n_ratings") + lam)
-    start = _left_by_users(rows, centered, lam).withColumnRenamed("total", "slope")
-    movies = materialize(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    by_user = weighted_pairs(rows).drop("spread").repartition("user_id")
+    with cached(by_user.sortWithinPartitions("user_id")) as pairs:
+        totals = pairs.agg(F.sum("n_ratings"), _total(F.col("rating")) / F.sum("n_ratings"))
+        n_ratings, mu = totals.first()
+        centered = F.col("rating") - F.lit(mu).cast("double")
+        movies, n_sweeps = _solve_movies(pairs, centered, lam, tolerance, max_sweeps)
+        generosity = _total(centered - F.col("effect")) / (F.sum("n_ratings") + lam)
+        users = materialize(
+            lookup(pairs, movies.select("movie_id", "effect"), ["movie_id"])
+            .groupBy("user_id")
+            .agg(F.sum("n_ratings").alias("n_ratings"), generosity.alias("effect"))
+        )
+    log.info("movie and user effects settled after %d sweeps", n_sweeps)
+    model = EffectModel(mu, n_ratings or 0, lam, {"movie": movies, "user": users})
+    return JointFit(model, n_sweeps)
 
-    previous_energy = float("inf")
-    for sweep in range(max_sweeps + 1):
-        largest_move, energy = movies.frame.agg(F.max(F.abs(move)), F.sum(slope * move)).first()
-        if (largest_move or 0.0) <= tolerance:
-            break
-        if sweep == max_sweeps:
-            raise NotSettledError(f"an effect still moves by {largest_move:g} after {sweep} sweeps")
-        turned = (move + energy / previous_energy * direction).alias("direction")
-        movies = _step(rows, movies.select("movie_id", "n_ratings", effect, slope, turned), lam)
-        previous_energy = energy
-
-    log.info("movie and user effects settled after %d sweeps", sweep)
-    with_movies = lookup(rows, movies.select("movie_id", effect), ["movie_id"])
-    tables = {
-        "movie": movies.select("movie_id", "n_ratings", effect),
-        "user": _user_means(with_movies, centered - effect, lam),
-    }
-    return JointFit(EffectModel(mu, n_ratings, lam, tables), sweep)
-
-
-def _step(rows: DataFrame, movies: SizedTable, lam: float) -> SizedTable:
+
+def _solve_movies(
+    pairs: DataFrame, centered: Column, lam: float, tolerance: float, max_sweeps: int
+) -> tuple[SizedTable, int]:
+    """Each movie has an ``effect``, the ``slope`` of the loss in it, and a search ``direction``."""
+    start = _left_by_users(pairs, centered, lam).withColumnRenamed("total", "slope")
+    movies = materialize(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    move = F.col("slope") / (F.col("n_ratings") + lam)
+    n_sweeps, previous_size = 0, float("inf")
+    while True:
+        largest, size = movies.frame.agg(F.max(F.abs(move)), F.sum(F.col("slope") * move)).first()
+        if (largest or 0.0) <= tolerance:
+            return movies.select("movie_id", "n_ratings", "effect"), n_sweeps
+        if n_sweeps == max_sweeps:
+            raise NotSettledError(f"an effect still moves by {largest:g} after {n_sweeps} sweeps")
+        turned = (move + size / previous_size * F.col("direction")).alias("direction")
+        aimed = movies.select("movie_id", "n_ratings", "effect", "slope", turned)
+        movies, n_sweeps, previous_size = _step(pairs, aimed, lam), n_sweeps + 1, size
+
+
+def _step(pairs: DataFrame, movies: SizedTable, lam: float) -> SizedTable:
     """Move the effects along their ``direction`` to the lowest point of the loss."""
     direction = F.col("direction")
-    directed = lookup(rows, movies.select("movie_id", direction), ["movie_id"])
+    directed = lookup(pairs, movies.select("movie_id", direction), ["movie_id"])
     pushed = _left_by_users(directed, direction, lam).select("movie_id", "total")
     curvature = F.col("total") + lam * direction
     lowest = Observation()
@@ -83,17 +96,17 @@ def _step(rows: DataFrame, movies: SizedTable, lam: float) -> SizedTable:
     )
 
 
-def _user_means(rows: DataFrame, value: Column, lam: float) -> SizedTable:
-    n_ratings = F.count("*")
-    shrunken = (F.sum(value) / (n_ratings + lam)).alias("effect")
-    return materialize(rows.groupBy("user_id").agg(n_ratings.alias("n_ratings"), shrunken))
+def _total(value: Column) -> Column:
+    """The sum of a value over the ratings that some pairs stand for."""
+    return F.sum(F.col("n_ratings") * value)
 
 
-def _left_by_users(rows: DataFrame, value: Column, lam: float) -> DataFrame:
+def _left_by_users(pairs: DataFrame, value: Column, lam: float) -> DataFrame:
     """Each movie's ``n_ratings``, and the ``total`` of a value less its user's shrunken mean."""
-    means = _user_means(rows, value, lam).select("user_id", F.col("effect").alias("user_mean"))
+    own = Window.partitionBy("user_id")
+    user_mean = _total(value).over(own) / (F.sum("n_ratings").over(own) + lam)
     return (
-        lookup(rows, means, ["user_id"])
+        pairs.withColumn("rest", value - user_mean)
         .groupBy("movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.sum(value - F.col("user_mean")).alias("total"))
+        .agg(F.sum("n_ratings").alias("n_ratings"), _total(F.col("rest")).alias("total"))
     )

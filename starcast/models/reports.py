@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast import defaults
@@ -15,7 +15,8 @@ from starcast.models.effects import (
     has_effects,
 )
 from starcast.operators.features import with_rating_count
-from starcast.operators.summaries import aggregate_rows, describe_predictions, histograms
+from starcast.operators.frames import aggregate_rows
+from starcast.operators.summaries import describe_predictions, histograms
 from starcast.sources.scratch import spill
 
 
@@ -72,16 +73,15 @@ def effect_scoreboard(model: EffectModel, scored: DataFrame) -> DataFrame:
     for step, (name, pred) in enumerate(predictions.items(), start=1):
         if name == "week":
             counted = has_effects(TEST_FILTER_EFFECTS)
-        rmse = metrics.imputed_rmse if name == "rating_count" else metrics.rmse
+        rmse = (metrics.imputed_rmse if name == "rating_count" else metrics.rmse)(pred, counted)
         records.append(
             {
                 "step": step,
                 "model": name,
                 "n_rows": metrics.count_rows(counted),
                 "n_missing": metrics.count_missing(pred, counted),
-                "rmse": rmse(pred, counted),
+                "rmse": rmse,
+                "improvement": records[-1]["rmse"] - rmse if records else 0.0,
             }
         )
-    gain = F.lag("rmse").over(Window.orderBy("step")) - F.col("rmse")
-    improvement = F.when(F.col("step") == 1, 0.0).otherwise(gain)
-    return aggregate_rows(scored, records).withColumn("improvement", improvement)
+    return aggregate_rows(scored, records)

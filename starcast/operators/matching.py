@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import tile_search
+from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import top_per_group
-from starcast.operators.summaries import union_all
+from starcast.operators.pairs import partition_evenly
 from starcast.sources.sized import SizedTable
 
 # The search travels with its tasks, so executors don't need this package installed.
@@ -89,7 +90,7 @@ def best_matches(
 
     task = F.col("block") * n_tiles + F.col("tile")
     left, right = (
-        side.withColumn("task", task).repartitionById(n_blocks * n_tiles, "task").groupBy("task")
+        partition_evenly(side.withColumn("task", task), "task", n_blocks * n_tiles).groupBy("task")
         for side in (asking, offered)
     )
     search = tile_search.best_of_tile

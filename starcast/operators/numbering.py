@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import spill
 from starcast.sources.sized import SizedTable, materialize
 
 _COPIES_PER_CHUNK = 100_000
@@ -32,7 +31,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Si
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``copy_no`` from 1, and store the result.
+    """Tell equal rows apart by a ``copy_no`` from 1.
 
     Equal rows are counted before the shuffle and written out again afterwards. A row with very
     many copies is written out in chunks, by different tasks.
@@ -48,7 +47,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
     spread = chunks.where(crowded).repartition(n_tasks, *rows.columns, first)
     copy_numbers = F.sequence(first, F.least(n_copies, first + (_COPIES_PER_CHUNK - 1)))
     all_chunks = chunks.where(~crowded).unionByName(spread)
-    return spill(all_chunks.select(*rows.columns, F.explode(copy_numbers).alias("copy_no")))
+    return all_chunks.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
 
 
 def top_per_group(

@@ -1,15 +1,13 @@
-"""Turning many rows into short reports."""
+"""Describing predictions and effects: filled gaps, quartiles and histograms."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from starcast.operators.frames import aggregate_rows, stack
 from starcast.operators.quantiles import Extent, exact_quantiles
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import checkpoint, spill
 
 # A value this close to a bin's lower edge belongs to the bin, whatever the rounding of its sum.
 _EDGE_TOLERANCE = 1e-9
@@ -17,19 +15,15 @@ _EDGE_TOLERANCE = 1e-9
 _MIN_RANGE = 1e-7
 
 
-def aggregate_rows(rows: DataFrame, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """Aggregate in one pass to a row per record, which maps names to aggregates or constants."""
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    ]
-    return rows.agg(F.array(*structs).alias("records")).select(F.inline("records"))
-
-
 def fill_with_mean(rows: DataFrame) -> DataFrame:
-    """Replace a missing ``pred`` by the mean of the others, and mark the row as ``imputed``."""
-    mean = F.lit(rows.agg(F.avg("pred")).first()[0]).cast("double")
-    return rows.withColumns({"pred": F.coalesce("pred", mean), "imputed": F.isnull("pred")})
+    """Replace a missing ``pred`` by the mean of the others, and mark the row as ``imputed``.
+
+    The rows are stored while the mean is taken, so that the joins behind them run only once.
+    """
+    overall = Observation()
+    stored = spill(rows.observe(overall, F.avg("pred").alias("mean")))
+    mean = F.lit(overall.get["mean"]).cast("double")
+    return stored.withColumns({"pred": F.coalesce("pred", mean), "imputed": F.isnull("pred")})
 
 
 def describe_predictions(rows: DataFrame, columns: Iterable[str]) -> list[dict[str, Column]]:
@@ -92,30 +86,3 @@ def histograms(values: Mapping[str, DataFrame], n_bins: int) -> DataFrame:
         (low + span * (number + 1) / n_bins).alias("high_edge"),
         F.coalesce("count", F.lit(0)).alias("n_values"),
     )
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few computed rows as a frame. Handed over through Arrow, they need no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    stacked, *others = frames
-    for frame in others:
-        stacked = stacked.unionByName(frame, allowMissingColumns=True)
-    return stacked
-
-
-def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack frames, with each one's name in a new first column called ``label``."""
-    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A short text that changes when the rows do, but not when they are reordered."""
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    n_rows, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
-    return f"{n_rows}:{checksum}"

@@ -14,7 +14,7 @@ from starcast.models.effects import (
     effect_column,
 )
 from starcast.models.joint_effects import fit_joint_effects
-from starcast.operators.summaries import local_table, stack
+from starcast.operators.frames import local_table, stack
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import new_draft
 

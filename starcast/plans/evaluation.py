@@ -7,7 +7,8 @@ from starcast import defaults
 from starcast.functions import metrics
 from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, on_scale
 from starcast.models import reports
-from starcast.models.effect_fitting import EffectGrid, Scope, fit_effects, shared_shrinkage
+from starcast.models.effect_fitting import fit_effects, fit_grid
+from starcast.models.effect_grid import Scope, shared_shrinkage
 from starcast.models.effects import (
     ID_EFFECTS,
     MAIN_EFFECTS,
@@ -16,9 +17,9 @@ from starcast.models.effects import (
     has_effects,
 )
 from starcast.operators import features
+from starcast.operators.frames import aggregate_rows, union_all
 from starcast.operators.joins import keep_known
 from starcast.operators.resampling import resampled_rmse
-from starcast.operators.summaries import aggregate_rows, fill_with_mean, union_all
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.session import map_concurrently
 from starcast.sources.outputs import Draft, new_draft
@@ -88,8 +89,7 @@ def tenure_effect_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_genres(spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA) -> DataFrame:
     """Break the regularized model's holdout error down by genres string."""
-    data = RatingData(spark, data_dir)
-    filled = fill_with_mean(data.fit(lam=lam).predict(data.keyed(data.holdout)))
+    filled = RatingData(spark, data_dir).predict_holdout(lam, "genres", "rating")
     return filled.groupBy("genres").agg(
         metrics.count_rows().alias("n_rows"),
         F.count_if("imputed").alias("n_imputed"),
@@ -104,7 +104,7 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = defaults.L
     ``support`` is that number rounded down to a power of ten, or 0. A missing effect adds nothing.
     """
     data = RatingData(spark, data_dir)
-    grid = EffectGrid(shared_shrinkage(ID_EFFECTS, [0, lam])).fit(data.train)
+    grid = fit_grid(data.train, shared_shrinkage(ID_EFFECTS, [0, lam]))
     scored = grid.attach(data.test).select(
         "rating",
         grid.lenient_prediction(0).alias("plain"),
@@ -130,7 +130,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = defaults.LA
     years = rows.agg(F.sort_array(F.collect_set("rating_year"))).first()[0]
     scope = Scope("target_year", years[1:])
     history = scope.copy_to_all(rows).where("rating_year < target_year")
-    grid = EffectGrid(shared_shrinkage(ID_EFFECTS, [lam]), scope=scope).fit(history)
+    grid = fit_grid(history, shared_shrinkage(ID_EFFECTS, [lam]), scope=scope)
 
     targets = rows.withColumn("target_year", F.col("rating_year"))
     scored = grid.attach(targets.where(F.col("target_year").isin(scope.values)))
@@ -194,8 +194,7 @@ def rmse_bootstrap_interval(
     seed: int = 1,
 ) -> DataFrame:
     """Put a 95% resampling interval around the regularized model's holdout error."""
-    data = RatingData(spark, data_dir)
-    filled = fill_with_mean(data.fit(lam=lam).predict(data.keyed(data.holdout)))
+    filled = RatingData(spark, data_dir).predict_holdout(lam, "rating")
     resamples = resampled_rmse(filled, F.col("rating") - F.col("pred"), n_resamples, seed)
     is_data, rmse = F.col("resample") == 0, F.col("rmse")
     return resamples.agg(

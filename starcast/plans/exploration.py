@@ -7,8 +7,8 @@ from starcast import defaults
 from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, all_present, on_scale
 from starcast.models.effects import EFFECT_KEYS, MAIN_EFFECTS
 from starcast.operators.features import with_calendar, with_movies
+from starcast.operators.frames import aggregate_rows, stack
 from starcast.operators.joins import flag_known
-from starcast.operators.summaries import aggregate_rows, stack
 from starcast.plans.inputs import RatingData
 from starcast.sources.sized import measure
 from starcast.sources.tables import read_table

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starcast.models.factors import matrix_rows
 from starcast.operators import features
+from starcast.operators.frames import stack
 from starcast.operators.joins import lookup_all
 from starcast.operators.numbering import number_rows
-from starcast.operators.summaries import stack
 from starcast.session import map_concurrently
 from starcast.sources.outputs import publish
 from starcast.sources.sized import SizedTable, measure

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.effect_fitting import fit_effects
 from starcast.models.effects import MAIN_EFFECTS, EffectModel
 from starcast.operators.features import with_effect_keys
+from starcast.operators.summaries import fill_with_mean
 from starcast.sources.outputs import open_output
 from starcast.sources.sized import SizedTable, measure
 from starcast.sources.tables import read_table, read_usable
@@ -54,6 +55,11 @@ class RatingData:
         """Fit a chain of effects on the training ratings."""
         return fit_effects(self.train, effects, lam, self.catalog if "genres" in effects else None)
 
+    def predict_holdout(self, lam: float, *columns: str) -> DataFrame:
+        """Some holdout columns with the six-effect model's ``pred``, filled where ``imputed``."""
+        predicted = self.fit(lam=lam).predict(self.keyed(self.holdout))
+        return fill_with_mean(predicted.select(*columns, "pred"))
+
     def load_or_fit(self, model_dir: str, effects: Sequence[str], lam: float) -> EffectModel:
         """The model saved in a folder. If there is none yet, one is fitted and saved first."""
         stored = open_output(self.spark, model_dir)

@@ -14,8 +14,9 @@ from starcast.models.effects import (
     EffectModel,
     has_effects,
 )
+from starcast.operators.frames import aggregate_rows
 from starcast.operators.quantiles import QUARTILES
-from starcast.operators.summaries import aggregate_rows, fill_with_mean, prediction_record
+from starcast.operators.summaries import fill_with_mean, prediction_record
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import new_draft, output_folder, publish
 
@@ -78,9 +79,8 @@ def holdout_regularized_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:
     """Predict the holdout with the regularized model; gaps take the mean prediction."""
-    data = RatingData(spark, data_dir)
-    predicted = data.fit(lam=lam).predict(data.keyed(data.holdout)).select(*RATING_COLUMNS, "pred")
-    draft = new_draft(spark, out_dir).write(predictions=fill_with_mean(predicted))
+    filled = RatingData(spark, data_dir).predict_holdout(lam, *RATING_COLUMNS)
+    draft = new_draft(spark, out_dir).write(predictions=filled)
     totals = draft.table("predictions").agg(
         F.count_if("imputed").alias("n_imputed"), metrics.rmse(F.col("pred")).alias("rmse")
     )
@@ -106,7 +106,6 @@ def imputation_report(
     spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA
 ) -> DataFrame:
     """Show how filling the missing holdout predictions changes their distribution and error."""
-    data = RatingData(spark, data_dir)
-    filled = fill_with_mean(data.fit(lam=lam).predict(data.keyed(data.holdout)))
+    filled = RatingData(spark, data_dir).predict_holdout(lam, "rating")
     stages = {"before": F.when(~F.col("imputed"), F.col("pred")), "after": F.col("pred")}
     return reports.summarize_predictions(filled, stages).withColumnRenamed("model", "stage")

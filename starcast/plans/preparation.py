@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starcast import defaults
 from starcast.functions.ratings import RATING_COLUMNS
 from starcast.operators.features import with_movies
+from starcast.operators.frames import fingerprint, union_all
 from starcast.operators.numbering import number_copies
 from starcast.operators.sampling import HOLDOUT_SUBSETS, TEST_SUBSETS, split_on_known_ids
-from starcast.operators.summaries import fingerprint, union_all
 from starcast.plans.ingest import sort_out_lines
 from starcast.sources import text
 from starcast.sources.outputs import Draft, Output, output_folder, publish_once

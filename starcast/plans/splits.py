@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast import defaults
 from starcast.functions.ratings import ID_COLUMNS, MAX_TICKET, RATING_COLUMNS, random_fold, ticket
 from starcast.operators.features import with_calendar, with_movies
+from starcast.operators.frames import union_all
 from starcast.operators.joins import flag_known, keep_known
 from starcast.operators.numbering import number_copies
 from starcast.operators.sampling import (
@@ -16,7 +17,6 @@ from starcast.operators.sampling import (
     find_strata,
     split_on_known_ids,
 )
-from starcast.operators.summaries import union_all
 from starcast.sources.outputs import publish
 from starcast.sources.sized import measure
 from starcast.sources.tables import read_table, read_usable

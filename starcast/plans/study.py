@@ -19,7 +19,7 @@ from starcast.models.factors import (
     train_factors,
 )
 from starcast.operators.features import with_calendar
-from starcast.operators.summaries import aggregate_rows, local_table, union_all
+from starcast.operators.frames import aggregate_rows, local_table, union_all
 from starcast.plans.evaluation import write_effect_study
 from starcast.plans.factorization import publish_factorization_study
 from starcast.plans.inputs import RatingData

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast import defaults
 from starcast.functions.ratings import RATING_COLUMNS, on_scale
-from starcast.models.effect_fitting import LEFT_OUT, EffectGrid, Scope, shared_shrinkage
+from starcast.models.effect_fitting import fit_grid
+from starcast.models.effect_grid import LEFT_OUT, Scope, shared_shrinkage
 from starcast.models.effect_selection import select_effects
 from starcast.models.effects import (
     EFFECT_KEYS,
@@ -17,8 +18,8 @@ from starcast.models.effects import (
     has_effects,
 )
 from starcast.operators.features import with_effect_keys
+from starcast.operators.frames import local_table, union_all
 from starcast.operators.joins import keep_known
-from starcast.operators.summaries import local_table, union_all
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.sources.outputs import Draft, new_draft
 from starcast.sources.scratch import checkpoint, spill
@@ -40,7 +41,7 @@ def write_lambda_search(
     """Add the ``error_curve`` to an output, with the best model if any could score every row."""
     catalog, lams = genres_catalog(movies), _ascending(lams)
     train, test = (rows.where(on_scale()).select(*RATING_COLUMNS) for rows in (train, test))
-    grid = EffectGrid(shared_shrinkage(MAIN_EFFECTS, lams), catalog).fit(train)
+    grid = fit_grid(train, shared_shrinkage(MAIN_EFFECTS, lams), catalog)
     curve = grid.score(with_effect_keys(test, catalog), TEST_FILTER_EFFECTS).select(
         _of_variant(lams).alias("lam"), "n_rows", "n_missing", "rmse", "is_best"
     )
@@ -77,7 +78,7 @@ def lambda_coarse_to_fine(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
 
     def sweep(name: str, lams: Sequence[float]) -> DataFrame:
-        grid = EffectGrid(shared_shrinkage(MAIN_EFFECTS, lams), data.catalog).fit(data.train)
+        grid = fit_grid(data.train, shared_shrinkage(MAIN_EFFECTS, lams), data.catalog)
         scores = grid.score(data.keyed(data.test)).where("n_rows > 0")
         lam = _of_variant(lams).alias("lam")
         return scores.select(F.lit(name).alias("sweep"), lam, "rmse", "is_best")
@@ -105,7 +106,7 @@ def cross_validated_lambda(
     own_fold = F.zeroifnull(F.pmod("rated_at", F.lit(n_folds)))
     scope = Scope("held_out_fold", list(range(n_folds)))
     training = scope.copy_to_all(data.train).where(F.col(scope.column) != own_fold)
-    grid = EffectGrid(shared_shrinkage(MAIN_EFFECTS, lams), data.catalog, scope).fit(training)
+    grid = fit_grid(training, shared_shrinkage(MAIN_EFFECTS, lams), data.catalog, scope)
     return grid.score(data.keyed(data.train).withColumn(scope.column, own_fold)).select(
         _of_variant(lams).alias("lam"), "n_rows", F.col("rmse").alias("cv_rmse"), "is_best"
     )
@@ -120,7 +121,7 @@ def separate_lambda_grid(
     ``n / (n + lam_user)``, so its errors follow from three sums per number of ratings ``n``.
     """
     data, lams = RatingData(spark, data_dir), _ascending(lams)
-    grid = EffectGrid([{"movie": lam, "user": 0.0} for lam in lams]).fit(data.train)
+    grid = fit_grid(data.train, [{"movie": lam, "user": 0.0} for lam in lams])
     sums = (
         grid.attach(data.test)
         .where(has_effects(ID_EFFECTS))
@@ -154,7 +155,7 @@ def effect_ablation(spark: SparkSession, data_dir: str, lam: float = defaults.LA
     data = RatingData(spark, data_dir)
     full = dict.fromkeys(MAIN_EFFECTS, lam)
     variants = {"none": full, **{effect: {**full, effect: LEFT_OUT} for effect in MAIN_EFFECTS}}
-    grid = EffectGrid(list(variants.values()), data.catalog).fit(data.train)
+    grid = fit_grid(data.train, list(variants.values()), data.catalog)
     return grid.score(data.keyed(data.test)).select(
         _of_variant(list(variants)).alias("left_out"),
         "n_rows",

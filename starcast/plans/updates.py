@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from starcast import defaults
 from starcast.functions.metrics import rmse
 from starcast.functions.ratings import ID_COLUMNS, all_present, on_scale
-from starcast.models.effect_fitting import (
-    EffectGrid,
-    fit_movie_effects,
-    movie_totals,
-    recover_movie_totals,
-    shared_shrinkage,
-)
+from starcast.models.effect_fitting import fit_grid
+from starcast.models.effect_grid import shared_shrinkage
 from starcast.models.effects import ID_EFFECTS, EffectModel, has_effects
+from starcast.models.movie_totals import fit_movie_effects, movie_totals, recover_movie_totals
+from starcast.operators.frames import aggregate_rows, union_all
 from starcast.operators.joins import lookup_distinct
-from starcast.operators.summaries import aggregate_rows, union_all
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import open_output, output_folder, publish, read_output
 from starcast.sources.scratch import spill
@@ -161,7 +157,7 @@ def scoreboard_upsert(
 ) -> DataFrame:
     """Record the plain baselines as run 1 of a lasting scoreboard, and shrunken models as run 2."""
     data, folder = RatingData(spark, data_dir), output_folder(spark, out_dir)
-    grid = EffectGrid(shared_shrinkage(ID_EFFECTS, [0, lam])).fit(data.train)
+    grid = fit_grid(data.train, shared_shrinkage(ID_EFFECTS, [0, lam]))
     plain, shrunken = grid.model(0), grid.model(1)
 
     def record(model: EffectModel, predictions: Mapping[str, Column], **run: object) -> DataFrame:

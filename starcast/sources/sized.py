@@ -75,10 +75,21 @@ def materialize(frame: DataFrame) -> SizedTable:
     return SizedTable(stored, **size.get)
 
 
-def materialize_parts(frame: DataFrame, label: str, names: Sequence[str]) -> dict[str, SizedTable]:
-    """Checkpoint a frame that stacks several tables, told apart by ``label``, and size each."""
+def aggregate_by_each(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], within: Sequence[str] = ()
+) -> dict[str, SizedTable]:
+    """Aggregate by each of several keys in one pass, into one checkpointed table per key.
+
+    The columns of ``within`` are part of every grouping.
+    """
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    groups = rows.groupingSets([[*within, key] for key in keys], *within, *keys)
+    stacked = groups.agg(*aggregates, grouped_by.alias("grouped_by"))
     sizes = Observation()
-    parts = {name: f"{label} = '{name}'" for name in names}
-    metrics = [F.struct(*size_metrics(frame, part)).alias(name) for name, part in parts.items()]
-    stored = checkpoint(frame.observe(sizes, *metrics))
-    return {name: SizedTable(stored.where(parts[name]), *size) for name, size in sizes.get.items()}
+    metrics = [F.struct(*size_metrics(stacked, f"grouped_by = '{key}'")).alias(key) for key in keys]
+    stored = checkpoint(stacked.observe(sizes, *metrics))
+    tables = {}
+    for key in keys:
+        part = stored.where(F.col("grouped_by") == key).drop("grouped_by", *set(keys) - {key})
+        tables[key] = SizedTable(part, *sizes.get[key])
+    return tables

@@ -4,6 +4,10 @@ Each job catches up with the feed and returns its table as it then stands. Run a
 ``out_dir``, it continues where it left off; with an ``interval`` it keeps running.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +15,8 @@ from starcast import defaults
 from starcast.functions.calendar import nearest_sunday
 from starcast.functions.metrics import squared_error
 from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, on_scale
-from starcast.models.effect_fitting import merge_movie_totals, movie_totals
 from starcast.models.effects import ID_EFFECTS, MAIN_EFFECTS, effect_column
+from starcast.models.movie_totals import merge_movie_totals, movie_totals
 from starcast.operators.features import sqrt_tenure, user_activity
 from starcast.plans.inputs import RatingData
 from starcast.plans.updates import placeable
@@ -28,8 +32,19 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _each_event_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A redelivery may be any amount late, so there is no watermark and the state keeps all ids."""
-    return _feed(spark, data_dir).dropDuplicates(["event_id"])
+    """A redelivery may be any amount late, so there is no watermark and the state keeps all ids.
+
+    Spark's streaming deduplication doesn't combine rows before its shuffle. Copies are therefore
+    thinned out where they are read, or a storm of redeliveries would all go to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    events = _feed(spark, data_dir)
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
 
 
 def stream_score_ratings(

@@ -12,8 +12,13 @@ FILES_PER_BATCH = 1000
 # An upserted table is rewritten in one piece when it has been appended to this often.
 MAX_PARTS = 16
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never dropped outgrows any heap, so it is kept on disk and saved as changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_stream(
@@ -56,15 +61,15 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in RocksDB: it outgrows any heap in time."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    """Lend the session the state settings that it lacks, for a query to copy as it starts."""
+    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in lent:
+            spark.conf.unset(name)
 
 
 def with_stored(draft: Draft, name: str, rows: DataFrame) -> DataFrame:

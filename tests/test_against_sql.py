@@ -86,7 +86,8 @@ def test_job_matches_sql(job, data_dir, results):
     [
         features.rating_matrix_triples,
         splits.holdout_rejected_rows,
-        predictions.predict_effect_chain,
+        effects.rating_count_effects,
+        predictions.predict_movie_user,
         evaluation.yearly_backtest,
         recommendations.recommend_by_effects,
         updates.merge_rating_feed,

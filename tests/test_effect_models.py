@@ -6,10 +6,11 @@ from starcast.models import effects_sql
 from starcast.models.effect_fitting import fit_effects
 from starcast.models.effects import EFFECT_KEYS, ID_EFFECTS, MAIN_EFFECTS, EffectModel
 from starcast.models.joint_effects import NotSettledError
-from starcast.operators.summaries import local_table
-from starcast.plans import effects, evaluation, predictions, tuning
+from starcast.operators.frames import local_table
+from starcast.plans import effects, evaluation, predictions, tuning, tuning_sql
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import read_output
+from starcast.sources.sized import BROADCAST_SETTING
 from starcast.sources.tables import RATING_SCHEMA
 from tests.support import (
     assert_same_rows,
@@ -17,6 +18,7 @@ from tests.support import (
     read_usable,
     root_mean_square,
     run_sql,
+    settings,
     tuples,
     write_tables,
 )
@@ -50,6 +52,15 @@ def test_effects_can_be_fitted_in_any_order(spark, odd_dir):
     assert_same_rows(model.tables["week"].frame, run_sql(expected, odd_dir))
 
 
+def test_cross_validation_is_the_same_when_user_effects_are_too_large_to_broadcast(spark, odd_dir):
+    expected = f"""
+        SELECT lam, n_rows, cv_rmse FROM ({tuning_sql.CROSS_VALIDATED_LAMBDA})
+        WHERE lam IN (0, 7)"""
+    with settings(spark, {BROADCAST_SETTING: "5000"}):
+        found = tuning.cross_validated_lambda(spark, odd_dir, lams=[0, 7]).drop("is_best")
+        assert_same_rows(found, run_sql(expected, odd_dir))
+
+
 def test_scoring_reads_only_the_needed_columns_and_shuffles_nothing(spark, small_dir):
     plan = plan_of(predictions.predict_movie_user(spark, small_dir).select("pred"))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan

@@ -15,7 +15,7 @@ from starcast.models.factors import (
 )
 from starcast.models.least_squares import start_vectors
 from starcast.models.spectrum import largest_singular_values
-from starcast.operators.summaries import local_table
+from starcast.operators.frames import local_table
 from starcast.plans import factorization
 from starcast.plans.inputs import RatingData
 from starcast.sources.tables import RATING_SCHEMA
@@ -59,6 +59,7 @@ def test_vectors_match_however_the_work_is_cut_up(
     spark, train, monkeypatch, pairs_per_block, rows_per_batch
 ):
     monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", pairs_per_block)
+    monkeypatch.setattr("starcast.operators.pairs._MAX_PARTITIONS", 16)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         model = train_factors(train, SETTINGS, n_iterations=6, seed=SEED)
 

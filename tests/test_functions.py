@@ -10,7 +10,7 @@ from starcast.functions import metrics
 from starcast.functions.parsing import parse_double, parse_integer
 from starcast.functions.ratings import ticket
 from starcast.operators.features import with_calendar
-from starcast.operators.summaries import local_table
+from starcast.operators.frames import local_table
 from starcast.sources.tables import RATING_SCHEMA
 from tests.odd_rows import EDGE_TIMES
 

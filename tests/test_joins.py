@@ -4,8 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators.frames import local_table
 from starcast.operators.joins import keep_known, lookup
-from starcast.operators.summaries import local_table
 from starcast.sources.sized import materialize, measure
 from tests.support import plan_of, settings, tuples
 

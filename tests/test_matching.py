@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from starcast.operators import matching
+from starcast.operators.frames import local_table
 from starcast.operators.matching import best_matches, first_unseen_ranks
-from starcast.operators.summaries import local_table
 from starcast.plans.recommendations import nearest_movies
 from starcast.sources.sized import measure
 from tests.support import tuples

@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
 from starcast.operators import numbering
+from starcast.operators.frames import local_table
 from starcast.operators.numbering import number_copies, number_rows, top_per_group
-from starcast.operators.summaries import local_table
 from tests.support import plan_of, settings, tuples
 
 

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from starcast.operators import quantiles
+from starcast.operators.frames import local_table
 from starcast.operators.quantiles import Extent, Search, exact_quantiles, values_at_ranks
-from starcast.operators.summaries import histograms, local_table
+from starcast.operators.summaries import histograms
 from tests.support import tuples
 
 FRACTIONS = (0, 0.1, 0.25, 0.5, 0.75, 1)
@@ -40,6 +41,12 @@ def test_weights_count_and_neighbouring_64_bit_values_stay_apart(spark):
     assert found == {(0, 2): 5, (0, 3): top - 1, (0, 1002): top - 1, (0, 1003): top}
 
 
+def test_a_wrong_guess_about_where_a_value_lies_does_no_harm(spark):
+    values = spark.range(1000).selectExpr("0 AS series", "id AS value", "1 AS weight")
+    search = Search(0, [3, 505, 990], 0, 999, likely=[500.0, 510.0])
+    assert values_at_ranks(values, [search]) == {(0, 3): 2, (0, 505): 504, (0, 990): 989}
+
+
 def test_histograms_put_edge_values_in_the_upper_bin_and_ignore_noise(spark):
     spread = local_table(spark, [(0.0,), (1 - 1e-12,), (4.0,)], "x double")
     flat = local_table(spark, [(2.0,), (2 + 1e-12,)], "x double")
