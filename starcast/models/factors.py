@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -13,11 +13,11 @@ from starcast import defaults
 from starcast.functions.ratings import ID_COLUMNS, all_present, on_scale, random_fold
 from starcast.models.alternation import MatrixSize, alternate
 from starcast.models.least_squares import FactorSettings
-from starcast.operators.frames import local_table, union_all
+from starcast.operators.frames import local_table, stack, union_all
 from starcast.operators.joins import lookup_all
 from starcast.operators.pairs import weighted_pairs
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
-from starcast.sources.scratch import checkpoint, spill
+from starcast.sources.scratch import spill
 from starcast.sources.sized import SizedTable, materialize, measure
 
 STANDARD_SETTINGS = FactorSettings(dim=10, user_penalty=0.1, movie_penalty=0.1)
@@ -46,13 +46,8 @@ class FactorModel:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``affinity``, the dot product; it is null for a null or untrained user or movie."""
-        tables = [
-            (self.users.select("user_id", F.col("factors").alias("of_user")), ["user_id"]),
-            (self.movies.select("movie_id", F.col("factors").alias("of_movie")), ["movie_id"]),
-        ]
-        terms = (f"get(of_user, {i}) * get(of_movie, {i})" for i in range(self.settings.dim))
-        scored = lookup_all(rows, tables).withColumn("affinity", F.expr(" + ".join(terms)))
-        return scored.drop("of_user", "of_movie")
+        scored = _with_vectors(rows, self.users, self.movies)
+        return scored.select(*rows.columns, _dot_products([self.settings])[0].alias("affinity"))
 
     def prediction(self) -> Column:
         """The attached dot product, or the training mean where there is none."""
@@ -107,7 +102,7 @@ def train_factors(
 ) -> FactorModel:
     """Train a model on rows that have both ids and a ``rating``, which may be any number."""
     size = MatrixSize.of(rows)
-    pairs = weighted_pairs(rows).withColumns({"fold": F.lit(1), "held_out": F.lit(False)})
+    pairs = weighted_pairs(rows).withColumn("fold", F.lit(1))
     factors = F.col("factors").cast("array<double>")
     with alternate(pairs, size, [settings], seed) as run:
         final = run.advance(None, n_iterations)
@@ -116,12 +111,6 @@ def train_factors(
     return FactorModel(size.mu, size.n_ratings, settings, n_iterations, seed, users, movies)
 
 
-def _pair_rmse(pred: Column, where: Column) -> Column:
-    """The root mean squared error over the ratings that some ``weighted_pairs`` stand for."""
-    squares = F.col("n_ratings") * F.pow(F.col("rating") - pred, 2) + F.col("spread")
-    return F.sqrt(F.sum(F.when(where, squares)) / F.sum(F.when(where, F.col("n_ratings"))))
-
-
 def cross_validate(
     rows: DataFrame,
     grid: Sequence[FactorSettings],
@@ -135,34 +124,44 @@ def cross_validate(
     the mean of the other folds. The first of the lowest errors is the best.
     """
     size = MatrixSize.of(rows)
-    assigned = rows.withColumn("own_fold", random_fold(n_folds, seed))
-    pairs = (
-        spill(weighted_pairs(assigned, "own_fold"))
-        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
-        .withColumn("held_out", F.expr("fold = own_fold"))
-        .drop("own_fold")
+    held_out = spill(weighted_pairs(rows.withColumn("fold", random_fold(n_folds, seed)), "fold"))
+    other_folds = F.expr(f"explode(array_remove(sequence(1, {n_folds}), fold))")
+    training = held_out.withColumn("fold", other_folds)
+    training_size = replace(size, n_ratings=size.n_ratings * (n_folds - 1) // n_folds)
+    distinct = {_predictive_key(settings): settings for settings in grid}
+    with alternate(training, training_size, list(distinct.values()), seed, n_folds) as run:
+        movies = run.advance(None, n_iterations)
+        users = materialize(run.users(movies))
+
+    means = training.groupBy("fold").agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
+    predictions = [F.coalesce(dot, "mu") for dot in _dot_products(distinct.values())]
+    by_fold = (
+        _with_vectors(held_out, users, measure(movies.drop("blocks")), within=["fold"])
+        .join(F.broadcast(means), "fold")
+        .groupBy("fold")
+        .agg(F.array(*map(_pair_rmse, predictions)).alias("errors"))
     )
-    training_sets = pairs.where("NOT held_out").groupBy("fold")
-    means = training_sets.agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
-    with alternate(pairs, size, grid, seed, n_folds) as run:
-        errors = dict(
-            run.predictions(run.advance(None, n_iterations), only_held_out=True)
-            .join(F.broadcast(means), "fold")
-            .groupBy("model", "fold")
-            .agg(_pair_rmse(F.coalesce("pred", "mu"), F.col("held_out")).alias("rmse"))
-            .groupBy("model")
-            .agg(F.avg("rmse"))
-            .collect()
-        )
-    best = min(sorted(errors), key=errors.get, default=None)
+    averages = by_fold.agg(*(F.expr(f"avg(errors[{i}])") for i in range(len(distinct)))).first()
+    error_of = dict(zip(distinct, averages))
+    errors = [error_of[_predictive_key(settings)] for settings in grid]
+    best = None if None in errors else errors.index(min(errors))
     return local_table(
         rows.sparkSession,
-        [(*setting, size.n_ratings, errors.get(i), i == best) for i, setting in enumerate(grid)],
+        [(*settings, size.n_ratings, errors[i], i == best) for i, settings in enumerate(grid)],
         "dim int, user_penalty double, movie_penalty double, "
         "n_rows bigint, cv_rmse double, is_best boolean",
     )
 
 
+def _predictive_key(settings: FactorSettings) -> tuple[int, float]:
+    """Settings with the same key make the same predictions, so only one of them needs training.
+
+    Doubling all user vectors and halving all movie vectors changes no dot product, but moves a
+    factor of four from one penalty to the other. Hence only the product of the penalties matters.
+    """
+    return settings.dim, settings.user_penalty * settings.movie_penalty
+
+
 def training_curve(
     train: DataFrame,
     test: DataFrame,
@@ -172,30 +171,60 @@ def training_curve(
 ) -> DataFrame:
     """Training and test error after each iteration of one run; only trained ids are tested.
 
-    The movie vectors of every iteration are kept, and then scored side by side in a single pass.
+    The movie vectors of every iteration are kept, and then scored side by side as so many models.
     """
-    rows = union_all(
-        [train.withColumn("held_out", F.lit(False)), test.withColumn("held_out", F.lit(True))]
-    )
-    pairs = spill(weighted_pairs(rows, "held_out")).withColumn("fold", F.lit(1))
-    held_out, pred = F.col("held_out"), F.col("pred")
-    with alternate(pairs, MatrixSize.of(rows), [settings], seed) as run:
-        history, movies = [], None
+    pairs = spill(weighted_pairs(stack("side", {"train": train, "test": test}), "side"))
+    training = pairs.where("side = 'train'").withColumn("fold", F.lit(1))
+    snapshots = [settings] * n_iterations
+    with alternate(training, MatrixSize.of(train), [settings], seed) as run:
+        history, latest = [], None
         for iteration in range(n_iterations):
-            movies = run.advance(movies, 1)
-            history.append(movies.withColumn("iteration", F.lit(iteration)))
+            latest = run.advance(latest, 1)
+            history.append(latest.withColumn("iteration", F.lit(iteration)))
         in_order = F.sort_array(F.collect_list(F.struct("iteration", "factors")))
-        by_movie = union_all(history).groupBy("fold", "movie_id")
-        side_by_side = by_movie.agg(F.flatten(in_order["factors"]).alias("factors"))
-        replay = replace(run, settings=[settings] * n_iterations)
-        return checkpoint(
-            replay.predictions(side_by_side, only_held_out=False)
-            .where(pred.isNotNull())
-            .groupBy((F.col("model") + 1).alias("iteration"))
-            .agg(
-                F.expr("sum(if(held_out, 0, n_ratings)) AS n_train"),
-                F.expr("sum(if(held_out, n_ratings, 0)) AS n_test"),
-                _pair_rmse(pred, ~held_out).alias("train_rmse"),
-                _pair_rmse(pred, held_out).alias("test_rmse"),
-            )
+        by_movie = union_all(history).groupBy("movie_id", "blocks")
+        movies = materialize(by_movie.agg(F.flatten(in_order["factors"]).alias("factors")))
+        users = materialize(replace(run, settings=snapshots).users(movies.frame))
+
+    errors = F.array(*map(_pair_rmse, _dot_products(snapshots)))
+    return (
+        _with_vectors(pairs, users, movies)
+        .where(all_present(["of_user", "of_movie"]))
+        .groupBy("side")
+        .agg(F.sum("n_ratings").alias("n"), errors.alias("errors"))
+        .selectExpr("side", "n", "posexplode(errors) AS (position, rmse)")
+        .groupBy(F.expr("position + 1 AS iteration"))
+        .agg(
+            F.expr("sum(if(side = 'train', n, 0)) AS n_train"),
+            F.expr("sum(if(side = 'test', n, 0)) AS n_test"),
+            F.expr("max(if(side = 'train', rmse, null)) AS train_rmse"),
+            F.expr("max(if(side = 'test', rmse, null)) AS test_rmse"),
         )
+    )
+
+
+def _with_vectors(
+    rows: DataFrame, users: SizedTable, movies: SizedTable, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``factors`` of each row's user and movie as ``of_user`` and ``of_movie``."""
+    tables = []
+    for side, table in (("user", users), ("movie", movies)):
+        keys = [*within, f"{side}_id"]
+        tables.append((table.select(*keys, F.col("factors").alias(f"of_{side}")), keys))
+    return lookup_all(rows, tables)
+
+
+def _dot_products(models: Iterable[FactorSettings]) -> list[Column]:
+    """Each model's dot product, where the attached vectors hold the models one after the other."""
+    products, start = [], 0
+    for model in models:
+        terms = (f"get(of_user, {i}) * get(of_movie, {i})" for i in range(start, start + model.dim))
+        products.append(F.expr(" + ".join(terms)))
+        start += model.dim
+    return products
+
+
+def _pair_rmse(pred: Column) -> Column:
+    """The root mean squared error over the ratings that some ``weighted_pairs`` stand for."""
+    squares = F.col("n_ratings") * F.pow(F.col("rating") - pred, 2) + F.col("spread")
+    return F.sqrt(F.sum(squares) / F.sum("n_ratings"))

@@ -1,7 +1,8 @@
 """The arithmetic that one task of alternating least squares does on its share of the ratings.
 
 Several models are trained side by side. A ``factors`` value holds their vectors one after the
-other, and an ``equations`` value does the same for their normal equations.
+other, and an ``equations`` value does the same for the upper triangles of their normal equations.
+A *system* is such a set of equations as a matrix, with the right-hand side as its last column.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -11,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Lists of similar length are padded to the same length and handled as one array, a slab.
-_PADDING_RATIO = 1.2
+# Work is done on arrays of these sizes: long enough for NumPy, yet within the processor's cache.
+_SYSTEMS_PER_BATCH = 1000
 _PAIRS_PER_SLAB = 8192
 
 
@@ -28,17 +29,16 @@ Models = Sequence[FactorSettings]
 
 
 def rating_lists(pairs: pa.Table) -> pa.Table:
-    """List a block's training pairs once by user and once by movie.
+    """List a block's pairs once by user and once by movie.
 
-    ``partners`` are positions among the block's ids of the other side, in ascending order.
+    ``partners`` are positions among the block's sorted ids of the other side.
     """
-    training = pairs.filter(pc.invert(pairs["held_out"]))
-    user_ids, user_of = np.unique(training["user_id"].to_numpy(), return_inverse=True)
-    movie_ids, movie_of = np.unique(training["movie_id"].to_numpy(), return_inverse=True)
-    weights, ratings = training["n_ratings"].to_numpy(), training["rating"].to_numpy()
+    user_ids, user_of = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)
+    movie_ids, movie_of = np.unique(pairs["movie_id"].to_numpy(), return_inverse=True)
+    weights, ratings = pairs["n_ratings"].to_numpy(), pairs["rating"].to_numpy()
 
     def lists(is_user: bool, ids: np.ndarray, owners: np.ndarray, partners: np.ndarray) -> pa.Table:
-        order = np.lexsort((weights, ratings, partners, owners))
+        order = np.argsort(owners * len(pairs) + partners)
         offsets = np.r_[0, np.cumsum(np.bincount(owners))].astype(np.int32)
         columns = {
             "fold": pa.repeat(pairs["fold"][0], len(ids)),
@@ -57,19 +57,37 @@ def rating_lists(pairs: pa.Table) -> pa.Table:
     )
 
 
+def start_vectors(user_ids: np.ndarray, model: FactorSettings, seed: int) -> np.ndarray:
+    """Positive random vectors that depend only on id and seed (the SplitMix64 generator).
+
+    Their size is about that at which the two penalties balance.
+    """
+    positions = np.arange(model.dim, dtype=np.uint64)
+    state = user_ids.astype(np.uint64)[:, None] * np.uint64(model.dim) + positions
+    state = state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed % 2**64)
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    size = 3 / np.sqrt(model.dim) * (model.movie_penalty / model.user_penalty) ** 0.25
+    return (state / 2.0**64 * size).astype(np.float32)
+
+
+def equation_widths(models: Models) -> list[int]:
+    """How many numbers each model takes up in an ``equations`` value."""
+    return [model.dim * (model.dim + 3) // 2 for model in models]
+
+
 def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed: int) -> pa.Table:
     """Solve a block's users, or at first draw them, and sum its share of the movies' equations."""
     by_user, by_movie = _sides(lists)
     if movies is None:
-        users = [start_vectors(by_user["id"].to_numpy(), model.dim, seed) for model in models]
+        users = [start_vectors(by_user["id"].to_numpy(), model, seed) for model in models]
     else:
-        users = _user_vectors(by_user, _movie_vectors(movies, models), models)
+        users = _user_vectors(by_user, movies, models)
     packed = np.empty((len(by_movie), sum(equation_widths(models))), np.float32)
     parts = _split(packed, equation_widths(models))
-    triangles = [np.triu_indices(model.dim) for model in models]
-    for number, members, grams, moments in _equations(by_movie, users):
-        rows, columns = triangles[number]
-        parts[number][members] = np.hstack([moments, grams[:, rows, columns]])
+    for number, members, systems in _systems(by_movie, users):
+        upper = _upper_triangle(models[number].dim)
+        parts[number][members] = systems.reshape(len(members), -1).take(upper, axis=1)
     return pa.table(
         {
             "fold": by_movie["fold"],
@@ -82,13 +100,13 @@ def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed:
 
 
 def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks' shares, which arrive sorted by fold and movie, and solve each movie."""
+    """Add up the blocks' shares, which arrive sorted by movie and fold, and solve each movie."""
     unfinished = []
     for batch in shares:
         movies = _add_up(pa.concat_batches([*unfinished, batch]))
         unfinished = [movies[-1:]]
-        if len(movies) > 1:
-            yield _solve_packed(movies[:-1], models)
+        for start in range(0, len(movies) - 1, _SYSTEMS_PER_BATCH):
+            yield _solve_packed(movies[:-1].slice(start, _SYSTEMS_PER_BATCH), models)
     for movie in unfinished:
         yield _solve_packed(movie, models)
 
@@ -96,121 +114,70 @@ def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[p
 def solve_users(lists: pa.Table, movies: pa.Table, models: Models) -> pa.Table:
     """The vectors of a block's users."""
     by_user, _ = _sides(lists)
-    factors = _as_lists(np.hstack(_user_vectors(by_user, _movie_vectors(movies, models), models)))
-    return by_user.select(["id", "n_ratings"]).append_column("factors", factors)
-
-
-def predict_pairs(
-    pairs: pa.Table, movies: pa.Table, models: Models, only_held_out: bool
-) -> pa.Table:
-    """A block's pairs with each model's prediction, which is NaN for an untrained user or movie."""
-    by_user, by_movie = _sides(rating_lists(pairs))
-    trained_here = movies.filter(pc.is_in(movies["movie_id"], by_movie["id"]))
-    user_vectors = _user_vectors(by_user, _movie_vectors(trained_here, models), models)
-    scored = pairs.filter(pairs["held_out"]) if only_held_out else pairs
-    user_of = pc.index_in(scored["user_id"], by_user["id"]).fill_null(-1).to_numpy()
-    movie_of = pc.index_in(scored["movie_id"], movies["movie_id"].sort()).fill_null(-1).to_numpy()
-    warm = np.flatnonzero((user_of >= 0) & (movie_of >= 0))
-    predictions = np.full((len(scored), len(models)), np.nan, np.float32)
-    for number, (users, rated) in enumerate(zip(user_vectors, _movie_vectors(movies, models))):
-        left, right = users.take(user_of[warm], axis=0), rated.take(movie_of[warm], axis=0)
-        predictions[warm, number] = np.einsum("ij,ij->i", left, right)
-    return scored.append_column("predictions", _as_lists(predictions))
-
-
-def equation_widths(models: Models) -> list[int]:
-    """How many numbers each model's equations take: the right-hand side and the upper triangle."""
-    return [model.dim * (model.dim + 3) // 2 for model in models]
+    factors = _as_lists(np.hstack(_user_vectors(by_user, movies, models)))
+    return by_user.select(["fold", "id", "n_ratings"]).append_column("factors", factors)
 
 
 def _sides(lists: pa.Table) -> tuple[pa.Table, pa.Table]:
     in_order = lists.sort_by([("is_user", "descending"), ("id", "ascending")])
-    n_users = pc.sum(lists["is_user"], min_count=0).as_py()
+    n_users = pc.sum(lists["is_user"]).as_py()
     return in_order[:n_users], in_order[n_users:]
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _split(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
-    return np.hsplit(matrix, np.cumsum(widths)[:-1])
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _as_bytes(matrix: np.ndarray) -> pa.Array:
-    """One binary value per row, which Spark moves far faster than a long array."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.cast(pa.binary())
-
-
-def _from_bytes(rows: pa.Array) -> np.ndarray:
-    width = len(rows[0].as_py()) // 4
-    packed = rows.cast(pa.binary(4 * width))
-    values = np.frombuffer(packed.buffers()[1], np.float32, (packed.offset + len(rows)) * width)
-    return values.reshape(-1, width)[packed.offset :]
-
-
-def start_vectors(ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
-    """Positive random vectors that depend only on id and seed (the SplitMix64 generator)."""
-    state = ids.astype(np.uint64)[:, None] * np.uint64(dim) + np.arange(dim, dtype=np.uint64)
-    state = state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed % 2**64)
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state / 2.0**64 * 3 / np.sqrt(dim)).astype(np.float32)
-
-
-def _movie_vectors(movies: pa.Table, models: Models) -> list[np.ndarray]:
-    dims = [model.dim for model in models]
+def _user_vectors(by_user: pa.Table, movies: pa.Table, models: Models) -> list[np.ndarray]:
+    dims, n_ratings = [model.dim for model in models], by_user["n_ratings"].to_numpy()
     factors = _flat(movies.sort_by("movie_id")["factors"]).reshape(-1, sum(dims))
-    return [np.ascontiguousarray(part) for part in _split(factors, dims)]
-
-
-def _user_vectors(by_user: pa.Table, movies: list[np.ndarray], models: Models) -> list[np.ndarray]:
-    n_ratings = by_user["n_ratings"].to_numpy()
-    solved = [np.empty((len(by_user), model.dim), np.float32) for model in models]
-    for number, members, grams, moments in _equations(by_user, movies):
-        penalties = models[number].user_penalty * n_ratings[members]
-        solved[number][members] = _solve(grams, moments, penalties)
+    solved = [np.empty((len(by_user), dim), np.float32) for dim in dims]
+    for number, members, systems in _systems(by_user, _split(factors, dims)):
+        solved[number][members] = _solve(systems, models[number].user_penalty * n_ratings[members])
     return solved
 
 
-def _slabs(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    length_class = np.floor(np.log(lengths) / np.log(_PADDING_RATIO))
-    for current in np.unique(length_class):
-        members = np.flatnonzero(length_class == current)
-        step = max(1, _PAIRS_PER_SLAB // lengths[members[0]])
-        yield from np.split(members, range(step, len(members), step))
-
-
-def _equations(
+def _systems(
     lists: pa.Table, partner_vectors: Sequence[np.ndarray]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slab by slab: a model's number, rows of ``lists``, and both sides of their equations."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Batch by batch: a model's number, some rows of ``lists``, and their systems.
+
+    Lists of similar length are padded with weightless pairs and multiplied as one array, a slab.
+    """
     partners, weights, ratings = (_flat(lists[name]) for name in ("partners", "weights", "ratings"))
     lengths = pc.list_value_length(lists["partners"]).to_numpy()
     starts = np.cumsum(lengths) - lengths
-    for members in _slabs(lengths):
-        offsets = np.arange(lengths[members].max())
-        is_real = offsets < lengths[members, None]
-        pairs = (starts[members, None] + offsets) * is_real
-        slab_weights = (weights[pairs] * is_real)[..., None]
-        slab_ratings, slab_partners = ratings[pairs][..., None], partners[pairs].astype(np.intp)
-        for number, vectors in enumerate(partner_vectors):
-            rated = vectors.take(slab_partners, axis=0)
-            weighted = (rated * slab_weights).transpose(0, 2, 1)
-            yield number, members, weighted @ rated, (weighted @ slab_ratings)[..., 0]
-
-
-def _solve(grams: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(grams.shape[1])
-    grams[:, diagonal, diagonal] += penalties[:, None]
-    return np.linalg.solve(grams, moments[..., None])[..., 0]
+    with_room_for_rating = [np.pad(vectors, [(0, 0), (0, 1)]) for vectors in partner_vectors]
+    longest_first = np.argsort(-lengths, kind="stable")
+    for first in range(0, len(lists), _SYSTEMS_PER_BATCH):
+        members, slabs, rows = longest_first[first : first + _SYSTEMS_PER_BATCH], [], slice(0, 0)
+        while rows.stop < len(members):
+            offsets = np.arange(lengths[members[rows.stop]])
+            rows = slice(rows.stop, rows.stop + max(1, _PAIRS_PER_SLAB // len(offsets)))
+            is_real = offsets < lengths[members[rows], None]
+            pairs = (starts[members[rows], None] + offsets) * is_real
+            real_weights = weights[pairs] * is_real
+            slabs.append((rows, partners[pairs].astype(int), real_weights, ratings[pairs]))
+        for number, vectors in enumerate(with_room_for_rating):
+            systems = np.empty((len(members), vectors.shape[1] - 1, vectors.shape[1]), np.float32)
+            for rows, slab_partners, slab_weights, slab_ratings in slabs:
+                rated = vectors.take(slab_partners, axis=0)
+                weighted = np.einsum("lpk,lp->lpk", rated, slab_weights)
+                rated[..., -1] = slab_ratings
+                np.matmul(weighted[..., :-1].mT, rated, out=systems[rows])
+            yield number, members, systems
+
+
+def _solve(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve ridge systems from their upper triangles by Cholesky's method.
+
+    Each step is taken for all systems at once, which for such small ones beats ``linalg.solve``.
+    """
+    u, dim = np.ascontiguousarray(np.moveaxis(systems, 0, -1)), systems.shape[1]
+    for i in range(dim):
+        u[i, i:] -= np.einsum("ks,kjs->js", u[:i, i], u[:i, i:])
+        u[i, i] = np.maximum(u[i, i], 0) + penalties
+        u[i, i:] /= np.sqrt(u[i, i])
+    x = u[:, dim]
+    for i in reversed(range(dim)):
+        x[i] = (x[i] - np.einsum("js,js->s", u[i, i + 1 : dim], x[i + 1 :])) / u[i, i]
+    return x.T
 
 
 def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
@@ -219,7 +186,7 @@ def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
     is_new = (folds[1:] != folds[:-1]) | (movie_ids[1:] != movie_ids[:-1])
     bounds = np.flatnonzero(np.r_[True, is_new, True])
     starts, lengths = bounds[:-1], np.diff(bounds)
-    equations = _from_bytes(shares["equations"])
+    equations, blocks = _from_bytes(shares["equations"]), shares["blocks"]
     sums = np.empty((len(starts), equations.shape[1]), np.float32)
     for length in np.unique(lengths):
         runs = np.flatnonzero(lengths == length)
@@ -228,9 +195,7 @@ def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
         "fold": folds[starts],
         "movie_id": movie_ids[starts],
         "n_ratings": np.add.reduceat(shares["n_ratings"].to_numpy(), starts),
-        "blocks": pa.ListArray.from_arrays(
-            shares["blocks"].offsets.take(bounds), shares["blocks"].values
-        ),
+        "blocks": pa.ListArray.from_arrays(blocks.offsets.take(bounds), blocks.values),
         "equations": _as_bytes(sums),
     }
     return pa.record_batch(merged, shares.schema)
@@ -238,11 +203,41 @@ def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
 
 def _solve_packed(movies: pa.RecordBatch, models: Models) -> pa.RecordBatch:
     parts = _split(_from_bytes(movies["equations"]), equation_widths(models))
-    vectors = []
+    n_ratings, vectors = movies["n_ratings"].to_numpy(), []
     for (dim, _, penalty), part in zip(models, parts):
-        rows, columns = np.triu_indices(dim)
-        position = np.empty((dim, dim), int)
-        position[rows, columns] = position[columns, rows] = dim + np.arange(len(rows))
-        penalties = penalty * movies["n_ratings"].to_numpy()
-        vectors.append(_solve(part.take(position, axis=1), part[:, :dim], penalties))
+        systems = np.empty((dim * (dim + 1), len(movies)), np.float32)
+        systems[_upper_triangle(dim)] = part.T
+        vectors.append(_solve(systems.T.reshape(-1, dim, dim + 1), penalty * n_ratings))
     return movies.drop_columns("equations").append_column("factors", _as_lists(np.hstack(vectors)))
+
+
+def _upper_triangle(dim: int) -> np.ndarray:
+    """The positions of a flattened system that an ``equations`` value keeps."""
+    return np.flatnonzero(np.arange(dim)[:, None] <= np.arange(dim + 1))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _split(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum(widths)[:-1])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    """One binary value per row, which Spark moves far faster than a long array."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _from_bytes(rows: pa.Array) -> np.ndarray:
+    width = len(rows[0].as_py()) // 4
+    packed = rows.cast(pa.binary(4 * width))
+    values = np.frombuffer(packed.buffers()[1], np.float32, (packed.offset + len(rows)) * width)
+    return values.reshape(-1, width)[packed.offset :]

@@ -21,7 +21,7 @@ from starcast.operators.features import sqrt_tenure, user_activity
 from starcast.plans.inputs import RatingData
 from starcast.plans.updates import placeable
 from starcast.sources.outputs import Draft, Output, output_folder
-from starcast.sources.scratch import cached
+from starcast.sources.scratch import cached, checkpoint
 from starcast.sources.tables import stream_table
 from starcast.streaming import sink
 
@@ -61,8 +61,8 @@ def stream_score_ratings(
     added = (model.lenient_prediction().alias("pred"), gaps.alias("missing_effects"))
 
     def score(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            draft.append(predictions=model.attach(data.keyed(batch)).select(*batch.columns, *added))
+        events = checkpoint(batch)
+        draft.append(predictions=model.attach(data.keyed(events)).select(*events.columns, *added))
 
     output = sink.run_stream(_each_event_once(spark, data_dir), folder, score, interval)
     return output.table("predictions")
@@ -82,15 +82,14 @@ def stream_weekly_rmse(
     verdict = {"rmse": rmse, "meets_target": rmse < defaults.TARGET_RMSE}
 
     def add_errors(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            errors = model.attach(batch).select(
-                nearest_sunday(F.col("rated_at")).alias("rating_week"),
-                F.lit(1).cast("long").alias("n_events"),
-                squared_error(model.lenient_prediction()).alias("squares"),
-            )
-            by_week = sink.with_stored(draft, "weeks", errors).groupBy("rating_week")
-            weeks = by_week.agg(*(F.sum(name).alias(name) for name in ("n_events", "squares")))
-            draft.write(weeks=weeks.withColumns(verdict))
+        errors = model.attach(checkpoint(batch)).select(
+            nearest_sunday(F.col("rated_at")).alias("rating_week"),
+            F.lit(1).cast("long").alias("n_events"),
+            squared_error(model.lenient_prediction()).alias("squares"),
+        )
+        by_week = sink.with_stored(draft, "weeks", errors).groupBy("rating_week")
+        weeks = by_week.agg(*(F.sum(name).alias(name) for name in ("n_events", "squares")))
+        draft.write(weeks=weeks.withColumns(verdict))
 
     output = sink.run_stream(_each_event_once(spark, data_dir), folder, add_errors, interval)
     return output.table("weeks").drop("squares")

@@ -24,7 +24,7 @@ CATALOG = [
     (1, "No genres", None),
     (2, "Empty genres", ""),
     (3, "Café\t", "Drama|Music"),
-    (4, "Café", "Music|Drama"),
+    (4, "Cafe\u0301", "Music|Drama"),
     (5000, "Never rated", "Drama"),
     *((movie, f"Movie {movie}", "Comedy") for movie in range(5, 16)),
 ]
@@ -48,7 +48,7 @@ RATING_LINES = [
     "1:::2::3::4",
     '"1"::2::3::4',
     *(f"1::2::{stars}::4" for stars in ("NaN", "3,5", "４", "1e0", ".5", "5.", "+3", "\t3", "5.5")),
-    "1::2::3::4 ",
+    "1::2::3::4\u2028",
     "1::404::-0::4",
 ]
 

@@ -36,7 +36,7 @@ def refit(rows, side, other_side, other_vectors, penalty):
 
 def plain_alternation(rows, chosen, n_iterations):
     ids = rows["user_id"].unique()
-    users = dict(zip(ids, start_vectors(ids, chosen.dim, SEED)))
+    users = dict(zip(ids, start_vectors(ids, chosen, SEED)))
     for _ in range(n_iterations):
         movies = refit(rows, "movie_id", "user_id", users, chosen.movie_penalty)
         users = refit(rows, "user_id", "movie_id", movies, chosen.user_penalty)
@@ -84,7 +84,8 @@ def test_null_and_untrained_ids_get_the_training_mean(spark):
 
 
 def test_cross_validation_matches_training_every_fold_and_setting_apart(train):
-    grid = [SETTINGS, FactorSettings(2, 0.3, 0.3), FactorSettings(5, 0.2, 0.05)]
+    swapped = FactorSettings(SETTINGS.dim, SETTINGS.movie_penalty, SETTINGS.user_penalty)
+    grid = [SETTINGS, swapped, FactorSettings(2, 0.3, 0.3), FactorSettings(5, 0.2, 0.05)]
     found = {row[:3]: row for row in cross_validate(train, grid, 2, SEED, n_folds=3).collect()}
 
     rows = train.withColumn("fold", random_fold(3, SEED)).toPandas()
