@@ -34,7 +34,6 @@ _GRAINS = {
     "week": "half_day",
     "weekday": "half_day",
     "rating_count": "movie_id",
-    "tenure": "tenure_band",
 }
 
 
@@ -45,6 +44,14 @@ def fit_effects(
     return fit_grid(rows, shared_shrinkage(effects, [lam]), catalog).model(0)
 
 
+def add_effect(model: EffectModel, rows: DataFrame, effect: str) -> EffectModel:
+    """Extend a model by an effect on any key, from training rows that carry all keys."""
+    value = F.sum(F.col("rating") - F.col("pred")) / (F.count("*") + model.lam)
+    groups = model.predict(rows).groupBy(EFFECT_KEYS[effect])
+    table = materialize(groups.agg(F.count("*").alias("n_ratings"), value.alias("effect")))
+    return replace(model, tables={**model.tables, effect: table})
+
+
 def fit_grid(
     rows: DataFrame,
     variants: Sequence[Variant],

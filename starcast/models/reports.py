@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from starcast import defaults
 from starcast.functions import metrics
+from starcast.functions.ratings import RATING_COLUMNS
 from starcast.models.effects import (
     ID_EFFECTS,
     MAIN_EFFECTS,
     TEST_FILTER_EFFECTS,
     EffectModel,
+    effect_column,
     has_effects,
 )
 from starcast.operators.features import with_rating_count
 from starcast.operators.frames import aggregate_rows
-from starcast.operators.summaries import describe_predictions, histograms
+from starcast.operators.summaries import describe_predictions, fill_with_mean, histograms
 from starcast.sources.scratch import spill
 
 
@@ -47,17 +49,31 @@ def summarize_stages(model: EffectModel, scored: DataFrame) -> DataFrame:
     return summarize_predictions(known, model.stage_predictions()).drop("rmse")
 
 
+def summarize_imputation(filled: DataFrame) -> DataFrame:
+    """Summarize the rows of ``fill_with_mean`` at the ``stage`` before and after the filling."""
+    stages = {"before": F.when(~F.col("imputed"), F.col("pred")), "after": F.col("pred")}
+    return summarize_predictions(filled, stages).withColumnRenamed("model", "stage")
+
+
 def attach_with_rating_count(model: EffectModel, test: DataFrame) -> DataFrame:
     """Attach all seven effects to the test rows with a known user and movie.
 
     The seventh is looked up by a movie's number of test rows, not of training rows, counted
     among the rows that finished models are compared on.
     """
-    scored = spill(model.only(MAIN_EFFECTS).attach(test).where(has_effects(ID_EFFECTS)))
+    known = model.only(MAIN_EFFECTS).attach(test).where(has_effects(ID_EFFECTS))
+    scored = spill(known.select(*RATING_COLUMNS, *map(effect_column, MAIN_EFFECTS)))
     counted = with_rating_count(scored, has_effects(TEST_FILTER_EFFECTS))
     return model.only(["rating_count"]).attach(counted)
 
 
+def predict_with_rating_count(model: EffectModel, scored: DataFrame) -> DataFrame:
+    """The seven-effect ``pred`` of comparable rows of ``attach_with_rating_count``, gaps filled."""
+    comparable = scored.where(has_effects(TEST_FILTER_EFFECTS))
+    pred = model.prediction().alias("pred")
+    return fill_with_mean(comparable.select(*RATING_COLUMNS, "rating_count", pred))
+
+
 def effect_scoreboard(model: EffectModel, scored: DataFrame) -> DataFrame:
     """Score the constant, the mean and seven stages in a pass over ``attach_with_rating_count``.
 

@@ -19,8 +19,8 @@ def largest_singular_values(
 ) -> list[float]:
     """The ``count`` largest singular values of the cells ``user_id``, ``movie_id``, ``value``.
 
-    They are exact for up to ``max_width`` movies. More movies share columns under random signs,
-    which keeps the large singular values to within about ``sqrt(count / max_width)``.
+    They are exact for up to ``max_width`` movies. More movies share columns under random signs (a
+    count sketch), which keeps all cells and gives close estimates of the largest values.
     """
     movies = number_rows(cells.select("movie_id").distinct(), ["movie_id"], "movie_no")
     width = min(movies.n_rows, max_width)

@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import map_concurrently
 from starcast.sources.scratch import spill
-from starcast.sources.sized import SizedTable, broadcast_limit, materialize
+from starcast.sources.sized import SizedTable, aggregate_by_each, broadcast_limit, materialize
 
 # A key counts as hot from about ten thousand rows on. The probe only chooses the route that a
 # key's rows take through the join; every row is joined either way.
@@ -85,10 +84,8 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple[SizedTable, Sequence[str]
 
 
 def _distinct_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, SizedTable]:
-    def values_of(key: str) -> SizedTable:
-        return materialize(rows.select(key).distinct().withColumn(f"known_{key}", F.lit(True)))
-
-    return dict(zip(keys, map_concurrently(rows.sparkSession, values_of, keys)))
+    tables = aggregate_by_each(rows, keys, aggregates=[])
+    return {key: tables[key].select(key, F.lit(True).alias(f"known_{key}")) for key in keys}
 
 
 def keep_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

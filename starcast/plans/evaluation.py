@@ -7,7 +7,7 @@ from starcast import defaults
 from starcast.functions import metrics
 from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, on_scale
 from starcast.models import reports
-from starcast.models.effect_fitting import fit_effects, fit_grid
+from starcast.models.effect_fitting import add_effect, fit_effects, fit_grid
 from starcast.models.effect_grid import Scope, shared_shrinkage
 from starcast.models.effects import (
     ID_EFFECTS,
@@ -43,7 +43,7 @@ def write_effect_study(
 ) -> Draft:
     """Add the seven-effect model and its ``scoreboard`` to an output.
 
-    With ``diagnostics``, the effects' ``histograms`` and a ``prediction_summary`` come too.
+    With ``diagnostics``, the effects' ``histograms`` and the summaries of all stages come too.
     """
     catalog = genres_catalog(movies)
     train, test = (rows.where(on_scale()).select(*RATING_COLUMNS) for rows in (train, test))
@@ -52,7 +52,9 @@ def write_effect_study(
     tables = {"scoreboard": reports.effect_scoreboard(model, scored)}
     if diagnostics:
         tables["histograms"] = reports.effect_histograms(model)
-        tables["prediction_summary"] = reports.summarize_stages(model, scored)
+        tables["prediction_summary"] = reports.summarize_stages(model.only(MAIN_EFFECTS), scored)
+        filled = reports.predict_with_rating_count(model, scored)
+        tables["imputation_summary"] = reports.summarize_imputation(filled)
     return model.write_to(draft).write(**tables)
 
 
@@ -77,7 +79,7 @@ def tenure_effect_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     activity = materialize(features.user_activity(data.train))
     train, test = (features.with_tenure_band(rows, activity) for rows in (data.train, data.test))
-    model = fit_effects(train, [*MAIN_EFFECTS, "tenure"], catalog=data.catalog)
+    model = add_effect(data.fit(), data.keyed(train), "tenure")
     scored = model.predict(data.keyed(test)).where(has_effects(MAIN_EFFECTS))
     return scored.agg(
         metrics.count_rows().alias("n_rows"),

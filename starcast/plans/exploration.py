@@ -1,6 +1,6 @@
 """A first look at the data, before any model is fitted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast import defaults
@@ -63,30 +63,36 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     datasets = {"test_ratings": data.test, "holdout_ratings": data.holdout}
     keys = {effect: EFFECT_KEYS[effect] for effect in MAIN_EFFECTS}
-    both = stack("dataset", datasets)
-    flagged = flag_known(data.keyed(both), data.keyed(data.train), list(keys.values()))
-
-    findings = [f"if(known_{key}, null, ('{name}', string({key})))" for name, key in keys.items()]
-    findings += ["if(known, null, ('any', ''))", "('all', '')"]
-    typed = ", ".join(f"CAST({each} AS STRUCT<key_name string, value string>)" for each in findings)
-    counts = (
-        flagged.selectExpr("dataset", f"inline(array({typed}))")
+    judged = data.keyed(stack("dataset", datasets))
+    flagged = flag_known(judged, data.keyed(data.train), list(keys.values()))
+
+    # A row is counted once under "all", and once under each name that it is unseen for.
+    findings = [_finding(name, ~F.col(f"known_{key}"), F.col(key)) for name, key in keys.items()]
+    findings += [_finding("any", ~F.col("known")), _finding("all", F.lit(True))]
+    rows_per_value = (
+        flagged.select("dataset", F.inline(F.array(*findings)))
         .where("key_name IS NOT NULL")
         .groupBy("dataset", "key_name", "value")
         .count()
     )
 
-    def record(dataset: str, key_name: str) -> dict[str, object]:
-        all_rows, unseen = (
-            F.expr(f"if(dataset = '{dataset}' AND key_name = '{name}', count, null)")
-            for name in ("all", key_name)
-        )
-        return {
+    def counts(dataset: str, key_name: str) -> Column:
+        return F.expr(f"if(dataset = '{dataset}' AND key_name = '{key_name}', count, null)")
+
+    records = (
+        {
             "dataset": dataset,
-            "key_name": key_name,
-            "n_rows": F.zeroifnull(F.sum(all_rows)),
-            "n_unseen_rows": F.zeroifnull(F.sum(unseen)),
-            "n_unseen_keys": F.count(unseen) if key_name in keys else None,
+            "key_name": name,
+            "n_rows": F.zeroifnull(F.sum(counts(dataset, "all"))),
+            "n_unseen_rows": F.zeroifnull(F.sum(counts(dataset, name))),
+            "n_unseen_keys": F.count(counts(dataset, name)) if name in keys else None,
         }
+        for dataset in datasets
+        for name in (*keys, "any")
+    )
+    return aggregate_rows(rows_per_value, records)
+
 
-    return aggregate_rows(counts, (record(d, name) for d in datasets for name in (*keys, "any")))
+def _finding(key_name: str, applies: Column, value: Column | None = None) -> Column:
+    text = F.lit(value).cast("string")
+    return F.when(applies, F.struct(F.lit(key_name).alias("key_name"), text.alias("value")))

@@ -16,7 +16,7 @@ from starcast.models.effects import (
 )
 from starcast.operators.frames import aggregate_rows
 from starcast.operators.quantiles import QUARTILES
-from starcast.operators.summaries import fill_with_mean, prediction_record
+from starcast.operators.summaries import prediction_record
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import new_draft, output_folder, publish
 
@@ -45,11 +45,7 @@ def predict_rating_count_imputed(spark: SparkSession, data_dir: str) -> DataFram
     data = RatingData(spark, data_dir)
     model = data.fit(STUDIED_EFFECTS)
     scored = reports.attach_with_rating_count(model, data.keyed(data.test))
-    return fill_with_mean(
-        scored.where(has_effects(TEST_FILTER_EFFECTS)).select(
-            *RATING_COLUMNS, "rating_count", model.prediction().alias("pred")
-        )
-    )
+    return reports.predict_with_rating_count(model, scored)
 
 
 def predict_from_saved_effects(
@@ -106,6 +102,9 @@ def imputation_report(
     spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA
 ) -> DataFrame:
     """Show how filling the missing holdout predictions changes their distribution and error."""
-    filled = RatingData(spark, data_dir).predict_holdout(lam, "rating")
-    stages = {"before": F.when(~F.col("imputed"), F.col("pred")), "after": F.col("pred")}
-    return reports.summarize_predictions(filled, stages).withColumnRenamed("model", "stage")
+    return reports.summarize_imputation(RatingData(spark, data_dir).predict_holdout(lam, "rating"))
+
+
+def rating_count_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why the rating count effect does harm: its many gaps, and what filling them does."""
+    return reports.summarize_imputation(predict_rating_count_imputed(spark, data_dir))

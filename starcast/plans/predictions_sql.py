@@ -62,9 +62,16 @@ PREDICTION_SUMMARY = f"WITH {chain(SIX)}, predicted AS {scored(known(TEST, TWO),
     )
 )
 
-IMPUTATION_REPORT = f"""
-WITH {chain(SIX, 5.25)}, predicted AS {scored(HOLDOUT, SIX)}
+_BEFORE_AND_AFTER = f"""
 SELECT 'before' AS stage, {_summary("pred")}, {rmse()} AS rmse FROM predicted
 UNION ALL
 SELECT 'after', {_summary("pred")}, {rmse()} FROM {filled("predicted")}
 """
+
+IMPUTATION_REPORT = f"""
+WITH {chain(SIX, 5.25)}, predicted AS {scored(HOLDOUT, SIX)} {_BEFORE_AND_AFTER}
+"""
+
+RATING_COUNT_IMPUTATION_REPORT = f"""
+WITH {SEVEN_EFFECTS}, predicted AS {scored(COUNTED_TEST, SEVEN)} {_BEFORE_AND_AFTER}
+"""

@@ -35,9 +35,8 @@ def run_preparation(
         sort_out_lines(draft, text.read_lines(spark, ratings_path))
         labelled = _label_subsets(draft.table("ratings"), holdout_seed, test_seed)
         enriched = with_movies(labelled, draft.sized("movies"))
-        draft.write(
-            **{name: enriched.where(F.col("subset") == name).drop("subset") for name in SUBSETS}
-        )
+        columns = enriched.drop("subset").columns
+        draft.distribute(enriched, "subset", dict.fromkeys(SUBSETS, columns))
         sizes = {f"n_{name}": draft.count(name) for name in SUBSETS}
         draft.report(n_pool=sum(map(draft.count, TEST_SUBSETS)), **sizes)
 

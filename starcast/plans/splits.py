@@ -1,5 +1,6 @@
 """Dividing ratings into sets for training and for judging, and keeping the sets comparable."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from starcast.operators.sampling import (
     find_strata,
     split_on_known_ids,
 )
-from starcast.sources.outputs import publish
+from starcast.sources.outputs import new_draft
 from starcast.sources.sized import measure
 from starcast.sources.tables import read_table, read_usable
 
@@ -51,9 +52,8 @@ def holdout_split(
     """Set aside a stratified holdout. Rows with an unknown user or movie return to the pool."""
     rows = number_copies(read_usable(spark, data_dir, "ratings"))
     split = split_on_known_ids(rows, share, seed, HOLDOUT_SUBSETS).drop("copy_no")
-    is_holdout = F.col("subset") == HOLDOUT_SUBSETS.picked
-    output = publish(spark, out_dir, pool=split.where(~is_holdout), holdout=split.where(is_holdout))
-    return union_all(map(output.table, ("pool", "holdout")))
+    routed = split.withColumn("part", F.expr("if(subset = 'holdout', 'holdout', 'pool')"))
+    return _publish_parts(routed, ("pool", "holdout"), out_dir)
 
 
 def train_test_split(
@@ -66,8 +66,14 @@ def train_test_split(
     """Draw a stratified test set. Rows with an unknown user or movie are set aside as dropped."""
     rows = number_copies(read_usable(spark, data_dir, "ratings"))
     split = split_on_known_ids(rows, share, seed, TEST_SUBSETS).drop("copy_no")
-    subsets = {name: split.where(F.col("subset") == name) for name in TEST_SUBSETS}
-    return union_all(map(publish(spark, out_dir, **subsets).table, subsets))
+    return _publish_parts(split.withColumn("part", F.col("subset")), TEST_SUBSETS, out_dir)
+
+
+def _publish_parts(rows: DataFrame, parts: Sequence[str], out_dir: str | None) -> DataFrame:
+    """Publish one table per ``part``, and return them stacked."""
+    tables = dict.fromkeys(parts, rows.drop("part").columns)
+    output = new_draft(rows.sparkSession, out_dir).distribute(rows, "part", tables).commit()
+    return union_all(map(output.table, parts))
 
 
 def approx_stratified_split(
@@ -126,8 +132,10 @@ def return_rejected_to_pool(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Move holdout rows with an unknown user or movie into the pool, so that no rating is lost."""
-    judged = _judged_holdout(spark, data_dir)
-    returned = judged.where("NOT known").drop("known").withColumn("returned", F.lit(True))
-    pool = read_table(spark, data_dir, "ratings").withColumn("returned", F.lit(False))
-    remaining = judged.where("known").drop("known")
-    return publish(spark, out_dir, pool=pool.unionByName(returned), holdout=remaining).table("pool")
+    judged = _judged_holdout(spark, data_dir).selectExpr(
+        *RATING_COLUMNS, "NOT known AS returned", "if(known, 'holdout', 'pool') AS part"
+    )
+    pool = read_table(spark, data_dir, "ratings")
+    rows = pool.selectExpr("*", "false AS returned", "'pool' AS part").unionByName(judged)
+    tables = {"pool": [*RATING_COLUMNS, "returned"], "holdout": RATING_COLUMNS}
+    return new_draft(spark, out_dir).distribute(rows, "part", tables).commit().table("pool")

@@ -120,6 +120,8 @@ def add_new_users(events: DataFrame, model_dir: str) -> DataFrame:
     """
     stored = read_output(events.sparkSession, model_dir)
     model = EffectModel.read_from(stored)
+    if tuple(model.tables)[:2] != ID_EFFECTS:
+        raise ValueError("the model must start with the movie and the user effect")
     counted = events.where(on_scale() & all_present(["user_id"]))
     once = counted.select("event_id", *ID_COLUMNS, "rating").distinct()
     movies_only = model.only(["movie"])

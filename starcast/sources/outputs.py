@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.session import map_concurrently
@@ -50,8 +51,8 @@ class Output:
 
     def table(self, name: str) -> DataFrame:
         entry = self.entries[name]
-        reader = self.spark.read.schema(StructType.fromJson(entry.schema))
-        return reader.parquet(*(f"{self.folder}/{path}" for path in entry.paths))
+        schema = StructType.fromJson(entry.schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in entry.paths))
 
     def sized(self, name: str) -> SizedTable:
         return SizedTable(self.table(name), self.count(name), self.entries[name].n_bytes)
@@ -74,14 +75,22 @@ class Draft(Output):
 
     def append(self, **tables: DataFrame) -> Draft:
         """Add rows to tables, creating those that don't exist yet."""
-        for name, new in self._store(tables).items():
-            old = self.entries.get(name, TableEntry([], new.schema, 0, 0))
-            self.entries[name] = TableEntry(
-                old.paths + new.paths,
-                new.schema,
-                old.n_rows + new.n_rows,
-                old.n_bytes + new.n_bytes,
-            )
+        for name, entry in self._store(tables).items():
+            self._extend(name, entry)
+        return self
+
+    def distribute(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> Draft:
+        """In a single pass, append each row to the table that its column ``by`` names.
+
+        ``tables`` lists the columns of each.
+        """
+        path, sizes = f"by_{by}/{uuid.uuid4().hex}", Observation()
+        parts = {name: rows.select(*columns) for name, columns in tables.items()}
+        metrics = (F.struct(*size_metrics(parts[n], f"{by} = '{n}'")).alias(n) for n in tables)
+        rows.observe(sizes, *metrics).write.partitionBy(by).parquet(f"{self.folder}/{path}")
+        for name, (n_rows, n_bytes) in sizes.get.items():
+            paths = [f"{path}/{by}={name}"] if n_rows else []
+            self._extend(name, TableEntry(paths, parts[name].schema.jsonValue(), n_rows, n_bytes))
         return self
 
     def report(self, **values: Any) -> Draft:
@@ -97,6 +106,12 @@ class Draft(Output):
         log.info("published version %d of %s: %s", self.version, self.folder, self.summary)
         return _parse_manifest(self.spark, self.folder, self.version, manifest)
 
+    def _extend(self, name: str, new: TableEntry) -> None:
+        old = self.entries.get(name, TableEntry([], new.schema, 0, 0))
+        self.entries[name] = TableEntry(
+            old.paths + new.paths, new.schema, old.n_rows + new.n_rows, old.n_bytes + new.n_bytes
+        )
+
     def _store(self, tables: Mapping[str, DataFrame]) -> dict[str, TableEntry]:
         def store(name: str) -> TableEntry:
             frame, path, size = tables[name], f"{name}/{uuid.uuid4().hex}", Observation()

@@ -12,6 +12,8 @@ FILES_PER_BATCH = 1000
 # An upserted table is rewritten in one piece when it has been appended to this often.
 MAX_PARTS = 16
 
+_BEFORE_FIRST_BATCH = -1
+
 # State that is never dropped outgrows any heap, so it is kept on disk and saved as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,16 +40,22 @@ def run_stream(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal output
-        if output.version and batch_id <= output.summary["batch_id"]:
-            # Spark saves a batch's state only if its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-            return
         draft = output.revise()
         apply_batch(draft, batch)
         output = draft.report(batch_id=batch_id).commit()
 
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        last_id = output.summary.get("batch_id", _BEFORE_FIRST_BATCH)
+        if batch_id == last_id + 1:
+            commit(batch, batch_id)
+        elif batch_id == last_id:
+            # Spark saves a batch's state only if its rows are consumed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{folder} is at batch {last_id}, but its stream at {batch_id}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit_once).trigger(**trigger)
     with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
     try:
@@ -55,7 +63,7 @@ def run_stream(
     finally:
         query.stop()
     if not output.version:
-        commit(spark.createDataFrame([], stream.schema), batch_id=-1)
+        commit(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
     return output
 
 

@@ -71,7 +71,7 @@ def results(request, spark, data_dir):
 
 
 def test_every_statement_has_found_its_job():
-    assert len(SQL_OF_JOB) == 53
+    assert len(SQL_OF_JOB) == 54
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB)

@@ -18,8 +18,9 @@ from starcast.models.spectrum import largest_singular_values
 from starcast.operators.frames import local_table
 from starcast.plans import factorization
 from starcast.plans.inputs import RatingData
+from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import RATING_SCHEMA
-from tests.support import read_usable, root_mean_square, settings
+from tests.support import read_usable, root_mean_square, settings, tuples
 
 SETTINGS = FactorSettings(dim=3, user_penalty=0.05, movie_penalty=0.2)
 SEED = 11
@@ -73,6 +74,20 @@ def test_vectors_match_however_the_work_is_cut_up(
             assert row.factors == pytest.approx(expected[row[key]], abs=1e-3)
 
 
+def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
+    def checkpoint_and_lose_caches(frame):
+        stored = checkpoint(frame)
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        return stored
+
+    undisturbed = train_factors(train, SETTINGS, n_iterations=2)
+    monkeypatch.setattr(alternation, "_CHECKPOINT_INTERVAL", 1)
+    monkeypatch.setattr(alternation, "checkpoint", checkpoint_and_lose_caches)
+    disturbed = train_factors(train, SETTINGS, n_iterations=2)
+    assert tuples(disturbed.users.frame) == tuples(undisturbed.users.frame)
+
+
 def test_null_and_untrained_ids_get_the_training_mean(spark):
     rows = local_table(spark, [(0, 0, 2.0, 0), (1, 0, 5.0, 0)], RATING_SCHEMA)
     asked = [(0, 0), (None, 0), (0, None), (9, 0), (0, 9)]

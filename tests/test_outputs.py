@@ -38,6 +38,14 @@ def test_a_revision_keeps_other_tables_and_appends_without_copying(spark, tmp_pa
     assert first.count("log") == 2
 
 
+def test_rows_are_distributed_to_tables_with_their_own_columns(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "-id AS negated", "if(id = 1, 'odd', 'even') AS kind")
+    tables = {"even": ["id"], "odd": ["negated", "id"], "neither": ["id"]}
+    output = new_draft(spark, str(tmp_path)).distribute(rows, "kind", tables).commit()
+    assert [tuples(output.table(name)) for name in tables] == [[(0,), (2,)], [(-1, 1)], []]
+    assert [output.count(name) for name in tables] == [2, 1, 0]
+
+
 def test_the_slower_of_two_overlapping_runs_is_refused(spark, tmp_path):
     slower = new_draft(spark, str(tmp_path)).report(run="slower")
     new_draft(spark, str(tmp_path)).report(run="faster").commit()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starcast.sources.outputs import Draft, read_output
+from starcast.sources.outputs import Draft, new_draft, read_output
 from starcast.streaming import feed, feed_sql, ingest, sink
 from tests.support import assert_same_rows, run_sql, tuples, write_lines
 
@@ -65,6 +65,15 @@ def test_a_feed_stream_survives_stops_and_redeliveries(job, spark, odd_dir, tmp_
     assert read_output(spark, out_dir).version == 4
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_load_everything_again(spark, tmp_path):
+    inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    write_lines(inbox / "a.txt", ["1::1::3::10"])
+    new_draft(spark, out_dir).report(batch_id=7).commit()
+    with pytest.raises(StreamingQueryException, match="is at batch 7"):
+        ingest.stream_load_ratings(spark, str(inbox), out_dir)
+
+
 def test_arriving_files_are_loaded_once_and_repeated_lines_stay(spark, tmp_path, monkeypatch):
     inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()

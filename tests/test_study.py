@@ -90,7 +90,8 @@ def test_a_restarted_study_repeats_no_finished_stage(spark, finished_study):
     folder, _ = finished_study
     assert [read_output(spark, f"{folder}/{stage}").version for stage in STAGES] == [1] * 5
     diagnostics = read_output(spark, f"{folder}/effects")
-    assert (diagnostics.count("histograms"), diagnostics.count("prediction_summary")) == (210, 7)
+    sizes = {"histograms": 7 * 30, "prediction_summary": 6, "imputation_summary": 2}
+    assert {name: diagnostics.count(name) for name in sizes} == sizes
 
 
 def test_the_study_reports_the_errors_of_its_written_tables(spark, finished_study, tmp_path):
