@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.effects import EffectModel
 from starcast.operators.joins import lookup, lookup_distinct
-from starcast.operators.pairs import weighted_pairs
+from starcast.operators.pairs import partition_by_user, weighted_pairs
 from starcast.sources.scratch import cached
 from starcast.sources.sized import SizedTable, materialize
 
@@ -38,11 +38,10 @@ def fit_joint_effects(rows: DataFrame, lam: float, tolerance: float, max_sweeps:
     Ratings are reduced to pairs, of which a user has at most one per movie, and partitioned by user
     once. A sweep then shuffles only sums per movie.
     """
-    by_user = weighted_pairs(rows).drop("spread").repartition("user_id")
+    n_ratings, mu = rows.agg(F.count("*"), F.avg("rating")).first()
+    centered = F.col("rating") - F.lit(mu).cast("double")
+    by_user = partition_by_user(weighted_pairs(rows).drop("spread"), n_ratings)
     with cached(by_user.sortWithinPartitions("user_id")) as pairs:
-        totals = pairs.agg(F.sum("n_ratings"), _total(F.col("rating")) / F.sum("n_ratings"))
-        n_ratings, mu = totals.first()
-        centered = F.col("rating") - F.lit(mu).cast("double")
         movies, n_sweeps = _solve_movies(pairs, centered, lam, tolerance, max_sweeps)
         generosity = _total(centered - F.col("effect")) / (F.sum("n_ratings") + lam)
         users = materialize(
@@ -51,7 +50,7 @@ def fit_joint_effects(rows: DataFrame, lam: float, tolerance: float, max_sweeps:
             .agg(F.sum("n_ratings").alias("n_ratings"), generosity.alias("effect"))
         )
     log.info("movie and user effects settled after %d sweeps", n_sweeps)
-    model = EffectModel(mu, n_ratings or 0, lam, {"movie": movies, "user": users})
+    model = EffectModel(mu, n_ratings, lam, {"movie": movies, "user": users})
     return JointFit(model, n_sweeps)
 
 

@@ -1,37 +1,57 @@
 """The largest singular values of a sparse matrix of users by movies."""
 
+from dataclasses import dataclass
+
 from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import number_rows
-from starcast.sources.scratch import cached
+from starcast.operators.pairs import partition_by_user
+from starcast.sources.scratch import cached, spill
 
 # Spark's solver keeps a few dozen vectors of the matrix's width in memory, and broadcasts one.
 MAX_WIDTH = 2_000_000
 
 
-def largest_singular_values(
-    cells: DataFrame, count: int, max_width: int = MAX_WIDTH
-) -> list[float]:
-    """The ``count`` largest singular values of the cells ``user_id``, ``movie_id``, ``value``.
+@dataclass(frozen=True)
+class Spectrum:
+    """The largest singular values, and the summed squares of all of them."""
+
+    largest: list[float]
+    total_squares: float
+
+
+def measure_spectrum(cells: DataFrame, count: int, max_width: int = MAX_WIDTH) -> Spectrum:
+    """Find up to ``count`` singular values of the cells ``user_id``, ``movie_id``, ``value``.
 
     They are exact for up to ``max_width`` movies. More movies share columns under random signs (a
     count sketch), which keeps all cells and gives close estimates of the largest values.
     """
+    totals = Observation()
+    cells = spill(
+        cells.observe(totals, F.expr("count(*) AS n"), F.expr("sum(value * value) AS squares"))
+    )
+    n_cells, squares = totals.get["n"], totals.get["squares"]
+    if not n_cells:
+        return Spectrum([], 0.0)
     movies = number_rows(cells.select("movie_id").distinct(), ["movie_id"], "movie_no")
     width = min(movies.n_rows, max_width)
     entries = lookup(cells, movies, ["movie_id"]).selectExpr(
         "user_id", f"int(movie_no % {width}) AS slot", "value * sign(hash(movie_id) + 0.5) AS value"
     )
+    entries = partition_by_user(entries, n_cells)
     if movies.n_rows > width:
         entries = entries.groupBy("user_id", "slot").agg(F.sum("value").alias("value"))
     with cached(_sparse_rows(entries, width)) as rows:
-        found = RowMatrix(rows, rows.count(), width).computeSVD(min(count, width)).s
-    return [*map(float, found), *[0.0] * (count - len(found))]
+        n_users = rows.count()
+        count = min(count, n_users, width)
+        found = RowMatrix(rows, n_users, width).computeSVD(count).s if squares else []
+    # The solver leaves out singular values that are zero.
+    return Spectrum([*map(float, found), *[0.0] * (count - len(found))], squares)
 
 
 def _sparse_rows(entries: DataFrame, width: int) -> DataFrame:

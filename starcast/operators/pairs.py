@@ -1,10 +1,13 @@
 """Laying out the rating matrix for methods that pass over it many times."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A shuffle's bookkeeping grows with its partitions. More groups than this share them by hash.
 _MAX_PARTITIONS = 100_000
+_PAIRS_PER_PARTITION = 2_000_000
 
 
 def weighted_pairs(rows: DataFrame, *labels: str) -> DataFrame:
@@ -20,6 +23,13 @@ def weighted_pairs(rows: DataFrame, *labels: str) -> DataFrame:
     )
 
 
+def partition_by_user(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """Bring each user's pairs together, in no more partitions than their number calls for."""
+    n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(n_cores, math.ceil(n_pairs / _PAIRS_PER_PARTITION))
+    return pairs.repartition(min(n_partitions, _MAX_PARTITIONS), "user_id")
+
+
 def partition_evenly(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     """Partition by a column that numbers equally heavy groups from 0.
 

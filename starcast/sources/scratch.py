@@ -57,9 +57,13 @@ def spill(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for a while. Its lineage stays, so lost parts are rebuilt."""
+    """Keep a frame on the executors for a while. Its lineage stays, so lost parts are rebuilt.
+
+    The cache is filled at once, since only then does Spark rely on its partitioning.
+    """
     frame.persist()
     try:
+        frame.write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()

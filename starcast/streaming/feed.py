@@ -21,7 +21,7 @@ from starcast.operators.features import sqrt_tenure, user_activity
 from starcast.plans.inputs import RatingData
 from starcast.plans.updates import placeable
 from starcast.sources.outputs import Draft, Output, output_folder
-from starcast.sources.scratch import cached, checkpoint
+from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import stream_table
 from starcast.streaming import sink
 
@@ -106,12 +106,11 @@ def stream_movie_effects(
 
     def add_ratings(draft: Draft, batch: DataFrame) -> None:
         stacked = sink.with_stored(draft, "movie_effects", movie_totals(batch))
-        with cached(merge_movie_totals(stacked)) as totals:
-            n_ratings = F.col("n_ratings")
-            mu = totals.agg(F.sum("total") / F.sum(n_ratings)).first()[0]
-            excess = F.col("total") - n_ratings * F.lit(mu).cast("double")
-            effects = {"effect": excess / n_ratings, "shrunk_effect": excess / (n_ratings + lam)}
-            draft.write(movie_effects=totals.withColumns(effects))
+        totals, n_ratings = checkpoint(merge_movie_totals(stacked)), F.col("n_ratings")
+        mu = totals.agg(F.sum("total") / F.sum(n_ratings)).first()[0]
+        excess = F.col("total") - n_ratings * F.lit(mu).cast("double")
+        effects = {"effect": excess / n_ratings, "shrunk_effect": excess / (n_ratings + lam)}
+        draft.write(movie_effects=totals.withColumns(effects))
 
     events, folder = _each_event_once(spark, data_dir), output_folder(spark, out_dir)
     output = sink.run_stream(events, folder, add_ratings, interval)

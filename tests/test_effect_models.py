@@ -10,7 +10,7 @@ from starcast.operators.frames import local_table
 from starcast.plans import effects, evaluation, predictions, tuning, tuning_sql
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import read_output
-from starcast.sources.sized import BROADCAST_SETTING
+from starcast.sources.sized import BROADCAST_SETTING, materialize
 from starcast.sources.tables import RATING_SCHEMA
 from tests.support import (
     assert_same_rows,
@@ -132,6 +132,18 @@ def test_joint_effects_solve_the_ridge_regression(spark, odd_dir, tmp_path):
     assert 0 < read_output(spark, str(tmp_path)).summary["n_sweeps"] < 15
 
 
+def test_a_sweep_of_joint_effects_shuffles_only_sums_per_movie(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def note_plan_and_store(frame):
+        plans.append(plan_of(frame).partition("InMemoryRelation")[0])
+        return materialize(frame)
+
+    monkeypatch.setattr("starcast.models.joint_effects.materialize", note_plan_and_store)
+    effects.converged_movie_user_effects(spark, odd_dir, tolerance=0.1)
+    assert len(plans) > 2 and not any("hashpartitioning(user_id" in plan for plan in plans)
+
+
 def test_joint_effects_that_do_not_settle_fail_the_job(spark, odd_dir):
     with pytest.raises(NotSettledError):
         effects.converged_movie_user_effects(spark, odd_dir, tolerance=1e-12, max_sweeps=1)

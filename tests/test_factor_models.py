@@ -14,13 +14,14 @@ from starcast.models.factors import (
     training_curve,
 )
 from starcast.models.least_squares import start_vectors
-from starcast.models.spectrum import largest_singular_values
+from starcast.models.spectrum import measure_spectrum
 from starcast.operators.frames import local_table
+from starcast.operators.pairs import weighted_pairs
 from starcast.plans import factorization
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import RATING_SCHEMA
-from tests.support import read_usable, root_mean_square, settings, tuples
+from tests.support import plan_of, read_usable, root_mean_square, settings, tuples
 
 SETTINGS = FactorSettings(dim=3, user_penalty=0.05, movie_penalty=0.2)
 SEED = 11
@@ -74,6 +75,14 @@ def test_vectors_match_however_the_work_is_cut_up(
             assert row.factors == pytest.approx(expected[row[key]], abs=1e-3)
 
 
+def test_an_iteration_moves_neither_ratings_nor_users(train):
+    pairs = weighted_pairs(train).selectExpr("*", "1 AS fold")
+    with alternation.alternate(pairs, alternation.MatrixSize.of(train), [SETTINGS], SEED) as run:
+        plan = plan_of(run.users(run.advance(None, 1)))
+    above_the_ratings, found, _ = plan.partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_the_ratings and "Sort" not in above_the_ratings
+
+
 def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
     def checkpoint_and_lose_caches(frame):
         stored = checkpoint(frame)
@@ -162,5 +171,5 @@ def test_singular_values_of_a_matrix_that_is_too_wide_are_still_close(spark):
     matrix = rng.normal(size=(6, 2)) * [3, 1] @ rng.normal(size=(2, 3000))
     cells = [(user, movie, value) for (user, movie), value in np.ndenumerate(matrix)]
     frame = local_table(spark, cells, "user_id bigint, movie_id bigint, value double")
-    found = largest_singular_values(frame, count=3, max_width=2000)
+    found = measure_spectrum(frame, count=3, max_width=2000).largest
     assert found == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=0.05, abs=1e-3)
