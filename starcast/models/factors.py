@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast import defaults
 from starcast.functions.ratings import ID_COLUMNS, all_present, on_scale, random_fold
-from starcast.models.alternation import MatrixSize, alternate
+from starcast.models.alternation import Alternation, MatrixSize, alternate, group_settings
 from starcast.models.least_squares import FactorSettings
 from starcast.operators.frames import local_table, stack, union_all
 from starcast.operators.joins import lookup_all
@@ -128,21 +128,14 @@ def cross_validate(
     other_folds = F.expr(f"explode(array_remove(sequence(1, {n_folds}), fold))")
     training = held_out.withColumn("fold", other_folds)
     training_size = replace(size, n_ratings=size.n_ratings * (n_folds - 1) // n_folds)
-    distinct = {_predictive_key(settings): settings for settings in grid}
-    with alternate(training, training_size, list(distinct.values()), seed, n_folds) as run:
-        movies = run.advance(None, n_iterations)
-        users = materialize(run.users(movies))
-
     means = training.groupBy("fold").agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
-    predictions = [F.coalesce(dot, "mu") for dot in _dot_products(distinct.values())]
-    by_fold = (
-        _with_vectors(held_out, users, measure(movies.drop("blocks")), within=["fold"])
-        .join(F.broadcast(means), "fold")
-        .groupBy("fold")
-        .agg(F.array(*map(_pair_rmse, predictions)).alias("errors"))
-    )
-    averages = by_fold.agg(*(F.expr(f"avg(errors[{i}])") for i in range(len(distinct)))).first()
-    error_of = dict(zip(distinct, averages))
+    scored = held_out.join(F.broadcast(means), "fold")
+
+    distinct, error_of = list({_predictive_key(each): each for each in grid}.values()), {}
+    with alternate(training, training_size, distinct, seed, n_folds) as run:
+        for group in group_settings(distinct, size):
+            found = _held_out_errors(replace(run, settings=group), n_iterations, scored)
+            error_of.update(zip(map(_predictive_key, group), found))
     errors = [error_of[_predictive_key(settings)] for settings in grid]
     best = None if None in errors else errors.index(min(errors))
     return local_table(
@@ -153,6 +146,21 @@ def cross_validate(
     )
 
 
+def _held_out_errors(
+    run: Alternation, n_iterations: int, held_out: DataFrame
+) -> list[float | None]:
+    """Train a run's models and give each setting's mean error over the folds of ``held_out``."""
+    movies = run.advance(None, n_iterations)
+    users = materialize(run.users(movies))
+    predictions = [F.coalesce(dot, "mu") for dot in _dot_products(run.settings)]
+    by_fold = (
+        _with_vectors(held_out, users, measure(movies.drop("blocks")), within=["fold"])
+        .groupBy("fold")
+        .agg(F.array(*map(_pair_rmse, predictions)).alias("errors"))
+    )
+    return list(by_fold.agg(*(F.avg(F.get("errors", i)) for i in range(len(predictions)))).first())
+
+
 def _predictive_key(settings: FactorSettings) -> tuple[int, float]:
     """Settings with the same key make the same predictions, so only one of them needs training.
 

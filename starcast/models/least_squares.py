@@ -88,7 +88,7 @@ def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed:
     for number, members, systems in _systems(by_movie, users):
         upper = _upper_triangle(models[number].dim)
         parts[number][members] = systems.reshape(len(members), -1).take(upper, axis=1)
-    return pa.table(
+    shares = pa.table(
         {
             "fold": by_movie["fold"],
             "movie_id": by_movie["id"],
@@ -97,6 +97,7 @@ def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed:
             "equations": _as_bytes(packed),
         }
     )
+    return pa.Table.from_batches(shares.to_batches(_SYSTEMS_PER_BATCH))
 
 
 def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:

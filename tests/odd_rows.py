@@ -29,6 +29,7 @@ CATALOG = [
     *((movie, f"Movie {movie}", "Comedy") for movie in range(5, 16)),
 ]
 
+# The lines of both text files are made up for the tests, and most are broken on purpose.
 RATING_LINES = [
     "1::2::3.5::1400000000",
     "1::2::3.5::1400000000",

@@ -7,6 +7,7 @@ import pytest
 from starcast.functions.ratings import random_fold
 from starcast.models import alternation
 from starcast.models.factors import (
+    STANDARD_GRID,
     FactorSettings,
     cross_validate,
     matrix_rows,
@@ -107,7 +108,19 @@ def test_null_and_untrained_ids_get_the_training_mean(spark):
         assert (row.pred == 3.5) == row.is_cold
 
 
-def test_cross_validation_matches_training_every_fold_and_setting_apart(train):
+def test_settings_are_trained_in_groups_only_if_the_catalog_is_huge():
+    def group_sizes(n_movies):
+        size = alternation.MatrixSize(n_ratings=10**9, mu=3.5, n_movies=n_movies)
+        return list(map(len, alternation.group_settings(STANDARD_GRID, size)))
+
+    assert group_sizes(12_000) == [12]
+    assert group_sizes(100_000) == [8, 2, 2]
+    assert group_sizes(10_000_000) == [1] * 12
+
+
+@pytest.mark.parametrize("share_bytes", [2**29, 2_000], ids=["together", "in groups"])
+def test_cross_validation_matches_training_every_model_apart(train, monkeypatch, share_bytes):
+    monkeypatch.setattr(alternation, "SHARE_BYTES_PER_BLOCK", share_bytes)
     swapped = FactorSettings(SETTINGS.dim, SETTINGS.movie_penalty, SETTINGS.user_penalty)
     grid = [SETTINGS, swapped, FactorSettings(2, 0.3, 0.3), FactorSettings(5, 0.2, 0.05)]
     found = {row[:3]: row for row in cross_validate(train, grid, 2, SEED, n_folds=3).collect()}
