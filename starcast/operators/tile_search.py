@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SCORES_PER_STEP = 500_000
+_STRETCHES_PER_PLACE = 4
 _ROUNDING_MARGIN = 1e-9
 _SCHEMA = pa.schema({"query_id": pa.int64(), "candidate_id": pa.int64(), "score": pa.float64()})
 
@@ -13,6 +14,18 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
+def _shortlist(scores: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a few finite scores that include each row's ``length`` highest.
+
+    A row is cut into stretches. If ``length`` of them reach some score, nothing lower is wanted.
+    """
+    stretch = max(1, scores.shape[1] // (_STRETCHES_PER_PLACE * length))
+    peaks = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], stretch), axis=1)
+    bar = np.sort(peaks, axis=1)[:, -length:][:, :1]
+    reached = scores > bar - _ROUNDING_MARGIN * (1 + np.abs(bar))
+    return np.divmod(np.flatnonzero(reached), scores.shape[1])
+
+
 def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float) -> pa.Table:
     """Each query's best candidates of the tile, other than those that it lists as ``barred``.
 
@@ -23,7 +36,6 @@ def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float)
         return _SCHEMA.empty_table()
     tile = tile.sort_by("candidate_id")
     candidate_ids, candidates = tile["candidate_id"].to_numpy(), _matrix(tile)
-    last_place = max(0, len(tile) - length)
     found = []
     for queries in block.combine_chunks().to_batches(max(1, _SCORES_PER_STEP // len(tile))):
         vectors, barred = _matrix(queries), queries["barred"]
@@ -31,8 +43,7 @@ def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float)
         barred_columns = np.searchsorted(candidate_ids, barred.flatten().to_numpy())
         scores[pc.list_parent_indices(barred).to_numpy(), barred_columns] = -np.inf
 
-        bar = np.partition(scores, last_place, axis=1)[:, last_place, None]
-        rows, columns = np.nonzero(scores > bar - _ROUNDING_MARGIN * (1 + np.abs(bar)))
+        rows, columns = _shortlist(scores, length)
         exact = (vectors[rows] * candidates[columns]).sum(axis=1).clip(-max_score, max_score)
         places = np.arange(len(rows)) - np.searchsorted(rows, rows)
         best = np.lexsort((columns, -exact, rows))[places < length]
