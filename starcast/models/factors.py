@@ -128,6 +128,7 @@ def cross_validate(
     other_folds = F.expr(f"explode(array_remove(sequence(1, {n_folds}), fold))")
     training = held_out.withColumn("fold", other_folds)
     training_size = replace(size, n_ratings=size.n_ratings * (n_folds - 1) // n_folds)
+    # One row per fold, so it is safe to broadcast.
     means = training.groupBy("fold").agg(F.expr("sum(n_ratings * rating) / sum(n_ratings) AS mu"))
     scored = held_out.join(F.broadcast(means), "fold")
 

@@ -66,6 +66,7 @@ def histograms(values: Mapping[str, DataFrame], n_bins: int) -> DataFrame:
     """
     named = stack("name", {name: frame.toDF("value") for name, frame in values.items()})
     low, span, number = F.col("low"), F.col("span"), F.col("bin")
+    # One row per frame, so it is safe to broadcast.
     ranges = checkpoint(
         named.groupBy("name").agg(
             F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")

@@ -12,7 +12,6 @@ from starcast.operators.sampling import HOLDOUT_SUBSETS, TEST_SUBSETS, split_on_
 from starcast.plans.ingest import sort_out_lines
 from starcast.sources import text
 from starcast.sources.outputs import Draft, Output, output_folder, publish_once
-from starcast.sources.scratch import spill
 
 SUBSETS = ("train", "test", "dropped", "holdout")
 
@@ -53,9 +52,8 @@ def _label_subsets(ratings: DataFrame, holdout_seed: int, test_seed: int) -> Dat
     first = split_on_known_ids(
         number_copies(ratings), defaults.HOLDOUT_SHARE, holdout_seed, HOLDOUT_SUBSETS
     )
-    first = spill(first.drop("stratum"))
     is_holdout = F.col("subset") == HOLDOUT_SUBSETS.picked
-    pool = first.where(~is_holdout).drop("subset")
+    pool = first.where(~is_holdout).drop("stratum", "subset")
     second = split_on_known_ids(pool, defaults.TEST_SHARE, test_seed, TEST_SUBSETS)
     return union_all([first.where(is_holdout), second]).select(*RATING_COLUMNS, "subset")
 

@@ -1,14 +1,16 @@
 """Streams must give the batch answer across many batches, stops and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starcast.sources.outputs import Draft, new_draft, read_output
+from starcast.sources.outputs import Draft, new_draft, open_output, read_output
 from starcast.streaming import feed, feed_sql, ingest, sink
-from tests.support import assert_same_rows, run_sql, tuples, write_lines
+from tests.support import assert_same_rows, run_sql, tuples, write_lines, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -65,6 +67,33 @@ def test_a_feed_stream_survives_stops_and_redeliveries(job, spark, odd_dir, tmp_
     assert read_output(spark, out_dir).version == 4
 
 
+def test_a_running_stream_publishes_new_events_and_keeps_its_state_on_disk(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
+
+    def deliver_and_wait(number, events):
+        write_rows(tmp_path / "upload", "rating_feed", events)
+        (tmp_path / "upload").rename(tmp_path / "rating_feed.parquet" / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while open_output(spark, out_dir).version < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+        return tuples(feed.read_user_tenure(read_output(spark, out_dir)))
+
+    (tmp_path / "rating_feed.parquet").mkdir()
+    first, second = (1, 9, 1, 3.0, 100), (2, 9, 2, 3.0, 0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_user_tenure, spark, str(tmp_path), out_dir, "1 second")
+        try:
+            assert deliver_and_wait(1, [first]) == [(9, 1, 100, 100, 0.0)]
+            assert deliver_and_wait(2, [first, second]) == [(9, 2, 0, 100, 10.0)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 1
+    assert any((tmp_path / "out" / "_checkpoint").rglob("*.changelog"))
+
+
 def test_a_stream_that_lost_its_checkpoint_does_not_load_everything_again(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
