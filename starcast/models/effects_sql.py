@@ -103,7 +103,12 @@ def filled(rows: str) -> str:
 
 def rmse(pred: str = "pred") -> str:
     """Root mean squared error; null if a prediction is missing."""
-    return f"CASE WHEN count({pred}) = count(*) THEN sqrt(favg((rating - {pred}) ** 2)) END"
+    return f"CASE WHEN count({pred}) = count(rating) THEN sqrt(favg((rating - {pred}) ** 2)) END"
+
+
+def every_trial(values: str) -> str:
+    """A join that keeps each trial of a list, without a ``rating`` if it has no row."""
+    return f"RIGHT JOIN (SELECT unnest({values}) AS trial) USING (trial)"
 
 
 COMPARABLE_TEST = known(TEST, ("movie", "user", "week", "weekday"))

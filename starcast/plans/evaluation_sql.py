@@ -10,6 +10,7 @@ from starcast.models.effects_sql import (
     TRAIN,
     TWO,
     chain,
+    every_trial,
     filled,
     known,
     prediction,
@@ -110,10 +111,10 @@ _TRAIN_AND_POOL = f"({trials(TRAIN, _BOTH)} UNION ALL SELECT *, 'pool' FROM {TES
 
 REFIT_ON_POOL = f"""
 WITH {chain(SIX, 5.25, _TRAIN_AND_POOL)}
-SELECT trial AS trained_on, n_train, count(*) AS n_rows, count(*) FILTER (imputed) AS n_imputed,
-       {rmse()} AS rmse
-FROM {filled(scored(HOLDOUT, SIX, _BOTH))}
-GROUP BY 1, 2
+SELECT trial AS trained_on, (SELECT count(*) FROM training t WHERE t.trial = s.trial) AS n_train,
+       count(rating) AS n_rows, count(*) FILTER (imputed) AS n_imputed, {rmse()} AS rmse
+FROM (FROM {filled(scored(HOLDOUT, SIX, _BOTH))} {every_trial(_BOTH)}) s
+GROUP BY trial
 """
 
 PAIRED_MODEL_COMPARISON = f"""

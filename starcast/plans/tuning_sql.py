@@ -7,6 +7,7 @@ from starcast.models.effects_sql import (
     TRAIN,
     TWO,
     chain,
+    every_trial,
     known,
     rmse,
     scored,
@@ -29,9 +30,9 @@ def _sweep(name: str, lams: str) -> str:
 LAMBDA_SEARCH = f"""
 WITH {chain(SIX, "trial / 4", trials(TRAIN, "range(41)"))}
 SELECT *, {_is_best("rmse", "lam")} AS is_best FROM (
-    SELECT trial / 4 AS lam, count(*) AS n_rows, count(*) - count(pred) AS n_missing,
+    SELECT trial / 4 AS lam, count(rating) AS n_rows, count(rating) - count(pred) AS n_missing,
            {rmse()} AS rmse
-    FROM {scored(COMPARABLE_TEST, SIX, "range(41)")} GROUP BY trial)
+    FROM {scored(COMPARABLE_TEST, SIX, "range(41)")} {every_trial("range(41)")} GROUP BY trial)
 """
 
 LAMBDA_COARSE_TO_FINE = f"""
@@ -49,7 +50,7 @@ CROSS_VALIDATED_LAMBDA = f"""
 WITH {chain(SIX, "trial % 41 / 4", _OTHER_FOLDS)}
 SELECT *, {_is_best("cv_rmse", "lam")} AS is_best FROM (
     SELECT trial % 41 / 4 AS lam, count(pred) AS n_rows, sqrt(favg((rating - pred) ** 2)) AS cv_rmse
-    FROM {scored(TRAIN, SIX, _OWN_TRIALS)} GROUP BY 1)
+    FROM {scored(TRAIN, SIX, _OWN_TRIALS)} {every_trial("range(205)")} GROUP BY 1)
 """
 
 # Trial 11 * lam_movie + lam_user.
@@ -59,8 +60,8 @@ SEPARATE_LAMBDA_GRID = f"""
 WITH {chain(TWO, _OWN_LAMBDA, trials(TRAIN, "range(121)"))}
 SELECT *, {_is_best("rmse", "lam_movie, lam_user")} AS is_best FROM (
     SELECT (trial // 11)::DOUBLE AS lam_movie, (trial % 11)::DOUBLE AS lam_user,
-           count(*) AS n_rows, {rmse()} AS rmse
-    FROM {scored(known(TEST, TWO), TWO, "range(121)")} GROUP BY trial)
+           count(rating) AS n_rows, {rmse()} AS rmse
+    FROM {scored(known(TEST, TWO), TWO, "range(121)")} {every_trial("range(121)")} GROUP BY trial)
 """
 
 _LEFT_OUT = str(["none", *SIX])
@@ -69,6 +70,6 @@ _LAMBDA_UNLESS_LEFT_OUT = "if(trial = '{effect}', 'inf'::DOUBLE, 5.25)"
 EFFECT_ABLATION = f"""
 WITH {chain(SIX, _LAMBDA_UNLESS_LEFT_OUT, trials(TRAIN, _LEFT_OUT))}
 SELECT *, rmse - max(rmse) FILTER (left_out = 'none') OVER () AS loss FROM (
-    SELECT trial AS left_out, count(*) AS n_rows, {rmse()} AS rmse
-    FROM {scored(known(TEST, SIX), SIX, _LEFT_OUT)} GROUP BY trial)
+    SELECT trial AS left_out, count(rating) AS n_rows, {rmse()} AS rmse
+    FROM {scored(known(TEST, SIX), SIX, _LEFT_OUT)} {every_trial(_LEFT_OUT)} GROUP BY trial)
 """
