@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starcast.sources.scratch import checkpoint
 
@@ -45,13 +45,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _slot_bytes(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return 2 * _SLOT_BYTES + sum(_slot_bytes(field.dataType) for field in data_type)
+    return _SLOT_BYTES
+
+
 def _row_bytes(frame: DataFrame) -> str:
-    terms = [f"{_ROW_BYTES + _SLOT_BYTES * len(frame.schema)}L"]
+    terms = [f"{_ROW_BYTES + sum(_slot_bytes(field.dataType) for field in frame.schema)}L"]
     for field in frame.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"nvl(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
-            terms.append(f"nvl(array_size(`{field.name}`), 0) * {_SLOT_BYTES}L")
+            element_bytes = _slot_bytes(field.dataType.elementType)
+            terms.append(f"nvl(array_size(`{field.name}`), 0) * {element_bytes}L")
     return " + ".join(terms)
 
 
