@@ -1,6 +1,5 @@
 """Short document fingerprints by one-permutation MinHash, and the likeness of two of them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import valid_text
-from starcast.llm.kernels.batches import slices
+from starcast.llm.kernels.batches import array_slices
 from starcast.llm.kernels.hashing import GOLDEN, mix, shingle_hashes
 from starcast.llm.kernels.ragged import Ragged
 
@@ -37,14 +36,13 @@ class Fingerprinter:
         Words are separated by ASCII white space and A to Z count as lower case. A text with fewer
         words than a shingle is one shingle. A null text, or one without words, gives all zeros.
         """
+        n_bins, bits, n_words = self.n_bins, self.bits, self.n_words
 
         @F.arrow_udf("binary")
-        def minhash(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            turns = self._probe_turns()
-            for texts in columns:
-                parts = slices([pa.record_batch({"text": texts})])
-                prints = [self._pack(self._sketch(part["text"], turns)) for part in parts]
-                yield pa.chunked_array(prints, pa.binary()).combine_chunks()
+        def minhash(texts: pa.Array) -> pa.Array:
+            turns = _probe_turns(n_bins)
+            prints = [_pack(_sketch(part, n_words, turns), bits) for part in array_slices(texts)]
+            return pa.chunked_array(prints, pa.binary()).combine_chunks()
 
         return minhash(valid_text(column))
 
@@ -72,32 +70,36 @@ class Fingerprinter:
         corrected = 1 - n_unequal / (self.n_bins * (1 - 2.0**-self.bits))
         return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(corrected, F.lit(0.0)))
 
-    def _probe_turns(self) -> np.ndarray:
-        """``[bin, donor]``: when the bin's own random sequence of probes first reaches the donor.
 
-        The first visits of independent uniform probes are a random permutation of the bins.
-        """
-        draws = mix(np.arange(1, self.n_bins**2 + 1, dtype=np.uint64) * GOLDEN)
-        turns = draws.reshape(self.n_bins, self.n_bins).argsort(axis=1)
-        return turns.astype(np.min_scalar_type(self.n_bins - 1))
-
-    def _sketch(self, texts: pa.Array, turns: np.ndarray) -> np.ndarray:
-        """``[text, bin]``: the least hash in each bin, after optimal densification."""
-        shingles = shingle_hashes(texts, self.n_words)
-        bins = ((shingles.values >> 32) * self.n_bins >> 32).astype(np.int64)
-        cells = np.full(len(texts) * self.n_bins, _EMPTY, np.uint64)
-        np.minimum.at(cells, shingles.owners() * self.n_bins + bins, shingles.values)
-        sketches = cells.reshape(len(texts), self.n_bins)
-        sketches[shingles.lengths == 0] = 0
-        for sketch in sketches:
-            empty, filled = np.flatnonzero(sketch == _EMPTY), np.flatnonzero(sketch != _EMPTY)
-            donors = filled[turns[empty].take(filled, axis=1).argmin(axis=1)]
-            # Hashed again by bin, or the bins of one donor would all agree by the same chance.
-            sketch[empty] = mix(sketch[donors] + empty.astype(np.uint64) * GOLDEN)
-        return sketches
-
-    def _pack(self, sketches: np.ndarray) -> pa.Array:
-        low_bits = (sketches & (2**self.bits - 1)).astype(np.uint8).reshape(-1, 8 // self.bits)
-        packed = low_bits @ (1 << np.arange(0, 8, self.bits)).astype(np.uint8)
-        n_bytes = self.n_bins * self.bits // 8
-        return Ragged(packed, np.arange(len(sketches) + 1) * n_bytes).to_binary()
+def _probe_turns(n_bins: int) -> np.ndarray:
+    """``[bin, donor]``: when the bin's own random sequence of probes first reaches the donor.
+
+    The first visits of independent uniform probes are a random permutation of the bins.
+    """
+    draws = mix(np.arange(1, n_bins**2 + 1, dtype=np.uint64) * GOLDEN)
+    return draws.reshape(n_bins, n_bins).argsort(axis=1).astype(np.min_scalar_type(n_bins - 1))
+
+
+def _sketch(texts: pa.Array, n_words: int, turns: np.ndarray) -> np.ndarray:
+    """``[text, bin]``: the least hash in each bin, after optimal densification."""
+    shingles, n_bins = shingle_hashes(texts, n_words), len(turns)
+    bins = ((shingles.values >> 32) * n_bins >> 32).astype(np.int64)
+    cells = np.full(len(texts) * n_bins, _EMPTY, np.uint64)
+    np.minimum.at(cells, shingles.owners() * n_bins + bins, shingles.values)
+    sketches = cells.reshape(len(texts), n_bins)
+    sketches[shingles.lengths == 0] = 0
+    unfilled = sketches == _EMPTY
+    donors = np.zeros(sketches.shape, np.int64)
+    for row in np.flatnonzero(unfilled.any(axis=1)):
+        empty, filled = unfilled[row].nonzero()[0], (~unfilled[row]).nonzero()[0]
+        donors[row, empty] = filled[turns.take(empty, axis=0).take(filled, axis=1).argmin(axis=1)]
+    # Hashed again by bin, or the bins of one donor would all agree by the same chance.
+    salts = np.arange(n_bins, dtype=np.uint64) * GOLDEN
+    return np.where(unfilled, mix(np.take_along_axis(sketches, donors, axis=1) + salts), sketches)
+
+
+def _pack(sketches: np.ndarray, bits: int) -> pa.Array:
+    low_bits = (sketches & (2**bits - 1)).astype(np.uint8).reshape(-1, 8 // bits)
+    packed = low_bits @ (1 << np.arange(0, 8, bits)).astype(np.uint8)
+    n_bytes = sketches.shape[1] * bits // 8
+    return Ragged(packed, np.arange(len(sketches) + 1) * n_bytes).to_binary()

@@ -18,7 +18,9 @@ _ROW_BYTES = 32
 
 
 def _bytes_before(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return bounds_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+    """For a column of lists, each element counts as a byte."""
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    return bounds_of(length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
 
 
 def _cut(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -33,6 +35,11 @@ def slices(
         yield from _cut(batch, run_bounds(_bytes_before(batch, column)[:-1] // n_bytes))
 
 
+def array_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Like ``slices``, for a single column."""
+    return (rows["text"] for rows in slices([pa.record_batch({"text": texts})]))
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer key, so that no key's rows are divided.
 

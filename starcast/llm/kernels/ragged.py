@@ -83,10 +83,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The bounds of the rows of an Arrow list array; a null list is an empty row."""
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def from_lists(lists: pa.Array) -> Ragged:
-    """The rows of an Arrow list array; a null list is an empty row."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return Ragged(lists.flatten().to_numpy(), bounds_of(lengths))
+    return Ragged(lists.flatten().to_numpy(), list_bounds(lists))
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:
