@@ -53,10 +53,10 @@ class Fingerprinter:
         without words have likeness 1, and a null fingerprint gives null.
         """
         lowest_bits = sum(1 << shift for shift in range(0, _PIECE_BITS, self.bits))
-        n_bytes = _PIECE_BITS // 8
 
-        def piece(column: str, start: Column) -> Column:
-            return F.conv(F.hex(F.substring(column, start, n_bytes)), 16, 10).cast("bigint")
+        def pieces(column: str) -> Column:
+            digits = F.regexp_extract_all(F.hex(column), F.lit(f".{{{_PIECE_BITS // 4}}}"), 0)
+            return F.transform(digits, lambda piece: F.conv(piece, 16, 10).cast("bigint"))
 
         def add_unequal_bins(total: Column, difference: Column) -> Column:
             any_bit = difference
@@ -64,8 +64,7 @@ class Fingerprinter:
                 any_bit = any_bit.bitwiseOR(F.shiftright(difference, shift))
             return total + F.bit_count(any_bit.bitwiseAND(lowest_bits))
 
-        starts = F.lit(list(range(1, self.n_bins * self.bits // 8, n_bytes)))
-        differences = F.transform(starts, lambda at: piece(left, at).bitwiseXOR(piece(right, at)))
+        differences = F.zip_with(pieces(left), pieces(right), lambda a, b: a.bitwiseXOR(b))
         n_unequal = F.aggregate(differences, F.lit(0), add_unequal_bins)
         corrected = 1 - n_unequal / (self.n_bins * (1 - 2.0**-self.bits))
         return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(corrected, F.lit(0.0)))
