@@ -11,7 +11,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from starcast.llm.kernels.ragged import code_points, run_starts, utf8_bytes
 
@@ -22,12 +23,18 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(every), _OTHER, np.uint8)
-    for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
-        for run in regex.finditer(pattern, every):
-            classes[run.start() : run.end()] = kind
+    """The class of every code point.
+
+    Regex engines differ in the Unicode version that they know, so the one that tokenizer files are
+    written for is asked which characters belong to each class.
+    """
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    classes = np.full(len(points), _OTHER, np.uint8)
+    for plane in points.reshape(-1, 2**16):
+        every = plane.tobytes().decode("utf-32-le", "ignore")
+        for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}.items():
+            members = Replace(Regex(others), "").normalize_str(every)
+            classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 
