@@ -20,6 +20,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _END_MARK = np.uint32(0x40000000)
 _REPEAT_MARK = np.uint32(0x80000000)
 
+# A repeat mark counts this often, so that the n-grams of the repeated word don't drown it.
+REPEAT_WEIGHT = 8
+
 
 class Bags(NamedTuple):
     """A sparse matrix with a row per text: its distinct buckets, and how often each was hit."""
@@ -82,7 +85,7 @@ def subword_bags(texts: pa.Array, orders: Sequence[int], bucket_bits: int) -> Ba
     """
     words = word_hashes(texts)
     owners = words.owners(np.uint32)
-    repeating = owners[~run_starts(words.values, owners)]
+    repeating = owners[~run_starts(words.values, owners)].repeat(REPEAT_WEIGHT)
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     spaced = pc.binary_join_element_wise(space, texts, space, nothing)
     features = [

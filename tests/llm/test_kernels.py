@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from starcast.llm.kernels.batches import group_slices, slices, whole_groups
 from starcast.llm.kernels.edit_search import closest_end, find_items, index_pieces, plain_words
 from starcast.llm.kernels.hashing import shingle_sets
-from starcast.llm.kernels.ngrams import character_bags, subword_bags
+from starcast.llm.kernels.ngrams import REPEAT_WEIGHT, character_bags, subword_bags
 from starcast.llm.kernels.passages import cut_passages
 from starcast.llm.kernels.ragged import utf8_bytes
 from starcast.llm.kernels.set_relations import make_family, overlaps, scan_lists
@@ -64,7 +64,7 @@ def test_bags_count_the_grams_of_each_text_alone(texts):
         grams = [text.lower()[i : i + n] for n in (1, 3) for i in range(len(text) - n + 1)]
         assert (bags.totals()[row], bags.buckets.lengths[row]) == (len(grams), len(set(grams)))
         words = text.split()
-        n_marks = 1 + sum(a == b for a, b in zip(words, words[1:]))
+        n_marks = 1 + REPEAT_WEIGHT * sum(a == b for a, b in zip(words, words[1:]))
         assert subwords.totals()[row] == n_marks + sum(2 * len(word) for word in words)
 
 
