@@ -13,9 +13,6 @@ from starcast.operators.numbering import number_rows
 from starcast.operators.pairs import partition_by_user
 from starcast.sources.scratch import cached, spill
 
-# Spark's solver keeps a few dozen vectors of the matrix's width in memory, and broadcasts one.
-MAX_WIDTH = 2_000_000
-
 
 @dataclass(frozen=True)
 class Spectrum:
@@ -25,11 +22,11 @@ class Spectrum:
     total_squares: float
 
 
-def measure_spectrum(cells: DataFrame, count: int, max_width: int = MAX_WIDTH) -> Spectrum:
+def measure_spectrum(cells: DataFrame, count: int) -> Spectrum:
     """Find up to ``count`` singular values of the cells ``user_id``, ``movie_id``, ``value``.
 
-    They are exact for up to ``max_width`` movies. More movies share columns under random signs (a
-    count sketch), which keeps all cells and gives close estimates of the largest values.
+    Every movie has its own column. The matrix stays on the executors; Spark's solver holds about
+    ``3 * count`` vectors of one number per movie where the application starts.
     """
     totals = Observation()
     cells = spill(
@@ -39,13 +36,9 @@ def measure_spectrum(cells: DataFrame, count: int, max_width: int = MAX_WIDTH) -
     if not n_cells:
         return Spectrum([], 0.0)
     movies = number_rows(cells.select("movie_id").distinct(), ["movie_id"], "movie_no")
-    width = min(movies.n_rows, max_width)
-    entries = lookup(cells, movies, ["movie_id"]).selectExpr(
-        "user_id", f"int(movie_no % {width}) AS slot", "value * sign(hash(movie_id) + 0.5) AS value"
-    )
-    entries = partition_by_user(entries, n_cells)
-    if movies.n_rows > width:
-        entries = entries.groupBy("user_id", "slot").agg(F.sum("value").alias("value"))
+    numbered = lookup(cells, movies, ["movie_id"])
+    entries = numbered.selectExpr("user_id", "int(movie_no) AS slot", "value")
+    entries, width = partition_by_user(entries, n_cells), movies.n_rows
     with cached(_sparse_rows(entries, width)) as rows:
         n_users = rows.count()
         count = min(count, n_users, width)
