@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.effect_fitting import fit_effects
 from starcast.models.effects import MAIN_EFFECTS, EffectModel
+from starcast.models.factors import FactorModel
+from starcast.models.saved import effects_from_entries, factors_from_vectors, saved_mean
 from starcast.operators.features import with_effect_keys
 from starcast.operators.summaries import fill_with_mean
 from starcast.sources.outputs import open_output
@@ -60,9 +62,32 @@ class RatingData:
         predicted = self.fit(lam=lam).predict(self.keyed(self.holdout))
         return fill_with_mean(predicted.select(*columns, "pred"))
 
+    def saved_effects(self, model_dir: str | None = None) -> EffectModel:
+        """The effect model published in a folder or, by default, that of the saved tables."""
+        if model_dir:
+            return EffectModel.load(self.spark, model_dir)
+        return effects_from_entries(read_table(self.spark, self.data_dir, "saved_effects"))
+
+    def saved_factors(self, model_dir: str | None = None) -> FactorModel:
+        """The factor model published in a folder or, by default, that of the saved tables."""
+        if model_dir:
+            return FactorModel.load(self.spark, model_dir)
+        names = ("saved_user_factors", "saved_movie_factors", "saved_effects")
+        users, movies, entries = (read_table(self.spark, self.data_dir, name) for name in names)
+        return factors_from_vectors(users, movies, saved_mean(entries))
+
     def load_or_fit(self, model_dir: str, effects: Sequence[str], lam: float) -> EffectModel:
-        """The model saved in a folder. If there is none yet, one is fitted and saved first."""
+        """The model saved in a folder. If there is none yet, one is fitted and saved first.
+
+        Raises ``ValueError`` if the saved model has other effects or another shrinkage.
+        """
         stored = open_output(self.spark, model_dir)
-        if stored.version:
-            return EffectModel.read_from(stored)
-        return self.fit(effects, lam).save(self.spark, model_dir)
+        if not stored.version:
+            return self.fit(effects, lam).save(self.spark, model_dir)
+        model = EffectModel.read_from(stored)
+        if (list(model.tables), model.lam) != (list(effects), lam):
+            raise ValueError(
+                f"{model_dir} holds the effects {list(model.tables)} with lam {model.lam},"
+                f" not {list(effects)} with lam {lam}; use another folder"
+            )
+        return model

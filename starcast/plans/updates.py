@@ -15,8 +15,8 @@ from starcast.models.movie_totals import fit_movie_effects, movie_totals, recove
 from starcast.operators.frames import aggregate_rows, union_all
 from starcast.operators.joins import lookup_distinct
 from starcast.plans.inputs import RatingData
-from starcast.sources.outputs import open_output, output_folder, publish, read_output
-from starcast.sources.scratch import spill
+from starcast.sources.outputs import open_output, output_folder, read_output
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize
 from starcast.sources.tables import read_table
 
@@ -44,19 +44,12 @@ def _current_per_pair(rows: DataFrame) -> DataFrame:
 def merge_events(events: DataFrame, table_dir: str) -> DataFrame:
     """Merge feed events into a published table of current ratings, in any order and any batches.
 
-    If the events are few enough to broadcast, only the stored rows that they touch are shuffled.
+    Only the pairs that change are written, and no version is added if there are none.
     """
     stored = read_output(events.sparkSession, table_dir)
-    current = stored.table("current_ratings")
-    incoming = placeable(events).withColumn("outcome", F.lit("inserted")).select(*current.columns)
-    pairs = materialize(incoming.select(*ID_COLUMNS).distinct())
-    if pairs.broadcastable:
-        touched = lookup_distinct(current, pairs, ID_COLUMNS, "left_semi")
-        untouched = lookup_distinct(current, pairs, ID_COLUMNS, "left_anti")
-        merged = untouched.unionByName(_current_per_pair(touched.unionByName(incoming)))
-    else:
-        merged = _current_per_pair(current.unionByName(incoming))
-    return stored.revise().write(current_ratings=merged).commit().table("current_ratings")
+    incoming = placeable(events).withColumn("outcome", F.lit("inserted"))
+    draft = stored.revise().upsert("current_ratings", incoming, ID_COLUMNS, _current_per_pair)
+    return (stored if draft.entries == stored.entries else draft.commit()).table("current_ratings")
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,14 +62,16 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
         history = placeable(read_table(spark, data_dir, "ratings")).withColumns(
             {"event_id": F.lit(None).cast("long"), "outcome": F.lit("kept")}
         )
-        publish(spark, stored.folder, current_ratings=_current_per_pair(history))
+        stored.revise().upsert("current_ratings", history, ID_COLUMNS, _current_per_pair).commit()
     return merge_events(read_table(spark, data_dir, "rating_feed"), stored.folder).drop("event_id")
 
 
+@releasing_spills()
 def apply_events_to_movie_effects(events: DataFrame, model_dir: str) -> DataFrame:
     """Update a saved model of movie effects from feed events alone, each event once for all time.
 
-    The ids of the applied events are committed together with the model.
+    The ids of the applied events are committed together with the model. The effects from before
+    the first update stay readable as ``history_effects``.
     """
     stored = read_output(events.sparkSession, model_dir)
     before = EffectModel.read_from(stored)
@@ -88,7 +83,8 @@ def apply_events_to_movie_effects(events: DataFrame, model_dir: str) -> DataFram
     fresh = spill(fresh)
     if not fresh.isEmpty():
         totals = recover_movie_totals(before).unionByName(movie_totals(fresh))
-        draft = fit_movie_effects(totals, before.lam).write_to(stored.revise())
+        draft = stored.revise().keep_copy("movie_effects", "history_effects")
+        fit_movie_effects(totals, before.lam).write_to(draft)
         stored = draft.append(applied_events=fresh.select("event_id")).commit()
     return EffectModel.read_from(stored).tables["movie"].frame
 
@@ -98,10 +94,12 @@ def refresh_movie_effects(
 ) -> DataFrame:
     """Bring saved movie effects up to date with the feed, and show each movie before and after.
 
-    The history is only read if there is no saved model yet.
+    "Before" always means the history alone, which is only read if there is no saved model yet.
     """
     folder = output_folder(spark, out_dir)
-    before = RatingData(spark, data_dir).load_or_fit(folder, ["movie"], lam).tables["movie"]
+    RatingData(spark, data_dir).load_or_fit(folder, ["movie"], lam)
+    saved = read_output(spark, folder)
+    before = saved.sized("history_effects" if "history_effects" in saved.entries else "movie_effects")
     after = apply_events_to_movie_effects(read_table(spark, data_dir, "rating_feed"), folder)
     both = lookup_distinct(after.toDF("movie_id", "n_after", "effect_after"), before, ["movie_id"])
     return both.selectExpr(
@@ -114,9 +112,11 @@ def refresh_movie_effects(
 
 
 def add_new_users(events: DataFrame, model_dir: str) -> DataFrame:
-    """Append an effect for each user of the events whom a saved model lacks, and return those.
+    """Append an effect for each user of the events whom a saved model lacks.
 
     The mean and the movie effects stay as they are; a movie that they don't know adds nothing.
+    Returns the events' users whom training didn't know, whether added now or by an earlier run.
+    They are on record as ``folded_in_users``.
     """
     stored = read_output(events.sparkSession, model_dir)
     model = EffectModel.read_from(stored)
@@ -127,10 +127,16 @@ def add_new_users(events: DataFrame, model_dir: str) -> DataFrame:
     movies_only = model.only(["movie"])
     effect = F.sum(F.col("rating") - movies_only.lenient_prediction()) / (F.count("*") + model.lam)
     by_user = movies_only.attach(once).groupBy("user_id")
-    users = by_user.agg(F.count("*").alias("n_ratings"), effect.alias("effect"))
-    newcomers = spill(lookup_distinct(users, model.tables["user"], ["user_id"], "left_anti"))
-    stored.revise().append(user_effects=newcomers).commit()
-    return newcomers
+    users = materialize(by_user.agg(F.count("*").alias("n_ratings"), effect.alias("effect")))
+    unknown = lookup_distinct(users.frame, model.tables["user"], ["user_id"], "left_anti")
+    newcomers = materialize(unknown)
+    if newcomers.n_rows:
+        added = dict.fromkeys(["user_effects", "folded_in_users"], newcomers.frame)
+        stored = stored.revise().append(**added).commit()
+    if "folded_in_users" not in stored.entries:
+        return newcomers.frame
+    folded_in = stored.table("folded_in_users")
+    return lookup_distinct(folded_in, users.select("user_id"), ["user_id"], "left_semi")
 
 
 def fold_in_new_users(
@@ -146,14 +152,20 @@ def fold_in_new_users(
 
 
 def upsert_scores(scores: DataFrame, board_dir: str) -> DataFrame:
-    """Put rows on a lasting scoreboard in place of those of the same ``model``, columns by name."""
+    """Put rows on a lasting scoreboard in place of those of the same ``model``, columns by name.
+
+    Where rows have a ``run_no``, one never replaces that of a later run.
+    """
     stored = open_output(scores.sparkSession, board_dir)
     if stored.version:
-        others = stored.table("scoreboard").join(scores.select("model"), "model", "left_anti")
-        scores = union_all([scores, others])
+        both = union_all([scores.withColumn("is_new", F.lit(True)), stored.table("scoreboard")])
+        recency = F.struct(*(name for name in ("run_no", "is_new") if name in both.columns))
+        latest = F.max_by(F.struct(*both.drop("is_new").columns), recency).alias("latest")
+        scores = both.groupBy("model").agg(latest).select("latest.*")
     return stored.revise().write(scoreboard=scores).commit().table("scoreboard")
 
 
+@releasing_spills()
 def scoreboard_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:

@@ -6,22 +6,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names inside a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -31,7 +29,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:

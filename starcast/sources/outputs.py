@@ -6,6 +6,9 @@ output, a stopped run changes nothing, and no file is ever overwritten or remove
 
     <folder>/_versions/00000001.json
     <folder>/<table>/<write id>/part-*.parquet
+
+A table that is appended to or upserted consists of several parts. Small parts are merged now and
+then, so a change costs in proportion to its own size and a manifest stays short.
 """
 
 from __future__ import annotations
@@ -13,30 +16,47 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.operators.frames import union_all
+from starcast.operators.joins import lookup_distinct
 from starcast.session import map_concurrently
 from starcast.sources import files
-from starcast.sources.scratch import scratch_path
-from starcast.sources.sized import SizedTable, size_metrics
+from starcast.sources.scratch import releasing_spills, scratch_path
+from starcast.sources.sized import SizedTable, materialize, size_metrics
 
 log = logging.getLogger(__name__)
 
+# A table never has more parts than this.
+MAX_PARTS = 16
+
+
+class Part(NamedTuple):
+    """One write to a table. The path is relative to the output folder."""
+
+    path: str
+    n_rows: int
+    n_bytes: int
+
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What a manifest records about one table. The paths are relative to the output folder."""
+    """What a manifest records about one table.
+
+    In a table with ``keys``, a row replaces any row of an earlier part that has the same key.
+    """
 
-    paths: list[str]
+    parts: list[Part]
     schema: dict[str, Any]
     n_rows: int
-    n_bytes: int
+    keys: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -50,12 +70,12 @@ class Output:
     summary: dict[str, Any] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        entry = self.entries[name]
-        schema = StructType.fromJson(entry.schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in entry.paths))
+        """A table's current rows; for one that is upserted, one row per key."""
+        return self._read(self.entries[name], self.entries[name].parts)
 
     def sized(self, name: str) -> SizedTable:
-        return SizedTable(self.table(name), self.count(name), self.entries[name].n_bytes)
+        n_bytes = sum(part.n_bytes for part in self.entries[name].parts)
+        return SizedTable(self.table(name), self.count(name), n_bytes)
 
     def count(self, name: str) -> int:
         return self.entries[name].n_rows
@@ -64,6 +84,19 @@ class Output:
         """Start the next version with this one's tables and summary, without copying any rows."""
         return Draft(self.spark, self.folder, self.version + 1, {**self.entries}, {**self.summary})
 
+    def _read(self, entry: TableEntry, parts: Sequence[Part]) -> DataFrame:
+        """The rows of consecutive parts. While the later ones are small, the first isn't shuffled."""
+        if not entry.keys or len(parts) < 2:
+            reader = self.spark.read.schema(StructType.fromJson(entry.schema))
+            return reader.parquet(*(f"{self.folder}/{part.path}" for part in parts))
+        oldest, *later = (self._read(entry, [part]) for part in parts)
+        numbered = union_all(rows.withColumn("part_no", F.lit(n)) for n, rows in enumerate(later))
+        newest = F.max_by(F.struct(*oldest.columns), "part_no").alias("newest")
+        changes = numbered.groupBy(*entry.keys).agg(newest).select("newest.*")
+        _, n_rows, n_bytes = zip(*parts[1:])
+        changed = SizedTable(numbered.select(*entry.keys), sum(n_rows), sum(n_bytes))
+        return lookup_distinct(oldest, changed, entry.keys, "left_anti").unionByName(changes)
+
 
 class Draft(Output):
     """A version in the making. Its tables can be read back, but others see them only on commit."""
@@ -79,6 +112,38 @@ class Draft(Output):
             self._extend(name, entry)
         return self
 
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> Draft:
+        """Work rows into a table with one row per key, writing only the rows that change.
+
+        ``combine`` reduces any stack of stored and new rows to one row per key.
+        """
+        if name not in self.entries:
+            self.write(**{name: combine(rows)})
+            self.entries[name] = replace(self.entries[name], keys=list(keys))
+            return self
+        if self.entries[name].keys != list(keys):
+            raise ValueError(f"the keys of {name} are {self.entries[name].keys}, not {list(keys)}")
+        incoming = materialize(combine(rows))
+        touched = lookup_distinct(self.table(name), incoming.select(*keys), keys, "left_semi")
+        before = materialize(touched)
+        after = combine(before.frame.unionByName(incoming.frame))
+        changed = materialize(after.subtract(before.frame))
+        if changed.n_rows:
+            entry = self._store({name: changed.frame})[name]
+            self._extend(name, replace(entry, n_rows=incoming.n_rows - before.n_rows))
+        return self
+
+    def keep_copy(self, name: str, copy_name: str) -> Draft:
+        """Keep a table's present rows under a second name, unless that exists. Nothing is written."""
+        self.entries.setdefault(copy_name, self.entries[name])
+        return self
+
     def distribute(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> Draft:
         """In a single pass, append each row to the table that its column ``by`` names.
 
@@ -89,8 +154,8 @@ class Draft(Output):
         metrics = (F.struct(*size_metrics(parts[n], f"{by} = '{n}'")).alias(n) for n in tables)
         rows.observe(sizes, *metrics).write.partitionBy(by).parquet(f"{self.folder}/{path}")
         for name, (n_rows, n_bytes) in sizes.get.items():
-            paths = [f"{path}/{by}={name}"] if n_rows else []
-            self._extend(name, TableEntry(paths, parts[name].schema.jsonValue(), n_rows, n_bytes))
+            part = Part(f"{path}/{by}={name}", n_rows, n_bytes)
+            self._extend(name, TableEntry([part], parts[name].schema.jsonValue(), n_rows))
         return self
 
     def report(self, **values: Any) -> Draft:
@@ -107,16 +172,25 @@ class Draft(Output):
         return _parse_manifest(self.spark, self.folder, self.version, manifest)
 
     def _extend(self, name: str, new: TableEntry) -> None:
-        old = self.entries.get(name, TableEntry([], new.schema, 0, 0))
-        self.entries[name] = TableEntry(
-            old.paths + new.paths, new.schema, old.n_rows + new.n_rows, old.n_bytes + new.n_bytes
-        )
+        old = self.entries.get(name, TableEntry([], new.schema, 0))
+        parts = [part for part in old.parts + new.parts if part.n_rows]
+        entry = TableEntry(parts, new.schema, old.n_rows + new.n_rows, old.keys)
+        self.entries[name] = entry if len(parts) <= MAX_PARTS else self._compact(name, entry)
+
+    def _compact(self, name: str, entry: TableEntry) -> TableEntry:
+        """Merge the last two parts, and each earlier one that those after it have outgrown."""
+        parts, first = entry.parts, len(entry.parts) - 2
+        while first and parts[first - 1].n_rows <= sum(part.n_rows for part in parts[first:]):
+            first -= 1
+        merged = self._store({name: self._read(entry, parts[first:])})[name]
+        return replace(entry, parts=parts[:first] + merged.parts)
 
     def _store(self, tables: Mapping[str, DataFrame]) -> dict[str, TableEntry]:
         def store(name: str) -> TableEntry:
             frame, path, size = tables[name], f"{name}/{uuid.uuid4().hex}", Observation()
             frame.observe(size, *size_metrics(frame)).write.parquet(f"{self.folder}/{path}")
-            return TableEntry([path], frame.schema.jsonValue(), **size.get)
+            part = Part(path, **size.get)
+            return TableEntry([part], frame.schema.jsonValue(), part.n_rows)
 
         return dict(zip(tables, map_concurrently(self.spark, store, tables)))
 
@@ -127,7 +201,10 @@ def _manifest_path(folder: str, version: int) -> str:
 
 def _parse_manifest(spark: SparkSession, folder: str, version: int, text: str) -> Output:
     manifest = json.loads(text)
-    entries = {name: TableEntry(**entry) for name, entry in manifest["tables"].items()}
+    entries = {
+        name: TableEntry(**{**entry, "parts": [Part(*part) for part in entry["parts"]]})
+        for name, entry in manifest["tables"].items()
+    }
     return Output(spark, folder, version, entries, manifest["summary"])
 
 
@@ -139,12 +216,23 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 def open_output(spark: SparkSession, folder: str | None) -> Output:
     """The current version of a folder; an empty version 0 if nothing was published there yet."""
     folder = output_folder(spark, folder)
-    names = files.list_names(spark, f"{folder}/_versions")
-    versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-    if not versions:
+    version = _latest_version(spark, folder)
+    if not version:
         return Output(spark, folder)
-    manifest = files.read_text(spark, _manifest_path(folder, max(versions)))
-    return _parse_manifest(spark, folder, max(versions), manifest)
+    manifest = files.read_text(spark, _manifest_path(folder, version))
+    return _parse_manifest(spark, folder, version, manifest)
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _manifest_path(folder, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
 def read_output(spark: SparkSession, folder: str) -> Output:
@@ -175,5 +263,6 @@ def publish_once(
         log.info("%s is up to date", folder)
         return current
     draft = Draft(spark, folder, current.version + 1)
-    fill(draft)
+    with releasing_spills():
+        fill(draft)
     return draft.report(inputs=inputs).commit()

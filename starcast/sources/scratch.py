@@ -6,13 +6,17 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +56,23 @@ def spill(frame: DataFrame) -> DataFrame:
     """Compute a frame now as Parquet. Best for tables with one row per rating, scanned often."""
     path = scratch_path(frame.sparkSession, "rows")
     frame.write.parquet(path)
+    if releases := _releases.get():
+        file_system, written = locate(frame.sparkSession, path)
+        releases.callback(file_system.delete, written, True)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_spills() -> Iterator[None]:
+    """When a block or a decorated job ends, remove the tables that ``spill`` created within it.
+
+    Whatever it hands back must have been published or checkpointed by then.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a while. Its lineage stays, so lost parts are rebuilt.

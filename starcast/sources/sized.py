@@ -82,6 +82,17 @@ def materialize(frame: DataFrame) -> SizedTable:
     return SizedTable(stored, **size.get)
 
 
+def materialize_parts(frame: DataFrame, by: str, names: Sequence[str]) -> dict[str, SizedTable]:
+    """Checkpoint a frame, and size on its own each part that its column ``by`` names."""
+    sizes = Observation()
+    metrics = [F.struct(*size_metrics(frame, f"{by} = '{name}'")).alias(name) for name in names]
+    stored = checkpoint(frame.observe(sizes, *metrics))
+    return {
+        name: SizedTable(stored.where(F.col(by) == name).drop(by), *sizes.get[name])
+        for name in names
+    }
+
+
 def aggregate_by_each(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], within: Sequence[str] = ()
 ) -> dict[str, SizedTable]:
@@ -92,11 +103,5 @@ def aggregate_by_each(
     grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     groups = rows.groupingSets([[*within, key] for key in keys], *within, *keys)
     stacked = groups.agg(*aggregates, grouped_by.alias("grouped_by"))
-    sizes = Observation()
-    metrics = [F.struct(*size_metrics(stacked, f"grouped_by = '{key}'")).alias(key) for key in keys]
-    stored = checkpoint(stacked.observe(sizes, *metrics))
-    tables = {}
-    for key in keys:
-        part = stored.where(F.col("grouped_by") == key).drop("grouped_by", *set(keys) - {key})
-        tables[key] = SizedTable(part, *sizes.get[key])
-    return tables
+    parts = materialize_parts(stacked, "grouped_by", keys)
+    return {key: replace(t, frame=t.frame.drop(*set(keys) - {key})) for key, t in parts.items()}

@@ -15,6 +15,12 @@ SCHEMAS = {
     "rating_feed": f"event_id bigint, {RATING_SCHEMA}, logged_at timestamp_ntz",
     "rating_lines": LINE_SCHEMA,
     "movie_lines": LINE_SCHEMA,
+    "saved_effects": (
+        "entry_id bigint, effect_name string, user_id bigint, movie_id bigint, effect_key string, "
+        "effect double"
+    ),
+    "saved_user_factors": "user_id bigint, factors array<double>",
+    "saved_movie_factors": "movie_id bigint, factors array<double>",
 }
 
 

@@ -4,10 +4,6 @@ Each job catches up with the feed and returns its table as it then stands. Run a
 ``out_dir``, it continues where it left off; with an ``interval`` it keeps running.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +16,7 @@ from starcast.models.movie_totals import merge_movie_totals, movie_totals
 from starcast.operators.features import sqrt_tenure, user_activity
 from starcast.plans.inputs import RatingData
 from starcast.plans.updates import placeable
-from starcast.sources.outputs import Draft, Output, output_folder
+from starcast.sources.outputs import Draft, output_folder
 from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import stream_table
 from starcast.streaming import sink
@@ -32,19 +28,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _each_event_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A redelivery may be any amount late, so there is no watermark and the state keeps all ids.
-
-    Spark's streaming deduplication doesn't combine rows before its shuffle. Copies are therefore
-    thinned out where they are read, or a storm of redeliveries would all go to one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(first_copies)
-
-    events = _feed(spark, data_dir)
-    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
+    """A redelivery may be any amount late, so there is no watermark and the state keeps all ids."""
+    return _feed(spark, data_dir).dropDuplicates(["event_id"])
 
 
 def stream_score_ratings(
@@ -123,11 +108,6 @@ def _latest_per_pair(events: DataFrame) -> DataFrame:
     return pairs.select(*ID_COLUMNS, "latest.event_id", "latest.rating", "latest.rated_at")
 
 
-def read_latest_ratings(output: Output) -> DataFrame:
-    """The current table of an output of ``stream_latest_ratings``."""
-    return _latest_per_pair(output.table("latest_ratings"))
-
-
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -137,23 +117,19 @@ def stream_latest_ratings(
     """
 
     def keep_latest(draft: Draft, batch: DataFrame) -> None:
-        sink.upsert(draft, "latest_ratings", _latest_per_pair(batch), _latest_per_pair)
+        draft.upsert("latest_ratings", batch, ID_COLUMNS, _latest_per_pair)
 
     events, folder = placeable(_feed(spark, data_dir)), output_folder(spark, out_dir)
-    return read_latest_ratings(sink.run_stream(events, folder, keep_latest, interval))
+    return sink.run_stream(events, folder, keep_latest, interval).table("latest_ratings")
 
 
 def _merge_activity(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("user_id").agg(
+    merged = parts.groupBy("user_id").agg(
         F.sum("n_ratings").alias("n_ratings"),
         F.min("first_rated_at").alias("first_rated_at"),
         F.max("last_rated_at").alias("last_rated_at"),
     )
-
-
-def read_user_tenure(output: Output) -> DataFrame:
-    """The current table of an output of ``stream_user_tenure``."""
-    return _merge_activity(output.table("user_activity")).select("*", sqrt_tenure())
+    return merged.select("*", sqrt_tenure())
 
 
 def stream_user_tenure(
@@ -162,7 +138,7 @@ def stream_user_tenure(
     """Keep each user's number of ratings, first and last time and tenure feature current."""
 
     def add_activity(draft: Draft, batch: DataFrame) -> None:
-        sink.upsert(draft, "user_activity", user_activity(batch), _merge_activity)
+        draft.upsert("user_activity", user_activity(batch), ["user_id"], _merge_activity)
 
     events, folder = _each_event_once(spark, data_dir), output_folder(spark, out_dir)
-    return read_user_tenure(sink.run_stream(events, folder, add_activity, interval))
+    return sink.run_stream(events, folder, add_activity, interval).table("user_activity")

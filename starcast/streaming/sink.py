@@ -6,12 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.outputs import Draft, Output, open_output
+from starcast.sources.scratch import releasing_spills
 
 FILES_PER_BATCH = 1000
 
-# An upserted table is rewritten in one piece when it has been appended to this often.
-MAX_PARTS = 16
-
 _BEFORE_FIRST_BATCH = -1
 
 # State that is never dropped outgrows any heap, so it is kept on disk and saved as changes.
@@ -41,7 +39,8 @@ def run_stream(
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal output
         draft = output.revise()
-        apply_batch(draft, batch)
+        with releasing_spills():
+            apply_batch(draft, batch)
         output = draft.report(batch_id=batch_id).commit()
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -83,17 +82,3 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def with_stored(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     """The rows, together with the same columns of a table if the output has it yet."""
     return rows.union(draft.table(name).select(*rows.columns)) if name in draft.entries else rows
-
-
-def upsert(
-    draft: Draft, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert a batch into a growing table without rewriting the table every time.
-
-    The batch is appended, and readers apply ``merge`` to get one row per key. Every so many
-    batches the merged table is written in place of its parts.
-    """
-    if name in draft.entries and len(draft.entries[name].paths) >= MAX_PARTS:
-        draft.write(**{name: merge(with_stored(draft, name, rows))})
-    else:
-        draft.append(**{name: rows})

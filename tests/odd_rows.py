@@ -1,9 +1,11 @@
 """A small, made-up data set that is dense in everything a job could trip over."""
 
 import datetime as dt
+import math
 import random
 from pathlib import Path
 
+from starcast.functions.calendar import WEEKDAY_NAMES
 from tests.support import write_tables
 
 GUEST = 500
@@ -90,6 +92,34 @@ def feed_events(rng: random.Random) -> list[tuple]:
     return rng.sample(events + events[:30], len(events) + 30)
 
 
+def _saved_effects(rng: random.Random) -> list[tuple]:
+    """A log with corrections, missing keys, and keys that are written almost like real ones."""
+    sundays = (str(dt.date(2019, 12, 8) + dt.timedelta(weeks=n)) for n in range(7))
+    texts = {
+        "genres": [None, "", "Drama", "drama", "Comedy", "Comedy ", "Drama|Music"],
+        "year": [None, "1970", "2019", "2020", "02020", " 2019", "MMXX"],
+        "week": [None, *sundays, "2019-12-8", "2019-12-15T00", "soon"],
+        "weekday": [None, *WEEKDAY_NAMES[1:], "monday"],
+    }
+    keys = [
+        ("mu", None, None, None),
+        *(("user", user, 77, None) for user in [GUEST, *USERS[:-1]]),
+        *(("movie", None, movie, "unused") for movie in MOVIES[:-1]),
+        *((name, None, None, key) for name, written in texts.items() for key in written),
+    ]
+    keys += [("mu", 1, 2, "unused"), ("user", GUEST, None, None), *rng.sample(keys, 20)]
+    entry_ids = rng.sample(range(1000), len(keys))
+    return [(i, *key, rng.randrange(-4, 5) / 8) for i, key in zip(entry_ids, keys)]
+
+
+def _saved_vectors(rng: random.Random, ids: list[int]) -> list[tuple]:
+    """Vectors of few distinct numbers, so that scores tie. The last ones are damaged on purpose."""
+    nine = [0.5] * 9
+    damaged = [None, [], nine, nine + [1.0, 1.0], *(nine + [x] for x in (None, math.nan, -math.inf))]
+    vectors = [rng.choices([0.1, 0.7], k=10) for _ in ids[len(damaged) :]]
+    return list(zip(ids, vectors + damaged))
+
+
 def write_odd_tables(folder: Path) -> str:
     """Write all input tables. Test, holdout and feed have ids and weeks that training lacks."""
     rng = random.Random(7)
@@ -102,4 +132,7 @@ def write_odd_tables(folder: Path) -> str:
         rating_feed=feed_events(rng),
         rating_lines=enumerate(RATING_LINES),
         movie_lines=enumerate(MOVIE_LINES),
+        saved_effects=_saved_effects(rng),
+        saved_user_factors=_saved_vectors(rng, [GUEST, 100, *USERS[1:]]),
+        saved_movie_factors=_saved_vectors(rng, [5000, *MOVIES[1:], 100, 101, 102, 103]),
     )

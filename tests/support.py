@@ -1,7 +1,7 @@
 """Helpers shared by the tests: writing small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,7 +10,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
+
+from starcast.sources.scratch import shared_folder
 
 _RATING = {
     "user_id": pa.int64(),
@@ -27,6 +31,16 @@ TABLES = {
     "rating_feed": {"event_id": pa.int64(), **_RATING, "logged_at": pa.timestamp("us")},
     "rating_lines": _LINE,
     "movie_lines": _LINE,
+    "saved_effects": {
+        "entry_id": pa.int64(),
+        "effect_name": pa.string(),
+        "user_id": pa.int64(),
+        "movie_id": pa.int64(),
+        "effect_key": pa.string(),
+        "effect": pa.float64(),
+    },
+    "saved_user_factors": {"user_id": pa.int64(), "factors": pa.list_(pa.float64())},
+    "saved_movie_factors": {"movie_id": pa.int64(), "factors": pa.list_(pa.float64())},
 }
 
 
@@ -125,3 +139,27 @@ def root_mean_square(errors: pd.Series | np.ndarray) -> float:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every frame that is written, checkpointed or fetched, in any thread."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record(frame: DataFrame, *arguments: object) -> object:
+            plans.append(plan_of(frame))
+            return action(frame, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(ClassicFrame, name, recording(getattr(ClassicFrame, name)))
+        patch.setattr(ClassicFrame, "write", property(recording(ClassicFrame.write.fget)))
+        yield plans
+
+
+def spilled_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that the shared folder holds."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("rows-*"))

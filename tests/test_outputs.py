@@ -1,11 +1,14 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.sources import scratch
-from starcast.sources.outputs import new_draft, publish, publish_once, read_output
-from tests.support import tuples
+from starcast.operators.frames import local_table
+from starcast.session import map_concurrently
+from starcast.sources import outputs, scratch
+from starcast.sources.outputs import new_draft, open_output, publish, publish_once, read_output
+from tests.support import spilled_tables, tuples
 
 
 def test_a_rerun_replaces_the_output_without_touching_any_file(spark, tmp_path):
@@ -38,6 +41,31 @@ def test_a_revision_keeps_other_tables_and_appends_without_copying(spark, tmp_pa
     assert first.count("log") == 2
 
 
+def test_an_upserted_table_has_one_row_per_key_after_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
+    expected = Counter()
+    for keys in [[*range(20), None], [1, 1, 30], [None, 1], [], [30, 31]]:
+        batch = local_table(spark, [(key, 1) for key in keys], "k bigint, n bigint")
+        draft = open_output(spark, str(tmp_path)).revise()
+        draft.upsert("t", batch, ["k"], lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+        output = draft.commit()
+        expected.update(keys)
+        assert Counter(tuples(output.table("t"))) == Counter(expected.items())
+        assert output.count("t") == len(expected)
+    assert [part.n_rows for part in output.entries["t"].parts] == [21, 4]
+
+
+def test_appending_keeps_the_manifest_short_and_leaves_large_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
+    first = output = publish(spark, str(tmp_path), log=spark.range(100))
+    for number in range(100, 106):
+        output = output.revise().append(log=spark.range(number, number + 1)).commit()
+        parts = output.entries["log"].parts
+        assert len(parts) <= 3 and parts[:1] == first.entries["log"].parts
+        assert read_output(spark, str(tmp_path)).version == output.version
+    assert tuples(output.table("log")) == [(number,) for number in range(106)]
+
+
 def test_rows_are_distributed_to_tables_with_their_own_columns(spark, tmp_path):
     rows = spark.range(3).selectExpr("id", "-id AS negated", "if(id = 1, 'odd', 'even') AS kind")
     tables = {"even": ["id"], "odd": ["negated", "id"], "neither": ["id"]}
@@ -72,6 +100,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_releases_its_own_spills_and_no_others(spark):
+    outside, before = scratch.spill(spark.range(3)), spilled_tables(spark)
+    with pytest.raises(InterruptedError), scratch.releasing_spills():
+        map_concurrently(spark, scratch.spill, [outside, outside])
+        assert len(spilled_tables(spark) - before) == 2
+        raise InterruptedError
+    assert spilled_tables(spark) == before and outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

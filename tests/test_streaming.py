@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.cli import show
 from starcast.sources.outputs import Draft, new_draft, open_output, read_output
 from starcast.streaming import feed, feed_sql, ingest, sink
 from tests.support import assert_same_rows, run_sql, tuples, write_lines, write_rows
@@ -16,7 +17,7 @@ from tests.support import assert_same_rows, run_sql, tuples, write_lines, write_
 @pytest.fixture(autouse=True)
 def small_batches(monkeypatch):
     monkeypatch.setattr(sink, "FILES_PER_BATCH", 1)
-    monkeypatch.setattr(sink, "MAX_PARTS", 2)
+    monkeypatch.setattr("starcast.sources.outputs.MAX_PARTS", 2)
 
 
 def run_until_stopped(run, monkeypatch, batch_id, after_commit):
@@ -77,7 +78,7 @@ def test_a_running_stream_publishes_new_events_and_keeps_its_state_on_disk(spark
         while open_output(spark, out_dir).version < number:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
-        return tuples(feed.read_user_tenure(read_output(spark, out_dir)))
+        return tuples(show(spark, out_dir, "user_activity"))
 
     (tmp_path / "rating_feed.parquet").mkdir()
     first, second = (1, 9, 1, 3.0, 100), (2, 9, 2, 3.0, 0)
