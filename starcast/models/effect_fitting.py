@@ -45,9 +45,9 @@ def fit_effects(
 
 
 def add_effect(model: EffectModel, rows: DataFrame, effect: str) -> EffectModel:
-    """Extend a model by an effect on any key, from training rows that carry all keys."""
-    value = F.sum(F.col("rating") - F.col("pred")) / (F.count("*") + model.lam)
-    groups = model.predict(rows).groupBy(EFFECT_KEYS[effect])
+    """Extend a model by an effect on any key, from training rows with the model attached."""
+    value = F.sum(F.col("rating") - model.prediction()) / (F.count("*") + model.lam)
+    groups = rows.groupBy(EFFECT_KEYS[effect])
     table = materialize(groups.agg(F.count("*").alias("n_ratings"), value.alias("effect")))
     return replace(model, tables={**model.tables, effect: table})
 

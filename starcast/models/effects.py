@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import all_present
 from starcast.operators.frames import union_all
-from starcast.operators.joins import lookup_all
+from starcast.operators.joins import Keyed, lookup_all
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
 from starcast.sources.sized import SizedTable
 
@@ -49,12 +49,13 @@ class EffectModel:
     """A fitted chain of effects.
 
     ``tables`` is in fitting order. Each has the effect's key, ``n_ratings`` and ``effect``.
-    ``mu`` is the mean of the ``n_ratings`` training ratings, or None if there were none.
+    ``mu`` is the mean of the ``n_ratings`` training ratings, or None if there were none. A model
+    that was imported from plain tables knows neither ``n_ratings`` nor ``lam``.
     """
 
     mu: float | None
-    n_ratings: int
-    lam: float
+    n_ratings: int | None
+    lam: float | None
     tables: Mapping[str, SizedTable]
 
     @property
@@ -65,13 +66,17 @@ class EffectModel:
         """The model cut down to some of its effects, without refitting."""
         return replace(self, tables={effect: self.tables[effect] for effect in effects})
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``b_<effect>`` for every effect; it is null for a group that training never saw."""
+    def entries(self) -> list[Keyed]:
+        """The tables as they are attached to rows, for looking them up together with others."""
         tables = []
         for effect, table in self.tables.items():
             key = EFFECT_KEYS[effect]
             tables.append((table.select(key, F.col("effect").alias(effect_column(effect))), [key]))
-        return lookup_all(rows, tables)
+        return tables
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``b_<effect>`` for every effect; it is null for a group that training never saw."""
+        return lookup_all(rows, self.entries())
 
     def prediction(self, effects: Iterable[str] | None = None) -> Column:
         """The mean plus some or all of the attached effects; null if one of them is missing."""

@@ -14,10 +14,10 @@ from starcast.functions.ratings import ID_COLUMNS, all_present, on_scale, random
 from starcast.models.alternation import Alternation, MatrixSize, alternate, group_settings
 from starcast.models.least_squares import FactorSettings
 from starcast.operators.frames import local_table, stack, union_all
-from starcast.operators.joins import lookup_all
+from starcast.operators.joins import Keyed, lookup_all
 from starcast.operators.pairs import weighted_pairs
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import SizedTable, materialize, measure
 
 STANDARD_SETTINGS = FactorSettings(dim=10, user_penalty=0.1, movie_penalty=0.1)
@@ -30,13 +30,16 @@ STANDARD_GRID = tuple(
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Trained vectors. ``users`` and ``movies`` have the id, ``n_ratings`` and ``factors``."""
+    """Trained vectors. ``users`` and ``movies`` have the id, ``n_ratings`` and ``factors``.
+
+    A model that was imported from plain tables doesn't know how it was trained.
+    """
 
     mu: float | None
-    n_ratings: int
+    n_ratings: int | None
     settings: FactorSettings
-    n_iterations: int
-    seed: int
+    n_iterations: int | None
+    seed: int | None
     users: SizedTable
     movies: SizedTable
 
@@ -44,10 +47,14 @@ class FactorModel:
     def mean(self) -> Column:
         return F.lit(self.mu).cast("double")
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``affinity``, the dot product; it is null for a null or untrained user or movie."""
-        scored = _with_vectors(rows, self.users, self.movies)
-        return scored.select(*rows.columns, _dot_products([self.settings])[0].alias("affinity"))
+    def attach(self, rows: DataFrame, others: Sequence[Keyed] = ()) -> DataFrame:
+        """Add ``affinity``, the dot product; it is null for a null or untrained user or movie.
+
+        The tables of ``others`` are attached too, in the same joins where those need a shuffle.
+        """
+        scored = lookup_all(rows, [*others, *_vector_entries(self.users, self.movies)])
+        (affinity,) = _dot_products([self.settings])
+        return scored.withColumn("affinity", affinity).drop("of_user", "of_movie")
 
     def prediction(self) -> Column:
         """The attached dot product, or the training mean where there is none."""
@@ -111,6 +118,7 @@ def train_factors(
     return FactorModel(size.mu, size.n_ratings, settings, n_iterations, seed, users, movies)
 
 
+@releasing_spills()
 def cross_validate(
     rows: DataFrame,
     grid: Sequence[FactorSettings],
@@ -154,8 +162,9 @@ def _held_out_errors(
     movies = run.advance(None, n_iterations)
     users = materialize(run.users(movies))
     predictions = [F.coalesce(dot, "mu") for dot in _dot_products(run.settings)]
+    vectors = _vector_entries(users, measure(movies.drop("tasks")), within=["fold"])
     by_fold = (
-        _with_vectors(held_out, users, measure(movies.drop("blocks")), within=["fold"])
+        lookup_all(held_out, vectors)
         .groupBy("fold")
         .agg(F.array(*map(_pair_rmse, predictions)).alias("errors"))
     )
@@ -191,13 +200,13 @@ def training_curve(
             latest = run.advance(latest, 1)
             history.append(latest.withColumn("iteration", F.lit(iteration)))
         in_order = F.sort_array(F.collect_list(F.struct("iteration", "factors")))
-        by_movie = union_all(history).groupBy("movie_id", "blocks")
+        by_movie = union_all(history).groupBy("movie_id", "tasks")
         movies = materialize(by_movie.agg(F.flatten(in_order["factors"]).alias("factors")))
         users = materialize(replace(run, settings=snapshots).users(movies.frame))
 
     errors = F.array(*map(_pair_rmse, _dot_products(snapshots)))
     return (
-        _with_vectors(pairs, users, movies)
+        lookup_all(pairs, _vector_entries(users, movies))
         .where(all_present(["of_user", "of_movie"]))
         .groupBy("side")
         .agg(F.sum("n_ratings").alias("n"), errors.alias("errors"))
@@ -212,15 +221,15 @@ def training_curve(
     )
 
 
-def _with_vectors(
-    rows: DataFrame, users: SizedTable, movies: SizedTable, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``factors`` of each row's user and movie as ``of_user`` and ``of_movie``."""
+def _vector_entries(
+    users: SizedTable, movies: SizedTable, within: Sequence[str] = ()
+) -> list[Keyed]:
+    """The tables that give rows the ``factors`` of their ids as ``of_user`` and ``of_movie``."""
     tables = []
     for side, table in (("user", users), ("movie", movies)):
         keys = [*within, f"{side}_id"]
         tables.append((table.select(*keys, F.col("factors").alias(f"of_{side}")), keys))
-    return lookup_all(rows, tables)
+    return tables
 
 
 def _dot_products(models: Iterable[FactorSettings]) -> list[Column]:

@@ -41,8 +41,7 @@ def rating_lists(pairs: pa.Table) -> pa.Table:
         order = np.argsort(owners * len(pairs) + partners)
         offsets = np.r_[0, np.cumsum(np.bincount(owners))].astype(np.int32)
         columns = {
-            "fold": pa.repeat(pairs["fold"][0], len(ids)),
-            "block": pa.repeat(pairs["block"][0], len(ids)),
+            **{name: pa.repeat(pairs[name][0], len(ids)) for name in ("fold", "task", "block")},
             "is_user": pa.repeat(is_user, len(ids)),
             "id": ids,
             "n_ratings": np.bincount(owners, weights).astype(np.int64),
@@ -77,57 +76,78 @@ def equation_widths(models: Models) -> list[int]:
 
 
 def movie_shares(lists: pa.Table, movies: pa.Table | None, models: Models, seed: int) -> pa.Table:
-    """Solve a block's users, or at first draw them, and sum its share of the movies' equations."""
-    by_user, by_movie = _sides(lists)
-    if movies is None:
-        users = [start_vectors(by_user["id"].to_numpy(), model, seed) for model in models]
-    else:
-        users = _user_vectors(by_user, movies, models)
-    packed = np.empty((len(by_movie), sum(equation_widths(models))), np.float32)
+    """Solve a task's users, or at first draw them, and sum its share of the movies' equations."""
+    heads = lists.select(["is_user", "id", "n_ratings"]).filter(~pc.field("is_user"))
+    movie_ids, movie_of = np.unique(heads["id"].to_numpy(), return_inverse=True)
+    packed = np.zeros((len(movie_ids), sum(equation_widths(models))), np.float32)
     parts = _split(packed, equation_widths(models))
-    for number, members, systems in _systems(by_movie, users):
-        upper = _upper_triangle(models[number].dim)
-        parts[number][members] = systems.reshape(len(members), -1).take(upper, axis=1)
+    for by_user, by_movie in _blocks(lists):
+        if movies is None:
+            users = [start_vectors(by_user["id"].to_numpy(), model, seed) for model in models]
+        else:
+            users = _user_vectors(by_user, by_movie, movies, models)
+        slots = np.searchsorted(movie_ids, by_movie["id"].to_numpy())
+        for number, members, systems in _systems(by_movie, users):
+            upper = _upper_triangle(models[number].dim)
+            parts[number][slots[members]] += systems.reshape(len(members), -1).take(upper, axis=1)
     shares = pa.table(
         {
-            "fold": by_movie["fold"],
-            "movie_id": by_movie["id"],
-            "n_ratings": by_movie["n_ratings"],
-            "blocks": _as_lists(by_movie["block"].to_numpy()[:, None]),
+            "fold": pa.repeat(lists["fold"][0], len(movie_ids)),
+            "movie_id": movie_ids,
+            "n_ratings": np.bincount(movie_of, heads["n_ratings"].to_numpy()).astype(np.int64),
+            "tasks": _as_lists(np.full((len(movie_ids), 1), lists["task"][0].as_py(), np.int32)),
             "equations": _as_bytes(packed),
         }
     )
     return pa.Table.from_batches(shares.to_batches(_SYSTEMS_PER_BATCH))
 
 
-def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks' shares, which arrive sorted by movie and fold, and solve each movie."""
+def add_shares(shares: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the shares of each movie, fold and, if given, ``team``, which arrive side by side."""
     unfinished = []
     for batch in shares:
         movies = _add_up(pa.concat_batches([*unfinished, batch]))
         unfinished = [movies[-1:]]
         for start in range(0, len(movies) - 1, _SYSTEMS_PER_BATCH):
-            yield _solve_packed(movies[:-1].slice(start, _SYSTEMS_PER_BATCH), models)
-    for movie in unfinished:
-        yield _solve_packed(movie, models)
+            yield movies[:-1].slice(start, _SYSTEMS_PER_BATCH)
+    yield from unfinished
 
 
-def solve_users(lists: pa.Table, movies: pa.Table, models: Models) -> pa.Table:
-    """The vectors of a block's users."""
-    by_user, _ = _sides(lists)
-    factors = _as_lists(np.hstack(_user_vectors(by_user, movies, models)))
-    return by_user.select(["fold", "id", "n_ratings"]).append_column("factors", factors)
+def solve_movies(shares: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
+    """Add up all shares, which arrive sorted by movie and fold, and solve each movie."""
+    return (_solve_packed(movies, models) for movies in add_shares(shares))
 
 
-def _sides(lists: pa.Table) -> tuple[pa.Table, pa.Table]:
-    in_order = lists.sort_by([("is_user", "descending"), ("id", "ascending")])
-    n_users = pc.sum(lists["is_user"]).as_py()
-    return in_order[:n_users], in_order[n_users:]
+def solve_fold(lists: pa.Table, movies: pa.Table | None, models: Models, seed: int) -> pa.Table:
+    """One iteration for a fold that has a single task, whose shares are the whole equations."""
+    equations = movie_shares(lists, movies, models, seed).to_batches()
+    return pa.Table.from_batches(_solve_packed(batch, models) for batch in equations)
 
 
-def _user_vectors(by_user: pa.Table, movies: pa.Table, models: Models) -> list[np.ndarray]:
+def solve_users(lists: pa.Table, movies: pa.Table, models: Models) -> pa.Table:
+    """The vectors of a task's users."""
+    solved = []
+    for by_user, by_movie in _blocks(lists):
+        factors = _as_lists(np.hstack(_user_vectors(by_user, by_movie, movies, models)))
+        solved.append(by_user.select(["fold", "id", "n_ratings"]).append_column("factors", factors))
+    return pa.concat_tables(solved)
+
+
+def _blocks(lists: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each block's lists by user and by movie, in the order of their ids."""
+    for block in np.unique(lists["block"].to_numpy()):
+        own = lists.filter(pc.equal(lists["block"], block))
+        in_order = own.sort_by([("is_user", "descending"), ("id", "ascending")])
+        n_users = pc.sum(own["is_user"]).as_py()
+        yield in_order[:n_users], in_order[n_users:]
+
+
+def _user_vectors(
+    by_user: pa.Table, by_movie: pa.Table, movies: pa.Table, models: Models
+) -> list[np.ndarray]:
     dims, n_ratings = [model.dim for model in models], by_user["n_ratings"].to_numpy()
-    factors = _flat(movies.sort_by("movie_id")["factors"]).reshape(-1, sum(dims))
+    rated = movies["factors"].take(pc.index_in(by_movie["id"], movies["movie_id"]))
+    factors = _flat(rated).reshape(-1, sum(dims))
     solved = [np.empty((len(by_user), dim), np.float32) for dim in dims]
     for number, members, systems in _systems(by_user, _split(factors, dims)):
         solved[number][members] = _solve(systems, models[number].user_penalty * n_ratings[members])
@@ -182,21 +202,20 @@ def _solve(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
 
 
 def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
-    """Merge each run of shares of the same fold and movie into one share."""
-    folds, movie_ids = shares["fold"].to_numpy(), shares["movie_id"].to_numpy()
-    is_new = (folds[1:] != folds[:-1]) | (movie_ids[1:] != movie_ids[:-1])
+    """Merge each run of shares with the same keys into one share."""
+    keys = {n: shares[n].to_numpy() for n in ("fold", "movie_id", "team") if n in shares.schema.names}
+    is_new = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0)
     bounds = np.flatnonzero(np.r_[True, is_new, True])
     starts, lengths = bounds[:-1], np.diff(bounds)
-    equations, blocks = _from_bytes(shares["equations"]), shares["blocks"]
+    equations, tasks = _from_bytes(shares["equations"]), shares["tasks"]
     sums = np.empty((len(starts), equations.shape[1]), np.float32)
     for length in np.unique(lengths):
         runs = np.flatnonzero(lengths == length)
         sums[runs] = equations[starts[runs, None] + np.arange(length)].sum(axis=1)
     merged = {
-        "fold": folds[starts],
-        "movie_id": movie_ids[starts],
+        **{name: key[starts] for name, key in keys.items()},
         "n_ratings": np.add.reduceat(shares["n_ratings"].to_numpy(), starts),
-        "blocks": pa.ListArray.from_arrays(blocks.offsets.take(bounds), blocks.values),
+        "tasks": pa.ListArray.from_arrays(tasks.offsets.take(bounds), tasks.values),
         "equations": _as_bytes(sums),
     }
     return pa.record_batch(merged, shares.schema)

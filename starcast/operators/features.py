@@ -64,12 +64,11 @@ def with_sqrt_tenure(rows: DataFrame) -> DataFrame:
     return lookup(rows, materialize(tenures), ["user_id"])
 
 
-def with_tenure_band(rows: DataFrame, activity: SizedTable) -> DataFrame:
-    """Add ``tenure_band``: the whole square root of the days since the user's first rating.
+def tenure_band() -> Column:
+    """The whole square root of the days from the user's ``first_rated_at`` to the row's time.
 
     It is 0 before that rating, and null if either time is unknown.
     """
     seconds = calendar.seconds_between(F.col("first_rated_at"), F.col("rated_at"))
     band = F.when(seconds < 0, 0).otherwise(F.floor(F.sqrt(seconds / calendar.SECONDS_PER_DAY)))
-    dated = lookup(rows, activity.select("user_id", "first_rated_at"), ["user_id"])
-    return dated.withColumn("tenure_band", band).drop("first_rated_at")
+    return band.alias("tenure_band")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.frames import union_all
 from starcast.sources.scratch import spill
 from starcast.sources.sized import SizedTable, aggregate_by_each, broadcast_limit, materialize
 
@@ -18,8 +19,17 @@ _MAX_HOT_KEYS = 50_000
 
 _AS_INTEGER = {"bigint": "bigint", "int": "int", "date": "unix_date"}
 
+# A table, and the keys to look it up by.
+Keyed = tuple[SizedTable, Sequence[str]]
 
-def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: SizedTable,
+    keys: Sequence[str],
+    how: str = "left",
+    counted_by: str | None = None,
+) -> DataFrame:
     """Join rows with a table that has at most one row per key.
 
     A table within the broadcast limit is broadcast, and the rows don't move. For a larger one the
@@ -27,11 +37,12 @@ def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "
     entries, and only the evenly spread rest is shuffled. Unlike a salt, this also spreads a key
     whose rows are all equal.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If the table has the column
+    ``counted_by``, that is each key's number of these very rows, and they needn't be probed.
     """
     if table.broadcastable:
         return _join(rows, F.broadcast(table.frame), keys, how)
-    hot = _hot_keys(rows, table, keys)
+    hot = _hot_keys(rows, table, keys, counted_by)
     if not hot.n_rows:
         return _join(rows, table.frame, keys, how)
     hot_keys = F.broadcast(hot.frame)
@@ -65,24 +76,49 @@ def _null_safe_match(left: str, right: str, data_type: str) -> str:
     return f"{same_number} AND if({left} IS NULL, {right} IS NULL, {right} IS NOT NULL)"
 
 
-def _hot_keys(rows: DataFrame, table: SizedTable, keys: Sequence[str]) -> SizedTable:
+def _hot_keys(
+    rows: DataFrame, table: SizedTable, keys: Sequence[str], counted_by: str | None
+) -> SizedTable:
     """The most frequent keys of the rows: no more than have room in a broadcast of the table."""
     room = broadcast_limit(rows.sparkSession) * table.n_rows // max(table.n_bytes, 1)
-    counts = rows.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(*keys).count()
+    if counted_by in table.frame.columns:
+        counts = table.frame.select(*keys, (F.col(counted_by) * _PROBE_SHARE).alias("count"))
+    else:
+        counts = rows.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(*keys).count()
     hottest = counts.where(F.col("count") >= _HOT_PROBE_ROWS).orderBy(F.desc("count"))
     return materialize(hottest.limit(max(1, min(room, _MAX_HOT_KEYS))).select(*keys))
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[tuple[SizedTable, Sequence[str]]]) -> DataFrame:
-    """Left-join several ``(table, keys)``. Shuffles come first, while the rows are still narrow."""
-    for position, (table, keys) in enumerate(sorted(tables, key=lambda t: t[0].broadcastable)):
-        if position and not table.broadcastable:
-            # A split join reads its input more than once, which must not repeat an earlier one.
-            rows = spill(rows)
-        rows = lookup(rows, table, keys)
+def lookup_all(
+    rows: DataFrame, tables: Sequence[Keyed], counted_by: str | None = None
+) -> DataFrame:
+    """Left-join several tables. Shuffles come first, while the rows are still narrow.
+
+    Large tables with the same keys are joined to each other, so the rows move once for all of them.
+    """
+    large: dict[tuple[str, ...], list[SizedTable]] = {}
+    for table, keys in tables:
+        if not table.broadcastable:
+            large.setdefault(tuple(keys), []).append(table)
+    for position, (keys, alike) in enumerate(large.items()):
+        # A split join reads its input more than once, which must not repeat an earlier one.
+        stored = spill(rows) if position else rows
+        rows = lookup(stored, _side_by_side(alike, keys), keys, counted_by=counted_by)
+    for table, keys in tables:
+        if table.broadcastable:
+            rows = lookup(rows, table, keys)
     return rows
 
 
+def _side_by_side(tables: Sequence[SizedTable], keys: Sequence[str]) -> SizedTable:
+    """One row for every key that any of the tables has, with the columns of all."""
+    if len(tables) == 1:
+        return tables[0]
+    stacked = union_all(table.frame for table in tables)
+    values = (F.any_value(name, True).alias(name) for name in stacked.drop(*keys).columns)
+    return materialize(stacked.groupBy(*keys).agg(*values))
+
+
 def _distinct_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, SizedTable]:
     tables = aggregate_by_each(rows, keys, aggregates=[])
     return {key: tables[key].select(key, F.lit(True).alias(f"known_{key}")) for key in keys}

@@ -7,8 +7,9 @@ from starcast import defaults
 from starcast.functions import metrics
 from starcast.functions.ratings import ID_COLUMNS, RATING_COLUMNS, on_scale
 from starcast.models import reports
+from starcast.models.backtest import attach_earlier_years
 from starcast.models.effect_fitting import add_effect, fit_effects, fit_grid
-from starcast.models.effect_grid import Scope, shared_shrinkage
+from starcast.models.effect_grid import shared_shrinkage
 from starcast.models.effects import (
     ID_EFFECTS,
     MAIN_EFFECTS,
@@ -18,11 +19,12 @@ from starcast.models.effects import (
 )
 from starcast.operators import features
 from starcast.operators.frames import aggregate_rows, union_all
-from starcast.operators.joins import keep_known
+from starcast.operators.joins import keep_known, lookup_all
 from starcast.operators.resampling import resampled_rmse
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.session import map_concurrently
 from starcast.sources.outputs import Draft, new_draft
+from starcast.sources.scratch import releasing_spills
 from starcast.sources.sized import materialize
 
 
@@ -58,6 +60,7 @@ def write_effect_study(
     return model.write_to(draft).write(**tables)
 
 
+@releasing_spills()
 def run_effect_study(
     train: DataFrame, test: DataFrame, movies: DataFrame, out_dir: str | None = None
 ) -> DataFrame:
@@ -78,9 +81,15 @@ def tenure_effect_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the time since a user's first rating improves the six-effect model."""
     data = RatingData(spark, data_dir)
     activity = materialize(features.user_activity(data.train))
-    train, test = (features.with_tenure_band(rows, activity) for rows in (data.train, data.test))
-    model = add_effect(data.fit(), data.keyed(train), "tenure")
-    scored = model.predict(data.keyed(test)).where(has_effects(MAIN_EFFECTS))
+    main = data.fit()
+    tables = [*main.entries(), (activity, ["user_id"])]
+
+    def attach(rows: DataFrame, counted_by: str | None = None) -> DataFrame:
+        return lookup_all(data.keyed(rows), tables, counted_by).select("*", features.tenure_band())
+
+    model = add_effect(main, attach(data.train, counted_by="n_ratings"), "tenure")
+    known = attach(data.test).where(has_effects(MAIN_EFFECTS))
+    scored = model.only(["tenure"]).attach(known).withColumn("pred", model.prediction())
     return scored.agg(
         metrics.count_rows().alias("n_rows"),
         metrics.count_missing(F.col("pred")).alias("n_missing"),
@@ -125,22 +134,16 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = defaults.L
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA) -> DataFrame:
     """Judge the movie and user model as it would have done in use: each year from those before.
 
-    All years' models are fitted in the same two passes. A missing effect adds nothing.
+    A missing effect adds nothing.
     """
     rows = features.with_calendar(RatingData(spark, data_dir).train).where("rated_at IS NOT NULL")
-    # A 32-bit time reaches no more than 138 years.
-    years = rows.agg(F.sort_array(F.collect_set("rating_year"))).first()[0]
-    scope = Scope("target_year", years[1:])
-    history = scope.copy_to_all(rows).where("rating_year < target_year")
-    grid = fit_grid(history, shared_shrinkage(ID_EFFECTS, [lam]), scope=scope)
-
-    targets = rows.withColumn("target_year", F.col("rating_year"))
-    scored = grid.attach(targets.where(F.col("target_year").isin(scope.values)))
-    return scored.groupBy("rating_year", grid.n_ratings.alias("n_train")).agg(
+    pred = F.col("mu") + F.zeroifnull("b_movie") + F.zeroifnull("b_user")
+    by_year = attach_earlier_years(rows, lam).groupBy("rating_year", "n_train")
+    return by_year.agg(
         metrics.count_rows().alias("n_rows"),
         F.count_if(~has_effects(ID_EFFECTS)).alias("n_missing"),
-        metrics.rmse(grid.mean).alias("mean_rmse"),
-        metrics.rmse(grid.lenient_prediction(0)).alias("rmse"),
+        metrics.rmse(F.col("mu")).alias("mean_rmse"),
+        metrics.rmse(pred).alias("rmse"),
     )
 
 

@@ -10,6 +10,7 @@ from starcast.operators.joins import lookup_all
 from starcast.operators.numbering import number_rows
 from starcast.session import map_concurrently
 from starcast.sources.outputs import publish
+from starcast.sources.scratch import releasing_spills
 from starcast.sources.sized import SizedTable, measure
 from starcast.sources.tables import read_table
 
@@ -42,6 +43,7 @@ def user_tenure_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_sqrt_tenure(read_table(spark, data_dir, "ratings"))
 
 
+@releasing_spills()
 def rating_matrix_triples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from starcast.operators.quantiles import QUARTILES
 from starcast.operators.summaries import prediction_record
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import new_draft, output_folder, publish
+from starcast.sources.scratch import releasing_spills
 
 # Approximate quartiles are off by at most one rank in this many.
 _QUARTILE_ACCURACY = 10_000
@@ -48,29 +49,23 @@ def predict_rating_count_imputed(spark: SparkSession, data_dir: str) -> DataFram
     return reports.predict_with_rating_count(model, scored)
 
 
-def predict_from_saved_effects(
-    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+@releasing_spills()
+def predict_regularized(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:
-    """Predict the test ratings with a saved six-effect model. The training table isn't read."""
-    data = RatingData(spark, data_dir)
+    """Train and save the regularized model, then predict the test ratings from the saved copy."""
+    data, folder = RatingData(spark, data_dir), output_folder(spark, out_dir)
+    data.fit(lam=lam).save(spark, f"{folder}/model")
     predictions = (
-        EffectModel.load(spark, model_dir)
+        EffectModel.load(spark, f"{folder}/model")
         .predict(data.keyed(data.test))
         .where(has_effects(TEST_FILTER_EFFECTS))
         .select(*RATING_COLUMNS, "pred", (F.col("rating") - F.col("pred")).alias("residual"))
     )
-    return publish(spark, out_dir, predictions=predictions).table("predictions")
-
-
-def predict_regularized(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
-) -> DataFrame:
-    """Train and save the regularized model, then predict the test ratings from the saved copy."""
-    folder = output_folder(spark, out_dir)
-    RatingData(spark, data_dir).fit(lam=lam).save(spark, f"{folder}/model")
-    return predict_from_saved_effects(spark, data_dir, f"{folder}/model", folder)
+    return publish(spark, folder, predictions=predictions).table("predictions")
 
 
+@releasing_spills()
 def holdout_regularized_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Data preparation from end to end: two text files in; train, test and holdout tables out."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,19 @@ def run_preparation(
     out_dir: str,
     holdout_seed: int = defaults.HOLDOUT_SEED,
     test_seed: int = defaults.TEST_SEED,
+    holdout_share: Fraction = defaults.HOLDOUT_SHARE,
+    test_share: Fraction = defaults.TEST_SHARE,
 ) -> Output:
     """Publish the four subsets, with ``movies``, all good ``ratings`` and the ``quarantine``.
 
-    Nothing is done if the folder already holds them for the same files and seeds.
+    Nothing is done if the folder already holds them for the same files, seeds and shares.
     """
 
     def fill(draft: Draft) -> None:
         draft.write(movies=text.parse_catalog(text.read_lines(spark, movies_path)))
         sort_out_lines(draft, text.read_lines(spark, ratings_path))
-        labelled = _label_subsets(draft.table("ratings"), holdout_seed, test_seed)
+        draws = (holdout_share, holdout_seed), (test_share, test_seed)
+        labelled = _label_subsets(draft.table("ratings"), *draws)
         enriched = with_movies(labelled, draft.sized("movies"))
         columns = enriched.drop("subset").columns
         draft.distribute(enriched, "subset", dict.fromkeys(SUBSETS, columns))
@@ -43,18 +48,19 @@ def run_preparation(
         "ratings": fingerprint(text.list_files(spark, ratings_path)),
         "movies": fingerprint(text.list_files(spark, movies_path)),
         "seeds": [holdout_seed, test_seed],
+        "shares": [float(holdout_share), float(test_share)],
     }
     return publish_once(spark, out_dir, inputs, fill)
 
 
-def _label_subsets(ratings: DataFrame, holdout_seed: int, test_seed: int) -> DataFrame:
+def _label_subsets(
+    ratings: DataFrame, holdout_draw: tuple[Fraction, int], test_draw: tuple[Fraction, int]
+) -> DataFrame:
     """Draw the holdout from all ratings, and then the test rows from the pool that remains."""
-    first = split_on_known_ids(
-        number_copies(ratings), defaults.HOLDOUT_SHARE, holdout_seed, HOLDOUT_SUBSETS
-    )
+    first = split_on_known_ids(number_copies(ratings), *holdout_draw, HOLDOUT_SUBSETS)
     is_holdout = F.col("subset") == HOLDOUT_SUBSETS.picked
     pool = first.where(~is_holdout).drop("stratum", "subset")
-    second = split_on_known_ids(pool, defaults.TEST_SHARE, test_seed, TEST_SUBSETS)
+    second = split_on_known_ids(pool, *test_draw, TEST_SUBSETS)
     return union_all([first.where(is_holdout), second]).select(*RATING_COLUMNS, "subset")
 
 
@@ -65,13 +71,17 @@ def prepare_datasets(
     out_dir: str | None = None,
     holdout_seed: int = defaults.HOLDOUT_SEED,
     test_seed: int = defaults.TEST_SEED,
+    holdout_share: Fraction = defaults.HOLDOUT_SHARE,
+    test_share: Fraction = defaults.TEST_SHARE,
 ) -> DataFrame:
     """Split the good lines of a ratings file into train, test and holdout tables.
 
-    A stratified tenth becomes the holdout and a fifth of the rest the test set. Holdout rows with
-    an unknown user or movie go back to the pool, while such test rows are set aside as
+    By default a stratified tenth becomes the holdout and a fifth of the rest the test set. Holdout
+    rows with an unknown user or movie go back to the pool, while such test rows are set aside as
     ``dropped``. Returns every enriched rating with its ``subset``.
     """
     folder = output_folder(spark, out_dir)
-    output = run_preparation(spark, ratings_path, movies_path, folder, holdout_seed, test_seed)
+    output = run_preparation(
+        spark, ratings_path, movies_path, folder, holdout_seed, test_seed, holdout_share, test_share
+    )
     return union_all(output.table(name).withColumn("subset", F.lit(name)) for name in SUBSETS)

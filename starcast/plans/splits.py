@@ -19,6 +19,7 @@ from starcast.operators.sampling import (
     split_on_known_ids,
 )
 from starcast.sources.outputs import new_draft
+from starcast.sources.scratch import releasing_spills
 from starcast.sources.sized import measure
 from starcast.sources.tables import read_table, read_usable
 
@@ -42,6 +43,7 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_spills()
 def holdout_split(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +58,7 @@ def holdout_split(
     return _publish_parts(routed, ("pool", "holdout"), out_dir)
 
 
+@releasing_spills()
 def train_test_split(
     spark: SparkSession,
     data_dir: str,
@@ -128,6 +131,7 @@ def holdout_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_movies(rejected, measure(read_table(spark, data_dir, "movies")))
 
 
+@releasing_spills()
 def return_rejected_to_pool(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

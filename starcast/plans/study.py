@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from starcast.models.factors import (
     matrix_rows,
     train_factors,
 )
+from starcast.models.reports import summarize_imputation
 from starcast.operators.features import with_calendar
 from starcast.operators.frames import aggregate_rows, local_table, union_all
+from starcast.operators.summaries import fill_with_mean
 from starcast.plans.evaluation import write_effect_study
 from starcast.plans.factorization import publish_factorization_study
 from starcast.plans.inputs import RatingData
@@ -27,6 +30,7 @@ from starcast.plans.preparation import run_preparation
 from starcast.plans.tuning import write_lambda_search
 from starcast.session import run_concurrently
 from starcast.sources.outputs import Draft, Output, new_draft, output_folder, publish, publish_once
+from starcast.sources.scratch import releasing_spills
 
 # The rating count effect, step 9, is a dead end: shrinkage, step 10, builds on step 8.
 _REGULARIZED_STEP, _REGULARIZED_BASELINE, _FACTORIZATION_STEP = 10, 8, 11
@@ -39,20 +43,23 @@ def _train_finalists(data: RatingData, lam: float) -> tuple[EffectModel, FactorM
     return effects, factors
 
 
-def _compare_on_holdout(
-    test_scores: DataFrame, effects: EffectModel | None, factors: FactorModel, holdout: DataFrame
+def _predict_with_both(
+    effects: EffectModel | None, factors: FactorModel, rows: DataFrame
 ) -> DataFrame:
-    """Put each finalist's holdout error beside its ``n_test`` and ``rmse_test``."""
-    if effects is None:
-        scored = holdout.withColumn("pred", F.lit(None).cast("double"))
-    else:
-        scored = effects.predict(holdout)
+    """Attach both finalists in the same joins, and add ``pred`` and ``pred_factors``."""
+    attached = factors.attach(rows, effects.entries() if effects else ())
+    pred = effects.prediction() if effects else F.lit(None).cast("double")
+    return attached.withColumns({"pred": pred, "pred_factors": factors.prediction()})
+
+
+def _compare_on_holdout(test_scores: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Put each finalist's error on the predicted holdout beside its ``n_test`` and ``rmse_test``."""
     errors = {
         "regularized": metrics.imputed_rmse(F.col("pred")),
-        "factorization": metrics.rmse(factors.prediction()),
+        "factorization": metrics.rmse(F.col("pred_factors")),
     }
     holdout_scores = aggregate_rows(
-        factors.attach(scored),
+        predicted,
         (
             {"model": name, "n_holdout": metrics.count_rows(), "rmse_holdout": error}
             for name, error in errors.items()
@@ -69,22 +76,25 @@ def _compare_on_holdout(
     )
 
 
+@releasing_spills()
 def holdout_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = defaults.LAMBDA
 ) -> DataFrame:
     """Compare both finalists' holdout error with their test error and with the target."""
     data = RatingData(spark, data_dir)
     effects, factors = _train_finalists(data, lam)
-    test = effects.predict(data.keyed(data.test)).where(has_effects(TEST_FILTER_EFFECTS))
-    predictions = {"regularized": F.col("pred"), "factorization": factors.prediction()}
+    test, holdout = (
+        _predict_with_both(effects, factors, data.keyed(rows)) for rows in (data.test, data.holdout)
+    )
+    predictions = {"regularized": F.col("pred"), "factorization": F.col("pred_factors")}
     test_scores = aggregate_rows(
-        factors.attach(test),
+        test.where(has_effects(TEST_FILTER_EFFECTS)),
         (
             {"model": name, "n_test": metrics.count_rows(), "rmse_test": metrics.rmse(pred)}
             for name, pred in predictions.items()
         ),
     )
-    comparison = _compare_on_holdout(test_scores, effects, factors, data.keyed(data.holdout))
+    comparison = _compare_on_holdout(test_scores, holdout)
     return publish(spark, out_dir, comparison=comparison).table("comparison")
 
 
@@ -96,7 +106,7 @@ def blend_finalists(
     effects, factors = _train_finalists(data, lam)
 
     def predict_with_both(rows: DataFrame) -> DataFrame:
-        return factors.attach(effects.attach(data.keyed(rows))).select(
+        return factors.attach(data.keyed(rows), effects.entries()).select(
             *RATING_COLUMNS,
             effects.lenient_prediction().alias("pred_effects"),
             factors.prediction().alias("pred_factors"),
@@ -125,17 +135,22 @@ def full_study(
     factor_seed: int = defaults.FACTOR_SEED,
     lams: Sequence[float] = defaults.LAMBDA_GRID,
     grid: Sequence[FactorSettings] = STANDARD_GRID,
+    holdout_share: Fraction = defaults.HOLDOUT_SHARE,
+    test_share: Fraction = defaults.TEST_SHARE,
+    tuning_iterations: int = defaults.TUNING_ITERATIONS,
+    n_iterations: int = defaults.TRAINING_ITERATIONS,
 ) -> DataFrame:
     """Run the whole study, from the two text files to the scoreboard of eleven models.
 
     The stages publish to the subfolders ``datasets``, ``effects``, ``regularized`` and
-    ``factorization``; the ``scoreboard`` and the holdout ``comparison`` go to the folder itself.
+    ``factorization``; the ``scoreboard``, the holdout ``comparison`` and ``holdout_summary``, the
+    regularized predictions before and after their gaps are filled, go to the folder itself.
     The holdout is read only after all tuning and training. A restart skips finished stages.
     """
     folder = output_folder(spark, out_dir)
-    datasets = run_preparation(
-        spark, ratings_path, movies_path, f"{folder}/datasets", holdout_seed, test_seed
-    )
+    draws = holdout_seed, test_seed, holdout_share, test_share
+    datasets = run_preparation(spark, ratings_path, movies_path, f"{folder}/datasets", *draws)
+    effort = tuning_iterations, n_iterations
     train, test, movies = map(datasets.table, ("train", "test", "movies"))
 
     def stage(path: str, fill: Callable[[Draft], object], **settings: object) -> Output:
@@ -153,12 +168,12 @@ def full_study(
             lams=list(lams),
         ),
         lambda: publish_factorization_study(
-            train, test, f"{folder}/factorization", grid, factor_seed
+            train, test, f"{folder}/factorization", grid, factor_seed, *effort
         ),
     )
 
     def judge(draft: Draft) -> None:
-        draft.write(comparison=_judge_finalists(datasets, regularized, factorization))
+        draft.write(**_judge_finalists(datasets, regularized, factorization))
         board = _full_scoreboard(plain.table("scoreboard"), draft.table("comparison"))
         draft.write(scoreboard=board)
 
@@ -166,8 +181,10 @@ def full_study(
     return stage(folder, judge, finalists=finalists).table("scoreboard").orderBy("step")
 
 
-def _judge_finalists(datasets: Output, regularized: Output, factorization: Output) -> DataFrame:
-    """The holdout comparison of the saved finalists of a study."""
+def _judge_finalists(
+    datasets: Output, regularized: Output, factorization: Output
+) -> dict[str, DataFrame]:
+    """The holdout ``comparison`` of the saved finalists of a study, and the ``holdout_summary``."""
     spark = datasets.spark
     factor_scores = factorization.table("scores").first()
     test_scores = local_table(
@@ -180,8 +197,12 @@ def _judge_finalists(datasets: Output, regularized: Output, factorization: Outpu
     )
     effects = None if regularized.summary["lam"] is None else EffectModel.read_from(regularized)
     factors = FactorModel.load(spark, f"{factorization.folder}/model")
-    holdout = with_calendar(datasets.table("holdout"))
-    return _compare_on_holdout(test_scores, effects, factors, holdout)
+    predicted = _predict_with_both(effects, factors, with_calendar(datasets.table("holdout")))
+    filled = fill_with_mean(predicted.select("rating", "pred", "pred_factors"))
+    return {
+        "comparison": _compare_on_holdout(test_scores, filled),
+        "holdout_summary": summarize_imputation(filled),
+    }
 
 
 def _full_scoreboard(effect_scores: DataFrame, comparison: DataFrame) -> DataFrame:

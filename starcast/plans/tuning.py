@@ -22,7 +22,7 @@ from starcast.operators.frames import local_table, union_all
 from starcast.operators.joins import keep_known
 from starcast.plans.inputs import RatingData, genres_catalog
 from starcast.sources.outputs import Draft, new_draft
-from starcast.sources.scratch import checkpoint, spill
+from starcast.sources.scratch import checkpoint, releasing_spills, spill
 
 
 def _of_variant(values: Sequence) -> Column:
@@ -50,6 +50,7 @@ def write_lambda_search(
     return grid.model(lams.index(best.lam)).write_to(draft) if best.is_best else draft
 
 
+@releasing_spills()
 def run_lambda_search(
     train: DataFrame,
     test: DataFrame,
@@ -164,6 +165,7 @@ def effect_ablation(spark: SparkSession, data_dir: str, lam: float = defaults.LA
     )
 
 
+@releasing_spills()
 def forward_effect_selection(
     spark: SparkSession, data_dir: str, lam: float = defaults.LAMBDA, min_gain: float = 1e-6
 ) -> DataFrame:

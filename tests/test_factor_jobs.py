@@ -50,6 +50,22 @@ def test_tuning_marks_the_best_of_the_twelve_settings(spark, small_dir):
     assert scores[0].cv_rmse < 0.95 * matrix_ratings(small_dir)["rating"].std()
 
 
+def test_twenty_iterations_improve_on_one_and_on_the_mean(spark, small_dir):
+    curve = factorization.factorization_training_curve(spark, small_dir)
+    first, *_, last = points = curve.orderBy("iteration").collect()
+    train, test = matrix_ratings(small_dir), read_usable(small_dir, "test_ratings")
+    known = test[test["user_id"].isin(train["user_id"]) & test["movie_id"].isin(train["movie_id"])]
+    assert [point[:3] for point in points] == [(i, len(train), len(known)) for i in range(1, 21)]
+    assert last.train_rmse < first.train_rmse and last.train_rmse < last.test_rmse < first.test_rmse
+    assert last.test_rmse <= 0.9 * root_mean_square(known["rating"] - train["rating"].mean())
+
+
+def test_the_study_of_the_standard_grid_beats_the_mean_by_a_fifth(spark, medium_dir, tmp_path):
+    (result,) = factorization.factorization_study(spark, medium_dir, str(tmp_path)).collect()
+    assert result[:3] in STANDARD_GRID and result.rmse <= 0.8 * result.mean_rmse
+    assert read_output(spark, f"{tmp_path}/tuning").count("tuning") == 12
+
+
 def test_a_study_that_stopped_after_tuning_does_not_tune_again(
     spark, small_dir, tmp_path, monkeypatch
 ):
@@ -62,8 +78,10 @@ def test_a_study_that_stopped_after_tuning_does_not_tune_again(
         patch.setattr(factorization, "train_factors", stop)
         factorization.run_factorization_study(data.train, data.test, str(tmp_path), grid)
     monkeypatch.setattr(factorization, "cross_validate", stop)
-    scores = factorization.run_factorization_study(data.train, data.test, str(tmp_path), grid)
-    (result,) = scores.collect()
+    (result,) = factorization.run_factorization_study(
+        data.train, data.test, str(tmp_path), grid, n_iterations=12
+    ).collect()
+    assert FactorModel.load(spark, f"{tmp_path}/model").n_iterations == 12
 
     assert result[:3] == grid[0] and result.rmse < 0.9 * result.mean_rmse
     written = read_output(spark, str(tmp_path)).table("predictions").toPandas()

@@ -57,11 +57,13 @@ def train(spark, odd_dir):
     return matrix_rows(RatingData(spark, odd_dir).train)
 
 
-@pytest.mark.parametrize(("pairs_per_block", "rows_per_batch"), [(2_000_000, "10000"), (20, "3")])
+@pytest.mark.parametrize(("pairs_per_block", "rows_per_batch"), [(2_000_000, "10000"), (8, "3")])
 def test_vectors_match_however_the_work_is_cut_up(
     spark, train, monkeypatch, pairs_per_block, rows_per_batch
 ):
     monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", pairs_per_block)
+    monkeypatch.setattr(alternation, "BLOCKS_PER_TASK", 3)
+    monkeypatch.setattr(alternation, "MAX_FAN_IN", 8)
     monkeypatch.setattr("starcast.operators.pairs._MAX_PARTITIONS", 16)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         model = train_factors(train, SETTINGS, n_iterations=6, seed=SEED)
@@ -84,6 +86,25 @@ def test_an_iteration_moves_neither_ratings_nor_users(train):
     assert found and "Exchange" not in above_the_ratings and "Sort" not in above_the_ratings
 
 
+def test_a_task_sends_one_share_per_movie_and_few_shares_meet_at_once(train, monkeypatch):
+    gather, fan_ins = alternation._gather, []
+
+    def counting(shares, *within):
+        sizes = shares.groupBy("movie_id", "fold", *within).count()
+        fan_ins.append(sizes.groupBy().max("count").first()[0])
+        assert shares.count() == shares.select("movie_id", "tasks").distinct().count()
+        return gather(shares, *within)
+
+    limits = {"PAIRS_PER_BLOCK": 8, "BLOCKS_PER_TASK": 6, "MAX_FAN_IN": 4, "_gather": counting}
+    for name, value in limits.items():
+        monkeypatch.setattr(alternation, name, value)
+    pairs = weighted_pairs(train).selectExpr("*", "1 AS fold")
+    with alternation.alternate(pairs, alternation.MatrixSize.of(train), [SETTINGS], SEED) as run:
+        assert run.lists.select("block").distinct().count() > run.tasks_per_fold > 4
+        run.advance(None, 1)
+    assert len(fan_ins) >= 2 and max(fan_ins) <= 4
+
+
 def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
     def checkpoint_and_lose_caches(frame):
         stored = checkpoint(frame)
@@ -120,7 +141,7 @@ def test_settings_are_trained_in_groups_only_if_the_catalog_is_huge():
 
 @pytest.mark.parametrize("share_bytes", [2**29, 2_000], ids=["together", "in groups"])
 def test_cross_validation_matches_training_every_model_apart(train, monkeypatch, share_bytes):
-    monkeypatch.setattr(alternation, "SHARE_BYTES_PER_BLOCK", share_bytes)
+    monkeypatch.setattr(alternation, "SHARE_BYTES_PER_TASK", share_bytes)
     swapped = FactorSettings(SETTINGS.dim, SETTINGS.movie_penalty, SETTINGS.user_penalty)
     grid = [SETTINGS, swapped, FactorSettings(2, 0.3, 0.3), FactorSettings(5, 0.2, 0.05)]
     found = {row[:3]: row for row in cross_validate(train, grid, 2, SEED, n_folds=3).collect()}
@@ -179,10 +200,10 @@ def test_singular_values_match_those_of_the_dense_matrix(request, spark, data):
     assert found["share"].tolist() == pytest.approx(exact[:10] ** 2 / (exact**2).sum(), rel=2e-3)
 
 
-def test_singular_values_of_a_matrix_that_is_too_wide_are_still_close(spark):
+def test_singular_values_of_a_wide_matrix_are_exact(spark):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(6, 2)) * [3, 1] @ rng.normal(size=(2, 3000))
     cells = [(user, movie, value) for (user, movie), value in np.ndenumerate(matrix)]
     frame = local_table(spark, cells, "user_id bigint, movie_id bigint, value double")
-    found = measure_spectrum(frame, count=3, max_width=2000).largest
-    assert found == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=0.05, abs=1e-3)
+    found = measure_spectrum(frame, count=3).largest
+    assert found == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=1e-6, abs=1e-3)

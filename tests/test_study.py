@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     root_mean_square,
     run_sql,
+    spilled_tables,
     tuples,
     write_lines,
     write_tables,
@@ -86,6 +87,14 @@ def test_preparation_ignores_line_order_but_notices_changed_files(spark, small_d
     assert_same_rows(backwards, forwards)
 
 
+def test_preparation_takes_other_shares_and_leaves_no_scratch_tables(spark, text_files):
+    before, shares = spilled_tables(spark), {"holdout_share": 0.25, "test_share": 0.5}
+    rows = preparation.prepare_datasets(spark, *text_files, **shares).toPandas()
+    pool = rows[rows["subset"] != "holdout"]
+    assert 0.74 < len(pool) / len(rows) < 0.76 and spilled_tables(spark) == before
+    assert_stratified(pool, pool["subset"] != "train", one_in=2)
+
+
 def test_a_restarted_study_repeats_no_finished_stage(spark, finished_study):
     folder, _ = finished_study
     assert [read_output(spark, f"{folder}/{stage}").version for stage in STAGES] == [1] * 5
@@ -112,6 +121,9 @@ def test_the_study_reports_the_errors_of_its_written_tables(spark, finished_stud
     holdout = run_sql(predicted, data_dir).to_pandas()
     expected = [best["rmse"], root_mean_square(holdout["rating"] - holdout["pred"])]
     assert [regularized.rmse, regularized.rmse_holdout] == pytest.approx(expected, abs=1e-9)
+    after, before = read_output(spark, folder).table("holdout_summary").orderBy("stage").collect()
+    assert (before.n_missing, after.n_missing) == (holdout["imputed"].sum(), 0)
+    assert after.pred_median == pytest.approx(holdout["pred"].median(), abs=1e-9)
 
 
 def test_each_step_of_the_study_is_measured_against_its_baseline(finished_study):
