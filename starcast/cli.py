@@ -20,9 +20,12 @@ from starcast.plans import (
     factorization,
     features,
     ingest,
+    neighbourhood,
     predictions,
     preparation,
     recommendations,
+    sensitivity,
+    serving,
     splits,
     study,
     tuning,
@@ -44,10 +47,13 @@ _JOB_MODULES = (
     effects,
     predictions,
     evaluation,
+    sensitivity,
     tuning,
     factorization,
+    neighbourhood,
     recommendations,
     study,
+    serving,
     updates,
     streaming_ingest,
     feed,

@@ -16,6 +16,10 @@ HOLDOUT_SEED = 1
 TEST_SHARE = Fraction(1, 5)
 TEST_SEED = 123
 
+# The test shares, in percent, and the seeds that show how much an error depends on the split.
+SENSITIVITY_PERCENTS = (10, 20, 50)
+SENSITIVITY_SEEDS = (1, 123, 1234)
+
 # Shrinkage of the effect model: the standard value, the search grid and the wide sweep.
 LAMBDA = 5.25
 LAMBDA_STEP = 0.25
@@ -30,8 +34,18 @@ TUNING_ITERATIONS = 10
 TRAINING_ITERATIONS = 20
 FACTOR_SEED = 1234
 
+# The neighbourhood model: how many similar movies count, and how few common users halve a cosine.
+N_NEIGHBOURS = 20
+SIMILARITY_SHRINKAGE = 100.0
+
+# A user likes a movie from this many stars on.
+LIKED_RATING = 4.0
+
 # Sizes of cross-validation and of reports.
 N_FOLDS = 5
 HISTOGRAM_BINS = 30
 PREVIEW_ROWS = 6
 LIST_LENGTH = 10
+
+# Scores that agree to this many decimals are tied, whatever the order of their sums was.
+TIE_DECIMALS = 9

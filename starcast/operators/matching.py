@@ -57,13 +57,14 @@ def best_matches(
     excluded: DataFrame,
     length: int,
     max_score: float = math.inf,
+    decimals: int | None = None,
 ) -> DataFrame:
     """For each query vector, the ``length`` candidates with the highest dot product.
 
     The inputs have ``query_id`` and ``vector``, ``candidate_id`` and ``vector``, and the two ids of
     pairs to leave out. The result has both ids, ``score`` and ``place``; on ties the lower
     candidate comes first. ``max_score`` is a known bound on the size of a score, such as 1 for unit
-    vectors, which rounding must not exceed.
+    vectors, which rounding must not exceed. Given ``decimals``, scores are rounded to them first.
 
     Queries are cut into blocks and candidates into tiles, both of bounded size. A task multiplies
     one block by one tile and emits only each query's best of that tile. A query's exclusions are
@@ -95,7 +96,7 @@ def best_matches(
     )
     search = tile_search.best_of_tile
     finalists = left.cogroup(right).applyInArrow(
-        lambda asked, offers: search(asked, offers, length, max_score),
+        lambda asked, offers: search(asked, offers, length, max_score, decimals),
         "query_id bigint, candidate_id bigint, score double",
     )
     return top_per_group(finalists, "query_id", [F.desc("score"), "candidate_id"], length)

@@ -14,19 +14,22 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _shortlist(scores: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _shortlist(scores: np.ndarray, length: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of a few finite scores that include each row's ``length`` highest.
 
-    A row is cut into stretches. If ``length`` of them reach some score, nothing lower is wanted.
+    A row is cut into stretches. If ``length`` of them reach some score, nothing is wanted that
+    is lower by more than ``slack``.
     """
     stretch = max(1, scores.shape[1] // (_STRETCHES_PER_PLACE * length))
     peaks = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], stretch), axis=1)
     bar = np.sort(peaks, axis=1)[:, -length:][:, :1]
-    reached = scores > bar - _ROUNDING_MARGIN * (1 + np.abs(bar))
+    reached = scores > bar - slack - _ROUNDING_MARGIN * (1 + np.abs(bar))
     return np.divmod(np.flatnonzero(reached), scores.shape[1])
 
 
-def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float) -> pa.Table:
+def best_of_tile(
+    block: pa.Table, tile: pa.Table, length: int, max_score: float, decimals: int | None
+) -> pa.Table:
     """Each query's best candidates of the tile, other than those that it lists as ``barred``.
 
     A matrix product may give equal scores different last digits from one position to the next. It
@@ -43,8 +46,10 @@ def best_of_tile(block: pa.Table, tile: pa.Table, length: int, max_score: float)
         barred_columns = np.searchsorted(candidate_ids, barred.flatten().to_numpy())
         scores[pc.list_parent_indices(barred).to_numpy(), barred_columns] = -np.inf
 
-        rows, columns = _shortlist(scores, length)
+        rows, columns = _shortlist(scores, length, 0 if decimals is None else 10.0**-decimals)
         exact = (vectors[rows] * candidates[columns]).sum(axis=1).clip(-max_score, max_score)
+        if decimals is not None:
+            exact = exact.round(decimals)
         places = np.arange(len(rows)) - np.searchsorted(rows, rows)
         best = np.lexsort((columns, -exact, rows))[places < length]
         ids = [queries["query_id"].take(rows[best]), candidate_ids[columns[best]]]

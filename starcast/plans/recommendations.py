@@ -1,21 +1,25 @@
 """Lists of the best movies: per genres string, per user and per movie."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import defaults
+from starcast.functions.ratings import ID_COLUMNS
 from starcast.models.effects import ID_EFFECTS
 from starcast.models.factors import FactorModel, matrix_rows, train_factors
+from starcast.operators.frames import stack, union_all
 from starcast.operators.joins import lookup, lookup_all, lookup_distinct
 from starcast.operators.matching import best_matches, first_unseen_ranks
 from starcast.operators.numbering import number_rows, top_per_group
 from starcast.plans.inputs import RatingData
+from starcast.session import map_concurrently
 from starcast.sources.outputs import new_draft
+from starcast.sources.scratch import checkpoint, releasing_spills, spill
 from starcast.sources.sized import SizedTable, materialize, measure
 
-# Effects that agree to this many decimals are tied, whatever the order of their sums was.
-_TIE_DECIMALS = 9
-
 
 def top_movies_by_genres(
     spark: SparkSession,
@@ -35,7 +39,7 @@ def top_movies_by_genres(
             "score": model.mean + effect,
         }
     )
-    order = [F.round("score", _TIE_DECIMALS).desc(), "movie_id"]
+    order = [F.round("score", defaults.TIE_DECIMALS).desc(), "movie_id"]
     return top_per_group(scored, "genres", order, length).select(
         "genres", "place", "movie_id", "title", "n_ratings", "mean_rating", "score"
     )
@@ -53,7 +57,7 @@ def recommend_by_effects(
     listed = lookup_distinct(model.tables["movie"].frame, data.catalog, ["movie_id"], "left_semi")
     ranking = number_rows(
         listed.select("movie_id", F.col("effect").alias("b_movie")),
-        [F.round("b_movie", _TIE_DECIMALS).desc(), "movie_id"],
+        [F.round("b_movie", defaults.TIE_DECIMALS).desc(), "movie_id"],
         "rank",
     )
     users = model.tables["user"].where("user_id IS NOT NULL")
@@ -70,11 +74,18 @@ def recommend_unrated(
 ) -> DataFrame:
     """Each trained user's listed movies with the highest prediction, but for those ``rated``."""
     listed = lookup_distinct(model.movies.frame, catalog, ["movie_id"], "left_semi")
+    return _lists_by_vectors(model.users, materialize(listed), rated, length)
+
+
+def _lists_by_vectors(
+    users: SizedTable, movies: SizedTable, rated: DataFrame, length: int, decimals: int | None = None
+) -> DataFrame:
     return best_matches(
-        model.users.select(F.expr("user_id AS query_id"), F.expr("factors AS vector")),
-        materialize(listed.selectExpr("movie_id AS candidate_id", "factors AS vector")),
+        users.select(F.expr("user_id AS query_id"), F.expr("factors AS vector")),
+        movies.select(F.expr("movie_id AS candidate_id"), F.expr("factors AS vector")),
         rated.selectExpr("user_id AS query_id", "movie_id AS candidate_id"),
         length,
+        decimals=decimals,
     ).selectExpr("query_id AS user_id", "place", "candidate_id AS movie_id", "score AS pred")
 
 
@@ -118,3 +129,71 @@ def similar_movies(
     draft = model.write_to(new_draft(spark, out_dir))
     neighbours = nearest_movies(FactorModel.read_from(draft).movies, length)
     return draft.write(neighbours=neighbours).commit().table("neighbours")
+
+
+@releasing_spills()
+def recommendation_quality(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    length: int = defaults.LIST_LENGTH,
+) -> DataFrame:
+    """Measure how often the saved models' lists hold movies that users liked in the test data.
+
+    Ranking by popularity is the yardstick. All three recommenders serve the users who liked a movie
+    and have a vector, from the listed movies with a vector that they haven't rated in training.
+    """
+    data = RatingData(spark, data_dir)
+    effects, factors = data.saved_effects(model_dir), data.saved_factors(model_dir)
+    train, test = matrix_rows(data.train), matrix_rows(data.test)
+    liked = spill(test.where(F.col("rating") >= defaults.LIKED_RATING).select(*ID_COLUMNS).distinct())
+    fans = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    user_vectors = factors.users.select("user_id", "factors")
+    users = materialize(lookup_distinct(fans, user_vectors, ["user_id"], "inner"))
+    listed = lookup_distinct(factors.movies.frame, data.catalog, ["movie_id"], "left_semi")
+    popularity = materialize(train.groupBy("movie_id").count())
+    scored = effects.only(["movie"]).attach(lookup_distinct(listed, popularity, ["movie_id"]))
+    scores = "nvl(count, 0) AS popular", "nvl(b_movie, 0) AS effects"
+    movies = materialize(scored.selectExpr("movie_id", "factors", *scores))
+    rated = spill(lookup(train, users, ["user_id"], "left_semi").select(*ID_COLUMNS).distinct())
+
+    def judge(recommender: str) -> DataFrame:
+        if recommender == "factors":
+            lists = _lists_by_vectors(users, movies, rated, length, defaults.TIE_DECIMALS)
+        else:
+            lists = _lists_by_score(users.frame, movies.frame, recommender, rated, length)
+        return checkpoint(_list_quality(spill(lists), liked, users.frame, length))
+
+    names = ("popular", "effects", "factors")
+    return stack("recommender", dict(zip(names, map_concurrently(spark, judge, names))))
+
+
+def _lists_by_score(
+    users: DataFrame, movies: DataFrame, score: str, rated: DataFrame, length: int
+) -> DataFrame:
+    """Each user's first movies that aren't ``rated``, in a ranking that all users share."""
+    order = [F.round(score, defaults.TIE_DECIMALS).desc(), "movie_id"]
+    ranking = number_rows(movies.select("movie_id", score), order, "rank").select("movie_id", "rank")
+    counted = users.join(rated.groupBy("user_id").count(), "user_id", "left")
+    active = counted.selectExpr("user_id", "nvl(count, 0) AS n_ratings")
+    seen = lookup(rated, ranking, ["movie_id"], "inner")
+    return lookup(first_unseen_ranks(seen, active, ranking.n_rows, length), ranking, ["rank"])
+
+
+def _list_quality(lists: DataFrame, liked: DataFrame, users: DataFrame, length: int) -> DataFrame:
+    """One row: the users' mean precision, recall and NDCG, and how many movies the lists hold."""
+    hits = lists.join(liked, list(ID_COLUMNS), "left_semi").groupBy("user_id")
+    gains = hits.agg(F.count("*").alias("n_hits"), F.expr("sum(1 / log2(place + 1)) AS gain"))
+    best_gains = list(accumulate(1 / math.log2(place + 1) for place in range(1, length + 1)))
+    best_gain = F.element_at(F.lit(best_gains), F.least("n_liked", F.lit(length)).cast("int"))
+    by_user = users.join(gains, "user_id", "left").select(
+        "user_id",
+        (F.zeroifnull("n_hits") / length).alias("precision"),
+        (F.zeroifnull("n_hits") / F.col("n_liked")).alias("recall"),
+        (F.zeroifnull("gain") / best_gain).alias("ndcg"),
+    )
+    return union_all([by_user, lists.select("movie_id").distinct()]).agg(
+        F.count("user_id").alias("n_users"),
+        *(F.avg(name).alias(f"mean_{name}") for name in ("precision", "recall", "ndcg")),
+        F.count("movie_id").alias("n_movies"),
+    )

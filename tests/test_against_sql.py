@@ -15,10 +15,14 @@ from starcast.plans import (
     features_sql,
     ingest,
     ingest_sql,
+    neighbourhood,
+    neighbourhood_sql,
     predictions,
     predictions_sql,
     recommendations,
     recommendations_sql,
+    serving,
+    serving_sql,
     splits,
     splits_sql,
     tuning,
@@ -27,7 +31,7 @@ from starcast.plans import (
     updates_sql,
 )
 from starcast.streaming import feed, feed_sql
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, recorded_plans, run_sql
 
 MODULES = {
     effects: effects_sql,
@@ -36,8 +40,10 @@ MODULES = {
     features: features_sql,
     feed: feed_sql,
     ingest: ingest_sql,
+    neighbourhood: neighbourhood_sql,
     predictions: predictions_sql,
     recommendations: recommendations_sql,
+    serving: serving_sql,
     splits: splits_sql,
     tuning: tuning_sql,
     updates: updates_sql,
@@ -57,28 +63,27 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs' plans and rows, computed a few at a time since each mostly waits."""
-
-    def run(job):
-        frame = job(spark, data_dir)
-        return plan_of(frame), frame.toArrow()
-
-    tests = (item for item in request.session.items if "results" in item.fixturenames)
-    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(run, job) for job in selected}
-        pool.shutdown(cancel_futures=True)
+    """The selected jobs' rows, and all plans that ran. Jobs mostly wait, so a few run at a time."""
+    tests = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    selected = dict.fromkeys(test["job"] for test in tests if "job" in test)
+    with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
+        rows = {job: pool.submit(lambda f: f(spark, data_dir).toArrow(), job) for job in selected}
+    return rows, plans
 
 
 def test_every_statement_has_found_its_job():
-    assert len(SQL_OF_JOB) == 54
+    assert len(SQL_OF_JOB) == 59
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_job_matches_sql(job, data_dir, results):
-    plan, rows = results[job].result()
-    assert_same_rows(rows, run_sql(SQL_OF_JOB[job], data_dir))
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    rows, _ = results
+    assert_same_rows(rows[job].result(), run_sql(SQL_OF_JOB[job], data_dir))
+
+
+def test_no_step_of_any_job_is_a_cross_join(results):
+    _, plans = results
+    assert not any("CartesianProduct" in plan or "NestedLoopJoin" in plan for plan in plans)
 
 
 @pytest.mark.parametrize(
@@ -90,6 +95,7 @@ def test_job_matches_sql(job, data_dir, results):
         predictions.predict_movie_user,
         evaluation.yearly_backtest,
         recommendations.recommend_by_effects,
+        serving.score_unrated_rows,
         updates.merge_rating_feed,
         updates.fold_in_new_users,
         feed.stream_weekly_rmse,
