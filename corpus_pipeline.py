@@ -21,7 +21,7 @@ from starcast.llm.language import train_language_model
 from starcast.llm.line_dedup import strip_repeated_lines
 from starcast.session import build_session
 from starcast.sources.outputs import publish
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, scratch_path, spill
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -39,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without(docs, model.predict(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
+@releasing_spills()
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out later occurrences of three lines in a row, and drop the documents that this empties.
 
@@ -47,6 +48,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return strip_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@releasing_spills()
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles.
 
@@ -56,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without(one_per_id(docs), groups.where("doc_id != component_id"))
 
 
+@releasing_spills()
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``. Null and empty texts hold none."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
@@ -86,11 +89,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Only the last result stays there.
+    """
+    *filters, (_, encode) = STAGES
+    docs, path = read_corpus_table(spark, sf_dir, "documents"), scratch_path(spark, "tokens")
+    with releasing_spills():
+        for _, stage in filters:
+            docs = spill(stage(spark, docs, sf_dir))
+        encode(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def main() -> None:
