@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from starcast.llm.corpus import doc_id, valid_text
 from starcast.llm.kernels.batches import Batches, slices
 from starcast.llm.kernels.ngrams import softmax, subword_bags
+from starcast.operators.joins import lookup
+from starcast.sources.scratch import checkpoint
+from starcast.sources.sized import materialize
 
 _LABELS = (0, 1)
 
@@ -67,6 +70,21 @@ class QualityModel:
         return docs.select(doc_id(), valid_text()).mapInArrow(judge, "doc_id bigint, score double")
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """Fetch ``text`` and ``label`` for a random ``max_examples`` of the labelled documents.
+
+    ``labels`` has ``doc_id`` and ``label``; where they disagree on a document, 0 counts. The ids are
+    drawn first, so the documents are read once and never shuffled.
+    """
+    valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(*_LABELS))
+    agreed = valid.groupBy(doc_id()).agg(F.min("label").alias("label"))
+    drawn = agreed.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_examples)
+    found = lookup(docs.select(doc_id(), "text"), materialize(drawn), ["doc_id"], "inner")
+    return checkpoint(found.select("text", "label"))
+
+
 def train_quality_model(
     examples: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:

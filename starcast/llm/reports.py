@@ -11,11 +11,9 @@ from starcast.llm.language import train_language_model
 from starcast.llm.license_templates import BASE_TEMPLATES
 from starcast.llm.licenses import scan_licenses
 from starcast.llm.line_dedup import dedup_lines
-from starcast.llm.quality import train_quality_model
+from starcast.llm.quality import labelled_examples, train_quality_model
 from starcast.llm.substring_dedup import dedup_substrings
 from starcast.llm.token_counts import length_histogram
-from starcast.operators.joins import lookup
-from starcast.sources.sized import materialize
 
 QUALITY_CUTOFF = 0.3
 
@@ -63,8 +61,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of ``labels.quality`` that a fifth of them never taught."""
     docs, held_out = _documents(spark, data_dir), _held_out(n_folds=5, fold=0)
     taught = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    labels = materialize(taught.groupBy("doc_id").agg(F.min("quality").alias("label")))
-    model = train_quality_model(lookup(docs, labels, ["doc_id"], "inner"))
+    labels = taught.select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(labelled_examples(docs, labels))
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -7,11 +7,11 @@ import pytest
 
 from starcast.llm import quality
 from starcast.llm.language import train_language_model
-from starcast.llm.quality import QualitySettings, train_quality_model
+from starcast.llm.quality import QualitySettings, labelled_examples, train_quality_model
 from starcast.operators.frames import local_table
 from starcast.sources.sized import BROADCAST_SETTING
 from tests.llm.samples import SYLLABLES, by_id, documents, odd_texts, prose, untidy
-from tests.support import settings
+from tests.support import settings, tuples
 
 BRIEF = QualitySettings(min_steps=3000)
 
@@ -92,6 +92,14 @@ def test_the_training_sample_keeps_both_its_bounds(spark):
     assert 4000 < len("".join(texts)) <= 5000
 
 
+def test_examples_are_drawn_from_documents_with_a_usable_label(spark):
+    docs = untidy(spark, {0: "unlabelled", 1: "disputed", 2: None, 3: "good", 4: "odd label"})
+    marks = [(1, 1), (1, 0), (2, 0), (3, 1), (3, None), (4, 7), (None, 1)]
+    labels = local_table(spark, marks, "doc_id int, label int")
+    assert tuples(labelled_examples(docs, labels)) == [("disputed", 0), ("good", 1), (None, 0)]
+    assert labelled_examples(docs, labels, QualitySettings(max_examples=2)).count() == 2
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     model = train_quality_model(labelled(spark, []))
     assert [row.score for row in model.score(documents(spark, {1: None, 2: "a"})).collect()] == [0.5] * 2
