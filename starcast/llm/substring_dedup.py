@@ -95,8 +95,9 @@ def _recurring_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     schema = "anchor bigint, copy_no bigint, recurs boolean, doc_id bigint, start int"
     meets_another = F.count("*").over(Window.partitionBy("anchor", "copy_no")) > 1
-    anchors = texts.mapInArrow(list_anchors, schema).withColumn("met", meets_another)
-    recurring = anchors.where("recurs OR met")
+    # Sorted, so that a task that is run again forms the same batches and sends the same rows.
+    anchors = texts.sortWithinPartitions("doc_id").mapInArrow(list_anchors, schema)
+    recurring = anchors.withColumn("met", meets_another).where("recurs OR met")
     return recurring.groupBy("doc_id").agg(F.collect_list("start").alias("wanted"))
 
 
