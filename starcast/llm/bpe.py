@@ -101,7 +101,8 @@ class Tokenizer:
                 result = step(_Tables(*shared.value), rows["text"])
                 yield pa.record_batch({"doc_id": rows["doc_id"], name: result})
 
-        return docs.select(doc_id(), valid_text()).mapInArrow(apply, f"doc_id bigint, {name} {kind}")
+        texts = docs.select(doc_id(), valid_text())
+        return texts.mapInArrow(apply, f"doc_id bigint, {name} {kind}")
 
 
 def _encode_words(tables: _Tables, texts: pa.Array) -> tuple[Ragged, pa.Array]:

@@ -27,7 +27,8 @@ class Fingerprinter:
     n_words: int = 5
 
     def __post_init__(self) -> None:
-        if self.bits not in (1, 2, 4, 8) or self.n_bins < 1 or self.n_bins * self.bits % _PIECE_BITS:
+        n_bits = self.n_bins * self.bits
+        if self.bits not in (1, 2, 4, 8) or n_bits < 1 or n_bits % _PIECE_BITS:
             raise ValueError("bits must be 1, 2, 4 or 8, and n_bins * bits a multiple of 32")
 
     def fingerprint(self, column: str = "text") -> Column:

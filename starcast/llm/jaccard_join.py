@@ -15,7 +15,7 @@ Shingles are compared by 64-bit hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ _FAMILY_SCHEMA = ", ".join(f"{name}: array<bigint>" for name in Family._fields)
 
 
 def jaccard_join(docs: DataFrame, threshold: float = 0.8, n_words: int = 5) -> DataFrame:
-    """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
+    """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer than
     ``n_words`` words has its whole sequence as one shingle. A null text, or one without words, has
@@ -124,9 +124,10 @@ def _loners(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_spare": n_spare, "tokens": tokens})
 
     listed = texts.mapInArrow(prefixes, "doc_id bigint, n_spare bigint, tokens array<bigint>")
-    holders = listed.select("doc_id", "n_spare", F.explode("tokens").alias("token")).groupBy("token")
-    counted = holders.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "n_spare")))
-    n_unique = counted.where("n = 1").groupBy("doc_id", "n_spare").count()
+    holder = ("doc_id", "n_spare")
+    by_token = listed.select(*holder, F.explode("tokens").alias("token")).groupBy("token")
+    counted = by_token.agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in holder))
+    n_unique = counted.where("n = 1").groupBy(*holder).count()
     return n_unique.where("count > n_spare").select("doc_id")
 
 
@@ -170,7 +171,8 @@ def _gather_families(texts: DataFrame, members: SizedTable, n_words: int) -> Dat
             sets = list(shingle_sets(rows["text"], n_words).rows())
             set_ids, n_copies = rows["doc_id"].to_numpy(), rows["n_copies"].to_numpy()
             bounds = run_bounds(rows["family"].to_numpy())
-            made = [make_family(set_ids[a:b], n_copies[a:b], sets[a:b]) for a, b in pairwise(bounds)]
+            groups = starmap(slice, pairwise(bounds))
+            made = [make_family(set_ids[own], n_copies[own], sets[own]) for own in groups]
             fields = [pa.array(field, pa.list_(pa.int64())) for field in zip(*made)]
             stored = pa.StructArray.from_arrays(fields, Family._fields)
             yield pa.record_batch({"family": rows["family"].take(bounds[:-1]), "sets": stored})

@@ -83,7 +83,7 @@ def _piece_hits(index: PieceIndex, words: np.ndarray) -> np.ndarray:
 
 
 def _stretches(index: PieceIndex, texts: Ragged) -> list[list[int]]:
-    """``[text, item, start, end]`` of the disjoint stretches where a hit leaves room for a match."""
+    """``[text, item, start, end]`` of the disjoint stretches where hits allow a match."""
     positions, pieces = _piece_hits(index, texts.values)
     rows, items = texts.owner_of(positions), index.piece_items[pieces]
     aligned = positions - index.piece_offsets[pieces]

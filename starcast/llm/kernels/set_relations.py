@@ -52,7 +52,8 @@ def _contains(ascending: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def make_family(set_ids: np.ndarray, n_copies: np.ndarray, sets: Sequence[np.ndarray]) -> Family:
     """Store ascending token arrays as differences from the one that is closest to all others."""
     sizes = np.array([len(tokens) for tokens in sets])
-    _, token_no, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    pooled = np.concatenate(sets)
+    _, token_no, n_holders = np.unique(pooled, return_inverse=True, return_counts=True)
     agreement = np.add.reduceat(2 * n_holders[token_no] - len(sets), bounds_of(sizes)[:-1])
     pivot = sets[agreement.argmax()]
     changes = [np.setxor1d(pivot, tokens, assume_unique=True) for tokens in sets]

@@ -101,7 +101,7 @@ def _with_gap(edges: tuple[int, ...], start: int, end: int) -> tuple[int, ...]:
 
 
 def _build_trie(spellings: Sequence[bytes], usable: Sequence[bool]) -> tuple[np.ndarray, ...]:
-    """A node's ``children`` are a slice from its least byte; its label is the longest on its path."""
+    """A node's children are a slice from its least byte; its label is the longest on its path."""
     labels = {spelling: label for label, spelling in enumerate(spellings) if usable[label]}
     prefixes = sorted({spelling[:end] for spelling in labels for end in range(len(spelling) + 1)})
     nodes = {prefix: node for node, prefix in enumerate(prefixes)}
@@ -131,7 +131,8 @@ def _longest_labels(automaton: Automaton, words: Ragged) -> np.ndarray:
         first, beyond = automaton.node_bounds[nodes], automaton.node_bounds[nodes + 1]
         slots = first + words.values.take(cursors, mode="clip") - automaton.node_bytes[nodes]
         nodes = automaton.children.take(slots, mode="clip")
-        going = np.flatnonzero((cursors < ends) & (slots >= first) & (slots < beyond) & (nodes >= 0))
+        has_child = (slots >= first) & (slots < beyond) & (nodes != _NONE)
+        going = np.flatnonzero(has_child & (cursors < ends))
         starts, cursors, ends, nodes = starts[going], cursors[going] + 1, ends[going], nodes[going]
         longest[starts] = automaton.node_labels[nodes]
     return longest

@@ -39,7 +39,7 @@ def character_classes() -> np.ndarray:
 
 
 def word_starts(texts: pa.Array, classes: np.ndarray, specials: Sequence[str]) -> np.ndarray:
-    """Mark the bytes at which a word starts. A special token is a word, and ends the text before."""
+    """Mark the bytes at which a word starts. A special token is a word and divides the text."""
     symbols, bounds = code_points(texts)
     special_spans = _find_specials(texts, bounds, specials)
     edges = np.zeros(len(symbols) + 1, bool)

@@ -75,8 +75,8 @@ def labelled_examples(
 ) -> DataFrame:
     """Fetch ``text`` and ``label`` for a random ``max_examples`` of the labelled documents.
 
-    ``labels`` has ``doc_id`` and ``label``; where they disagree on a document, 0 counts. The ids are
-    drawn first, so the documents are read once and never shuffled.
+    ``labels`` has ``doc_id`` and ``label``; where they disagree on a document, 0 counts. The ids
+    are drawn first, so the documents are read once and never shuffled.
     """
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(*_LABELS))
     agreed = valid.groupBy(doc_id()).agg(F.min("label").alias("label"))

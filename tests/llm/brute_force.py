@@ -33,7 +33,8 @@ def components(nodes: Sequence[int], edges: Sequence[tuple[int, int]]) -> dict[i
 
 def jaccard_join(texts: Texts, threshold: float, n_words: int) -> dict[int, tuple[int, int, int]]:
     """Each document's set size, component and number of links."""
-    sets, least = {i: shingles(text, n_words) for i, text in texts.items()}, Fraction(str(threshold))
+    sets = {i: shingles(text, n_words) for i, text in texts.items()}
+    least = Fraction(str(threshold))
     links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= least]
     roots = components(list(sets), links)
     return {i: (len(sets[i]), roots[i], sum(i in link for link in links)) for i in sets}
@@ -49,7 +50,8 @@ def removed_runs(sequences: Mapping[int, Sequence], width: int, counts=bool) ->
             if window in seen and counts(window):
                 covered[start : start + width] = [True] * width
             seen.add(window)
-        groups = (list(run) for gone, run in groupby(range(len(items)), covered.__getitem__) if gone)
+        stretches = groupby(range(len(items)), covered.__getitem__)
+        groups = (list(run) for gone, run in stretches if gone)
         runs[doc_id] = [(run[0], run[-1] + 1) for run in groups]
     return runs
 
@@ -66,6 +68,7 @@ def closest_end(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         outcomes.append((column[-1], end))
     return min(outcomes)

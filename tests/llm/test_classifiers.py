@@ -29,7 +29,8 @@ def test_language_scores_are_the_posteriors_of_plain_naive_bayes(spark):
     for i, row in by_id(model.predict(documents(spark, texts))).items():
         known = [gram for gram in grams(texts[i]) if gram in seen]
         joint = {
-            name: priors[name] * math.prod((n[g] + 0.1) / (n.total() + 0.1 * len(seen)) for g in known)
+            name: priors[name]
+            * math.prod((n[g] + 0.1) / (n.total() + 0.1 * len(seen)) for g in known)
             for name, n in counts.items()
         }
         assert row.lang_pred == max(joint, key=joint.get)
@@ -74,7 +75,8 @@ def labelled(spark, rows):
 def test_quality_is_learned_from_examples_in_any_order(spark, no_documents):
     rng = random.Random(9)
     taught = [*examples(rng, 30), (None, 0), ("unlabelled", None), ("mislabelled", 7)]
-    model, again = (train_quality_model(labelled(spark, x), BRIEF) for x in (taught, taught[::-1] * 2))
+    model = train_quality_model(labelled(spark, taught), BRIEF)
+    again = train_quality_model(labelled(spark, taught[::-1] * 2), BRIEF)
     assert np.array_equal(model.embeddings, again.embeddings)
 
     unseen = dict(enumerate(examples(rng, 30), start=100))
@@ -102,4 +104,4 @@ def test_examples_are_drawn_from_documents_with_a_usable_label(spark):
 
 def test_without_examples_every_text_scores_a_half(spark):
     model = train_quality_model(labelled(spark, []))
-    assert [row.score for row in model.score(documents(spark, {1: None, 2: "a"})).collect()] == [0.5] * 2
+    assert tuples(model.score(documents(spark, {1: None, 2: "a"}))) == [(1, 0.5), (2, 0.5)]

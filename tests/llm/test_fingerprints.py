@@ -10,7 +10,8 @@ from tests.llm.samples import odd_texts, prose, reworded, untidy
 
 
 def likenesses(spark, prints, pairs):
-    texts = local_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string")
+    numbered = [(i, *pair) for i, pair in enumerate(pairs)]
+    texts = local_table(spark, numbered, "i int, a string, b string")
     both = texts.withColumns({name: prints.fingerprint(name) for name in "ab"})
     # The aliases must not be mistaken for the fingerprints.
     compared = both.select(both.i.alias("a"), both.i.alias("b"), prints.likeness("a", "b"))
@@ -36,9 +37,8 @@ def test_empty_and_tiny_texts_are_like_themselves_alone(spark):
 
 def test_a_fingerprint_depends_on_the_text_alone(spark, no_documents):
     docs, fingerprint = untidy(spark, odd_texts()), Fingerprinter().fingerprint()
-    together, apart = (
-        rows.select("text", fingerprint).collect() for rows in (docs.coalesce(1), docs.repartition(7))
-    )
+    layouts = docs.coalesce(1), docs.repartition(7)
+    together, apart = (rows.select("text", fingerprint).collect() for rows in layouts)
     assert len(together) == docs.count() and set(together) == set(apart)
     assert len(set(together)) == len(dict(together)) and {len(row[1]) for row in together} == {128}
     assert no_documents.select(fingerprint).collect() == []

@@ -25,7 +25,8 @@ def related_texts() -> dict[int, str]:
 
 
 def assert_joins_like_brute_force(docs, texts, threshold, n_words):
-    found = {i: tuple(row[1:]) for i, row in by_id(join.jaccard_join(docs, threshold, n_words)).items()}
+    rows = by_id(join.jaccard_join(docs, threshold, n_words))
+    found = {i: tuple(row[1:]) for i, row in rows.items()}
     assert found == brute_force.jaccard_join(texts, threshold, n_words)
 
 

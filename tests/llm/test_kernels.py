@@ -28,7 +28,8 @@ sentences = st.lists(st.lists(st.sampled_from("abc"), max_size=14), min_size=1,
 
 def test_slices_hold_every_row_once_and_stay_small():
     texts = ["x" * size for size in (0, 900, 5, 70, 70, 70, 0, 300)]
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], n_bytes=200)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in slices([batch], n_bytes=200)]
     assert sum(parts, []) == texts
     assert all(len("".join(part[:-1])) <= 200 for part in parts)
 
@@ -101,7 +102,7 @@ def test_each_window_is_in_one_passage_and_equal_ones_share_an_anchor(texts, anc
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert recurs or len(windows) == len(starts)
         places += [(owner, at) for at in starts]
-    assert places == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert places == [(i, at) for i, t in enumerate(texts) for at in range(len(t) - width + 1)]
 
 
 @generated

@@ -14,7 +14,7 @@ def words_of(text):
 
 def test_names_are_found_wherever_they_stand_and_no_python_runs_on_the_executors(spark):
     rng = random.Random(15)
-    parts = "CC|by|cc-BY|nc|MIT|license|licenseé|Apache|GNU General|public|ＭIT|mİt|2".split("|")
+    parts = "CC|by|cc-BY|nc|MIT|license|licenseé|Apache|GNU General|public|ＭIT|mİt|mıt|2".split("|")
     jumbles = (rng.choice(" _\n-").join(rng.choices(parts, k=25)) for _ in range(150))
     texts = odd_texts() | dict(enumerate([*jumbles, *(t.text for t in TEMPLATES)], start=100))
     with recorded_plans() as plans:
@@ -30,7 +30,8 @@ def test_names_are_found_wherever_they_stand_and_no_python_runs_on_the_executors
             for number, wording in enumerate(wordings)
             if words[start : start + len(wording)] == wording
         ]
-        assert (found[i].n_words, list(map(tuple, found[i].matches))) == (len(words), sorted(expected))
+        assert found[i].n_words == len(words)
+        assert list(map(tuple, found[i].matches)) == sorted(expected)
 
 
 def test_an_edited_notice_is_one_match_and_a_fragment_or_a_jumble_none(spark):

@@ -84,7 +84,8 @@ def test_round_trips_and_lengths_agree_with_the_library(spark, small_dir, texts,
     for i, text in texts.items():
         listed = ",".join(map(str, ids[i])).encode()
         assert tuple(found[i]) == (i, len(ids[i]), sha256(listed), sha256(text.encode()))
-    assert reports.token_lengths(spark, small_dir).first().total_tokens == sum(map(len, ids.values()))
+    histogram = reports.token_lengths(spark, small_dir)
+    assert histogram.first().total_tokens == sum(map(len, ids.values()))
 
 
 def test_license_mentions_set_the_common_names_apart(spark, tmp_path):

@@ -41,7 +41,8 @@ def test_nothing_is_lost_when_crowded_anchors_must_be_split(spark, monkeypatch,
 
 def test_a_repeat_needs_its_full_length_within_one_document(spark):
     passage = prose(random.Random(6), 30)[:100]
-    texts = {1: passage[:50], 2: passage[50:], 3: passage, 4: f"[{passage[:99]}]", 5: f"<{passage}>"}
+    halves = {1: passage[:50], 2: passage[50:]}
+    texts = halves | {3: passage, 4: f"[{passage[:99]}]", 5: f"<{passage}>"}
     found = by_id(dedup_substrings(documents(spark, texts)))
     assert [found[i].n_removed for i in texts] == [0, 0, 0, 0, 100] and found[5].kept == b"<>"
 
