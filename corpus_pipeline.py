@@ -1,9 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept; ``sf_dir``
-is the data folder. All but the last return the columns that they were given, extra ones included.
-Every stage drops the rows without a ``doc_id`` and keeps one of the rows that share one. An empty
-table passes through as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before has kept. All but the last return the columns that they were given, extra ones
+included. Every stage drops the rows without a ``doc_id`` and keeps one of the rows that share one.
+An empty table passes through as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
