@@ -11,17 +11,23 @@ import pyarrow as pa
 
 _PRODUCTS_PER_STEP = 500_000
 _TIE_DECIMALS = 9
-_SUMS = ("n_users", "products", "target_squares", "other_squares")
+
+SUMS = ("n_users", "products", "target_squares", "other_squares")
 _SHIFT_SCHEMA = pa.schema(
-    {"user_id": pa.int64(), "movie_no": pa.int32(), "n_neighbours": pa.int32(), "shift": pa.float64()}
+    {
+        "user_id": pa.int64(),
+        "movie_no": pa.int32(),
+        "n_neighbours": pa.int32(),
+        "shift": pa.float64(),
+    }
 )
 
 
 def sum_strip(
     strip: int, users: Iterable[pa.RecordBatch], n_strips: int, n_movies: int
 ) -> Iterator[pa.RecordBatch]:
-    """Over the users whom a target and another movie have in common, sum what their cosine needs."""
-    sums = np.zeros((len(_SUMS), len(range(strip, n_movies, n_strips)) * n_movies))
+    """Over the common users of each target and each movie, sum what their cosine needs."""
+    sums = np.zeros((len(SUMS), len(range(strip, n_movies, n_strips)) * n_movies))
     for batch in users:
         movies, residuals = (batch[name].flatten().to_numpy() for name in ("movies", "residuals"))
         lengths = batch["movies"].value_lengths().to_numpy()
@@ -41,13 +47,13 @@ def sum_strip(
     for start in range(0, len(filled), _PRODUCTS_PER_STEP):
         cells = filled[start : start + _PRODUCTS_PER_STEP]
         ids = np.array([cells // n_movies * n_strips + strip, cells % n_movies], np.int32)
-        yield pa.record_batch([*ids, *sums[:, cells]], ["target", "other", *_SUMS])
+        yield pa.record_batch([*ids, *sums[:, cells]], ["target", "other", *SUMS])
 
 
 def shift_by_neighbours(
     users: pa.Table, targets: pa.Table, n_strips: int, n_movies: int, n_neighbours: int
 ) -> pa.Table:
-    """For each movie that a user is ``asked`` about, weigh their residuals of its nearest others."""
+    """For each movie that a user is ``asked`` about, weigh their residuals of its neighbours."""
     if not len(users) or not len(targets):
         return _SHIFT_SCHEMA.empty_table()
     similarities = np.zeros((len(range(0, n_movies, n_strips)), n_movies))

@@ -203,7 +203,8 @@ def _solve(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
 
 def _add_up(shares: pa.RecordBatch) -> pa.RecordBatch:
     """Merge each run of shares with the same keys into one share."""
-    keys = {n: shares[n].to_numpy() for n in ("fold", "movie_id", "team") if n in shares.schema.names}
+    names = {"fold", "movie_id", "team"}.intersection(shares.schema.names)
+    keys = {name: shares[name].to_numpy() for name in names}
     is_new = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0)
     bounds = np.flatnonzero(np.r_[True, is_new, True])
     starts, lengths = bounds[:-1], np.diff(bounds)

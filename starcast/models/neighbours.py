@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import ID_COLUMNS
 from starcast.models import co_ratings
-from starcast.models.co_ratings import shift_by_neighbours, sum_strip
+from starcast.models.co_ratings import SUMS, shift_by_neighbours, sum_strip
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import number_rows
 from starcast.operators.pairs import partition_evenly
@@ -86,22 +86,23 @@ def _similarities(users: DataFrame, grid: _Grid, shrinkage: float) -> DataFrame:
     """For each ``target`` movie, the ``others`` that it has positive ``similarities`` with."""
     n_strips, n_movies = grid.n_strips, grid.n_movies
 
-    def add_up(task: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(task: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sum_strip(task[0].as_py() % n_strips, rows, n_strips, n_movies)
 
     strips = F.array_distinct(F.transform("movies", lambda movie: movie % n_strips))
     offered = users.select("movies", "residuals", grid.own_part().alias("part"))
-    names = ("n_users", "products", "target_squares", "other_squares")
-    schema = ", ".join(["target int, other int", *(f"{name} double" for name in names)])
+    schema = ", ".join(["target int, other int", *(f"{name} double" for name in SUMS)])
     partial = grid.deal(offered.withColumn("strip", F.explode(strips))).applyInArrow(add_up, schema)
     by_pair = partial.where("target != other").repartition("target").groupBy("target", "other")
-    sums = by_pair.agg(*(F.sum(name).alias(name) for name in names))
+    sums = by_pair.agg(*(F.sum(name).alias(name) for name in SUMS))
     lengths, n = (F.sqrt("target_squares"), F.sqrt("other_squares")), F.col("n_users")
     cosine = F.when(F.least(*lengths) >= _MIN_LENGTH, F.col("products") / (lengths[0] * lengths[1]))
     scored = sums.withColumn("similarity", cosine * n / (n + shrinkage))
     positive = scored.where(F.col("similarity") > _MIN_SIMILARITY).groupBy("target")
     listed = positive.agg(F.collect_list(F.struct("other", "similarity")).alias("entries"))
-    return listed.selectExpr("target", "entries.other AS others", "entries.similarity AS similarities")
+    return listed.selectExpr(
+        "target", "entries.other AS others", "entries.similarity AS similarities"
+    )
 
 
 def _weigh_neighbours(

@@ -43,7 +43,7 @@ def effects_from_entries(entries: DataFrame) -> EffectModel:
 
 
 def usable_vectors(vectors: DataFrame, key: str) -> SizedTable:
-    """The rows with an id whose ``factors`` are as many finite numbers as the standard model has."""
+    """The rows with an id whose ``factors`` are finite and of the standard length."""
     complete = F.array_size("factors") == STANDARD_SETTINGS.dim
     finite = F.forall("factors", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(F.isnotnull(key) & complete & finite)

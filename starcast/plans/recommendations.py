@@ -78,7 +78,11 @@ def recommend_unrated(
 
 
 def _lists_by_vectors(
-    users: SizedTable, movies: SizedTable, rated: DataFrame, length: int, decimals: int | None = None
+    users: SizedTable,
+    movies: SizedTable,
+    rated: DataFrame,
+    length: int,
+    decimals: int | None = None,
 ) -> DataFrame:
     return best_matches(
         users.select(F.expr("user_id AS query_id"), F.expr("factors AS vector")),
@@ -146,7 +150,8 @@ def recommendation_quality(
     data = RatingData(spark, data_dir)
     effects, factors = data.saved_effects(model_dir), data.saved_factors(model_dir)
     train, test = matrix_rows(data.train), matrix_rows(data.test)
-    liked = spill(test.where(F.col("rating") >= defaults.LIKED_RATING).select(*ID_COLUMNS).distinct())
+    praised = test.where(F.col("rating") >= defaults.LIKED_RATING)
+    liked = spill(praised.select(*ID_COLUMNS).distinct())
     fans = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
     user_vectors = factors.users.select("user_id", "factors")
     users = materialize(lookup_distinct(fans, user_vectors, ["user_id"], "inner"))
@@ -173,7 +178,7 @@ def _lists_by_score(
 ) -> DataFrame:
     """Each user's first movies that aren't ``rated``, in a ranking that all users share."""
     order = [F.round(score, defaults.TIE_DECIMALS).desc(), "movie_id"]
-    ranking = number_rows(movies.select("movie_id", score), order, "rank").select("movie_id", "rank")
+    ranking = number_rows(movies.select("movie_id", score), order, "rank")
     counted = users.join(rated.groupBy("user_id").count(), "user_id", "left")
     active = counted.selectExpr("user_id", "nvl(count, 0) AS n_ratings")
     seen = lookup(rated, ranking, ["movie_id"], "inner")

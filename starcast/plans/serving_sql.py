@@ -40,7 +40,8 @@ def predicted(rows: str) -> str:
         for name, key in _KEYS.items()
     )
     return f"""(
-        SELECT {_ROW}, coalesce(total, favg(total) OVER ()) AS pred_effects, total IS NULL AS imputed,
+        SELECT {_ROW}, coalesce(total, favg(total) OVER ()) AS pred_effects,
+               total IS NULL AS imputed,
                coalesce(product, {SAVED_MEAN}) AS pred_factors, product IS NULL AS is_cold
         FROM (
             SELECT r.*, {SAVED_MEAN} + {" + ".join(f"e_{name}.b" for name in _KEYS)} AS total,

@@ -99,7 +99,8 @@ def refresh_movie_effects(
     folder = output_folder(spark, out_dir)
     RatingData(spark, data_dir).load_or_fit(folder, ["movie"], lam)
     saved = read_output(spark, folder)
-    before = saved.sized("history_effects" if "history_effects" in saved.entries else "movie_effects")
+    is_refreshed = "history_effects" in saved.entries
+    before = saved.sized("history_effects" if is_refreshed else "movie_effects")
     after = apply_events_to_movie_effects(read_table(spark, data_dir, "rating_feed"), folder)
     both = lookup_distinct(after.toDF("movie_id", "n_after", "effect_after"), before, ["movie_id"])
     return both.selectExpr(

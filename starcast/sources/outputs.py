@@ -85,7 +85,7 @@ class Output:
         return Draft(self.spark, self.folder, self.version + 1, {**self.entries}, {**self.summary})
 
     def _read(self, entry: TableEntry, parts: Sequence[Part]) -> DataFrame:
-        """The rows of consecutive parts. While the later ones are small, the first isn't shuffled."""
+        """The rows of consecutive parts. If the later ones are small, the first isn't shuffled."""
         if not entry.keys or len(parts) < 2:
             reader = self.spark.read.schema(StructType.fromJson(entry.schema))
             return reader.parquet(*(f"{self.folder}/{part.path}" for part in parts))
@@ -140,7 +140,7 @@ class Draft(Output):
         return self
 
     def keep_copy(self, name: str, copy_name: str) -> Draft:
-        """Keep a table's present rows under a second name, unless that exists. Nothing is written."""
+        """Keep a table's present rows under a second name, unless that exists. No rows move."""
         self.entries.setdefault(copy_name, self.entries[name])
         return self
 

@@ -114,8 +114,8 @@ def _saved_effects(rng: random.Random) -> list[tuple]:
 
 def _saved_vectors(rng: random.Random, ids: list[int]) -> list[tuple]:
     """Vectors of few distinct numbers, so that scores tie. The last ones are damaged on purpose."""
-    nine = [0.5] * 9
-    damaged = [None, [], nine, nine + [1.0, 1.0], *(nine + [x] for x in (None, math.nan, -math.inf))]
+    endings = [], [1.0, 1.0], [None], [math.nan], [-math.inf]
+    damaged = [None, [], *([0.5] * 9 + ending for ending in endings)]
     vectors = [rng.choices([0.1, 0.7], k=10) for _ in ids[len(damaged) :]]
     return list(zip(ids, vectors + damaged))
 

@@ -64,7 +64,8 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected jobs' rows, and all plans that ran. Jobs mostly wait, so a few run at a time."""
-    tests = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    items = request.session.items
+    tests = (item.callspec.params for item in items if "results" in item.fixturenames)
     selected = dict.fromkeys(test["job"] for test in tests if "job" in test)
     with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
         rows = {job: pool.submit(lambda f: f(spark, data_dir).toArrow(), job) for job in selected}

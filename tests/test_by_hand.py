@@ -98,7 +98,8 @@ def test_the_model_of_the_pool_is_the_one_that_is_saved(spark, data_dir, tmp_pat
 
 def test_the_matrix_is_published_with_both_id_maps(spark, tmp_path):
     ratings = [(2**40, 5, 1.0, 0), (-7, 9, 2.0, 0), (-7, 5, 3.0, 0), (None, 1, 4.0, 0)]
-    features.rating_matrix_triples(spark, write_tables(tmp_path, ratings=ratings), f"{tmp_path}/out")
+    data_dir = write_tables(tmp_path, ratings=ratings)
+    features.rating_matrix_triples(spark, data_dir, f"{tmp_path}/out")
     output = read_output(spark, f"{tmp_path}/out")
     assert tuples(output.table("users")) == [(0, -7), (1, 2**40)]
     assert tuples(output.table("movies")) == [(0, 5), (1, 9)]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from starcast.models import neighbours
 from starcast.models.effects_sql import SIX, TEST, chain, filled, scored
 from starcast.models.factors import FactorSettings
-from starcast.plans import neighbourhood, neighbourhood_sql, sensitivity, serving, serving_sql, splits
+from starcast.plans import (
+    neighbourhood,
+    neighbourhood_sql,
+    sensitivity,
+    serving,
+    serving_sql,
+    splits,
+)
 from starcast.sources.outputs import Draft, read_output
 from starcast.sources.tables import read_table
 from tests.support import (
