@@ -7,7 +7,7 @@ from starcast.models.effect_fitting import fit_effects
 from starcast.models.effects import EFFECT_KEYS, ID_EFFECTS, MAIN_EFFECTS, EffectModel
 from starcast.models.joint_effects import NotSettledError
 from starcast.operators.frames import local_table
-from starcast.plans import effects, evaluation, predictions, tuning, tuning_sql
+from starcast.plans import effects, evaluation, predictions, serving, tuning, tuning_sql
 from starcast.plans.inputs import RatingData
 from starcast.sources.outputs import read_output
 from starcast.sources.sized import BROADCAST_SETTING, materialize
@@ -87,8 +87,9 @@ def test_the_search_finds_the_planted_shrinkage_and_saves_that_model(spark, plan
     (best,) = tuning.lambda_search(spark, planted_dir, str(tmp_path)).where("is_best").collect()
     assert 3 <= best.lam <= 6
     assert EffectModel.load(spark, str(tmp_path)).lam == best.lam
-    rescored = predictions.predict_from_saved_effects(spark, planted_dir, str(tmp_path))
-    assert root_mean_square(rescored.toPandas()["residual"]) == pytest.approx(best.rmse, abs=1e-12)
+    rescored = serving.predict_from_saved_effects(spark, planted_dir, model_dir=str(tmp_path))
+    known = rescored.where("NOT imputed").toPandas()
+    assert root_mean_square(known["rating"] - known["pred"]) == pytest.approx(best.rmse, abs=1e-12)
 
 
 def test_tied_errors_go_to_the_smallest_shrinkage(spark, tmp_path):
