@@ -14,7 +14,7 @@ from starcast.llm.kernels.batches import Batches, slices
 from starcast.llm.kernels.edit_search import PieceIndex, find_items, index_pieces, plain_words
 from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup_distinct
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize, measure
 
 # The items are broadcast in shards of about this measured size, with a pass over the corpus each.
@@ -46,6 +46,7 @@ def find_benchmark_items(
     return _find(identified_texts(docs), items, error_rate, min_words)
 
 
+@releasing_spills()
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_words: int = 5
 ) -> DataFrame:

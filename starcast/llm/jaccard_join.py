@@ -36,7 +36,7 @@ from starcast.llm.kernels.set_relations import (
     scan_lists,
 )
 from starcast.operators.joins import lookup, lookup_distinct
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import SizedTable, materialize
 
 # What one task handles at once. Larger groups are split, and all their parts are compared.
@@ -71,10 +71,11 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, n_words: int = 5) -> D
     texts = identified_texts(docs)
     sketches = spill(_sketch(texts, n_words))
     sets = materialize(_distinct_sets(sketches, _loners(texts, n_words, exact)))
-    families = spill(_gather_families(texts, _assign_families(sets), n_words))
-    links = spill(_link(families, _family_pairs(_index(families, exact), exact), exact))
-    described = lookup(sketches.drop("bands"), _describe_sets(sets, links), _SET_KEY)
-    return described.select(
+    with releasing_spills():
+        families = spill(_gather_families(texts, _assign_families(sets), n_words))
+        links = spill(_link(families, _family_pairs(_index(families, exact), exact), exact))
+        described = _describe_sets(sets, links)
+    return lookup(sketches.drop("bands"), described, _SET_KEY).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import digest, mark_copies, one_per_id, packed
 from starcast.operators.joins import lookup_distinct
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize
 
 
@@ -33,6 +33,7 @@ def strip_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("r")).select("r.*")
 
 
+@releasing_spills()
 def _dedup(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one line")

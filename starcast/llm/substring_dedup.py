@@ -21,7 +21,7 @@ from starcast.llm.kernels.ragged import Ragged, from_lists, ranges, run_bounds,
 from starcast.llm.kernels.suffix_array import later_windows
 from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup, lookup_distinct
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize
 
 # An anchor with more passages than this is split before it reaches a suffix array.
@@ -31,6 +31,7 @@ _SHARD_BYTES = 2**17
 _SPAN_COLUMNS = ("doc_id", "start", "start + n_bytes AS end")
 
 
+@releasing_spills()
 def dedup_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Remove each byte that is covered by a string of ``min_bytes`` which also starts earlier.
 
