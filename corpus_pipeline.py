@@ -39,7 +39,6 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without(docs, model.predict(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
-@releasing_spills()
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out later occurrences of three lines in a row, and drop the documents that this empties.
 
