@@ -16,10 +16,17 @@ from starcast.sources.sized import broadcast_limit
 
 UNDETERMINED = "und"
 
+# The prior odds of a text being in none of the languages that a model knows.
+UNKNOWN_ODDS = 0.01
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log priors by language, and log probabilities by language and n-gram bucket."""
+    """Log priors by class, and log probabilities by class and n-gram bucket.
+
+    After the languages comes one more class, for text in none of them. It finds all buckets equally
+    likely. Without it, even an unknown script would be given some language with certainty.
+    """
 
     languages: Sequence[str]
     log_priors: np.ndarray
@@ -31,7 +38,8 @@ class LanguageModel:
         """Return ``doc_id``, ``lang_pred`` and its posterior ``score`` for every row.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-        model knows no language. Of equally likely languages the first by name wins.
+        model knows no language. Any other gets the likeliest language, in a tie the first by name.
+        Its score is near 0 if the text is unlike all that the model has seen.
         """
         if not self.languages:
             unknown = F.lit(UNDETERMINED).alias("lang_pred")
@@ -43,7 +51,7 @@ class LanguageModel:
         def identify(batches: Batches) -> Iterator[pa.RecordBatch]:
             for rows in slices(batches):
                 bags = character_bags(rows["text"], orders, bucket_bits)
-                posteriors = softmax(bags.dot(matrix.value) + log_priors)
+                posteriors = softmax(bags.dot(matrix.value) + log_priors)[:, :-1]
                 lettered = rows["lettered"].to_numpy(zero_copy_only=False)
                 best = names[np.where(lettered, posteriors.argmax(axis=1), -1)]
                 score = posteriors.max(axis=1) * lettered
@@ -69,13 +77,17 @@ def train_language_model(
     n_documents = _documents_by_language(labelled, bucket_bits)
     languages = sorted(n_documents)
     counts = _count_grams(labelled, languages, orders, bucket_bits)
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    # A bucket that no language has is evidence for none of them.
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     shares = [n_documents[language] / sum(n_documents.values()) for language in languages]
-    return LanguageModel(languages, np.log(shares), log_probabilities, orders, bucket_bits)
+    log_priors, matrix = np.log([*shares, UNKNOWN_ODDS]), _log_probabilities(counts, smoothing)
+    return LanguageModel(languages, log_priors, matrix, orders, bucket_bits)
+
+
+def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """A row for each class. A bucket that no language has is equally unlikely in all of them."""
+    smoothed, n_buckets = counts + smoothing, counts.shape[1]
+    chances = smoothed / smoothed.sum(axis=1, keepdims=True)
+    chances[:, ~counts.any(axis=0)] = chances.min(initial=1)
+    return np.log([*chances, np.full(n_buckets, 1 / n_buckets)]).astype(np.float32)
 
 
 def _documents_by_language(labelled: DataFrame, bucket_bits: int) -> dict[str, int]:

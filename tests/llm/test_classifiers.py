@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starcast.llm import quality
-from starcast.llm.language import train_language_model
+from starcast.llm.language import UNKNOWN_ODDS, train_language_model
 from starcast.llm.quality import QualitySettings, labelled_examples, train_quality_model
 from starcast.operators.frames import local_table
 from starcast.sources.sized import BROADCAST_SETTING
@@ -24,17 +24,26 @@ def test_language_scores_are_the_posteriors_of_plain_naive_bayes(spark):
         return [text.lower()[i : i + n] for n in (1, 2) for i in range(len(text) - n + 1)]
 
     counts = {"x": Counter(grams("abab") * 2 + grams("Ba c")), "y": Counter(grams("cécb"))}
-    seen, priors = counts["x"] | counts["y"], {"x": 3 / 5, "y": 2 / 5}
-    texts = {1: "ab", 2: "CÉ", 3: "bc", 4: "zzz"}
+    priors, texts = {"x": 3 / 5, "y": 2 / 5}, {1: "ab", 2: "CÉ", 3: "bc", 4: "zzz"}
+
+    def chance(gram, name):
+        own = counts[name if gram in counts["x"] | counts["y"] else "x"]
+        return (own[gram] + 0.1) / (own.total() + 0.1 * 2**16)
+
     for i, row in by_id(model.predict(documents(spark, texts))).items():
-        known = [gram for gram in grams(texts[i]) if gram in seen]
-        joint = {
-            name: priors[name]
-            * math.prod((n[g] + 0.1) / (n.total() + 0.1 * len(seen)) for g in known)
-            for name, n in counts.items()
-        }
+        found = grams(texts[i])
+        joint = {name: priors[name] * math.prod(chance(g, name) for g in found) for name in priors}
+        total = sum(joint.values()) + UNKNOWN_ODDS * 2.0 ** (-16 * len(found))
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
+        assert row.score == pytest.approx(max(joint.values()) / total, abs=1e-5)
+
+
+def test_a_language_that_was_never_taught_gets_no_confidence(spark):
+    rng = random.Random(18)
+    taught = [(prose(rng, 500, language), language) for language in ("ka", "ol")]
+    model = train_language_model(local_table(spark, taught, "text string, lang string"))
+    found = by_id(model.predict(documents(spark, {1: prose(rng, 20), 2: prose(rng, 20, "zh")})))
+    assert found[1].score > 0.99 and found[2].score < 0.01 and found[2].lang_pred != "und"
 
 
 def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, no_documents):
@@ -55,7 +64,8 @@ def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, no_docu
 def test_tied_languages_go_by_name_and_an_untaught_model_names_none(spark, no_documents):
     twins = local_table(spark, [("same", "b"), ("same", "a")], "text string, lang string")
     docs = documents(spark, {1: "same"})
-    assert tuple(train_language_model(twins).predict(docs).first()) == (1, "a", 0.5)
+    half = pytest.approx(0.5)
+    assert tuple(train_language_model(twins).predict(docs).first()) == (1, "a", half)
     assert tuple(train_language_model(no_documents).predict(docs).first()) == (1, "und", 0)
     with settings(spark, {BROADCAST_SETTING: "300000"}), pytest.raises(ValueError, match="only 1"):
         train_language_model(twins)
