@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from starcast.llm.corpus import identified_texts, valid_text
 from starcast.llm.kernels.batches import Batches, slices
 from starcast.llm.kernels.edit_search import PieceIndex, find_items, index_pieces, plain_words
+from starcast.llm.kernels.ragged import from_lists
 from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup_distinct
 from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize, measure
 
 # The items are broadcast in shards of about this measured size, with a pass over the corpus each.
-SHARD_BYTES = 64 * 2**20
+SHARD_BYTES = 32 * 2**20
 
 # Larger than usual, since the word patterns are compiled anew for every slice.
 _SLICE_BYTES = 2**20
@@ -83,7 +84,9 @@ def _find(texts: DataFrame, items: DataFrame, error_rate: float, min_words: int)
 
 
 def _search(texts: DataFrame, shard: pa.Table, rate: Fraction, min_words: int) -> DataFrame:
-    words = plain_words(shard["text"].combine_chunks())
+    parts = slices(shard.to_batches(), n_bytes=_SLICE_BYTES)
+    hashed = [plain_words(rows["text"]).to_lists() for rows in parts]
+    words = from_lists(pa.chunked_array(hashed, pa.list_(pa.uint64())).combine_chunks())
     allowed = words.lengths * rate.numerator // rate.denominator
     pieces = index_pieces(words, np.where(words.lengths >= min_words, allowed, -1))
     shared = texts.sparkSession.sparkContext.broadcast((shard["item_id"].combine_chunks(), *pieces))

@@ -16,7 +16,8 @@ _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
-_FILTER_BITS = 20
+# A table of this many flags per piece turns most words away before the search among the pieces.
+_FLAGS_PER_PIECE = 32
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -59,15 +60,15 @@ def index_pieces(items: Ragged, budgets: np.ndarray) -> PieceIndex:
     hashes = np.zeros(len(owners), np.uint64)
     for length in np.unique(lengths):
         hashes[lengths == length] = sequence_hashes(items.values, length)[starts[lengths == length]]
-    hash_filter = np.zeros(2**_FILTER_BITS, bool)
-    hash_filter[_filter_slots(hashes)] = True
+    hash_filter = np.zeros(2 ** (_FLAGS_PER_PIECE * len(hashes)).bit_length(), bool)
+    hash_filter[_filter_slots(hashes, hash_filter)] = True
     order = hashes.argsort()
     pieces = hashes[order], owners[order], offsets[order], np.unique(lengths)
     return PieceIndex(*items, budgets, *pieces, hash_filter)
 
 
-def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _FILTER_BITS)).view(np.int64)
+def _filter_slots(hashes: np.ndarray, hash_filter: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(hash_filter) - 1)
 
 
 def _piece_hits(index: PieceIndex, words: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def _piece_hits(index: PieceIndex, words: np.ndarray) -> np.ndarray:
     hits = [np.zeros((2, 0), np.int64)]
     for length in index.piece_lengths:
         hashes = sequence_hashes(words, length)
-        positions = np.flatnonzero(index.hash_filter[_filter_slots(hashes)])
+        positions = np.flatnonzero(index.hash_filter[_filter_slots(hashes, index.hash_filter)])
         first = np.searchsorted(index.piece_hashes, hashes[positions])
         n_equal = np.searchsorted(index.piece_hashes, hashes[positions], "right") - first
         hits.append(np.stack([np.repeat(positions, n_equal), ranges(first, n_equal).values]))
