@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from starcast.plans import evaluation, evaluation_sql, serving, serving_sql
+from starcast.models.factors import train_factors
+from starcast.plans import evaluation, evaluation_sql, factorization, serving, serving_sql, study
+from starcast.plans.inputs import RatingData
 from starcast.sources.sized import BROADCAST_SETTING
 from tests.support import assert_same_rows, recorded_plans, run_sql, settings, write_tables
 
@@ -26,21 +28,41 @@ def many_users(spark, as_if_huge, tmp_path):
         yield write_tables(tmp_path, **tables)
 
 
+def assert_ratings_move_once(plans, n_passes):
+    """A pass scans its table once for the shuffle, and once for the hot users' rows, which stay."""
+    scans = [re.findall(r"FileScan parquet \S*rated_at", plan) for plan in plans]
+    joins = [len(re.findall(r"SortMergeJoin \[coalesce\(user_id", plan)) for plan in plans]
+    assert sum(joins) == n_passes and all(len(s) == 2 * n for s, n in zip(scans, joins) if n)
+    assert not any(re.search(r"FileScan parquet \S*(b_user|of_user)", plan) for plan in plans)
+
+
 @pytest.mark.parametrize(
-    ("job", "sql"),
+    ("job", "sql", "n_passes"),
     [
-        (evaluation.tenure_effect_trial, evaluation_sql.TENURE_EFFECT_TRIAL),
-        (serving.score_unrated_rows, serving_sql.SCORE_UNRATED_ROWS),
+        (evaluation.tenure_effect_trial, evaluation_sql.TENURE_EFFECT_TRIAL, 3),
+        (serving.score_unrated_rows, serving_sql.SCORE_UNRATED_ROWS, 1),
     ],
     ids=["effects and tenure", "effects and factors"],
 )
-def test_two_tables_per_user_take_one_shuffle_of_the_ratings(spark, many_users, job, sql):
+def test_two_tables_per_user_take_one_shuffle_of_the_ratings(spark, many_users, job, sql, n_passes):
     with recorded_plans() as plans:
         assert_same_rows(job(spark, many_users), run_sql(sql, many_users))
-    # One scan feeds the shuffle, and the other the rows of hot users, which stay in place.
-    assert max(len(re.findall(r"FileScan parquet \S*rated_at", plan)) for plan in plans) == 2
-    assert max(plan.count("SortMergeJoin") for plan in plans) == 1
-    assert not any(re.search(r"FileScan parquet \S*(b_user|of_user)", plan) for plan in plans)
+    assert_ratings_move_once(plans, n_passes)
+
+
+@pytest.mark.parametrize(
+    "job", [study.holdout_comparison, study.blend_finalists, factorization.residual_factorization]
+)
+def test_both_finalists_take_one_shuffle_of_the_ratings(spark, many_users, monkeypatch, job):
+    data = RatingData(spark, many_users)
+    effects, factors = data.fit(lam=1), train_factors(data.train, n_iterations=1)
+    monkeypatch.setattr(RatingData, "fit", lambda *_, **__: effects)
+    monkeypatch.setattr(f"{job.__module__}.train_factors", lambda *_: factors)
+    with recorded_plans() as plans:
+        shuffled = job(spark, many_users).toArrow()
+    assert_ratings_move_once(plans, n_passes=2)
+    with settings(spark, {BROADCAST_SETTING: str(2**30)}):
+        assert_same_rows(shuffled, job(spark, many_users))
 
 
 def test_stray_years_do_not_multiply_the_ratings_of_a_backtest(spark, tmp_path):
