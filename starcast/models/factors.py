@@ -16,6 +16,7 @@ from starcast.models.least_squares import FactorSettings
 from starcast.operators.frames import local_table, stack, union_all
 from starcast.operators.joins import Keyed, lookup_all
 from starcast.operators.pairs import weighted_pairs
+from starcast.session import map_concurrently
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
 from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import SizedTable, materialize, measure
@@ -27,6 +28,9 @@ STANDARD_GRID = tuple(
     for penalties in product(defaults.FACTOR_PENALTIES, repeat=2)
 )
 
+# One task per fold leaves cores idle, so the settings are then trained in this many runs at once.
+_LANES = 2
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -142,9 +146,15 @@ def cross_validate(
 
     distinct, error_of = list({_predictive_key(each): each for each in grid}.values()), {}
     with alternate(training, training_size, distinct, seed, n_folds) as run:
+
+        def judge(some: Sequence[FactorSettings]) -> None:
+            found = _held_out_errors(replace(run, settings=some), n_iterations, scored)
+            error_of.update(zip(map(_predictive_key, some), found))
+
         for group in group_settings(distinct, size):
-            found = _held_out_errors(replace(run, settings=group), n_iterations, scored)
-            error_of.update(zip(map(_predictive_key, group), found))
+            n_lanes = min(_LANES, len(group)) if run.tasks_per_fold == 1 else 1
+            lanes = [group[lane::n_lanes] for lane in range(n_lanes)]
+            map_concurrently(rows.sparkSession, judge, lanes)
     errors = [error_of[_predictive_key(settings)] for settings in grid]
     best = None if None in errors else errors.index(min(errors))
     return local_table(
