@@ -23,25 +23,31 @@ _AS_INTEGER = {"bigint": "bigint", "int": "int", "date": "unix_date"}
 Keyed = tuple[SizedTable, Sequence[str]]
 
 
-def lookup(
+def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows with a table that has at most one row per key.
+
+    A table within the broadcast limit is broadcast, and the rows don't move. A larger one takes a
+    ``split_lookup``. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    if table.broadcastable:
+        return _join(rows, F.broadcast(table.frame), keys, how)
+    return split_lookup(rows, table, keys, how)
+
+
+def split_lookup(
     rows: DataFrame,
     table: SizedTable,
     keys: Sequence[str],
     how: str = "left",
     counted_by: str | None = None,
 ) -> DataFrame:
-    """Join rows with a table that has at most one row per key.
-
-    A table within the broadcast limit is broadcast, and the rows don't move. For a larger one the
-    rows are split: those of the hottest keys stay in place and meet a broadcast of just their
-    entries, and only the evenly spread rest is shuffled. Unlike a salt, this also spreads a key
-    whose rows are all equal.
+    """A ``lookup`` that never broadcasts the whole table.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If the table has the column
-    ``counted_by``, that is each key's number of these very rows, and they needn't be probed.
+    The rows of the hottest keys stay in place and meet a broadcast of just their entries, and only
+    the evenly spread rest is shuffled. Unlike a salt, this also spreads a key whose rows are all
+    equal. If the table has the column ``counted_by``, that is each key's number of these very rows,
+    and they needn't be probed.
     """
-    if table.broadcastable:
-        return _join(rows, F.broadcast(table.frame), keys, how)
     hot = _hot_keys(rows, table, keys, counted_by)
     if not hot.n_rows:
         return _join(rows, table.frame, keys, how)
@@ -103,7 +109,7 @@ def lookup_all(
     for position, (keys, alike) in enumerate(large.items()):
         # A split join reads its input more than once, which must not repeat an earlier one.
         stored = spill(rows) if position else rows
-        rows = lookup(stored, _side_by_side(alike, keys), keys, counted_by=counted_by)
+        rows = split_lookup(stored, _side_by_side(alike, keys), keys, counted_by=counted_by)
     for table, keys in tables:
         if table.broadcastable:
             rows = lookup(rows, table, keys)
