@@ -4,30 +4,43 @@ One suffix array can't hold a large corpus, and arrays over shards of documents
 repeats between shards. The corpus is therefore sharded by content. Texts are cut into passages such
 that equal windows lie in passages with the same *anchor*, and each suffix array gets all passages
 of its anchors. Passages whose anchor occurs once can't hold a repeat and are never shuffled.
-Anchors only route the passages: what is removed is decided on the bytes.
+Anchors only route the passages and never decide what is removed. Whole copies of a text or of a
+frequent passage are set aside beforehand, so that they don't all meet in one task.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import digest, doc_id, mark_copies, one_per_id
 from starcast.llm.kernels.batches import Batches, group_slices, slices
 from starcast.llm.kernels.passages import cut_passages
-from starcast.llm.kernels.ragged import Ragged, from_lists, ranges, run_bounds, utf8_bytes
+from starcast.llm.kernels.ragged import (
+    Ragged,
+    from_lists,
+    ranges,
+    run_bounds,
+    run_starts,
+    utf8_bytes,
+)
 from starcast.llm.kernels.suffix_array import later_windows
 from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup, lookup_distinct
 from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import materialize
 
-# An anchor with more passages than this is split before it reaches a suffix array.
+# An anchor with more passages than this is split before it reaches a suffix array. It must exceed
+# the number of lengths that a passage can have.
 CROWD = 2000
 
+# The text within which copies are found before any shuffle, and the size of a suffix array.
+_BATCH_BYTES = 2**23
 _SHARD_BYTES = 2**17
+
 _SPAN_COLUMNS = ("doc_id", "start", "start + n_bytes AS end")
 
 
@@ -48,20 +61,17 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes")
     texts = one_per_id(docs.select("doc_id", "text")).select(doc_id(), content)
     whole = texts.withColumn("start", F.lit(0).cast("bigint"))
-    long_enough = _with_digest(whole).where(F.col("n_bytes") >= min_bytes).drop("bytes")
-    copies = materialize(mark_copies(spill(long_enough), ["doc_id"]).where("is_copy").drop("digest"))
+    digests = whole.select("doc_id", "start", F.length("bytes").alias("n_bytes"), digest("bytes"))
+    long_enough = spill(digests.where(F.col("n_bytes") >= min_bytes))
+    copies = materialize(mark_copies(long_enough, ["doc_id"]).where("is_copy").drop("digest"))
     originals = lookup_distinct(whole, copies.select("doc_id"), ["doc_id"], "left_anti")
     wanted = materialize(_recurring_passages(originals, min_bytes))
-    chosen = lookup_distinct(originals, wanted, ["doc_id"], "inner")
+    chosen = lookup_distinct(whole, wanted, ["doc_id"], "inner")
     shards, repeated = _thin_out(spill(_cut(chosen, min_bytes, level=1)), min_bytes)
     spans = [copies.frame.selectExpr(*_SPAN_COLUMNS), *repeated, _find_repeats(shards, min_bytes)]
     return _remove(texts, union_all(spans))
 
 
-def _with_digest(passages: DataFrame) -> DataFrame:
-    return passages.select("*", digest("bytes"), F.octet_length("bytes").alias("n_bytes"))
-
-
 def _anchor_bytes(min_bytes: int, level: int) -> int:
     """Anchors stand for a third of a window at level 1, and for all of it from level 3."""
     return max(1, min_bytes * min(level, 3) // 3)
@@ -79,7 +89,7 @@ def _recurring_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
         return cut.anchors, cut.recurs, rows["doc_id"].to_numpy()[cut.owners], cut.starts
 
     def list_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", n_bytes=2**23):
+        for batch in slices(batches, "bytes", _BATCH_BYTES):
             parts = map(describe, slices([batch], "bytes"))
             anchors, recurs, doc_ids, starts = map(np.concatenate, zip(*parts))
             order = anchors.argsort()
@@ -103,44 +113,60 @@ def _recurring_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut(texts: DataFrame, min_bytes: int, level: int) -> DataFrame:
-    """Cut texts, or passages, into passages. Given a column ``wanted``, keep only those."""
+    """Cut texts, or passages, into passages. Given a column ``wanted``, keep only those.
+
+    A passage that equals an earlier one of its batch is a repeat as a whole, and gets no ``bytes``.
+    """
+
+    def cut_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+        data = utf8_bytes(rows["bytes"])
+        found = cut_passages(data, min_bytes, _anchor_bytes(min_bytes, level))
+        firsts, kept = data.bounds[found.owners] + found.starts, slice(None)
+        if "wanted" in rows.schema.names:
+            wanted = from_lists(rows["wanted"])
+            kept = np.searchsorted(firsts, data.bounds[wanted.owners()] + wanted.values)
+        owners, places = found.owners[kept], ranges(firsts[kept], found.lengths[kept])
+        return pa.record_batch(
+            {
+                "anchor": found.anchors[kept],
+                "doc_id": rows["doc_id"].take(owners),
+                "start": rows["start"].to_numpy()[owners] + found.starts[kept],
+                "n_bytes": places.lengths,
+                "bytes": Ragged(data.values[places.values], places.bounds).to_binary(),
+            }
+        )
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "bytes"):
-            data = utf8_bytes(rows["bytes"])
-            found = cut_passages(data, min_bytes, _anchor_bytes(min_bytes, level))
-            firsts, kept = data.bounds[found.owners] + found.starts, slice(None)
-            if "wanted" in rows.schema.names:
-                wanted = from_lists(rows["wanted"])
-                kept = np.sort(np.searchsorted(firsts, data.bounds[wanted.owners()] + wanted.values))
-            owners, places = found.owners[kept], ranges(firsts[kept], found.lengths[kept])
-            yield pa.record_batch(
-                {
-                    "anchor": found.anchors[kept],
-                    "doc_id": rows["doc_id"].take(owners),
-                    "start": rows["start"].to_numpy()[owners] + found.starts[kept],
-                    "bytes": Ragged(data.values[places.values], places.bounds).to_binary(),
-                }
-            )
+        for batch in slices(batches, "bytes", _BATCH_BYTES):
+            parts = pa.concat_batches(map(cut_slice, slices([batch], "bytes")))
+            passages = parts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+            kinds = passages["bytes"].dictionary_encode().indices.to_numpy()
+            is_first = run_starts(np.maximum.accumulate(kinds))
+            content = pc.if_else(is_first, passages["bytes"], None)
+            yield passages.drop_columns("bytes").append_column("bytes", content)
 
-    return texts.mapInArrow(cut, "anchor bigint, doc_id bigint, start bigint, bytes binary")
+    schema = "anchor bigint, doc_id bigint, start bigint, n_bytes bigint, bytes binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def _thin_out(passages: DataFrame, min_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
     """Leave no anchor crowded. Returns the passages, and the spans that were settled on the way.
 
     In a crowd, a passage that equals an earlier one is a repeat as a whole. The distinct ones are
-    cut again with longer anchors. In the end an anchor is a whole window, which has no variants.
+    cut again with longer anchors. In the end an anchor stands for a whole window, and its passages
+    can differ in nothing but length.
     """
     sparse, repeated, level = [], [], 1
     while True:
+        repeated.append(passages.where("bytes IS NULL").selectExpr(*_SPAN_COLUMNS))
+        passages = passages.where("bytes IS NOT NULL")
         sizes = passages.groupBy("anchor").count()
         crowds = materialize(sizes.where(F.col("count") > CROWD).select("anchor"))
         if not crowds.n_rows:
-            return union_all([*sparse, passages]), repeated
+            return union_all([*sparse, passages]).drop("n_bytes"), repeated
         sparse.append(lookup(passages, crowds, ["anchor"], "left_anti"))
-        crowded = _with_digest(lookup(passages, crowds, ["anchor"], "left_semi"))
-        marked = spill(mark_copies(crowded, ["doc_id", "start"]))
+        crowded = lookup(passages, crowds, ["anchor"], "left_semi").select("*", digest("bytes"))
+        marked = mark_copies(spill(crowded), ["doc_id", "start"])
         repeated.append(marked.where("is_copy").selectExpr(*_SPAN_COLUMNS))
         level += 1
         distinct = marked.where("NOT is_copy").select("doc_id", "start", "bytes")
