@@ -35,7 +35,7 @@ from starcast.llm.kernels.set_relations import (
     prefix_entries,
     scan_lists,
 )
-from starcast.operators.joins import lookup, lookup_distinct
+from starcast.operators.joins import lookup, lookup_distinct, split_lookup
 from starcast.sources.scratch import releasing_spills, spill
 from starcast.sources.sized import SizedTable, materialize
 
@@ -196,7 +196,8 @@ def _index(families: DataFrame, threshold: Fraction) -> DataFrame:
     vocabulary = families.select("family", F.explode(changed).alias("token"))
     spread = materialize(vocabulary.groupBy("token").count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("shared")
-    shared = lookup(vocabulary, spread, ["token"], "inner").groupBy("family").agg(in_order)
+    counted = split_lookup(vocabulary, spread, ["token"], "inner", counted_by="count")
+    shared = counted.groupBy("family").agg(in_order)
     n_shared, least_size = F.array_size("shared").cast("bigint"), F.array_min("sets.sizes")
     shares_enough = n_shared * threshold.denominator >= least_size * threshold.numerator
 
