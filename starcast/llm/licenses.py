@@ -8,7 +8,7 @@ diagonal, and those of a copy with a few words added or dropped for neighbouring
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import identified_texts
@@ -17,8 +17,9 @@ from starcast.operators.frames import local_table
 from starcast.operators.joins import lookup, lookup_distinct
 from starcast.sources.sized import SizedTable, materialize, measure
 
-# A word is a run of ASCII letters and digits and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of characters beyond ASCII. The others are listed
+# one by one, since Java looks single characters up in a table but tries ranges in turn.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 # The k of the k-grams. A shorter template is a single gram.
 _GRAM_WORDS = 3
@@ -45,11 +46,7 @@ def scan_licenses(
     ``one_per_id``. Only the hits are shuffled, not the k-grams.
     """
     texts = identified_texts(docs)
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    table = local_table(docs.sparkSession, numbered, "template_no int, label string, text string")
-    wordings = table.select("template_no", "label", _words().alias("wording"))
-    wordings = wordings.where(F.array_size("wording") > 0)
-    spans = _merge_diagonals(_vote(texts, _template_grams(wordings)), min_score)
+    spans = _merge_diagonals(_vote(texts, _template_grams(docs.sparkSession, templates)), min_score)
     span = F.struct("start_word", "end_word", "template_no")
     candidates = materialize(spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
     return _verify(lookup_distinct(texts, candidates, ["doc_id"]), templates, min_score)
@@ -60,8 +57,16 @@ def _words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _template_grams(wordings: DataFrame) -> SizedTable:
+def _voting_words() -> Column:
+    """The words in upper case. That is faster than ``_words`` and equates at least as much."""
+    return F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0)
+
+
+def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> SizedTable:
     """Each template's k-grams: ``k``, ``gram`` and ``offset``, and the template's ``length``."""
+    numbered = enumerate(template.text for template in templates)
+    table = local_table(spark, numbered, "template_no int, text string")
+    wordings = table.withColumn("wording", _voting_words()).where(F.array_size("wording") > 0)
     sized = wordings.selectExpr(
         "template_no",
         "wording",
@@ -78,7 +83,7 @@ def _vote(texts: DataFrame, grams: SizedTable) -> DataFrame:
     sizes = [row.k for row in grams.frame.select("k").distinct().collect()] or [_GRAM_WORDS]
     names = [f"word_{step}" for step in range(max(sizes))]
     shifted = (F.slice("words", n + 1, F.array_size("words")).alias(w) for n, w in enumerate(names))
-    runs = texts.select("doc_id", _words().alias("words")).select(
+    runs = texts.select("doc_id", _voting_words().alias("words")).select(
         "doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run")
     )
     hashes = F.array(*(F.xxhash64(*(f"run.{name}" for name in names[:k])) for k in sizes))
@@ -100,7 +105,8 @@ def _merge_diagonals(diagonals: DataFrame, min_score: float) -> DataFrame:
     in_order = Window.partitionBy(*_PLACE).orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     opens = F.coalesce(is_name | (shift > _MAX_SHIFT), F.lit(True))
-    runs = diagonals.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    marked = diagonals.withColumn("opens", opens)
+    runs = marked.withColumn("run", F.count_if("opens").over(in_order))
     merged = runs.groupBy(*_PLACE, "length", "k", "run").agg(
         F.sum("votes").alias("votes"),
         F.min("start_word").alias("start_word"),
@@ -128,7 +134,8 @@ def _verify(texts: DataFrame, templates: Sequence[Template], min_score: float) -
         found = F.slice("words", span.start_word + 1, end - span.start_word)
         pairs = _word_pairs(found), _word_pairs(wording)
         in_common = F.array_size(F.array_intersect(*pairs)) / F.greatest(*map(F.array_size, pairs))
-        score = F.when(found == wording, 1.0).when(F.array_size(wording) >= _NOTICE_WORDS, in_common)
+        is_notice = F.array_size(wording) >= _NOTICE_WORDS
+        score = F.when(found == wording, 1.0).when(is_notice, in_common)
         return span.withField("label", F.get(labels, span.template_no)).withField("score", score)
 
     split = texts.select(
