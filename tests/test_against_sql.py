@@ -1,5 +1,6 @@
 """Every job whose result SQL can state must give the same rows as DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -84,7 +85,7 @@ def test_job_matches_sql(job, data_dir, results):
 
 def test_no_step_of_any_job_is_a_cross_join(results):
     _, plans = results
-    assert not any("CartesianProduct" in plan or "NestedLoopJoin" in plan for plan in plans)
+    assert re.findall(r"(?:CartesianProduct|NestedLoopJoin).*", "".join(plans)) == []
 
 
 @pytest.mark.parametrize(
