@@ -1,14 +1,15 @@
 """Finding word sequences in texts within an edit distance, by pigeonhole and Myers' algorithm."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.llm.kernels.hashing import sequence_hashes, word_hashes
-from starcast.llm.kernels.ragged import Ragged, ranges, run_starts
+from starcast.llm.kernels.hashing import mix, sequence_hashes, word_hashes
+from starcast.llm.kernels.ragged import Ragged, bounds_of, ranges, run_bounds, run_starts
 
 # For each byte, whether it is an ASCII letter or digit, or part of a character beyond ASCII.
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -19,6 +20,12 @@ _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 # A table of this many flags per piece turns most words away before the search among the pieces.
 _FLAGS_PER_PIECE = 32
 
+# Another, over the words of each item, turns most chance hits away before they are verified.
+_FLAGS_PER_WORD = 4
+
+# The hits, or the words around them, that are expanded at once. Results don't depend on it.
+_AT_ONCE = 2**16
+
 
 def plain_words(texts: pa.Array) -> Ragged:
     """Hash each text's runs of letters and digits, in lower case.
@@ -39,7 +46,8 @@ class PieceIndex(NamedTuple):
     piece_items: np.ndarray
     piece_offsets: np.ndarray
     piece_lengths: np.ndarray
-    hash_filter: np.ndarray
+    piece_filter: np.ndarray
+    word_filter: np.ndarray
 
     @property
     def items(self) -> Ragged:
@@ -60,32 +68,58 @@ def index_pieces(items: Ragged, budgets: np.ndarray) -> PieceIndex:
     hashes = np.zeros(len(owners), np.uint64)
     for length in np.unique(lengths):
         hashes[lengths == length] = sequence_hashes(items.values, length)[starts[lengths == length]]
-    hash_filter = np.zeros(2 ** (_FLAGS_PER_PIECE * len(hashes)).bit_length(), bool)
-    hash_filter[_filter_slots(hashes, hash_filter)] = True
     order = hashes.argsort()
     pieces = hashes[order], owners[order], offsets[order], np.unique(lengths)
-    return PieceIndex(*items, budgets, *pieces, hash_filter)
+    word_filter = _make_filter(_word_keys(items.owners(), items.values), _FLAGS_PER_WORD)
+    return PieceIndex(*items, budgets, *pieces, _make_filter(hashes, _FLAGS_PER_PIECE), word_filter)
+
+
+def _word_keys(items: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words + items.astype(np.uint64))
+
+
+def _make_filter(hashes: np.ndarray, flags_each: int) -> np.ndarray:
+    flags = np.zeros(2 ** (flags_each * len(hashes)).bit_length(), bool)
+    flags[_slots(flags, hashes)] = True
+    return flags
+
 
+def _slots(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(flags) - 1)
 
-def _filter_slots(hashes: np.ndarray, hash_filter: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (len(hash_filter) - 1)
 
+def _may_hold(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that the filter was made of, and for a few others."""
+    return flags[_slots(flags, hashes)]
 
-def _piece_hits(index: PieceIndex, words: np.ndarray) -> np.ndarray:
-    """Two rows: the positions at which a piece stands, and that piece."""
-    hits = [np.zeros((2, 0), np.int64)]
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs whose sizes add up to at most ``_AT_ONCE``, not counting their last element."""
+    return starmap(slice, pairwise(run_bounds(bounds_of(sizes)[:-1] // _AT_ONCE)))
+
+
+def _piece_hits(index: PieceIndex, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions at which a piece stands, and that piece.
+
+    They come in parts, since a phrase that many items share is a hit for each of them.
+    """
+    found = [np.zeros((3, 0), np.int64)]
     for length in index.piece_lengths:
         hashes = sequence_hashes(words, length)
-        positions = np.flatnonzero(index.hash_filter[_filter_slots(hashes, index.hash_filter)])
+        positions = np.flatnonzero(_may_hold(index.piece_filter, hashes))
         first = np.searchsorted(index.piece_hashes, hashes[positions])
         n_equal = np.searchsorted(index.piece_hashes, hashes[positions], "right") - first
-        hits.append(np.stack([np.repeat(positions, n_equal), ranges(first, n_equal).values]))
-    return np.hstack(hits)
+        found.append(np.stack([positions, first, n_equal])[:, n_equal > 0])
+    stacked = np.hstack(found)
+    positions, first, n_equal = stacked[:, stacked[0].argsort()]
+    for part in _parts(n_equal):
+        yield np.repeat(positions[part], n_equal[part]), ranges(first[part], n_equal[part]).values
 
 
-def _stretches(index: PieceIndex, texts: Ragged) -> list[list[int]]:
-    """``[text, item, start, end]`` of the disjoint stretches where hits allow a match."""
-    positions, pieces = _piece_hits(index, texts.values)
+def _stretches(
+    index: PieceIndex, texts: Ragged, positions: np.ndarray, pieces: np.ndarray
+) -> np.ndarray:
+    """Rows of text, item, start and end: the disjoint stretches where some hits allow a match."""
     rows, items = texts.owner_of(positions), index.piece_items[pieces]
     aligned = positions - index.piece_offsets[pieces]
     order = np.lexsort((aligned, items, rows))
@@ -96,7 +130,20 @@ def _stretches(index: PieceIndex, texts: Ragged) -> list[list[int]]:
     opens = run_starts(rows, items)
     opens[1:] |= starts[1:] > ends[:-1]
     closes = np.roll(opens, -1)
-    return np.stack([rows[opens], items[opens], starts[opens], ends[closes]], axis=1).tolist()
+    return np.stack([rows[opens], items[opens], starts[opens], ends[closes]], axis=1)
+
+
+def _candidates(index: PieceIndex, texts: Ragged) -> Iterator[list[int]]:
+    """The stretches that may have as many of their item's words as a match leaves unedited."""
+    for hits in _piece_hits(index, texts.values):
+        stretches = _stretches(index, texts, *hits)
+        _, items, starts, ends = stretches.T
+        needed = index.item_bounds[items + 1] - index.item_bounds[items] - index.budgets[items]
+        for part in _parts(ends - starts):
+            places = ranges(starts[part], ends[part] - starts[part])
+            keys = _word_keys(np.repeat(items[part], places.lengths), texts.values[places.values])
+            n_known = places.reduce(np.add, _may_hold(index.word_filter, keys).astype(np.int64))
+            yield from stretches[part][n_known >= needed[part]].tolist()
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -125,12 +172,12 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 def find_items(index: PieceIndex, texts: Ragged) -> Iterator[tuple[int, ...]]:
     """``(text, item, distance, start, end)`` of each item's first best match within its budget."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for row, item, start, end in _stretches(index, texts):
+    for row, item, start, end in _candidates(index, texts):
         pattern, words = index.items.row(item).tolist(), texts.values[start:end].tolist()
         distance, stop = closest_end(pattern, words)
-        to_beat = best[row, item][0] if (row, item) in best else index.budgets[item] + 1
-        if distance < to_beat:
+        end_word = start + stop - texts.bounds[row]
+        least, _, earliest = best.get((row, item), (index.budgets[item] + 1, 0, 0))
+        if (distance, end_word) < (least, earliest):
             _, length = closest_end(pattern[::-1], words[:stop][::-1])
-            end_word = start + stop - texts.bounds[row]
             best[row, item] = distance, end_word - length, end_word
     return (pair + match for pair, match in best.items())
