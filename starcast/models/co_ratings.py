@@ -2,6 +2,7 @@
 
 Movies are numbered from 0 in id order. With ``n`` strips, movie ``m`` is row ``m // n`` of strip
 ``m % n``. A user's row lists the ``movies`` that they rated, ascending, and their ``residuals``.
+A target's row holds its arrays as binary values, which Spark moves far faster than long arrays.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,10 +10,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_PRODUCTS_PER_STEP = 500_000
+_PRODUCTS_PER_STEP = 50_000
 _TIE_DECIMALS = 9
 
-SUMS = ("n_users", "products", "target_squares", "other_squares")
+# Residuals shorter than this have no direction, and a similarity below it rounds to nothing.
+_MIN_LENGTH = 1e-9
+_MIN_SIMILARITY = 0.5e-9
+
+_SUMS = ("n_users", "products", "target_squares", "other_squares")
 _SHIFT_SCHEMA = pa.schema(
     {
         "user_id": pa.int64(),
@@ -27,12 +32,14 @@ def sum_strip(
     strip: int, users: Iterable[pa.RecordBatch], n_strips: int, n_movies: int
 ) -> Iterator[pa.RecordBatch]:
     """Over the common users of each target and each movie, sum what their cosine needs."""
-    sums = np.zeros((len(SUMS), len(range(strip, n_movies, n_strips)) * n_movies))
+    in_strip = np.arange(strip, n_movies, n_strips, dtype=np.int32)
+    sums = np.zeros((len(_SUMS), len(in_strip) * n_movies))
     for batch in users:
         movies, residuals = (batch[name].flatten().to_numpy() for name in ("movies", "residuals"))
         lengths = batch["movies"].value_lengths().to_numpy()
         owners, starts = np.repeat(np.arange(len(batch)), lengths), np.cumsum(lengths) - lengths
         targets = np.flatnonzero(movies % n_strips == strip)
+        targets = targets[np.argsort(movies[targets], kind="stable")]
         steps = np.cumsum(lengths[owners[targets]]) // _PRODUCTS_PER_STEP
         for some in np.split(targets, np.flatnonzero(np.diff(steps)) + 1):
             counts = lengths[owners[some]]
@@ -43,11 +50,30 @@ def sum_strip(
             own, theirs = np.repeat(residuals[some], counts), residuals[others]
             for total, terms in zip(sums, (1.0, own * theirs, own * own, theirs * theirs)):
                 np.add.at(total, cells, terms)
-    filled = np.flatnonzero(sums[0])
-    for start in range(0, len(filled), _PRODUCTS_PER_STEP):
-        cells = filled[start : start + _PRODUCTS_PER_STEP]
-        ids = np.array([cells // n_movies * n_strips + strip, cells % n_movies], np.int32)
-        yield pa.record_batch([*ids, *sums[:, cells]], ["target", "other", *SUMS])
+    for row in range(len(in_strip)):
+        of_target = sums[:, row * n_movies : (row + 1) * n_movies]
+        filled = np.flatnonzero(of_target[0]).astype(np.int32)
+        if len(filled):
+            columns = [in_strip[[row]], [filled.tobytes()], [of_target[:, filled].tobytes()]]
+            yield pa.record_batch(columns, ["target", "others", "sums"])
+
+
+def similar_to_target(
+    target: int, parts: Iterable[pa.RecordBatch], n_movies: int, shrinkage: float
+) -> pa.RecordBatch:
+    """Add up a target's sums from all parts of the users, and keep its positive similarities."""
+    totals = np.zeros((len(_SUMS), n_movies))
+    for batch in parts:
+        for others, sums in zip(_arrays(batch["others"], np.int32), _arrays(batch["sums"], float)):
+            for total, terms in zip(totals, sums.reshape(len(_SUMS), -1)):
+                total[others] += terms
+    n_users, products, lengths = totals[0], totals[1], np.sqrt(totals[2:])
+    others = np.flatnonzero(lengths.min(axis=0) >= _MIN_LENGTH).astype(np.int32)
+    cosines = products[others] / (lengths[0, others] * lengths[1, others])
+    similarities = cosines * n_users[others] / (n_users[others] + shrinkage)
+    kept = (similarities > _MIN_SIMILARITY) & (others != target)
+    columns = [np.int32([target]), [others[kept].tobytes()], [similarities[kept].tobytes()]]
+    return pa.record_batch(columns, ["target", "others", "similarities"])
 
 
 def shift_by_neighbours(
@@ -57,21 +83,40 @@ def shift_by_neighbours(
     if not len(users) or not len(targets):
         return _SHIFT_SCHEMA.empty_table()
     similarities = np.zeros((len(range(0, n_movies, n_strips)), n_movies))
-    for target, others, values in zip(*_columns(targets, "target", "others", "similarities")):
+    rows = _arrays(targets["others"], np.int32), _arrays(targets["similarities"], float)
+    for target, others, values in zip(targets["target"].to_numpy(), *rows):
         similarities[target // n_strips, others] = values
     found = []
-    for user, asked, movies, residuals in zip(
-        *_columns(users, "user_id", "asked", "movies", "residuals")
-    ):
-        candidates = similarities[asked[:, None] // n_strips, movies]
-        ranking = np.argsort(-candidates.round(_TIE_DECIMALS), axis=1, kind="stable")
-        nearest = ranking[:, :n_neighbours]
-        weights = np.take_along_axis(candidates, nearest, axis=1)
-        counts, totals = np.count_nonzero(weights, axis=1), weights.sum(axis=1)
-        shifts = (weights * residuals[nearest]).sum(axis=1) / np.where(counts, totals, 1)
-        found.append((np.full(len(asked), user), asked, counts, shifts))
-    return pa.table([np.concatenate(column) for column in zip(*found)], _SHIFT_SCHEMA)
-
-
-def _columns(table: pa.Table, *names: str) -> Iterator[np.ndarray]:
-    return (table[name].to_numpy() for name in names)
+    for batch in users.to_batches():
+        names = ("asked", "movies", "residuals")
+        asked, movies, residuals = (batch[name].flatten().to_numpy() for name in names)
+        owners = np.repeat(np.arange(len(batch)), batch["asked"].value_lengths().to_numpy())
+        lengths = batch["movies"].value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        counts, shifts = np.empty(len(asked), np.int32), np.empty(len(asked))
+        for some in _of_like_length(lengths[owners]):
+            offsets = np.arange(lengths[owners[some[0]]])
+            is_real = offsets < lengths[owners[some], None]
+            rated = (starts[owners[some], None] + offsets) * is_real
+            candidates = similarities[asked[some, None] // n_strips, movies[rated]] * is_real
+            ranking = np.argsort(-candidates.round(_TIE_DECIMALS), axis=1, kind="stable")
+            nearest = np.arange(len(some))[:, None], ranking[:, :n_neighbours]
+            weights = candidates[nearest]
+            counts[some] = np.count_nonzero(weights, axis=1)
+            totals = np.where(counts[some], weights.sum(axis=1), 1)
+            shifts[some] = (weights * residuals[rated[nearest]]).sum(axis=1) / totals
+        columns = [batch["user_id"].take(owners), asked, counts, shifts]
+        found.append(pa.record_batch(columns, _SHIFT_SCHEMA))
+    return pa.Table.from_batches(found)
+
+
+def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of lists, each with its longest first, that fit one step when padded to that."""
+    rest = np.argsort(-lengths)
+    while len(rest):
+        some, rest = np.split(rest, [max(1, _PRODUCTS_PER_STEP // lengths[rest[0]])])
+        yield some
+
+
+def _arrays(column: pa.Array | pa.ChunkedArray, kind: type) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_py(), kind) for value in column)

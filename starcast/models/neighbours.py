@@ -1,8 +1,10 @@
 """The neighbourhood model: a user's residuals carry over to movies that others rate alike.
 
-The movie by movie matrix is cut into strips of bounded size. A task streams a part of the users who
-rated in its strip and adds their products into the strip, so a user's pairs of movies never become
-rows. A hot movie's raters are spread over the parts, and a hot user is one row of distinct movies.
+The users are divided into parts, once, and stay in place. The movie by movie matrix is cut into
+strips of bounded size, which are worked off a few at a time. Each part adds its users' products
+into the strip, so a user's pairs of movies never become rows. The parts' sums give the strip's
+similarities, which go back to the parts to predict its movies and are then dropped. A hot movie's
+raters are spread over the parts, and a hot user is one row of distinct movies.
 """
 
 import math
@@ -10,16 +12,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import ID_COLUMNS
 from starcast.models import co_ratings
-from starcast.models.co_ratings import SUMS, shift_by_neighbours, sum_strip
+from starcast.models.co_ratings import shift_by_neighbours, similar_to_target, sum_strip
+from starcast.operators.frames import union_all
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import number_rows
 from starcast.operators.pairs import partition_evenly
-from starcast.sources.scratch import spill
+from starcast.session import map_concurrently
+from starcast.sources.scratch import cached, checkpoint_and_release, spill
 from starcast.sources.sized import SizedTable, materialize
 
 # The arithmetic travels with its tasks, so executors don't need this package installed.
@@ -29,10 +33,6 @@ cloudpickle.register_pickle_by_value(co_ratings)
 CELLS_PER_STRIP = 4_000_000
 RATINGS_PER_PART = 8_000_000
 
-# Residuals shorter than this have no direction, and a similarity below it rounds to nothing.
-_MIN_LENGTH = 1e-9
-_MIN_SIMILARITY = 0.5e-9
-
 
 def neighbour_shifts(
     residuals: DataFrame, asked: DataFrame, n_neighbours: int, shrinkage: float
@@ -52,69 +52,77 @@ def neighbour_shifts(
     numbers = number_rows(residuals.select("movie_id").distinct(), ["movie_id"], "movie_no")
     movies = numbers.select("movie_id", F.col("movie_no").cast("int"))
     grid = _Grid(residuals, movies.n_rows)
-    entry = F.sort_array(F.collect_list(F.struct("movie_no", "residual"))).alias("entries")
-    listed = lookup(residuals, movies, ["movie_id"]).groupBy("user_id").agg(entry)
-    users = spill(
-        listed.selectExpr("user_id", "entries.movie_no AS movies", "entries.residual AS residuals")
-    )
-    wanted = lookup(asked.select(*ID_COLUMNS).distinct(), movies, ["movie_id"], "inner")
-    similar = _similarities(users, grid, shrinkage)
-    shifts = spill(_weigh_neighbours(users, wanted, similar, grid, n_neighbours))
+    with cached(_list_by_user(residuals, asked, movies, grid.n_parts)) as users:
+
+        def work_off(lane: int) -> DataFrame:
+            strips = range(lane, grid.n_strips, grid.n_lanes)
+            found = (_shift_strip(users, grid, strip, n_neighbours, shrinkage) for strip in strips)
+            return union_all(map(checkpoint_and_release, found))
+
+        shifts = union_all(map_concurrently(users.sparkSession, work_off, range(grid.n_lanes)))
     return materialize(lookup(shifts, movies, ["movie_no"]).drop("movie_no"))
 
 
 class _Grid:
-    """The tasks: one for each strip of movies and part of the users."""
+    """The tasks: one for each strip of movies and part of the users.
+
+    Only ``n_lanes`` strips are under way at once, just enough to keep all cores busy.
+    """
 
     def __init__(self, residuals: DataFrame, n_movies: int) -> None:
         n_cores = residuals.sparkSession.sparkContext.defaultParallelism
         self.n_movies = n_movies
         self.n_parts = max(1, math.ceil(residuals.count() / RATINGS_PER_PART))
-        n_strips = max(math.ceil(n_movies**2 / CELLS_PER_STRIP), n_cores // self.n_parts)
-        self.n_strips = max(1, min(n_strips, n_movies))
+        self.n_strips = max(1, min(math.ceil(n_movies**2 / CELLS_PER_STRIP), n_movies))
+        self.n_lanes = min(math.ceil(n_cores / self.n_parts), self.n_strips)
 
-    def own_part(self) -> Column:
-        return F.pmod(F.xxhash64("user_id"), F.lit(self.n_parts)).cast("int")
 
-    def deal(self, rows: DataFrame) -> GroupedData:
-        """Group rows that have a ``strip`` and a ``part`` by their ``task``."""
-        numbered = rows.withColumn("task", F.col("part") * self.n_strips + F.col("strip"))
-        return partition_evenly(numbered, "task", self.n_strips * self.n_parts).groupBy("task")
+def _list_by_user(
+    residuals: DataFrame, asked: DataFrame, movies: SizedTable, n_parts: int
+) -> DataFrame:
+    """Each user's ``movies``, their ``residuals`` and the ``asked`` ones, dealt into parts."""
+    entry = F.sort_array(F.collect_list(F.struct("movie_no", "residual"))).alias("entries")
+    rated = lookup(residuals, movies, ["movie_id"]).groupBy("user_id").agg(entry)
+    wanted = lookup(asked.select(*ID_COLUMNS).distinct(), movies, ["movie_id"], "inner")
+    asking = wanted.groupBy("user_id").agg(F.collect_list("movie_no").alias("asked"))
+    users = rated.join(asking, "user_id", "left").selectExpr(
+        f"int(pmod(xxhash64(user_id), {n_parts})) AS part",
+        "user_id",
+        "entries.movie_no AS movies",
+        "entries.residual AS residuals",
+        "asked",
+    )
+    dealt = partition_evenly(checkpoint_and_release(users), "part", n_parts)
+    return dealt.sortWithinPartitions("part")
 
 
-def _similarities(users: DataFrame, grid: _Grid, shrinkage: float) -> DataFrame:
-    """For each ``target`` movie, the ``others`` that it has positive ``similarities`` with."""
+def _similarities(users: DataFrame, grid: _Grid, strip: int, shrinkage: float) -> DataFrame:
+    """For each ``target`` of a strip, the ``others`` that it has positive ``similarities`` with."""
     n_strips, n_movies = grid.n_strips, grid.n_movies
 
-    def add_up(task: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from sum_strip(task[0].as_py() % n_strips, rows, n_strips, n_movies)
-
-    strips = F.array_distinct(F.transform("movies", lambda movie: movie % n_strips))
-    offered = users.select("movies", "residuals", grid.own_part().alias("part"))
-    schema = ", ".join(["target int, other int", *(f"{name} double" for name in SUMS)])
-    partial = grid.deal(offered.withColumn("strip", F.explode(strips))).applyInArrow(add_up, schema)
-    by_pair = partial.where("target != other").repartition("target").groupBy("target", "other")
-    sums = by_pair.agg(*(F.sum(name).alias(name) for name in SUMS))
-    lengths, n = (F.sqrt("target_squares"), F.sqrt("other_squares")), F.col("n_users")
-    cosine = F.when(F.least(*lengths) >= _MIN_LENGTH, F.col("products") / (lengths[0] * lengths[1]))
-    scored = sums.withColumn("similarity", cosine * n / (n + shrinkage))
-    positive = scored.where(F.col("similarity") > _MIN_SIMILARITY).groupBy("target")
-    listed = positive.agg(F.collect_list(F.struct("other", "similarity")).alias("entries"))
-    return listed.selectExpr(
-        "target", "entries.other AS others", "entries.similarity AS similarities"
+    def compare(target: tuple, sums: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield similar_to_target(target[0].as_py(), sums, n_movies, shrinkage)
+
+    partial = users.select("movies", "residuals").mapInArrow(
+        lambda rows: sum_strip(strip, rows, n_strips, n_movies),
+        "target int, others binary, sums binary",
     )
+    schema = "target int, others binary, similarities binary"
+    return partial.groupBy("target").applyInArrow(compare, schema)
 
 
-def _weigh_neighbours(
-    users: DataFrame, wanted: DataFrame, similar: DataFrame, grid: _Grid, n_neighbours: int
+def _shift_strip(
+    users: DataFrame, grid: _Grid, strip: int, n_neighbours: int, shrinkage: float
 ) -> DataFrame:
+    """The shifts of the asked pairs whose movie lies in a strip."""
     n_strips, n_movies = grid.n_strips, grid.n_movies
-    by_strip = wanted.groupBy("user_id", (F.col("movie_no") % n_strips).alias("strip"))
-    asking = by_strip.agg(F.collect_list("movie_no").alias("asked")).join(users, "user_id")
+    in_strip = F.filter("asked", lambda movie: movie % n_strips == strip)
+    asking = users.withColumn("asked", in_strip).where(F.array_size("asked") > 0)
     every_part = F.explode(F.sequence(F.lit(0), F.lit(grid.n_parts - 1)))
-    targets = similar.withColumns({"strip": F.col("target") % n_strips, "part": every_part})
-    met = grid.deal(asking.withColumn("part", grid.own_part())).cogroup(grid.deal(targets))
+    targets = _similarities(users, grid, strip, shrinkage).withColumn("part", every_part)
+    arrived = partition_evenly(targets, "part", grid.n_parts)
+    met = asking.groupBy("part").cogroup(arrived.groupBy("part"))
     return met.applyInArrow(
-        lambda own, strip: shift_by_neighbours(own, strip, n_strips, n_movies, n_neighbours),
+        lambda own, similar: shift_by_neighbours(own, similar, n_strips, n_movies, n_neighbours),
         "user_id bigint, movie_no int, n_neighbours int, shift double",
     )

@@ -160,6 +160,13 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffles_on_disk(spark: SparkSession) -> set[str]:
+    """The numbers of the shuffles that have files in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    files = (file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*"))
+    return {file.name.split("_")[1] for file in files}
+
+
 def spilled_tables(spark: SparkSession) -> set[Path]:
     """The intermediate tables that the shared folder holds."""
     return set(Path(shared_folder(spark).removeprefix("file:")).glob("rows-*"))

@@ -24,6 +24,7 @@ from tests.support import (
     read_usable,
     root_mean_square,
     run_sql,
+    shuffles_on_disk,
     spilled_tables,
     tuples,
     write_tables,
@@ -134,6 +135,25 @@ def test_neighbours_are_the_same_in_many_strips_and_parts(spark, odd_dir, tmp_pa
     assert read_output(spark, str(tmp_path)).summary == errors
 
 
+def test_a_strip_of_similarities_leaves_the_disk_before_the_next_begins(spark, monkeypatch):
+    n_users = 3 * spark.sparkContext.defaultParallelism
+    rated = spark.range(4 * n_users).selectExpr(
+        "id DIV 4 AS user_id", "id % 4 AS movie_id", "1D AS residual"
+    )
+    monkeypatch.setattr(neighbours, "CELLS_PER_STRIP", 6)
+    monkeypatch.setattr(neighbours, "RATINGS_PER_PART", 12)
+    similarities, on_disk = neighbours._similarities, []
+
+    def watched(*arguments):
+        on_disk.append(shuffles_on_disk(spark))
+        return similarities(*arguments)
+
+    monkeypatch.setattr(neighbours, "_similarities", watched)
+    shifts = neighbours.neighbour_shifts(rated, rated, 2, 1.0).frame
+    assert tuples(shifts.select("n_neighbours", "shift")) == [(2, 1.0)] * 4 * n_users
+    assert len(on_disk) == 3 and on_disk[2] <= on_disk[0]
+
+
 def test_a_sensitivity_trial_scores_the_ordinary_split(spark, small_dir, tmp_path):
     before, folder = spilled_tables(spark), str(tmp_path / "out")
     split = splits.train_test_split(spark, small_dir)
