@@ -22,7 +22,14 @@ from starcast.plans import factorization
 from starcast.plans.inputs import RatingData
 from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import RATING_SCHEMA
-from tests.support import plan_of, read_usable, root_mean_square, settings, tuples
+from tests.support import (
+    plan_of,
+    read_usable,
+    root_mean_square,
+    settings,
+    shuffles_on_disk,
+    tuples,
+)
 
 SETTINGS = FactorSettings(dim=3, user_penalty=0.05, movie_penalty=0.2)
 SEED = 11
@@ -119,6 +126,19 @@ def test_training_survives_losing_everything_that_executors_hold(spark, train, m
     assert tuples(disturbed.users.frame) == tuples(undisturbed.users.frame)
 
 
+def test_large_shares_leave_the_disk_after_every_iteration(spark, train, monkeypatch):
+    def watched(frame):
+        on_disk.append(shuffles_on_disk(spark))
+        return checkpoint(frame)
+
+    on_disk = []
+    monkeypatch.setattr(alternation, "checkpoint", watched)
+    size = alternation.MatrixSize(n_ratings=500, mu=3.5, n_movies=10**7)
+    with alternation.alternate(weighted_pairs(train), size, [SETTINGS], SEED) as run:
+        run.advance(None, 3)
+    assert len(on_disk) == 3 and on_disk[2] <= on_disk[0]
+
+
 def test_null_and_untrained_ids_get_the_training_mean(spark):
     rows = local_table(spark, [(0, 0, 2.0, 0), (1, 0, 5.0, 0)], RATING_SCHEMA)
     asked = [(0, 0), (None, 0), (0, None), (9, 0), (0, 9)]
