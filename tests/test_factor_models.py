@@ -25,6 +25,7 @@ from starcast.sources.tables import RATING_SCHEMA
 from tests.support import (
     plan_of,
     read_usable,
+    recorded_plans,
     root_mean_square,
     settings,
     shuffles_on_disk,
@@ -179,6 +180,12 @@ def test_cross_validation_matches_training_every_model_apart(train, monkeypatch,
     assert [key for key, row in found.items() if row.is_best] == [min(expected, key=expected.get)]
 
 
+def test_tuning_scores_the_ratings_without_joining_user_vectors(train):
+    with recorded_plans() as plans:
+        (found,) = cross_validate(train, [SETTINGS], 1, SEED).collect()
+    assert found.cv_rmse > 0 and not any("Join" in plan for plan in plans)
+
+
 def test_held_out_rows_with_untrained_ids_get_the_mean_of_the_other_folds(spark):
     strangers = local_table(spark, [(i, i, i % 6 * 1.0, 0) for i in range(60)], RATING_SCHEMA)
     rows = strangers.withColumn("fold", random_fold(3, SEED)).toPandas()
