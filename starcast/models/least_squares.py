@@ -146,10 +146,12 @@ def add_shares(shares: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the shares of each movie, fold and, if given, ``team``, which arrive side by side."""
     unfinished = []
     for batch in shares:
-        movies = _add_up(pa.concat_batches([*unfinished, batch]))
-        unfinished = [movies[-1:]]
-        for start in range(0, len(movies) - 1, _SYSTEMS_PER_BATCH):
-            yield movies[:-1].slice(start, _SYSTEMS_PER_BATCH)
+        for start in range(0, len(batch), _SYSTEMS_PER_BATCH):
+            some = batch.slice(start, _SYSTEMS_PER_BATCH)
+            movies = _add_up(pa.concat_batches([*unfinished, some]))
+            unfinished = [movies[-1:]]
+            if len(movies) > 1:
+                yield movies[:-1]
     yield from unfinished
 
 
@@ -338,9 +340,9 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 def _as_bytes(matrix: np.ndarray) -> pa.Array:
     """One binary value per row, which Spark moves far faster than a long array."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.cast(pa.binary())
+    bounds = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, pa.int32())
+    buffers = [None, bounds.buffers()[1], pa.py_buffer(matrix)]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def _from_bytes(rows: pa.Array) -> np.ndarray:

@@ -1,7 +1,10 @@
 """The distributed solver against plain alternating least squares, one rating at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from starcast.functions.ratings import random_fold
@@ -14,7 +17,7 @@ from starcast.models.factors import (
     train_factors,
     training_curve,
 )
-from starcast.models.least_squares import start_vectors
+from starcast.models.least_squares import add_shares, start_vectors
 from starcast.models.spectrum import measure_spectrum
 from starcast.operators.frames import local_table
 from starcast.operators.pairs import weighted_pairs
@@ -113,6 +116,26 @@ def test_a_task_sends_one_share_per_movie_and_few_shares_meet_at_once(train, mon
     assert len(fan_ins) >= 2 and max(fan_ins) <= 4
 
 
+def test_a_large_batch_of_shares_is_added_up_in_little_memory():
+    n_movies, width = 7000, 100
+    shares = pa.record_batch(
+        {
+            "movie_id": np.repeat(np.arange(n_movies), 3),
+            "n_ratings": np.ones(3 * n_movies, int),
+            "tasks": [[0], [1], [2]] * n_movies,
+            "equations": [np.ones(width, np.float32).tobytes()] * 3 * n_movies,
+        }
+    )
+    tracemalloc.start()
+    n_added = sum(map(len, add_shares([shares])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_added == n_movies and peak < shares.nbytes / 4
+    added = [tuple(row.values()) for batch in add_shares([shares]) for row in batch.to_pylist()]
+    total = np.full(width, 3, np.float32).tobytes()
+    assert added == [(movie, 3, [0, 1, 2], total) for movie in range(n_movies)]
+
+
 def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
     def checkpoint_and_lose_caches(frame):
         stored = checkpoint(frame)
