@@ -18,7 +18,7 @@ from starcast.operators.joins import Keyed, lookup_all
 from starcast.operators.pairs import weighted_pairs
 from starcast.session import map_concurrently
 from starcast.sources.outputs import Draft, Output, new_draft, read_output
-from starcast.sources.scratch import spill
+from starcast.sources.scratch import checkpoint
 from starcast.sources.sized import SizedTable, materialize, measure
 
 STANDARD_SETTINGS = FactorSettings(dim=10, user_penalty=0.1, movie_penalty=0.1)
@@ -57,7 +57,7 @@ class FactorModel:
         The tables of ``others`` are attached too, in the same joins where those need a shuffle.
         """
         scored = lookup_all(rows, [*others, *_vector_entries(self.users, self.movies)])
-        (affinity,) = _dot_products([self.settings])
+        affinity = _dot_product(self.settings.dim)
         return scored.withColumn("affinity", affinity).drop("of_user", "of_movie")
 
     def prediction(self) -> Column:
@@ -196,58 +196,42 @@ def training_curve(
 
     The movie vectors of every iteration are kept, and then scored side by side as so many models.
     """
-    pairs = spill(weighted_pairs(stack("side", {"train": train, "test": test}), "side"))
-    training = pairs.where("side = 'train'").withColumn("fold", F.lit(1))
+    pairs = weighted_pairs(stack("side", {"train": train, "test": test}), "side")
+    held_out_by = F.expr("if(side = 'test', 1, 0)")
     snapshots = [settings] * n_iterations
-    with alternate(training, MatrixSize.of(train), [settings], seed) as run:
+    with alternate(pairs, MatrixSize.of(train), [settings], seed, 1, held_out_by) as run:
         history, latest = [], None
         for iteration in range(n_iterations):
             latest = run.advance(latest, 1)
             history.append(latest.withColumn("iteration", F.lit(iteration)))
         in_order = F.sort_array(F.collect_list(F.struct("iteration", "factors")))
         by_movie = union_all(history).groupBy("movie_id", "n_ratings", "tasks")
-        movies = materialize(by_movie.agg(F.flatten(in_order["factors"]).alias("factors")))
-        users = materialize(replace(run, settings=snapshots).users(movies.frame))
+        movies = by_movie.agg(F.flatten(in_order["factors"]).alias("factors"))
+        sums = checkpoint(replace(run, settings=snapshots).errors(movies, training_too=True))
 
-    errors = F.array(*map(_pair_rmse, _dot_products(snapshots)))
     return (
-        lookup_all(pairs, _vector_entries(users, movies))
-        .where(all_present(["of_user", "of_movie"]))
-        .groupBy("side")
-        .agg(F.sum("n_ratings").alias("n"), errors.alias("errors"))
-        .selectExpr("side", "n", "posexplode(errors) AS (position, rmse)")
-        .groupBy(F.expr("position + 1 AS iteration"))
+        sums.where("NOT is_cold")
+        .groupBy(F.expr("model + 1 AS iteration"), "is_held_out")
+        .agg(F.expr("sum(n) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS rmse"))
+        .groupBy("iteration")
         .agg(
-            F.expr("sum(if(side = 'train', n, 0)) AS n_train"),
-            F.expr("sum(if(side = 'test', n, 0)) AS n_test"),
-            F.expr("max(if(side = 'train', rmse, null)) AS train_rmse"),
-            F.expr("max(if(side = 'test', rmse, null)) AS test_rmse"),
+            F.expr("sum(if(is_held_out, 0, n)) AS n_train"),
+            F.expr("sum(if(is_held_out, n, 0)) AS n_test"),
+            F.expr("max(if(is_held_out, null, rmse)) AS train_rmse"),
+            F.expr("max(if(is_held_out, rmse, null)) AS test_rmse"),
         )
     )
 
 
-def _vector_entries(
-    users: SizedTable, movies: SizedTable, within: Sequence[str] = ()
-) -> list[Keyed]:
+def _vector_entries(users: SizedTable, movies: SizedTable) -> list[Keyed]:
     """The tables that give rows the ``factors`` of their ids as ``of_user`` and ``of_movie``."""
     tables = []
     for side, table in (("user", users), ("movie", movies)):
-        keys = [*within, f"{side}_id"]
-        tables.append((table.select(*keys, F.col("factors").alias(f"of_{side}")), keys))
+        key = f"{side}_id"
+        tables.append((table.select(key, F.col("factors").alias(f"of_{side}")), [key]))
     return tables
 
 
-def _dot_products(models: Iterable[FactorSettings]) -> list[Column]:
-    """Each model's dot product, where the attached vectors hold the models one after the other."""
-    products, start = [], 0
-    for model in models:
-        terms = (f"get(of_user, {i}) * get(of_movie, {i})" for i in range(start, start + model.dim))
-        products.append(F.expr(" + ".join(terms)))
-        start += model.dim
-    return products
-
-
-def _pair_rmse(pred: Column) -> Column:
-    """The root mean squared error over the ratings that some ``weighted_pairs`` stand for."""
-    squares = F.col("n_ratings") * F.pow(F.col("rating") - pred, 2) + F.col("spread")
-    return F.sqrt(F.sum(squares) / F.sum("n_ratings"))
+def _dot_product(dim: int) -> Column:
+    """The dot product of the attached vectors."""
+    return F.expr(" + ".join(f"get(of_user, {i}) * get(of_movie, {i})" for i in range(dim)))

@@ -234,6 +234,13 @@ def test_the_curve_describes_the_model_after_each_iteration(spark, train, odd_di
         assert [point.train_rmse, point.test_rmse] == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_curve_is_scored_without_joining_user_vectors(train):
+    with recorded_plans() as plans:
+        (point,) = training_curve(train, train, SETTINGS, 1, SEED).collect()
+    assert point.test_rmse == pytest.approx(point.train_rmse, abs=1e-9)
+    assert not any("Join" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 def test_singular_values_match_those_of_the_dense_matrix(request, spark, data):
     data_dir = request.getfixturevalue(data)
