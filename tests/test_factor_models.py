@@ -136,6 +136,13 @@ def test_a_large_batch_of_shares_is_added_up_in_little_memory():
     assert added == [(movie, 3, [0, 1, 2], total) for movie in range(n_movies)]
 
 
+def test_a_task_receives_its_pairs_in_a_few_bytes_each(spark, medium_dir):
+    rows = matrix_rows(RatingData(spark, medium_dir).train)
+    pairs, size = weighted_pairs(rows).selectExpr("*", "1 AS fold"), alternation.MatrixSize.of(rows)
+    with alternation.alternate(pairs, size, [SETTINGS], SEED) as run:
+        assert run.lists.toArrow().nbytes < 10 * pairs.count()
+
+
 def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
     def checkpoint_and_lose_caches(frame):
         stored = checkpoint(frame)
