@@ -70,7 +70,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no tokens.
     """
     tokenizer = load_tokenizer()
-    return tokenizer.decode(tokenizer.encode(identified_texts(docs))).select(
+    # Decoding in the same task would take a second Python worker per core, which then stays alive.
+    encoded = spill(tokenizer.encode(identified_texts(docs)))
+    return tokenizer.decode(encoded).select(
         "doc_id",
         "token_ids",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),

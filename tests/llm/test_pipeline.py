@@ -7,7 +7,7 @@ from starcast.llm.corpus import SCHEMAS
 from starcast.operators.frames import local_table
 from starcast.sources.scratch import spill
 from tests.llm.samples import by_id, odd_texts, prose, reworded, untidy
-from tests.support import spilled_tables
+from tests.support import recorded_plans, spilled_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,10 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, planted, no_documents, n
     assert by_id(kept).keys() == odd_texts().keys() - dropped
     assert name == "bpe" or kept.dtypes == docs.dtypes
     assert stage(spark, no_documents, planted[0]).collect() == []
+
+
+def test_tokenizing_takes_one_python_worker_per_task(spark, planted):
+    docs = spark.read.parquet(f"{planted[0]}/documents.parquet")
+    with recorded_plans() as plans:
+        corpus_pipeline.tokenize(spark, docs, planted[0]).collect()
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
