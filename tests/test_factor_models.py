@@ -210,6 +210,38 @@ def test_cross_validation_matches_training_every_model_apart(train, monkeypatch,
     assert [key for key, row in found.items() if row.is_best] == [min(expected, key=expected.get)]
 
 
+def test_large_folds_share_their_blocks_and_take_turns(spark, train, monkeypatch):
+    def watched(run, movies, n_iterations):
+        under_way.append(run.n_folds * run.tasks_per_fold)
+        n_sending.append(sum(under_way))
+        assert run.lists.count() == run.lists.select("block").distinct().count()
+        trained = advance(run, movies, n_iterations)
+        above_the_ratings, found, _ = plan_of(run.errors(trained)).partition("InMemoryTableScan")
+        assert found and "Exchange" not in above_the_ratings
+        under_way.pop()
+        return trained
+
+    (together,) = cross_validate(train, [SETTINGS], 1, SEED, n_folds=3).collect()
+    advance, under_way, n_sending = alternation.Alternation.advance, [], []
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(alternation, "_tasks_per_fold", lambda *_: n_tasks)
+    monkeypatch.setattr(alternation.Alternation, "advance", watched)
+    (in_turns,) = cross_validate(train, [SETTINGS], 1, SEED, n_folds=3).collect()
+    assert n_sending == [n_tasks] * 3
+    assert in_turns.cv_rmse == pytest.approx(together.cv_rmse, abs=1e-5)
+
+
+def test_many_pairs_are_shuffled_a_portion_at_a_time(train, monkeypatch):
+    monkeypatch.setattr(alternation, "_tasks_per_fold", lambda *_: 5)
+    at_once = train_factors(train, SETTINGS, n_iterations=1)
+    monkeypatch.setattr(alternation, "_BLOCKS_PER_PORTION", 3)
+    with recorded_plans() as plans:
+        in_portions = train_factors(train, SETTINGS, n_iterations=1)
+    before_shuffles = [plan.rpartition("Exchange")[2] for plan in plans if "pack_block" in plan]
+    assert len(before_shuffles) == 2 and all("xxhash64(user_id" in p for p in before_shuffles)
+    assert tuples(in_portions.users.frame) == tuples(at_once.users.frame)
+
+
 def test_tuning_scores_the_ratings_without_joining_user_vectors(train):
     with recorded_plans() as plans:
         (found,) = cross_validate(train, [SETTINGS], 1, SEED).collect()
