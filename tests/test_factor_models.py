@@ -17,7 +17,7 @@ from starcast.models.factors import (
     train_factors,
     training_curve,
 )
-from starcast.models.least_squares import add_shares, start_vectors
+from starcast.models.least_squares import add_shares, solve_users, start_vectors
 from starcast.models.spectrum import measure_spectrum
 from starcast.operators.frames import local_table
 from starcast.operators.pairs import weighted_pairs
@@ -143,6 +143,19 @@ def test_a_task_receives_its_pairs_in_a_few_bytes_each(spark, medium_dir):
         assert run.lists.toArrow().nbytes < 10 * pairs.count()
 
 
+def test_a_task_holds_the_user_vectors_of_one_block_at_a_time(train, monkeypatch):
+    def of_one_block(lists, movies, models):
+        if len(lists) > 1:
+            raise ValueError(f"{len(lists)} blocks are solved at once")
+        return solve_users(lists, movies, models)
+
+    monkeypatch.setattr(alternation, "_tasks_per_fold", lambda *_: 2)
+    monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", train.count() // 8)
+    monkeypatch.setattr(alternation, "solve_users", of_one_block)
+    users = train_factors(train, SETTINGS, n_iterations=1).users.frame
+    assert tuples(users.drop("factors")) == tuples(train.groupBy("user_id").count())
+
+
 def test_training_survives_losing_everything_that_executors_hold(spark, train, monkeypatch):
     def checkpoint_and_lose_caches(frame):
         stored = checkpoint(frame)
