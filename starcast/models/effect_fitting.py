@@ -8,21 +8,32 @@ effects of one grain share a pass, which sums the ratings per *cell* of that gra
 of other grains. The effects are then fitted on the cells. So ratings are only ever joined and
 grouped on whole numbers, and summed before they are shuffled. The six main effects take four
 passes. Every table is checkpointed, which keeps the plans flat.
+
+In cross-validation a rating counts in all folds but one. Joining a copy of it for each would be
+slow, so those passes go over compressed blocks of users instead, which all folds share.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import groupby
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import SECONDS_PER_DAY
+from starcast.models import fold_sums
 from starcast.models.effect_grid import EffectGrid, Scope, Variant, per_variant, shared_shrinkage
 from starcast.models.effects import EFFECT_KEYS, EffectModel, effect_column
+from starcast.models.fold_sums import Entries, Pass, UserFit, as_entries, pack_blocks, sum_blocks
 from starcast.operators.features import calendar_keys
-from starcast.operators.joins import lookup, lookup_distinct
-from starcast.sources.sized import SizedTable, aggregate_by_each, materialize
+from starcast.operators.joins import lookup, lookup_distinct, probe_hot_keys
+from starcast.operators.pairs import partition_by_user
+from starcast.sources.scratch import checkpoint_and_release
+from starcast.sources.sized import SizedTable, aggregate_by_each, broadcast_limit, materialize
+
+# The arithmetic travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(fold_sums)
 
 # Weeks change at noon and years and weekdays at midnight, so a half day settles all three.
 _HALF_DAY_SECONDS = SECONDS_PER_DAY // 2
@@ -58,7 +69,10 @@ def fit_grid(
     catalog: SizedTable | None = None,
     scope: Scope | None = None,
 ) -> EffectGrid:
-    """Fit all variants on ratings that are on the scale. A genres effect needs the ``catalog``."""
+    """Fit all variants on ratings that are on the scale. A genres effect needs the ``catalog``.
+
+    Given a ``scope``, its column names the one training set that leaves a row out.
+    """
     if not variants or not all(lam >= 0 for variant in variants for lam in variant.values()):
         raise ValueError("at least one shrinkage is needed, and none may be negative")
     if unknown := variants[0].keys() - _GRAINS.keys():
@@ -66,7 +80,8 @@ def fit_grid(
     if "genres" in variants[0] and catalog is None:
         raise ValueError("the genres effect needs the catalog")
 
-    chain = _Chain(rows, EffectGrid(variants, scope, [], [], {}), catalog)
+    unfitted = EffectGrid(variants, scope, [], [], {})
+    chain = (_FoldChain if scope else _Chain)(rows, unfitted, catalog)
     runs = [(grain, list(effects)) for grain, effects in groupby(variants[0], _GRAINS.get)]
     for position, (grain, effects) in enumerate(runs):
         cells = chain.sum_per_cell(grain, effects)
@@ -90,11 +105,7 @@ class _Chain:
         """The pass: each cell's keys, ``n_ratings``, and ``totals`` less other grains' effects."""
         self._per_rating.pop(grain, None)
         self._per_cell.pop(grain, None)
-        rows, keys = self.rows, self.grid.keys(grain)
-        for other, table in self._per_rating.items():
-            rows = lookup(rows, table, self.grid.keys(other))
-        totals = self._each("sum(rating - {added})", [f"by_{other}" for other in self._per_rating])
-        cells = rows.groupBy(*keys).agg(F.expr("count(*) AS n_ratings"), totals.alias("totals"))
+        cells, keys = self._sum_ratings(grain), self.grid.keys(grain)
         for sums in self._per_cell.values():
             rest = self._each("get(totals, {i}) - {added}", ["taken"])
             joined = lookup_distinct(cells, sums[grain], keys)
@@ -116,7 +127,8 @@ class _Chain:
         effects = F.zip_with(
             "totals", F.expr(f"array({lams})"), lambda sum_, lam: (sum_ - n * grid.mean) / (n + lam)
         )
-        table = groups.select(*keys, "n_ratings", effects.alias("effects"))
+        # Known not to be null, the effects aren't computed a second time for a join's null check.
+        table = groups.select(*keys, "n_ratings", F.coalesce(effects, F.array()).alias("effects"))
         self.grid = replace(grid, tables={**grid.tables, effect: table})
 
     def hand_on(self, cells: SizedTable, grain: str, later_grains: Sequence[str]) -> None:
@@ -139,6 +151,14 @@ class _Chain:
             rows = lookup(self.rows, table, keys)
             self._per_cell[grain] = aggregate_by_each(rows, later_grains, [taken], within=keys[:-1])
 
+    def _sum_ratings(self, grain: str) -> DataFrame:
+        """Sum the ratings per cell, less the effects that are looked up per rating."""
+        rows, keys = self.rows, self.grid.keys(grain)
+        for other, table in self._per_rating.items():
+            rows = lookup(rows, table, self.grid.keys(other))
+        totals = self._each("sum(rating - {added})", [f"by_{other}" for other in self._per_rating])
+        return rows.groupBy(*keys).agg(F.expr("count(*) AS n_ratings"), totals.alias("totals"))
+
     def _each(self, template: str, arrays: Sequence[str]) -> Column:
         return per_variant(template, arrays, len(self.grid.variants))
 
@@ -173,3 +193,72 @@ class _Chain:
         means = [t / n if n else None for t, n in zip(observed["totals"], observed["counts"])]
         self.grid = replace(self.grid, means=means, counts=observed["counts"])
         return stored
+
+
+class _FoldChain(_Chain):
+    """A fit for all folds of a scope, for which the ratings are shuffled once and not copied.
+
+    Hot users' ratings stay where they are read. Any other user's lie in one block, so later passes
+    need only the hot users' effects. Effects of movies or times that are too large to broadcast
+    are still joined to ``rows``, which has a copy of each rating per training set.
+    """
+
+    def __init__(self, rows: DataFrame, grid: EffectGrid, catalog: SizedTable | None) -> None:
+        super().__init__(rows.withColumnRenamed(grid.scope.column, "held_out_by"), grid, catalog)
+        ratings = self.rows.select("user_id", "movie_id", "half_day", "rating", "held_out_by")
+        self.rows = grid.scope.copy_to_all(ratings).where(f"{grid.scope.column} != held_out_by")
+        self._users: UserFit | None = None
+
+        bytes_per_user = 8 * len(grid.scope.values) * len(grid.variants)
+        room = broadcast_limit(rows.sparkSession) // bytes_per_user
+        self._hot = probe_hot_keys(ratings, ["user_id"], room)
+        hot = lookup(ratings, self._hot, ["user_id"], "left_semi")
+        rest = lookup(ratings, self._hot, ["user_id"], "left_anti")
+        by_user = partition_by_user(rest, ratings.count()).sortWithinPartitions("user_id")
+        self._blocks, self._hot_blocks = _pack(by_user, is_hot=False), _pack(hot, is_hot=True)
+
+    def hand_on(self, cells: SizedTable, grain: str, later_grains: Sequence[str]) -> None:
+        """Later passes fit the users again, if their tasks have all effects that this takes."""
+        if grain != "user_id" or self._per_cell:
+            return super().hand_on(cells, grain, later_grains)
+        effects = self.grid.tables["user"].frame.drop("n_ratings")
+        hot = self._entries(lookup_distinct(effects, self._hot, [grain], "left_semi"))
+        lams = [variant["user"] for variant in self.grid.variants]
+        self._users = UserFit(self._taken(), self.grid.means, lams, hot)
+
+    def _sum_ratings(self, grain: str) -> DataFrame:
+        scope, key_type = self.grid.scope, dict(self.rows.dtypes)[grain]
+        n_variants, all_alike = len(self.grid.variants), not (self._per_rating or self._users)
+        work = Pass(grain, scope.values, 1 if all_alike else n_variants, self._taken(), self._users)
+        schema = f"fold int, {grain} {key_type}, n_ratings bigint, totals array<double>"
+        # Every task sends all its cells, so the hot blocks, being small, share few tasks.
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        sums, hot_sums = (
+            blocks.mapInArrow(lambda batches: sum_blocks(batches, work), schema)
+            for blocks in (self._blocks, self._hot_blocks.coalesce(n_cores))
+        )
+        if grain == "user_id":
+            cells = sums.unionByName(_add_up(hot_sums, work))
+        else:
+            cells = _add_up(sums.unionByName(hot_sums), work)
+        if all_alike:
+            cells = cells.withColumn("totals", F.array_repeat(F.get("totals", 0), n_variants))
+        return cells.withColumnRenamed("fold", scope.column)
+
+    def _taken(self) -> dict[str, Entries]:
+        return {grain: self._entries(table.frame) for grain, table in self._per_rating.items()}
+
+    def _entries(self, effects: DataFrame) -> Entries:
+        """A table within the broadcast limit, in the form in which it is sent to the tasks."""
+        return as_entries(effects.toArrow(), self.grid.scope.values, len(self.grid.variants))
+
+
+def _add_up(sums: DataFrame, work: Pass) -> DataFrame:
+    totals = per_variant("sum({added})", ["totals"], work.n_variants).alias("totals")
+    return sums.groupBy("fold", work.grain).agg(F.expr("sum(n_ratings) AS n_ratings"), totals)
+
+
+def _pack(ratings: DataFrame, is_hot: bool) -> DataFrame:
+    schema = "is_hot boolean, ratings binary"
+    blocks = ratings.mapInArrow(lambda batches: pack_blocks(batches, is_hot), schema)
+    return checkpoint_and_release(blocks)

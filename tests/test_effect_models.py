@@ -16,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     plan_of,
     read_usable,
+    recorded_plans,
     root_mean_square,
     run_sql,
     settings,
@@ -61,6 +62,31 @@ def test_cross_validation_is_the_same_when_user_effects_are_too_large_to_broadca
         assert_same_rows(found, run_sql(expected, odd_dir))
 
 
+def cross_validation_by_sql(data_dir):
+    chosen = f"SELECT lam, n_rows, cv_rmse FROM ({tuning_sql.CROSS_VALIDATED_LAMBDA})"
+    return run_sql(f"{chosen} WHERE lam IN (0, 7)", data_dir)
+
+
+def test_cross_validation_does_not_copy_the_ratings_for_each_fold(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("starcast.operators.joins._PROBE_SHARE", 1.0)
+    monkeypatch.setattr("starcast.operators.joins._HOT_PROBE_ROWS", 20)
+    monkeypatch.setattr("starcast.models.fold_sums._RATINGS_PER_BLOCK", 5)
+    monkeypatch.setattr("starcast.models.fold_sums._CELLS_PER_TASK", 12)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings(spark, small_batches), recorded_plans() as plans:
+        found = tuning.cross_validated_lambda(spark, odd_dir, lams=[0, 7]).drop("is_best")
+    assert not any("Generate" in plan or "Expand" in plan for plan in plans)
+    assert_same_rows(found, cross_validation_by_sql(odd_dir))
+
+
+def test_cross_validation_is_the_same_when_movie_effects_exceed_a_broadcast(spark, tmp_path):
+    rows = [(i % 7 or None, i % 23, i % 11 / 2, NEW_YEAR_2020 + i) for i in range(200)]
+    data_dir = write_tables(tmp_path, ratings=rows, movies=[(1, "One", "Drama")])
+    with settings(spark, {BROADCAST_SETTING: "2000"}):
+        found = tuning.cross_validated_lambda(spark, data_dir, lams=[0, 7]).drop("is_best")
+        assert_same_rows(found, cross_validation_by_sql(data_dir))
+
+
 def test_scoring_reads_only_the_needed_columns_and_shuffles_nothing(spark, small_dir):
     plan = plan_of(predictions.predict_movie_user(spark, small_dir).select("pred"))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
