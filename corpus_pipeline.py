@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before has kept. All but the last return the columns that they were given, extra ones
 included. Every stage drops the rows without a ``doc_id`` and keeps one of the rows that share one.
-An empty table passes through as an empty table.
+An empty table passes through as an empty table. A stage finishes its Python work before it returns,
+in ``small_batches``, so that an executor needs little memory beside its heap.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
@@ -19,7 +20,7 @@ from starcast.llm.decontamination import find_benchmark_items
 from starcast.llm.jaccard_join import jaccard_join
 from starcast.llm.language import train_language_model
 from starcast.llm.line_dedup import strip_repeated_lines
-from starcast.session import build_session
+from starcast.session import build_session, small_batches
 from starcast.sources.outputs import publish
 from starcast.sources.scratch import releasing_spills, scratch_path, spill
 
@@ -33,10 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     text alone. If no row has one, there is nothing to judge by and only letterless documents go.
     """
     docs = one_per_id(docs)
-    model = train_language_model(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return without(docs, model.predict(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
+    with small_batches(spark):
+        model = train_language_model(docs)
+        if not model.languages:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
+        return without(docs, model.predict(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,15 +55,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words are like no other, so they all stay.
     """
-    groups = jaccard_join(docs, threshold=0.8, n_words=5)
-    return without(one_per_id(docs), groups.where("doc_id != component_id"))
+    with small_batches(spark):
+        groups = jaccard_join(docs, threshold=0.8, n_words=5)
+        return without(one_per_id(docs), groups.where("doc_id != component_id"))
 
 
 @releasing_spills()
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``. Null and empty texts hold none."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
-    return without(one_per_id(docs), find_benchmark_items(docs, items))
+    with small_batches(spark):
+        return without(one_per_id(docs), find_benchmark_items(docs, items))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,14 +74,16 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no tokens.
     """
     tokenizer = load_tokenizer()
-    # Decoding in the same task would take a second Python worker per core, which then stays alive.
-    encoded = spill(tokenizer.encode(identified_texts(docs)))
-    return tokenizer.decode(encoded).select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    with small_batches(spark):
+        # Decoding in the same task would take a second Python worker per core, which stays alive.
+        encoded = spill(tokenizer.encode(identified_texts(docs)))
+        checked = tokenizer.decode(encoded).select(
+            "doc_id",
+            "token_ids",
+            F.array_size("token_ids").cast("bigint").alias("n_tokens"),
+            F.sha2("text", 256).alias("decoded_sha256"),
+        )
+        return spill(checked)
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -9,6 +11,8 @@ from starcast.sources.scratch import spill
 from tests.llm.samples import by_id, odd_texts, prose, reworded, untidy
 from tests.support import recorded_plans, spilled_tables
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
@@ -63,3 +67,33 @@ def test_tokenizing_takes_one_python_worker_per_task(spark, planted):
     with recorded_plans() as plans:
         corpus_pipeline.tokenize(spark, docs, planted[0]).collect()
     assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
+@pytest.fixture(scope="module")
+def long_documents(spark, tmp_path_factory):
+    """More than 4 MiB of texts that are made up for the test, all read by one task."""
+    rng, path = random.Random(18), tmp_path_factory.mktemp("long") / "documents.parquet"
+    rows = [{"doc_id": i, "text": prose(rng, 2000), "lang": "ka"} for i in range(500)]
+    assert sum(len(row["text"]) for row in rows) > 4 * 2**20
+    pq.write_table(pa.Table.from_pylist(rows), path)
+    return spark.read.parquet(str(path))
+
+
+@pytest.mark.parametrize("name", ["language_id", "jaccard_join", "decontamination", "bpe"])
+def test_a_stage_hands_python_small_batches(spark, planted, long_documents, monkeypatch, name):
+    map_in_arrow = type(long_documents).mapInArrow
+    n_small, n_large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(batches):
+        for batch in batches:
+            (n_small if batch.nbytes < 3 * 2**20 else n_large).add(1)
+            yield batch
+
+    def counting(frame, work, schema):
+        return map_in_arrow(frame, lambda batches: work(counted(batches)), schema)
+
+    monkeypatch.setattr(type(long_documents), "mapInArrow", counting)
+    kept = spill(dict(corpus_pipeline.STAGES)[name](spark, long_documents, planted[0]))
+    assert kept.count() == long_documents.count()
+    assert n_large.value == 0 < n_small.value
+    assert spark.conf.get(BATCH_SETTING, None) is None
